@@ -1,0 +1,75 @@
+"""Find the smallest type that holds each column's values unchanged."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+from tallymill.functions.labels import first_match
+from tallymill.functions.numbers import or_zero
+from tallymill.operators.profile import distinct_counts, per_column
+from tallymill.operators.reshape import finite_only, side_by_side
+
+# Bytes per value, from narrow to wide.
+INTEGER_WIDTHS = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
+WIDTHS = {**INTEGER_WIDTHS, "float": 4, "double": 8}
+
+CATEGORY = "category"
+
+
+def narrowing_report(rows: DataFrame) -> DataFrame:
+    """Per integer, floating or text column: its `target_type`, and its bytes before and after.
+
+    Text with fewer distinct values than half the rows is marked as a category. It stays a string
+    in Spark, and Parquet stores it as a dictionary.
+    """
+    known = [name for name, kind in rows.dtypes if kind in WIDTHS or kind == "string"]
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    summaries = [per_column(finite_only(rows.select(*known)), _measures)]
+    if texts:
+        summaries.append(distinct_counts(rows.select(*texts)))
+    width = F.map_from_arrays(F.lit(list(WIDTHS)), F.lit(list(WIDTHS.values())))
+    narrow_bytes = F.col("rows") * F.try_element_at(width, F.col("smallest_type"))
+    is_category = F.col("distinct_count") * 2 < F.col("rows")
+    return side_by_side(*summaries, on=["column_name"]).select(
+        "column_name",
+        F.when(is_category, CATEGORY).otherwise(F.col("smallest_type")).alias("target_type"),
+        "min_value",
+        "max_value",
+        "distinct_count",
+        "bytes_before",
+        F.coalesce(narrow_bytes, "bytes_before").alias("bytes_after"),
+    )
+
+
+def narrowed(rows: DataFrame, report: DataFrame) -> DataFrame:
+    """The rows in the numeric types of their `narrowing_report`."""
+    targets = report.select("column_name", "target_type").collect()
+    return rows.withColumns(
+        {name: F.col(name).cast(target) for name, target in targets if target in WIDTHS}
+    )
+
+
+def _measures(field: StructField) -> dict[str, Column]:
+    kind, value = field.dataType.simpleString(), F.col(field.name)
+    is_text = kind == "string"
+    number = F.lit(None) if is_text else value
+    size = or_zero(F.sum(F.octet_length(value))) if is_text else F.count("*") * WIDTHS[kind]
+    return {
+        "rows": F.count("*"),
+        "smallest_type": F.lit(kind) if is_text else _smallest_number_type(kind, value),
+        "min_value": F.min(number).cast("double"),
+        "max_value": F.max(number).cast("double"),
+        "distinct_count": F.lit(0 if is_text else None).cast("long"),
+        "bytes_before": size,
+    }
+
+
+def _smallest_number_type(kind: str, value: Column) -> Column:
+    if kind not in INTEGER_WIDTHS:
+        changed = F.count_if(value.cast("float").cast("double") != value)
+        return F.when(changed == 0, "float").otherwise("double")
+    lowest, highest = or_zero(F.min(value)), or_zero(F.max(value))
+    limits = {name: 2 ** (8 * width - 1) for name, width in INTEGER_WIDTHS.items()}
+    return first_match(
+        {name: (lowest >= -limit) & (highest <= limit - 1) for name, limit in limits.items()}
+    )
