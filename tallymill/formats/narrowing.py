@@ -8,6 +8,7 @@ from tallymill.functions.labels import first_match
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.profile import distinct_counts, per_column
 from tallymill.operators.reshape import finite_only, side_by_side
+from tallymill.sources.stored import StoredTable
 
 # Bytes per value, from narrow to wide.
 INTEGER_WIDTHS = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
@@ -49,6 +50,14 @@ def narrowed(rows: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
+def store_narrowed(rows: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the stored `narrowing_report` and the `narrowed` table, and return the report."""
+    spark = rows.sparkSession
+    report = StoredTable(spark, f"{output_dir}/narrowing_report").replace(narrowing_report(rows))
+    StoredTable(spark, f"{output_dir}/narrowed").replace(narrowed(rows, report))
+    return report
+
+
 def _measures(field: StructField) -> dict[str, Column]:
     kind, value = field.dataType.simpleString(), F.col(field.name)
     is_text = kind == "string"

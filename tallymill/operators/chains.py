@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.reshape import side_by_side
 from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
 
@@ -11,31 +12,23 @@ def reachable(links: DataFrame) -> DataFrame:
     """The `node` of every row that is reached from a start by following the links.
 
     `links` has one row per `node`, with its `target` (null at the end of a chain) and whether it
-    is a `start`. There must be no cycles. Each pass doubles the length of all links, so a chain
-    of n nodes takes about log2(n) passes.
+    is a `start`. Each pass doubles the length of all links, so if no reachable node is more than
+    n steps from a start, about log2(n) passes find them all.
     """
     nodes = links.select("node", "target", F.col("start").alias("reached"))
     while True:
-        landings = nodes.filter(F.col("reached") & F.col("target").isNotNull())
-        if landings.isEmpty():
+        hops = lookup(nodes, nodes.toDF("target", "beyond", "target_reached"), ["target"])
+        if hops.filter(F.col("reached") & ~F.col("target_reached")).isEmpty():
             return nodes.filter("reached").select("node")
-        nodes = materialize(_double(nodes), "chains")
+        nodes = materialize(_doubled(hops), "chains")
 
 
-def _double(nodes: DataFrame) -> DataFrame:
+def _doubled(hops: DataFrame) -> DataFrame:
     """Mark the targets of reached nodes, and point every node at its target's target."""
-    onward = nodes.select(F.col("node").alias("target"), F.col("target").alias("beyond"))
-    doubled = lookup(nodes, onward, ["target"]).select(
-        "node", F.col("beyond").alias("target"), "reached", F.col("reached").alias("needed")
-    )
-    arrivals = nodes.filter(F.col("target").isNotNull()).select(
-        F.col("target").alias("node"), "reached", F.lit(True).alias("needed")
+    reached = F.col("reached")
+    onward = hops.select("node", F.col("beyond").alias("target"), reached, reached.alias("needed"))
+    arrivals = hops.filter(F.col("target").isNotNull()).select(
+        F.col("target").alias("node"), reached, F.lit(True).alias("needed")
     )
     # A node that is not reached yet and that nothing points at can never be reached.
-    return (
-        doubled.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*[F.max(name).alias(name) for name in ("target", "reached", "needed")])
-        .filter("needed")
-        .drop("needed")
-    )
+    return side_by_side(onward, arrivals, on=["node"]).filter("needed").drop("needed")

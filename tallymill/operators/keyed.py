@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], by: str, pick: Callable[[Column, str], Column]
+    rows: DataFrame, keys: Sequence[str], by: str, pick: Callable[[str, str], Column]
 ) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(pick(others, by).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
+    picks = [pick(name, by).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """The row with the lowest `by` for each key.
+    """The row with the lowest `by` for each key. No two rows of a key may share their `by`.
 
-    As an aggregate, this sends one row per key and task into the shuffle, however hot the key.
-    Spark cannot prune columns through it, so select the needed ones first.
+    As an aggregate, this sends one row per key and task into the shuffle, however hot the key,
+    and columns that nobody uses afterwards are never read.
     """
     return _one_per_key(rows, keys, by, F.min_by)
 

@@ -122,20 +122,33 @@ def order_rows(rows: DataFrame, by: Sequence[ColumnOrName], within: Sequence[str
     return Ordered(numbered, sum(sizes.values()), tuple(within))
 
 
-def with_row_number(rows: DataFrame, name: str, by: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's place, from 1, in the order of the whole table."""
-    return order_rows(rows, by).rows.withColumnRenamed(POSITION, name)
+def with_row_numbers(rows: DataFrame, rankings: Mapping[str, Column], key: str) -> DataFrame:
+    """Add each row's place, from 1, in several rankings of the whole table, with a single sort.
+
+    A ranking orders by a number, ascending, and then by `key`, which identifies the rows.
+    """
+    scores = F.posexplode(F.array(*rankings.values())).alias("_ranking", "_score")
+    ordered = order_rows(rows.select("*", scores), ["_score", key], within=["_ranking"])
+    ranking = F.col("_ranking").cast("long")
+    place = F.col(POSITION) - ranking * (ordered.count // len(rankings))
+    places = [F.max(F.when(ranking == at, place)).alias(name) for at, name in enumerate(rankings)]
+    return ordered.rows.groupBy(*rows.columns).agg(*places)
 
 
 def with_number_in_group(
-    rows: DataFrame, name: str, within: Sequence[str], by: Sequence[ColumnOrName]
+    rows: DataFrame,
+    name: str,
+    within: Sequence[str],
+    by: Sequence[ColumnOrName],
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's place in its group, for tables of many small groups and a few hot ones.
 
     Small groups cost one shuffle through an ordinary window; only hot ones are range-sorted.
+    `keys_from` is a cheaper frame with the same groups, in which to look for the hot ones.
     """
     number = F.row_number().over(Window.partitionBy(*within).orderBy(*by)).cast("long")
-    hot = hot_keys(rows, within)
+    hot = hot_keys(rows if keys_from is None else keys_from, within)
     if not hot:
         return rows.withColumn(name, number)
     is_hot = F.xxhash64(*within).isin(list(hot))

@@ -73,7 +73,7 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: nulls, distinct values, and statistics of numbers or the extremes of text.
+    """Per column: type, nulls, distinct values, and statistics of numbers or extremes of text.
 
     NaN and the infinities count as null.
     """
@@ -81,6 +81,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     def measures(field: StructField) -> dict[str, Column]:
         number, text = _number_and_text(field)
         return {
+            "data_type": F.lit(field.dataType.simpleString()),
             "null_count": F.count_if(F.isnull(field.name)),
             "value_count": F.count(field.name),
             "distinct_count": F.lit(0).cast("long"),
@@ -186,7 +187,7 @@ def integer_histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     width = 2 * (highest or 0) + margin - low
     index = F.call_function("div", (F.col("value") * 2 - low) * bins, F.lit(width))
     filled = values.groupBy(F.least(index, F.lit(bins - 1)).alias("id")).count()
-    every_bin = rows.sparkSession.range(bins if total else 0, numPartitions=1)
+    every_bin = rows.sparkSession.range(bins if total else 0, numPartitions=1).toDF("id")
     bin_index = F.col("id")
     return side_by_side(every_bin, filled, on=["id"]).select(
         (bin_index + 1).cast("int").alias("bin_no"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import record
 from tallymill.functions.numbers import finite
 from tallymill.sources.formats import MissingColumnsError
+from tallymill.sources.schemas import Columns
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -18,6 +19,12 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnsError(f"missing columns: {', '.join(missing)}")
 
 
+def with_absent_as_null(rows: DataFrame, columns: Columns) -> DataFrame:
+    """The rows with a null column of the declared type for each one that they lack."""
+    absent = {name: kind for name, kind in columns.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
 def finite_only(rows: DataFrame) -> DataFrame:
     """The rows with null in place of NaN and the infinities."""
     floating = [name for name, kind in rows.dtypes if kind in ("double", "float")]

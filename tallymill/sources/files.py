@@ -31,10 +31,15 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
 
 
-def require(spark: SparkSession, path: str) -> None:
-    """Raise FileNotFoundError unless the path, which may be a glob pattern, names something."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which may be a glob pattern, names any file or folder."""
     system, location = _locate(spark, path)
-    if not system.globStatus(location):
+    return bool(system.globStatus(location))
+
+
+def require(spark: SparkSession, path: str) -> None:
+    """Raise FileNotFoundError unless the path exists."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")
 
 

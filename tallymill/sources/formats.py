@@ -23,10 +23,11 @@ _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, **_MICROSECOND_TIMES}, "json": _MICROSECOND_TIMES}
+# Unquoted empty fields are always null. Naming another null token, here one made of Unicode
+# non-characters, is what keeps the quoted `""` from being read as null too.
+_UNUSED_TOKEN = chr(0xFDD0) + chr(0xFDD1)
 _READ_OPTIONS = {
-    # Unquoted empty fields are always null. Naming another null token, here one made of Unicode
-    # non-characters, is what keeps the quoted `""` from being read as null too.
-    "csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": "﷐﷑", "mode": "FAILFAST"},
+    "csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": _UNUSED_TOKEN, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
 

@@ -11,7 +11,8 @@ housekeeping may remove. A table has one writer at a time and any number of read
 """
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ class StoredTable:
     spark: SparkSession
     path: str
     file_format: str = "parquet"
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def folders(self, before: int | None = None) -> list[str]:
         """The folders that hold the table's rows now, or did so before the given version."""
@@ -97,7 +99,7 @@ class StoredTable:
         if done:
             return self._load(done, rows.schema)
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        write_files(rows, folder, self.file_format)
+        write_files(rows, folder, self.file_format, **self.write_options)
         files.write_document(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.jsonValue())
         return self._load([folder], rows.schema)
 
