@@ -56,7 +56,7 @@ def run_segment_etl(
     transformed = StoredTable(spark, f"{output_dir}/transformed", "csv")
     summary = StoredTable(spark, f"{output_dir}/load_summary", "json")
     with LoggedRun(spark, output_dir, run_id) as run:
-        run.records = run.table_stage("extract", lambda: extracted.replace(extract(profiles, year)))
-        run.table_stage("transform", lambda: transformed.replace(with_segments(extracted.read())))
-        run.table_stage("load", lambda: summary.replace(load_summary(transformed.read())))
+        run.step("extract", lambda: extracted.replace(extract(profiles, year)))
+        run.step("transform", lambda: transformed.replace(with_segments(extracted.read())))
+        run.step("load", lambda: summary.replace(load_summary(transformed.read())))
     return transformed.read()

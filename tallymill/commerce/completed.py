@@ -61,8 +61,8 @@ def run_completed_report(
     with LoggedRun(spark, output_dir, run_id) as run:
         run.stage("check_transactions", lambda: check(transactions_path))
         run.stage("check_customers", lambda: check(customers_path))
-        run.records = run.table_stage("extract", write_extract)
-        run.table_stage("summarise", lambda: summary.replace(revenue_summary(extract.read())))
-        run.table_stage("count_cities", write_cities)
+        run.step("extract", write_extract)
+        run.step("summarise", lambda: summary.replace(revenue_summary(extract.read())))
+        run.step("count_cities", write_cities)
     sections = {"city": cities.read(), "completed": summary.read()}
     return stack(rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())

@@ -40,14 +40,14 @@ class DailyRun:
     day: date
     thresholds: gate.Thresholds = gate.DEFAULT_THRESHOLDS
 
-    def run(self) -> DataFrame:
+    def run(self, run_id: str | None = None) -> DataFrame:
         """Run all stages and return one row with the run's figures and `status`.
 
         At a failed gate nothing is published, and the status is 'FAILED'. If a stage raises,
         running the same day again continues with that stage. Repeating a finished day gives the
         same row and duplicates no customer.
         """
-        with LoggedRun(self.spark, self.output_dir, f"daily-{self.day}") as run:
+        with LoggedRun(self.spark, self.output_dir, run_id or f"daily-{self.day}") as run:
             rates = {"readable": run.stage("check_sources", self.check_sources)["rate"]}
             staged = run.stage("ingest", self.ingest)
             quality = run.stage("validate", lambda: self.validate(staged["errors"]))
@@ -61,7 +61,7 @@ class DailyRun:
             if quality["gate_passed"]:
                 analysed = run.stage("analyse", self.analyse)
                 run.table_stage("load", self.load_customers)
-                run.table_stage("insights", self.write_insights)
+                run.step("insights", self.write_insights)
             rates |= dict.fromkeys(("processed", "loaded"), float(quality["gate_passed"]))
             score = fmean(rates.values())
             if quality["gate_passed"]:

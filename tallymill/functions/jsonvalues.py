@@ -7,26 +7,27 @@ Every accessor returns null for a value of another kind instead of coercing it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName
+from tallymill.functions.columns import ColumnOrName, as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_WHITE_SPACE = " \t\r\n"
 
 
-def _parse(text: ColumnOrName, data_type: str) -> Column:
+def parse_json_as(text: ColumnOrName, data_type: str) -> Column:
+    """Spark's `from_json` for objects and lists, without its tolerance for what is not JSON."""
+    text = as_column(text)
     # Spark stops reading after the first value and would not notice text that follows it.
-    last = F.substring(F.rtrim(text, F.lit(_JSON_WHITE_SPACE)), -1, 1)
-    return F.when(last.isin("}", "]"), F.from_json(text, data_type, _STANDARD_JSON))
+    ends_well = text.endswith("}") | text.endswith("]") | text.rlike(r"[}\]][ \t\r\n]++\z")
+    return F.from_json(F.when(ends_well, text), data_type, _STANDARD_JSON)
 
 
 def parse_document(text: ColumnOrName) -> Column:
     """A JSON object or list as a VARIANT; null for anything else."""
-    return _parse(text, "variant")
+    return parse_json_as(text, "variant")
 
 
 def parse_members(text: ColumnOrName) -> Column:
     """A JSON object as a map from key to VARIANT, repeated keys included; else null."""
-    return _parse(text, "map<string,variant>")
+    return parse_json_as(text, "map<string,variant>")
 
 
 def last_of_repeated_keys(members: ColumnOrName) -> Column:
@@ -47,24 +48,24 @@ def json_at(document: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(document, path, "variant")
 
 
-def _typed(document: ColumnOrName, path: str, kinds: str, data_type: str) -> Column:
-    kind = F.schema_of_variant(json_at(document, path))
-    return F.when(kind.rlike(rf"\A(?:{kinds})"), F.try_variant_get(document, path, data_type))
+def _typed(document: ColumnOrName, path: str, kinds: tuple[str, ...], data_type: str) -> Column:
+    kind = F.substring_index(F.schema_of_variant(json_at(document, path)), "(", 1)
+    return F.when(kind.isin(*kinds), F.try_variant_get(document, path, data_type))
 
 
 def json_text(document: ColumnOrName, path: str = "$") -> Column:
     """The JSON string at the path."""
-    return _typed(document, path, "STRING", "string")
+    return _typed(document, path, ("STRING",), "string")
 
 
 def json_integer(document: ColumnOrName, path: str = "$") -> Column:
     """The JSON number at the path, if it is written without a fraction or an exponent."""
-    return _typed(document, path, "BIGINT", "bigint")
+    return _typed(document, path, ("BIGINT",), "bigint")
 
 
-def json_number(document: ColumnOrName, path: str = "$", data_type: str = "double") -> Column:
-    """The JSON number at the path, if it fits `data_type`."""
-    return _typed(document, path, "BIGINT|DECIMAL|DOUBLE", data_type)
+def json_number(document: ColumnOrName, path: str = "$") -> Column:
+    """The JSON number at the path, as a double."""
+    return _typed(document, path, ("BIGINT", "DECIMAL", "DOUBLE"), "double")
 
 
 def json_object(document: ColumnOrName, path: str = "$") -> Column:

@@ -24,6 +24,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0).cast("tinyint"))
 
 
+def in_cents(amount: ColumnOrName) -> Column:
+    """An amount of up to 18 digits as a long. Windows add these many times faster than decimals."""
+    return (as_column(amount) * 100).cast("long")
+
+
 def money_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of the amounts, null without any."""
     return F.sum(amount).cast(MONEY)

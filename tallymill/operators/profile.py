@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DecimalType, LongType, NumericType, StructField
 
 from tallymill.functions.columns import add_up, record
 from tallymill.functions.numbers import finite, or_zero, percent
 from tallymill.operators.quantiles import exact_quantiles
-from tallymill.operators.reshape import finite_only, side_by_side
+from tallymill.operators.reshape import finite_only, side_by_side, stack
 from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
 
@@ -29,72 +29,80 @@ def null_cells(columns: Sequence[str]) -> Column:
     return F.count("*") * len(columns) - add_up(F.count(name) for name in columns)
 
 
-def completeness(rows: DataFrame) -> DataFrame:
-    """The schema as rows: each column's type, and how many of its values are null."""
+def _cell_tallies(rows: DataFrame) -> DataFrame:
+    """The `count` of each value of each column, null included, as a `number` or as `text`.
 
-    def measures(field: StructField) -> dict[str, Column]:
-        nulls = F.count_if(F.isnull(field.name))
-        return {
-            "data_type": F.lit(field.dataType.simpleString()),
-            "null_count": nulls,
-            "null_percent": percent(nulls, F.count("*")),
-        }
-
-    return per_column(rows, measures)
+    Cells are shuffled in this narrow form. Several `count_distinct` in one aggregate would
+    shuffle a row as wide as the table for each cell. Numbers that a double may not hold exactly
+    are told apart by their text as well.
+    """
+    cells = []
+    for field in rows.schema.fields:
+        name, nothing = F.col(field.name), F.lit(None)
+        is_number = isinstance(field.dataType, NumericType)
+        fits_double = is_number and not isinstance(field.dataType, LongType | DecimalType)
+        number, text = name if is_number else nothing, nothing if fits_double else name
+        cells.append(record(number=number.cast("double"), text=text.cast("string")))
+    exploded = rows.select(F.posexplode(F.array(*cells)).alias("column_no", "cell"))
+    return exploded.groupBy("column_no", "cell.number", "cell.text").count()
 
 
-def _number_and_text(field: StructField) -> tuple[Column, Column]:
-    """The column as a double if it is numeric, else as text; the other of the two is null."""
-    value, nothing = F.col(field.name), F.lit(None)
-    number, text = (value, nothing) if isinstance(field.dataType, NumericType) else (nothing, value)
-    return number.cast("double"), text.cast("string")
+def _has_value() -> Column:
+    return F.isnotnull("number") | F.isnotnull("text")
 
 
 def distinct_counts(rows: DataFrame) -> DataFrame:
-    """The exact `distinct_count` of non-null values per `column_name` that has any.
-
-    Cells are shuffled as narrow pairs. Several `count_distinct` in one aggregate would shuffle a
-    row as wide as the table for each cell.
-    """
-    cells = []
-    for name, kind in rows.dtypes:
-        as_double = kind in ("tinyint", "smallint", "int", "float", "double")
-        number, text = (F.col(name), F.lit(None)) if as_double else (F.lit(None), F.col(name))
-        cells.append(
-            record(column_name=F.lit(name), number=number.cast("double"), text=text.cast("string"))
-        )
-    return (
-        rows.select(F.inline(F.array(*cells)))
-        .dropna("all", subset=["number", "text"])
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count("*").alias("distinct_count"))
-    )
+    """The exact `distinct_count` of non-null values per `column_name`; no rows for no rows."""
+    counts = _cell_tallies(rows).groupBy("column_no").agg(F.count_if(_has_value()).alias("count"))
+    name = F.get(F.lit(rows.columns), "column_no")
+    return counts.select(name, "count").toDF("column_name", "distinct_count")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: type, nulls, distinct values, and statistics of numbers or extremes of text.
 
-    NaN and the infinities count as null.
+    NaN and the infinities count as null. Everything comes from one tally of the values. Spark has
+    no weighted variance, so values that occur equally often are summarised together, and these
+    few summaries per column are then pooled.
     """
-
-    def measures(field: StructField) -> dict[str, Column]:
-        number, text = _number_and_text(field)
-        return {
-            "data_type": F.lit(field.dataType.simpleString()),
-            "null_count": F.count_if(F.isnull(field.name)),
-            "value_count": F.count(field.name),
-            "distinct_count": F.lit(0).cast("long"),
-            "mean_value": F.avg(number),
-            "stddev_value": F.stddev_samp(number),
-            "min_value": F.min(number),
-            "max_value": F.max(number),
-            "min_text": F.min(text),
-            "max_text": F.max(text),
-        }
-
-    rows = finite_only(rows)
-    return side_by_side(per_column(rows, measures), distinct_counts(rows), on=["column_name"])
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    no_values = every_column.select(F.col("id").cast("int"), F.lit(0)).toDF("column_no", "count")
+    copies, size, mean = F.col("count"), F.col("size"), F.col("mean")
+    by_frequency = (
+        stack([_cell_tallies(finite_only(rows)), no_values])
+        .groupBy("column_no", copies)
+        .agg(
+            (F.count_if(~_has_value()) * copies).alias("nulls"),
+            (F.count_if(_has_value()) * copies).alias("size"),
+            F.count_if(_has_value()).alias("distinct"),
+            F.avg("number").alias("mean"),
+            F.var_pop("number").alias("variance"),
+            *[F.min(name).alias(f"min_{name}") for name in ("number", "text")],
+            *[F.max(name).alias(f"max_{name}") for name in ("number", "text")],
+        )
+    )
+    column = Window.partitionBy("column_no")
+    overall_mean = F.try_divide(F.sum(size * mean).over(column), F.sum(size).over(column))
+    squares = F.sum(size * (F.col("variance") + F.pow(mean - F.col("overall_mean"), 2)))
+    is_text = F.min("min_number").isNull()
+    return (
+        by_frequency.withColumn("overall_mean", overall_mean)
+        .groupBy("column_no")
+        .agg(
+            F.get(F.lit(rows.columns), "column_no").alias("column_name"),
+            F.get(F.lit([kind for _, kind in rows.dtypes]), "column_no").alias("data_type"),
+            F.sum("nulls").alias("null_count"),
+            F.sum(size).alias("value_count"),
+            F.sum("distinct").alias("distinct_count"),
+            F.max("overall_mean").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, F.sum(size) - 1)).alias("stddev_value"),
+            F.min("min_number").alias("min_value"),
+            F.max("max_number").alias("max_value"),
+            F.when(is_text, F.min("min_text")).alias("min_text"),
+            F.when(is_text, F.max("max_text")).alias("max_text"),
+        )
+        .drop("column_no")
+    )
 
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

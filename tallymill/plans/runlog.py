@@ -11,6 +11,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.labels import first_match
 from tallymill.sources import files
 
 Figures = dict[str, Any]
@@ -73,6 +74,15 @@ class LoggedRun:
         self._append(name, SUCCESS, started, figures, None)
         return figures
 
+    def step(self, name: str, action: Callable[[], object]) -> None:
+        """Run a stage that has no figures to report."""
+
+        def without_figures() -> Figures:
+            action()
+            return {}
+
+        self.stage(name, without_figures)
+
     def table_stage(self, name: str, write: Callable[[], DataFrame]) -> int:
         """Run a stage that stores rows and returns them; the result is their number."""
         return self.stage(name, lambda: {"records": write().count()})["records"]
@@ -119,10 +129,15 @@ def read_run_log(spark: SparkSession, output_dir: str) -> DataFrame:
     return reader.json(f"{output_dir}/run_log")
 
 
-def run_timings(entries: DataFrame) -> DataFrame:
-    """Per run: time spent, the slowest and the fastest stage, and rows handled per second."""
+def run_timings(
+    entries: DataFrame, most_seconds: float = 60, least_rows_per_second: float = 100
+) -> DataFrame:
+    """Per run: time spent, the slowest and fastest stage, rows per second and a `verdict`.
+
+    A run with a failed stage has 'FAILED'; one that misses a speed limit 'PASSED_WITH_WARNINGS'.
+    """
     stages = entries.filter(F.col("stage") != WHOLE_RUN)
-    return stages.groupBy("run_id").agg(
+    timings = stages.groupBy("run_id").agg(
         F.count("*").alias("stages"),
         F.count_if(F.col("status") == FAILED).alias("failed_stages"),
         F.sum("seconds").alias("total_seconds"),
@@ -131,3 +146,9 @@ def run_timings(entries: DataFrame) -> DataFrame:
         F.min_by("stage", "seconds").alias("fastest_stage"),
         F.try_divide(F.max("records"), F.sum("seconds")).alias("rows_per_second"),
     )
+    is_late = F.col("total_seconds") > most_seconds
+    verdicts = {
+        FAILED: F.col("failed_stages") > 0,
+        "PASSED_WITH_WARNINGS": is_late | (F.col("rows_per_second") < least_rows_per_second),
+    }
+    return timings.withColumn("verdict", first_match(verdicts, "PASSED"))

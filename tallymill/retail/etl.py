@@ -40,7 +40,7 @@ def run_orders_etl(
         run.records = run.table_stage("load", load)
         lines = table.read()
         publish_views(lines)
-        run.table_stage("report", lambda: report.replace(reports.business_report(lines)))
+        run.step("report", lambda: report.replace(reports.business_report(lines)))
     return lines
 
 

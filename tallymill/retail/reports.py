@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import floor_div, money_mean, money_sum, ratio, rounded_ratio
+from tallymill.functions.numbers import floor_div, in_cents, money_mean, money_sum, rounded_ratio
 from tallymill.operators.ordering import POSITION, order_rows
 from tallymill.operators.reshape import side_by_side, stack
 
@@ -121,10 +121,9 @@ def line_moving_average(lines: DataFrame, window_lines: int = 7) -> DataFrame:
 
     def columns(sequence: WindowSpec) -> dict[str, Column]:
         frame = sequence.rowsBetween(1 - window_lines, Window.currentRow)
-        total, count = F.sum("sales_amount").over(frame), F.count("sales_amount").over(frame)
         return {
             "previous_sales": F.lag("sales_amount").over(sequence),
-            "moving_average": ratio(total, count),
+            "moving_average": F.avg(in_cents("sales_amount")).over(frame) / 100,
         }
 
     sales = lines.select("row_id", "order_date", "sales_amount")

@@ -1,6 +1,5 @@
 """Split the flat export of order lines into five dimensions and a fact table."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -86,14 +85,16 @@ class StarSchema:
         """
         declared = {name: F.col(name).cast(kind) for name, kind in TABLES["retail_orders"].items()}
         orders = orders.withColumns(declared)
-        missing = labels_where({name: F.isnull(name) for name in REQUIRED_VALUES})
+        lacks = {name: F.isnull(name) for name in REQUIRED_VALUES}
+        is_incomplete = F.greatest(*lacks.values())
         lines = with_dates(orders.dropna(subset=REQUIRED_VALUES))
         tables = {name: _members(lines, members) for name, members in DIMENSIONS.items()}
         tables[DATES] = _days(lines)
-        tables[REJECTED] = orders.withColumn("missing", missing).filter(F.size("missing") > 0)
+        tables[REJECTED] = orders.filter(is_incomplete).withColumn("missing", labels_where(lacks))
+        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
         with LoggedRun(self.spark, self.folder, run_id) as run:
-            run.stage("dimensions", lambda: self._replace(tables))
-            run.stage("facts", lambda: self._replace({FACTS: self._facts(lines)}))
+            run.step("dimensions", lambda: run_together(self.spark, writes))
+            run.step("facts", lambda: self.table(FACTS).replace(self._facts(lines)))
             return run.stage("verify", self._verify)
 
     def row_counts(self) -> DataFrame:
@@ -121,10 +122,6 @@ class StarSchema:
         }
         return lookup_each(self.table(FACTS).read(), members)
 
-    def _replace(self, tables: Mapping[str, DataFrame]) -> Figures:
-        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
-        return {"tables": len(run_together(self.spark, writes))}
-
     def _facts(self, lines: DataFrame) -> DataFrame:
         keyed = lines
         for name, (key, identity, _, nulls_match) in DIMENSIONS.items():

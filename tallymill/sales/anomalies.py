@@ -4,6 +4,7 @@ Both kinds of flag say what was `observed` and what was `expected`. Expectations
 medians, which the outliers themselves cannot drag along.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import record
 from tallymill.functions.numbers import or_zero
-from tallymill.operators.reshape import stack
+from tallymill.operators.reshape import stack, with_columns_once
 from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
 from tallymill.warehouse.facts import dated
@@ -44,46 +45,43 @@ def anomaly_flags(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVI
 def unusual_lines(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVITY) -> DataFrame:
     """Lines whose price or quantity is far from the product's usual one, or that lose money.
 
-    Lines without a gross amount are not judged: their numbers are zero or unreadable.
+    A product's usual line is its most frequent pair of price and quantity. Lines without a gross
+    amount are not judged: their numbers are zero or unreadable.
     """
-    priced = lines.filter(F.col("gross_amount") > 0)
     price, quantity = F.col("unit_price"), F.col("quantity_sold")
-    usual_price, usual_quantity = F.col("usual.unit_price"), F.col("usual.quantity_sold")
+    most_usual_first = F.struct((-F.col("count")).alias("rarity"), quantity, price)
     habits = (
-        priced.groupBy("product_id", price, quantity)
+        lines.groupBy("product_id", price, quantity)
         .count()
         .groupBy("product_id")
-        .agg(
-            F.min(F.struct((-F.col("count")).alias("rarity"), quantity, price)).alias("usual"),
-            F.sum("count").alias("lines"),
-        )
-        .filter(F.col("lines") >= sensitivity.least_product_lines)
+        .agg(F.min(F.when(price > 0, most_usual_first)).alias("usual"), F.sum("count").alias("n"))
+        .filter(F.col("n") >= sensitivity.least_product_lines)
+        .select("product_id", F.col("usual.unit_price").cast("double"), "usual.quantity_sold")
+        .toDF("product_id", "usual_price", "usual_quantity")
     )
+    numbers = {
+        "price": price.cast("double"),
+        "quantity": quantity.cast("double"),
+        "discount": F.col("discount_amount").cast("double"),
+        "gross": F.col("gross_amount").cast("double"),
+    }
+    measured = with_columns_once(lines, numbers).filter(F.col("gross") > 0)
+    compared = lookup(measured, materialize(habits, "habits"), ["product_id"], keys_from=lines)
 
-    def flag(reason: str, holds: Column, observed: Column, expected: Column) -> Column:
-        values = {"observed": observed.cast("double"), "expected": expected.cast("double")}
-        return F.when(holds, record(reason=F.lit(reason), **values))
+    def flag(reason: str, observed: str, expected: str, holds: Callable[[Column], Column]) -> Column:
+        finding = record(reason=F.lit(reason), observed=observed, expected=expected)
+        return F.when(holds(F.try_divide(observed, expected)), finding)
 
-    discount, gross = F.col("discount_amount"), F.col("gross_amount")
-    bulk = usual_quantity * sensitivity.quantity_factor
+    price_factor, quantity_factor = sensitivity.price_factor, sensitivity.quantity_factor
     flags = F.array(
-        flag("price_high", price >= usual_price * sensitivity.price_factor, price, usual_price),
-        flag("price_low", price * sensitivity.price_factor <= usual_price, price, usual_price),
-        flag("quantity_high", quantity >= bulk, quantity, usual_quantity),
-        flag("discount_above_gross", discount > gross, discount, gross),
-    )
-    return (
-        lookup(priced, materialize(habits, "product-habits"), ["product_id"], keys_from=lines)
-        .select(
-            F.lit("line").alias("scope"),
-            "sale_date",
-            "transaction_id",
-            "product_id",
-            "store_id",
-            F.inline(flags),
-        )
-        .filter(F.col("reason").isNotNull())
+        flag("price_high", "price", "usual_price", lambda times: times >= price_factor),
+        flag("price_low", "price", "usual_price", lambda times: times <= 1 / price_factor),
+        flag("quantity_high", "quantity", "usual_quantity", lambda times: times >= quantity_factor),
+        flag("discount_above_gross", "discount", "gross", lambda times: times > 1),
     )
+    identity = ("sale_date", "transaction_id", "product_id", "store_id")
+    flagged = compared.select(F.lit("line").alias("scope"), *identity, F.inline(flags))
+    return flagged.filter(F.col("reason").isNotNull())
 
 
 def unusual_days(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVITY) -> DataFrame:

@@ -9,9 +9,10 @@ links from a service's first full streak, and every other call's fate follows fr
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import record
 from tallymill.functions.dates import duration
 from tallymill.operators.chains import reachable
 from tallymill.operators.ordering import POSITION, Ordered, order_rows
@@ -35,8 +36,8 @@ def replay_breaker(
     """
     if threshold < 1 or wait < timedelta(0):
         raise ValueError("the threshold must be positive and the wait must not be negative")
-    log = _with_streaks(calls)
-    links = _links(log, threshold, wait)
+    log = _with_streaks(calls, threshold)
+    links = _with_starts(_links(log, threshold, wait), log.count)
     changes = _state_changes(links.join(reachable(links), "node", "left_semi"), threshold)
     changes = materialize(changes, "breaker-changes")
 
@@ -68,62 +69,68 @@ def run_breaker_replay(
     return decisions
 
 
-def _with_streaks(calls: DataFrame) -> Ordered:
-    """The calls in order, each with the `streak` of logged failures that ends with it."""
+def _with_streaks(calls: DataFrame, threshold: int) -> Ordered:
+    """The calls in order, each with the `streak` of logged failures up to it, at most a full one."""
+
+    def streaks(in_order: WindowSpec) -> dict[str, Column]:
+        position, lately = F.col(POSITION), in_order.rowsBetween(1 - threshold, Window.currentRow)
+        last_success = F.max(F.when(F.col("success"), position)).over(lately)
+        return {
+            "streak": F.coalesce(position - last_success, F.count("*").over(lately)),
+            "is_first": F.lag(position).over(in_order).isNull(),
+        }
+
     needed = calls.select("api_name", "called_at", "call_id", "success")
-    position = F.col(POSITION)
-    streak = position - F.coalesce("last_success", F.col("first_call") - 1)
-    return (
-        order_rows(needed, ["called_at", "call_id"], within=["api_name"])
-        .running(
-            first_call=("min", position), last_success=("max", F.when(F.col("success"), position))
-        )
-        .transform(lambda rows: materialize(rows.withColumn("streak", streak), "breaker-log"))
-    )
+    ordered = order_rows(needed, ["called_at", "call_id"], within=["api_name"])
+    return ordered.moving(threshold, streaks).transform(lambda rows: materialize(rows, "streaks"))
 
 
 def _links(log: Ordered, threshold: int, wait: timedelta) -> DataFrame:
     """Each failure as a `node`, with its `trial` call and its successor as `target`.
 
-    A service's first call also gives a node, with a negated number, that leads to the first full
-    streak. These are starts, and so is every failure that no earlier link jumps over, since the
-    real chain cannot avoid it. That leaves only short stretches of chain to be followed.
+    A service's first call also gives a node, with a negated number, that leads to its first full
+    streak. Each node is sorted in among the calls, just before the first one that may be its
+    trial; a backward pass then tells it what comes next.
     """
-    position, node, is_call = F.col(POSITION), F.col("node"), F.col("node").isNull()
+    position, node, call = F.col(POSITION), F.col("node"), F.col("call")
     calls = log.rows.select("api_name", "called_at", position.alias("call"), "success", "streak")
-    # A question sits just before the first call that it may take as its trial.
-    after_failures = log.rows.filter(~F.col("success")).select(
+    failures = log.rows.filter(~F.col("success")).select(
         "api_name",
         (F.col("called_at") + duration(wait)).alias("called_at"),
         (position + 1).alias("call"),
         position.alias("node"),
     )
-    at_beginnings = log.rows.filter(position == F.col("first_call")).select(
+    beginnings = log.rows.filter("is_first").select(
         "api_name", "called_at", position.alias("call"), (-position).alias("node")
     )
-    backwards = [F.desc("called_at"), F.desc("call"), is_call.desc()]
-    answered = order_rows(stack([calls, after_failures, at_beginnings]), backwards, log.within).running(
-        trial=("min", F.when(is_call, F.struct("call", "success"))),
-        next_full_streak=("min", F.when(F.col("streak") == threshold, F.col("call"))),
+    backwards = [F.desc("called_at"), call.desc(), node.isNotNull()]
+    answered = order_rows(stack([calls, failures, beginnings]), backwards, log.within).running(
+        next_call=("min", F.when(node.isNull(), call)),
+        next_success=("min", F.when(F.col("success"), call)),
+        next_full_streak=("min", F.when(F.col("streak") == threshold, call)),
     )
-    trial = F.when(node > 0, F.col("trial"))
-    target = F.when(~trial["success"], trial["call"]).otherwise(F.col("next_full_streak"))
-    links = answered.rows.filter(~is_call).select(
-        "api_name", node, trial.alias("trial"), target.alias("target")
-    )
-    links = materialize(links, "breaker-links")
+    succeeds = F.equal_null("next_call", "next_success")
+    has_trial = (node > 0) & F.isnotnull("next_call")
+    trial = F.when(has_trial, record(call="next_call", success=succeeds))
+    target = F.when(has_trial & ~succeeds, F.col("next_call")).otherwise(F.col("next_full_streak"))
+    links = answered.rows.select("api_name", node, trial.alias("trial"), target.alias("target"))
+    return materialize(links.filter(node.isNotNull()), "links")
 
-    # A node is unavoidable if the furthest target of all earlier links is the node itself.
-    reach = F.coalesce("target", F.lit(log.count + 1))
-    steps = links.select("*", F.explode(F.lit([False, True])).alias("has_left")).withColumn(
-        POSITION, F.greatest(node, F.lit(0)) * 2 + F.col("has_left").cast("int")
-    )
-    swept = Ordered(steps, 2 * log.count + 1, log.within).running(
-        furthest=("max", F.when(F.col("has_left"), reach))
-    )
+
+def _with_starts(links: DataFrame, calls: int) -> DataFrame:
+    """Mark as `start` the beginnings, and every failure that no earlier link jumps over.
+
+    The real chain cannot avoid such a failure, so only the short stretches between them are left
+    to be followed. A node is visited twice: to see how far earlier links reach, then to add its own.
+    """
+    node, is_leaving = F.col("node"), F.col("is_leaving")
+    visits = links.withColumn("is_leaving", F.explode(F.lit([False, True])))
+    visits = visits.withColumn(POSITION, F.greatest(node, F.lit(0)) * 2 + is_leaving.cast("int"))
+    reach = F.when(is_leaving, F.coalesce("target", F.lit(calls + 1)))
+    swept = Ordered(visits, 2 * calls + 1, ("api_name",)).running(furthest=("max", reach)).rows
     is_start = (node < 0) | (F.col("furthest") == node)
-    starts = swept.rows.filter(~F.col("has_left")).select(*links.columns, is_start.alias("start"))
-    return materialize(starts, "breaker-starts")
+    starts = swept.filter(~is_leaving).select(*links.columns, is_start.alias("start"))
+    return materialize(starts, "starts")
 
 
 def _state_changes(chain: DataFrame, threshold: int) -> DataFrame:

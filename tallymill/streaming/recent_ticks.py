@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import record
 from tallymill.functions.dates import period_number, period_start
-from tallymill.functions.numbers import percent, ratio
+from tallymill.functions.numbers import in_cents, percent
 from tallymill.operators.keyed import first_per_key
 from tallymill.operators.ordering import POSITION, order_rows
 from tallymill.plans.scratch import materialize
@@ -33,8 +33,8 @@ def with_recent_prices(batch: DataFrame, batch_id: int, memory: StoredTable) ->
         return {
             "previous_price": F.lag("price").over(in_order),
             "window_size": F.count("*").over(frame),
-            "price_total": F.sum("price").over(frame),
-            "price_range": F.max("price").over(frame) - F.min("price").over(frame),
+            "total_cents": F.sum("cents").over(frame),
+            "range_cents": F.max("cents").over(frame) - F.min("cents").over(frame),
         }
 
     needed = ticks(batch).select("message_id", "symbol", "received_at", "price", "change_percent")
@@ -46,7 +46,7 @@ def with_recent_prices(batch: DataFrame, batch_id: int, memory: StoredTable) ->
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("message_id")))
     latest = known.withColumn("age", age).filter(F.col("age") < WINDOW_TICKS)
     memory.replace(latest.select(*needed.columns), batch_id)
-    ordered = order_rows(known, ["message_id"], within=["symbol"])
+    ordered = order_rows(known.withColumn("cents", in_cents("price")), ["message_id"], ["symbol"])
     return ordered.moving(WINDOW_TICKS - 1, figures).rows.filter("is_new").drop("is_new", POSITION)
 
 
@@ -61,7 +61,7 @@ class MovingAverage(BatchwiseJob):
             "symbol",
             "price",
             F.col("window_size").cast("int"),
-            ratio("price_total", "window_size").alias("moving_avg"),
+            (F.col("total_cents") / (F.col("window_size") * 100)).alias("moving_avg"),
             F.when(rising, "UP").otherwise("DOWN").alias("trend"),
         )
         self.table("averages").append(averages, batch_id)
@@ -92,8 +92,8 @@ class RiskAlerts(BatchwiseJob):
 
 def _qualifying(recent: DataFrame) -> DataFrame:
     """One row per tick and type of alert that it would raise if nothing were throttled."""
-    size, total = F.col("window_size"), F.col("price_total")
-    spread = F.col("price_range") * size
+    size, total = F.col("window_size"), F.col("total_cents")
+    spread = F.col("range_cents") * size
     is_volatile = (size >= LEAST_TICKS) & (total > 0) & (spread * 100 > total * VOLATILITY_PERCENT)
     measures = {
         "large_move": F.when(is_large_move(), F.col("change_percent").cast("double")),

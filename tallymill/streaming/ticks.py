@@ -7,7 +7,7 @@ the time `received_at`. A resent payload has a new id and counts as another tick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.jsonvalues import json_number, parse_document
+from tallymill.functions.jsonvalues import parse_document, parse_json_as
 from tallymill.functions.parsing import parse_iso_time
 from tallymill.operators.reshape import with_columns_once
 
@@ -15,6 +15,12 @@ PRICE = "decimal(12,2)"
 LARGE_MOVE_PERCENT = 1.5
 
 _NUMBER_LIMIT = 1e8
+# Numbers are read as doubles because Spark would also take the text "1.5" for a decimal.
+_PAYLOAD_SCHEMA = (
+    "eventId string, timestamp string, "
+    "price struct<current: double, change: double, changePercent: double>, "
+    "market struct<status: string>, _corrupt_record string"
+)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -23,30 +29,40 @@ def decode(messages: DataFrame) -> DataFrame:
     That takes a key, an ISO event time, and a price and percentage change that are JSON numbers
     below 10^8 in size. The other fields may be absent, and unknown ones are ignored.
     """
-
-    def number(path: str) -> Column:
-        fits = F.abs(json_number("event", path)) < _NUMBER_LIMIT
-        return F.when(fits, F.try_variant_get("event", path, PRICE))
-
-    required = {
-        "event_time": parse_iso_time(F.try_variant_get("event", "$.timestamp", "string")),
-        "price": number("$.price.current"),
-        "change_percent": number("$.price.changePercent"),
-    }
-    parsed = with_columns_once(messages, {"event": parse_document("payload")})
-    return with_columns_once(parsed, required).select(
+    parsed = with_columns_once(messages, {"event": parse_json_as("payload", _PAYLOAD_SCHEMA)})
+    timed = with_columns_once(parsed, {"event_time": parse_iso_time("event.timestamp")})
+    # A payload also counts as corrupt if a single field has the wrong type, so look again.
+    is_json = F.isnull("event._corrupt_record") | parse_document("payload").isNotNull()
+    accepted = (
+        F.isnotnull("message_key")
+        & F.isnotnull("event_time")
+        & (F.abs("event.price.current") < _NUMBER_LIMIT)
+        & (F.abs("event.price.changePercent") < _NUMBER_LIMIT)
+        & is_json
+    )
+    return timed.select(
         "message_id",
         F.col("message_key").alias("symbol"),
         "received_at",
-        F.least(*[F.isnotnull(name) for name in ("message_key", *required)]).alias("accepted"),
-        F.try_variant_get("event", "$.eventId", "string").alias("event_id"),
-        *required,
-        json_number("event", "$.price.change", PRICE).alias("change"),
-        F.try_variant_get("event", "$.market.status", "string").alias("market_status"),
+        accepted.eqNullSafe(True).alias("accepted"),
+        F.col("event.eventId").alias("event_id"),
+        "event_time",
+        _in_cents("price.current").alias("price"),
+        _in_cents("price.change").alias("change"),
+        _in_cents("price.changePercent").alias("change_percent"),
+        F.col("event.market.status").alias("market_status"),
         "payload",
     )
 
 
+def _in_cents(path: str) -> Column:
+    """A payload number to two decimals. The rare one that needs rounding is read again exactly."""
+    number = F.col(f"event.{path}")
+    cents = number.try_cast(PRICE)
+    exact = F.try_variant_get(parse_document("payload"), f"$.{path}", PRICE)
+    return F.coalesce(F.when(F.rint(number * 100) / 100 != number, exact), cents)
+
+
 def ticks(messages: DataFrame) -> DataFrame:
     """The well-formed ticks among the messages."""
     return decode(messages).filter("accepted").drop("accepted", "payload")

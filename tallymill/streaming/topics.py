@@ -32,6 +32,21 @@ _EVENT_SCHEMA = (
 )
 
 
+def messages_from_kafka(records: DataFrame, partitions: int) -> DataFrame:
+    """The records of Spark's Kafka source as the messages that the stream jobs take.
+
+    `partitions` is at least the topic's number of them, and must stay the same. A key lives in
+    one partition, so the ids keep each symbol's arrival order.
+    """
+    received_at = F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz"))
+    return records.select(
+        (F.col("offset") * partitions + F.col("partition")).alias("message_id"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("value").cast("string").alias("payload"),
+        received_at.alias("received_at"),
+    )
+
+
 class TickIngest(StreamJob):
     """Append ticks to `messages/accepted=true`, and bad messages to `messages/accepted=false`.
 

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.labels import code_name
-from tallymill.functions.numbers import finite
+from tallymill.functions.numbers import finite, or_zero
 from tallymill.operators.ordering import POSITION, order_rows
-from tallymill.plans.scratch import materialize
 from tallymill.taxi.trips import PAYMENT_METHODS
 
 _TIPPING_METHODS = {code: name for code, name in PAYMENT_METHODS.items() if code <= 4}
@@ -20,16 +19,22 @@ def running_fare(trips: DataFrame, preceding: int = 100) -> DataFrame:
     """
 
     def moving_mean(in_order: WindowSpec) -> dict[str, Column]:
-        frame = in_order.rowsBetween(-preceding, Window.currentRow)
-        return {"running_avg_fare": F.avg("total_amount").over(frame)}
+        # Spark sums a sliding frame afresh for every row, but extends a growing one.
+        def total_up_to(last_row: int) -> Column:
+            frame = in_order.rowsBetween(Window.unboundedPreceding, last_row)
+            return or_zero(F.sum("total_amount").over(frame))
 
-    hour = ["pickup_hour"]
-    in_time = ["pickup_datetime", "total_amount"]
+        total = total_up_to(Window.currentRow) - total_up_to(-preceding - 1)
+        return {"running_avg_fare": total / F.least("trip_no", F.lit(preceding + 1))}
+
+    hour, in_time = ["pickup_hour"], ["pickup_datetime", "total_amount"]
+    shown = [*hour, "trip_no", *in_time, "running_avg_fare"]
     by_time = order_rows(trips.select(*hour, *in_time), in_time, hour).numbered("trip_no")
-    averaged = by_time.moving(preceding, moving_mean).rows
-    averaged = materialize(averaged.select(*hour, "trip_no", *in_time, "running_avg_fare"), "fares")
+    earlier_hours = (F.col(POSITION) - F.col("trip_no")).alias("earlier_hours")
+    averaged = by_time.moving(preceding, moving_mean).rows.select(*shown, earlier_hours)
     by_fare = order_rows(averaged, [F.desc("total_amount"), "trip_no"], hour)
-    return by_fare.numbered("trip_rank_in_hour").rows.drop(POSITION)
+    rank = F.col(POSITION) - F.col("earlier_hours")
+    return by_fare.rows.select(*shown, rank.alias("trip_rank_in_hour"))
 
 
 def tips_by_payment(raw: DataFrame) -> DataFrame:

@@ -66,9 +66,11 @@ def run_cleaning_etl(
                 raise EmptyCatalogueError(f"{catalogue_path} has no rows")
             return {"records": records}
 
-        run.stage("validate", validate)
-        run.records = run.table_stage(
-            "clean", lambda: export.replace(clean_titles(titles, current_year))
-        )
+        def clean() -> Figures:
+            export.replace(clean_titles(titles, current_year))
+            return {"records": run.records}
+
+        run.records = run.stage("validate", validate)["records"]
+        run.stage("clean", clean)
         run.stage("score", lambda: output_quality(export.read()).first().asDict())
     return export.read()

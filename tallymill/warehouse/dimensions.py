@@ -76,21 +76,22 @@ class Dimension:
     key_column: str
     members: Callable[[DataFrame], DataFrame]
 
-    def extended(self, stored: DataFrame | None, feed: DataFrame) -> DataFrame:
-        """The stored dimension plus the feed's new members. Stored rows and keys never change.
+    def additions(self, stored: DataFrame | None, feed: DataFrame) -> DataFrame:
+        """The feed's members that are not stored yet, and for a new table the unknown member.
 
-        A new dimension starts with the unknown member. New keys follow the highest stored one
-        in the order of arrival, with gaps: row numbers are unique already, so no sort is needed.
+        New keys follow the highest stored one in the order of arrival, with gaps: row numbers are
+        unique already, so no sort is needed.
         """
-        if stored is None:
-            unknown = [{self.key_column: UNKNOWN_KEY}]
-            stored = literal_rows(feed.sparkSession, unknown, f"{self.key_column} bigint")
-            arrivals, last_key = self.members(feed), F.lit(0)
-        else:
-            arrivals = self.members(feed).join(stored, self.id_column, "left_anti")
-            last_key = F.greatest(stored.agg(F.max(self.key_column)).scalar(), F.lit(0))
+        arrivals, last_key = self.members(feed), F.lit(0)
+        if stored is not None:
+            arrivals = arrivals.join(stored, self.id_column, "left_anti")
+            last_key = F.greatest(stored.agg(F.max(self.key_column)).scalar(), last_key)
         key = F.col("source_row_no") - feed.agg(F.min("row_no")).scalar() + last_key + 1
-        return stack([arrivals.select(key.alias(self.key_column), "*"), stored])
+        keyed = arrivals.select(key.alias(self.key_column), "*")
+        if stored is not None:
+            return keyed
+        unknown = [{self.key_column: UNKNOWN_KEY}]
+        return stack([keyed, literal_rows(feed.sparkSession, unknown, f"{self.key_column} bigint")])
 
 
 CUSTOMERS = Dimension("customers", "stg_customers", "customer_id", "customer_key", customer_members)

@@ -99,15 +99,9 @@ def sales_facts(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
 
 def daily_store_summary(facts: DataFrame) -> DataFrame:
     """Sales, cost and profit per date and store. The two averages are per line."""
-    amounts = ("gross_amount", "discount_amount", "net_amount", "total_cost")
-    # Baskets first: two distinct counts copy each row, which is far cheaper after this step.
-    baskets = facts.groupBy("date_key", "store_key", "transaction_id", "customer_key").agg(
-        F.count("*").alias("lines"),
-        *[F.sum(name).alias(name) for name in ("quantity_sold", *amounts)],
-    )
-    totals = baskets.groupBy("date_key", "store_key").agg(
+    totals = facts.groupBy("date_key", "store_key").agg(
         F.count_distinct("transaction_id").alias("total_transactions"),
-        F.sum("lines").alias("total_line_items"),
+        F.count("*").alias("total_line_items"),
         F.count_distinct("customer_key").alias("total_customers"),
         F.sum("quantity_sold").alias("total_quantity"),
         money_sum("gross_amount").alias("total_gross_amount"),

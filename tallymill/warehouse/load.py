@@ -45,12 +45,12 @@ class Warehouse:
         a load duplicates nothing. After a failure, the same `run_id` continues where it stopped.
         """
         with LoggedRun(self.spark, self.folder, run_id) as run:
-            run.stage("staging", lambda: {"tables": len(self.load_staging(feeds))})
+            run.step("staging", lambda: self.load_staging(feeds))
             staged = {name: self.table(name).read() for name in feeds}
-            run.table_stage(DATES, lambda: self.load_calendar(today))
-            run.stage("dimensions", lambda: {"tables": len(self.load_dimensions(staged))})
-            run.records = run.table_stage(FACTS, lambda: self.load_facts(staged["stg_sales"]))
-            run.table_stage(SUMMARIES, lambda: self.load_summaries(self.table(FACTS).read()))
+            run.step(DATES, lambda: self.load_calendar(today))
+            run.step("dimensions", lambda: self.load_dimensions(staged))
+            run.step(FACTS, lambda: self.load_facts(staged["stg_sales"]))
+            run.step(SUMMARIES, lambda: self.load_summaries(self.table(FACTS).read()))
         return self.contents()
 
     def stage_deliveries(self, delivery_folder: str, load_time: datetime) -> DataFrame:
@@ -69,9 +69,10 @@ class Warehouse:
         return self.table(DATES).replace(stack([self.calendar.days(self.spark, today), unknown]))
 
     def load_dimension(self, dimension: Dimension, feed: DataFrame) -> DataFrame:
-        """Add the feed's new members to the stored dimension."""
+        """Append the feed's new members and return all. Stored rows and keys never change."""
         table = self.table(dimension.table)
-        return table.replace(dimension.extended(table.read_if_present(), feed))
+        table.append(dimension.additions(table.read_if_present(), feed))
+        return table.read()
 
     def load_dimensions(self, feeds: Feeds) -> facts.LoadedDimensions:
         """Add new customers, products and stores."""
