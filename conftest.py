@@ -1,0 +1,6 @@
+"""Make the shared fixtures available to every test folder."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")
+pytest_plugins = ["tests.fixtures"]

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import record
@@ -19,11 +19,7 @@ def search(listings: DataFrame, terms: Iterable[str]) -> DataFrame:
     terms = list(dict.fromkeys(terms))
     if not terms or not all(term.isalnum() for term in terms):
         raise ValueError(f"search terms must be single words, got {terms}")
-    words = {term: f"(?iu)(?<![{_WORD_CHARACTERS}]){term}(?![{_WORD_CHARACTERS}])" for term in terms}
-    counts = [
-        record(term=F.lit(term), hits=F.regexp_count("text", F.lit(word)).cast("long"))
-        for term, word in words.items()
-    ]
+    counts = [record(term=F.lit(term), hits=_occurrences("text", term)) for term in terms]
     text = F.concat_ws(" ", "name_text", "description_text", "category_text")
     return (
         listings.select("row_no", "product_name", text.alias("text"))
@@ -31,3 +27,10 @@ def search(listings: DataFrame, terms: Iterable[str]) -> DataFrame:
         .filter(F.col("hits") > 0)
         .select("term", "row_no", "product_name", "hits")
     )
+
+
+def _occurrences(text: str, word: str) -> Column:
+    # The leading boundary is matched rather than looked behind at, because Java's look-behind
+    # sees only half of a letter beyond the basic plane.
+    pattern = rf"(?iu)(?:\A|[^{_WORD_CHARACTERS}]){word}(?![{_WORD_CHARACTERS}])"
+    return F.regexp_count(text, F.lit(pattern)).cast("long")

@@ -8,10 +8,11 @@ the snapshot at the cutoff. Purchases after the cutoff therefore never reach the
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import add_up
 from tallymill.plans.scratch import materialize
 from tallymill.sales.customers import purchase_days
 
@@ -28,21 +29,28 @@ def churn_probabilities(
     of the two outcomes, everybody gets its smoothed frequency.
     """
     snapshots = _snapshots(purchase_days(lines, customers), cutoff, horizon_days)
-    examples = materialize(snapshots, "churn").withColumns(
-        {"features": array_to_vector(_features()), "label": F.col("churned").cast("double")}
+    snapshots = materialize(snapshots, "churn")
+    probability = _learn(snapshots.filter(F.col("snapshot") < cutoff))
+    return snapshots.filter(F.col("snapshot") == cutoff).select(
+        "customer_id", "days_since_last_purchase", "churned", probability.alias("churn_probability")
     )
-    training = examples.filter(F.col("snapshot") < cutoff)
-    current = examples.filter(F.col("snapshot") == cutoff)
+
+
+def _learn(training: DataFrame) -> Column:
+    """The fitted model as a plain expression, so that scoring stays in generated code."""
     total, churned = training.agg(F.count("*"), F.count_if("churned")).first()
-    if 0 < churned < total:
-        # A weak prior keeps the weights finite on tiny inputs and fades as examples are added.
-        model = LogisticRegression(regParam=1 / total, maxIter=25, tol=1e-4).fit(training)
-        current, probability = model.transform(current), vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit((churned + 1) / (total + 2))
-    return current.select(
-        "customer_id", "days_since_last_purchase", "churned", probability.alias("churn_probability")
+    if churned in (0, total):
+        return F.lit((churned + 1) / (total + 2))
+    features = _features()
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("churned").cast("double").alias("label"),
     )
+    # A weak prior keeps the weights finite on tiny inputs and fades as examples are added.
+    model = LogisticRegression(regParam=1 / total, maxIter=25, tol=1e-4).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = add_up(feature * weight for feature, weight in zip(features, weights))
+    return 1 / (1 + F.exp(-(log_odds + model.intercept)))
 
 
 def _snapshots(purchases: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -64,9 +72,9 @@ def _snapshots(purchases: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     idle, tenure = F.col("days_since_last_purchase"), F.col("days_since_first_purchase")
     # At the customer's own earlier pace; the added month tames the pace of a single visit.
     missed_visits = idle * F.col("visits") / (tenure - idle + 30)
     counts = ["visits", *[f"visits_{span}" for span in LOOK_BACK_DAYS]]
-    return F.array(F.sqrt(idle), *[F.log1p(value) for value in (tenure, missed_visits, *counts)])
+    return [F.sqrt(idle), *[F.log1p(value) for value in (tenure, missed_visits, *counts)]]

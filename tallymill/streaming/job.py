@@ -6,6 +6,7 @@ appear exactly once, whatever the batch boundaries and however often a job is re
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,13 @@ from tallymill.plans.runlog import Figures, LoggedRun
 from tallymill.plans.tuning import timed
 from tallymill.sources.stored import StoredTable
 
+Condense = Callable[[DataFrame], DataFrame]
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """Condense a table whose rows are all final: only gather them into files of a good size."""
+    return rows.hint("rebalance")
+
 
 class StreamJob(ABC):
     """A restartable streaming query. Use the same `folder`, on shared storage, to resume it."""
@@ -34,6 +42,18 @@ class StreamJob(ABC):
         """What the job adds to the run log after catching up."""
         return {}
 
+    def compact(self) -> None:
+        """Fold the parts that batches have appended into one per table, which keeps reads cheap.
+
+        Call it now and then while the job is stopped.
+        """
+        for name, condense in self.growing_tables().items():
+            self.table(name).compact(condense(self.table(name).read()))
+
+    def growing_tables(self) -> Mapping[str, Condense]:
+        """The tables that batches append to, each with the way to condense its rows."""
+        return {}
+
     def table(self, name: str) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
@@ -102,7 +122,5 @@ class MergingJob(BatchwiseJob):
         summaries = table.read()
         return self.present(self.merge(summaries) if len(table.folders()) > 1 else summaries)
 
-    def compact(self) -> None:
-        """Store the summaries merged, which keeps reads cheap. Call it while the job is stopped."""
-        table = self.table(self.table_name)
-        table.compact(self.merge(table.read()))
+    def growing_tables(self) -> Mapping[str, Condense]:
+        return {self.table_name: self.merge}

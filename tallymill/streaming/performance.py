@@ -1,5 +1,7 @@
 """How fast the topic flows, and how long its messages take to arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallymill.functions.numbers import floor_div, or_zero
 from tallymill.operators.ordering import POSITION, order_rows, with_moving
 from tallymill.plans.runlog import Figures
 from tallymill.plans.scratch import materialize
-from tallymill.streaming.job import BatchwiseJob, MergingJob
+from tallymill.streaming.job import BatchwiseJob, Condense, MergingJob, keep_all
 from tallymill.streaming.ticks import ticks
 
 RATE_SECONDS = 60
@@ -90,6 +92,9 @@ class Latency(BatchwiseJob):
     def result(self) -> DataFrame:
         return self.table("reports").read()
 
+    def growing_tables(self) -> Mapping[str, Condense]:
+        return {"reports": keep_all}
+
 
 def _latency_reports(numbered: DataFrame, reports_sent: int) -> DataFrame:
     """The reports after those already sent. Ticks travel in packs, one pack per report."""

@@ -1,5 +1,6 @@
 """Jobs that look at each tick together with its symbol's last few ticks, in arrival order."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +13,7 @@ from tallymill.operators.keyed import first_per_key
 from tallymill.operators.ordering import POSITION, order_rows
 from tallymill.plans.scratch import materialize
 from tallymill.sources.stored import StoredTable
-from tallymill.streaming.job import BatchwiseJob
+from tallymill.streaming.job import BatchwiseJob, Condense, keep_all
 from tallymill.streaming.ticks import is_large_move, ticks
 
 WINDOW_TICKS = 10
@@ -69,6 +70,9 @@ class MovingAverage(BatchwiseJob):
     def result(self) -> DataFrame:
         return self.table("averages").read()
 
+    def growing_tables(self) -> Mapping[str, Condense]:
+        return {"averages": keep_all}
+
 
 class RiskAlerts(BatchwiseJob):
     """Alert on a large single move, and when the last prices range over 3 percent of their mean."""
@@ -89,6 +93,9 @@ class RiskAlerts(BatchwiseJob):
         alerts = self.table("alerts").read()
         return alerts.select("message_id", "alert_type", "symbol", "received_at", "measure")
 
+    def growing_tables(self) -> Mapping[str, Condense]:
+        return {"alerts": keep_all}
+
 
 def _qualifying(recent: DataFrame) -> DataFrame:
     """One row per tick and type of alert that it would raise if nothing were throttled."""

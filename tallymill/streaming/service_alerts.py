@@ -1,5 +1,7 @@
 """Watch the call log for services that fail too often or answer too slowly."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
 from tallymill.services.health import SLOW_SECONDS
 from tallymill.services.response_quality import ALERT_WINDOW, LEAST_ALERT_CALLS
-from tallymill.streaming.job import BatchwiseJob
+from tallymill.streaming.job import BatchwiseJob, Condense, keep_all
 
 MOST_ERROR_RATE = 0.1
 
@@ -45,9 +47,16 @@ class ServiceAlerts(BatchwiseJob):
         table = self.table("alerts")
         verdicts = table.read()
         if len(table.folders()) > 1:
-            verdicts = last_per_key(verdicts, ["call_id", "alert_type"], "batch_id")
+            verdicts = _standing(verdicts)
         return verdicts.filter("is_raised").drop("is_raised", "batch_id")
 
+    def growing_tables(self) -> Mapping[str, Condense]:
+        return {"metrics_log": keep_all, "alerts": _standing}
+
+
+def _standing(verdicts: DataFrame) -> DataFrame:
+    return last_per_key(verdicts, ["call_id", "alert_type"], "batch_id").filter("is_raised")
+
 
 def _near(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The earlier calls around the new ones, in slots as long as the window.

@@ -14,7 +14,7 @@ from tallymill.functions.numbers import MONEY, money_mean, money_sum, or_zero
 from tallymill.operators.keyed import last_per_key
 from tallymill.operators.reshape import side_by_side
 from tallymill.sources.tables import literal_rows
-from tallymill.streaming.job import StreamJob
+from tallymill.streaming.job import Condense, StreamJob
 from tallymill.streaming.ticks import is_large_move, ticks
 
 
@@ -39,11 +39,10 @@ class SymbolStats(StreamJob):
 
     def result(self) -> DataFrame:
         """Each symbol's latest statistics."""
-        return last_per_key(self.table("symbol_stats").read(), ["symbol"], "updates")
+        return _latest(self.table("symbol_stats").read())
 
-    def compact(self) -> None:
-        """Keep only the latest statistics. Call it while the job is stopped."""
-        self.table("symbol_stats").compact(self.result())
+    def growing_tables(self) -> Mapping[str, Condense]:
+        return {"symbol_stats": _latest}
 
     def _publish(self, changed: DataFrame, _batch_id: int) -> None:
         # A replayed batch must be computed again to restore Spark's state, so it is not skipped.
@@ -51,6 +50,10 @@ class SymbolStats(StreamJob):
         self.table("symbol_stats").append(changed)
 
 
+def _latest(published: DataFrame) -> DataFrame:
+    return last_per_key(published, ["symbol"], "updates")
+
+
 class PortfolioValue(StreamJob):
     """Revalue a portfolio, given as shares by symbol, after every batch."""
 

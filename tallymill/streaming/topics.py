@@ -1,11 +1,13 @@
 """Land a price topic in a typed table, and publish quotes to one."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.columns import record
-from tallymill.functions.dates import epoch_second
+from tallymill.functions.dates import EPOCH, duration, epoch_second, moment
 from tallymill.sources.schemas import ddl
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.ticks import PRICE, decode, ticks
@@ -38,7 +40,7 @@ def messages_from_kafka(records: DataFrame, partitions: int) -> DataFrame:
     `partitions` is at least the topic's number of them, and must stay the same. A key lives in
     one partition, so the ids keep each symbol's arrival order.
     """
-    received_at = F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz"))
+    received_at = moment(EPOCH) + duration(timedelta(milliseconds=1)) * F.unix_millis("timestamp")
     return records.select(
         (F.col("offset") * partitions + F.col("partition")).alias("message_id"),
         F.col("key").cast("string").alias("message_key"),

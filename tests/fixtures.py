@@ -1,0 +1,65 @@
+"""Sessions and data folders that the tests share."""
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tallymill.operators.skew import HOT_KEY_ROWS_SETTING
+from tallymill.session import build_session
+from tests.awkward import write_awkward_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A local session in a time zone with daylight saving, on which no result may depend."""
+    scratch = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(scratch / "checkpoints"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def split_spark(spark: SparkSession) -> SparkSession:
+    """A session that treats small tables as large: no broadcasts, no merged partitions, hot keys."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "20")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """Realistic tables of a few thousand rows."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables made of edge cases."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows."""
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), rows=0)
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def tables(request: pytest.FixtureRequest) -> tuple[SparkSession, str]:
+    """Each data folder with its session; the awkward tables take the paths meant for scale."""
+    session = request.getfixturevalue("split_spark" if request.param == "awkward" else "spark")
+    return session, request.getfixturevalue(f"{request.param}_dir")

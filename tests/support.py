@@ -1,15 +1,20 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
-from typing import Any
+from typing import Any, NoReturn
 
 import duckdb
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.plans.runlog import read_run_log
 from tallymill.sources.schemas import TABLES, ddl
+from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import literal_rows
 
 
@@ -24,6 +29,34 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in chosen.collect()), key=_sort_key)
 
 
+def stored(spark: SparkSession, path: Path, file_format: str = "parquet") -> DataFrame:
+    """The rows of a table that a job has written."""
+    return StoredTable(spark, str(path), file_format).read()
+
+
+def stages(spark: SparkSession, output_dir: Path) -> list[tuple]:
+    """The stage and status of each run-log entry in the folder, in order."""
+    entries = tuples(read_run_log(spark, str(output_dir)), "entry_no", "stage", "status")
+    return [entry[1:] for entry in entries]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def fail(*_arguments: Any) -> NoReturn:
+    """Stands in for a step that breaks."""
+    raise RuntimeError("made-up failure")
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows with a filter that breaks the tasks that compute them."""
+    return rows.filter(F.assert_true(F.rand() > 2, "made-up failure").isNull())
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a data folder."""
     with duckdb.connect() as connection:
