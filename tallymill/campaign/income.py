@@ -77,7 +77,10 @@ def population_shares(profiles: DataFrame, facets: dict[str, Column] | None = No
         profiles.select(F.inline(F.array(*labels)), "income")
         .dropna(subset="label")
         .groupBy("facet", "label")
-        .agg(F.count("*").alias("customers"), or_zero(F.sum(finite("income"))).alias("total_income"))
+        .agg(
+            F.count("*").alias("customers"),
+            or_zero(F.sum(finite("income"))).alias("total_income"),
+        )
     )
     return totals.select(
         "facet",

@@ -48,14 +48,14 @@ def run_segment_etl(
 ) -> DataFrame:
     """Replace the `extracted` and `transformed` CSV and the JSON `load_summary`.
 
-    Each stage reads the files of the one before, so a retry with the same `run_id` starts at the
-    stage that failed. Returns the transformed customers.
+    Each stage reads the files of the one before. One that fails is tried once more, and a later
+    run with the same `run_id` starts with it. Returns the transformed customers.
     """
     spark = profiles.sparkSession
     extracted = StoredTable(spark, f"{output_dir}/extracted", "csv")
     transformed = StoredTable(spark, f"{output_dir}/transformed", "csv")
     summary = StoredTable(spark, f"{output_dir}/load_summary", "json")
-    with LoggedRun(spark, output_dir, run_id) as run:
+    with LoggedRun(spark, output_dir, run_id, retries=1) as run:
         run.step("extract", lambda: extracted.replace(extract(profiles, year)))
         run.step("transform", lambda: transformed.replace(with_segments(extracted.read())))
         run.step("load", lambda: summary.replace(load_summary(transformed.read())))

@@ -54,7 +54,8 @@ def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFra
 def _daily_run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Stage, judge and analyse the three commerce sources for one day."""
     paths = {"web": options.web, "retail": options.retail, "products": options.products}
-    result = DailyRun(spark, paths, options.out, date.fromisoformat(options.day)).run(options.run_id)
+    day = date.fromisoformat(options.day)
+    result = DailyRun(spark, paths, options.out, day).run(options.run_id)
     if result.first().status == FAILED:
         raise QualityGateError(f"quality gate failed; see {options.out}/quality_log")
     return result
@@ -62,7 +63,7 @@ def _daily_run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load_orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean and publish a CSV export of order lines."""
-    return run_orders_etl(spark, options.export, options.out, run_id=options.run_id)
+    return run_orders_etl(spark, options.export, options.out, options.run_id)
 
 
 def _report_completed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -104,6 +105,14 @@ JOBS = {
 }
 
 
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = find_queries()[options.name](spark, options.data_dir)
+    if options.out:
+        write_files(rows, options.out, options.format)
+    else:
+        rows.show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -132,11 +141,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if options.command != "query":
+    if options.command == "query":
+        _run_query(spark, options)
+    else:
         job, _ = JOBS[options.command]
         job(spark, options).show()
-    elif options.out:
-        write_files(find_queries()[options.name](spark, options.data_dir), options.out, options.format)
-    else:
-        find_queries()[options.name](spark, options.data_dir).show(truncate=False)
     return 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import money_sum, or_zero
 from tallymill.functions.parsing import parse_amount
-from tallymill.operators.reshape import stack
+from tallymill.operators.reshape import stack_labelled
 from tallymill.plans.runlog import Figures, LoggedRun
 from tallymill.sources import files
 from tallymill.sources.formats import read_headed_csv
@@ -64,5 +64,4 @@ def run_completed_report(
         run.step("extract", write_extract)
         run.step("summarise", lambda: summary.replace(revenue_summary(extract.read())))
         run.step("count_cities", write_cities)
-    sections = {"city": cities.read(), "completed": summary.read()}
-    return stack(rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
+    return stack_labelled("section", {"city": cities.read(), "completed": summary.read()})

@@ -78,7 +78,7 @@ class DailyRun:
 
     def check_sources(self) -> Figures:
         """Find out which sources have been delivered."""
-        missing = [name for name in ingest.SOURCES if not files.exists(self.spark, self.paths[name])]
+        missing = [name for name, path in self.paths.items() if not files.exists(self.spark, path)]
         return {"missing": missing, "rate": 1 - len(missing) / len(ingest.SOURCES)}
 
     def ingest(self) -> Figures:

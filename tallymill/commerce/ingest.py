@@ -157,7 +157,7 @@ def ingest_sources(
     A daily source is fresh if its newest date is no more than a day before the run date.
     """
     errors = stage_sources(spark, paths, output_dir)
-    failures = [{"source": name, "status": "failed", "error": text} for name, text in errors.items()]
+    failures = [{"source": name, "status": "failed", "error": errors[name]} for name in errors]
     loads = [
         _load_summary(name, staged_table(spark, output_dir, name).read(), run_date)
         for name in paths

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import sorted_list_of
 from tallymill.functions.labels import first_match, labels_where
 from tallymill.functions.numbers import money_mean, money_sum, or_zero, percent
 from tallymill.operators.reshape import side_by_side
@@ -45,14 +46,15 @@ def publish_insights(profiles: DataFrame, output_dir: str, day: date) -> DataFra
     The report also covers the day's rows of the folder's `quality_log`, if there is one.
     """
     spark = profiles.sparkSession
-    segments = StoredTable(spark, f"{output_dir}/segment_summary").replace(segment_summary(profiles))
+    table = StoredTable(spark, f"{output_dir}/segment_summary")
+    segments = table.replace(segment_summary(profiles))
 
     def share_of(segment: str) -> Column:
         return or_zero(F.max(F.when(F.col("customer_segment") == segment, F.col("share_percent"))))
 
     report = segments.agg(
         F.lit(day).alias("execution_date"),
-        _as_list(segments).alias("customer_segments"),
+        sorted_list_of(F.struct("*")).alias("customer_segments"),
         F.max_by("customer_segment", "is_top").alias("top_segment"),
         share_of("Champions").alias("champions_percent"),
         share_of("At Risk").alias("at_risk_percent"),
@@ -65,14 +67,11 @@ def publish_insights(profiles: DataFrame, output_dir: str, day: date) -> DataFra
     if log is not None:
         checks = log_summary(log, day)
         quality = checks.agg(
-            _as_list(checks).alias("quality_checks"), F.avg("avg_score").alias("mean_quality")
+            sorted_list_of(F.struct("*")).alias("quality_checks"),
+            F.avg("avg_score").alias("mean_quality"),
         )
         report = side_by_side(report, quality)
         advice["data_quality_review"] = F.col("mean_quality") < LEAST_MEAN_QUALITY
     document = report.withColumn("recommendations", labels_where(advice))
     StoredTable(spark, f"{output_dir}/insights_report", "json").replace(document)
     return segments
-
-
-def _as_list(summary: DataFrame) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*summary.columns)))

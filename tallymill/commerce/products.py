@@ -26,4 +26,4 @@ def product_performance(web: DataFrame, products: DataFrame) -> DataFrame:
 def product_references(web: DataFrame, products: DataFrame) -> DataFrame:
     """One row on how many of the products in web transactions the catalogue knows."""
     coverage = key_coverage(web, products, "product_id")
-    return coverage.withColumnsRenamed({"keys": "total_products", "missing": "missing_product_count"})
+    return coverage.toDF("total_products", "missing_product_count", "score")

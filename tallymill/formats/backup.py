@@ -35,7 +35,8 @@ def back_up(spark: SparkSession, path: str, backup_folder: str) -> int:
             return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
         def copy(source: str, target: str) -> bool:
-            (source_system, source_path), (target_system, target_path) = locate(source), locate(target)
+            source_system, source_path = locate(source)
+            target_system, target_path = locate(target)
             target_system.create_dir(posixpath.dirname(target_path))
             with (
                 source_system.open_input_stream(source_path, compression=None) as original,

@@ -1,6 +1,7 @@
 """Measure file formats and codecs on a real table: size, speed and whether anything is lost.
 
-Trials run one after another, so that they do not disturb each other's times.
+Trials run one after another, so that they do not disturb each other's times, and each copy is
+removed before the next one is made.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import MONEY, money_sum
 from tallymill.operators.profile import null_cells
 from tallymill.operators.reshape import stack
-from tallymill.plans.scratch import materialize, scratch_folder
+from tallymill.plans.scratch import materialize, temporary_folder
 from tallymill.plans.tuning import timed
 from tallymill.sources import files
 from tallymill.sources.formats import file_reader, write_files
@@ -26,12 +27,10 @@ CODECS = {
 }
 
 
-def _copy(rows: DataFrame, file_format: str, **options: str) -> tuple[str, DataFrame]:
-    """Write the rows to scratch space; return the folder and a reader with their schema."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, f"{file_format}-copy")
-    write_files(rows, folder, file_format, **options)
-    return folder, file_reader(spark, file_format).schema(rows.schema).load(folder)
+def _copy(rows: DataFrame, path: str, file_format: str, **options: str) -> DataFrame:
+    """Write the rows, and return a reader of the copy with their schema."""
+    write_files(rows, path, file_format, **options)
+    return file_reader(rows.sparkSession, file_format).schema(rows.schema).load(path)
 
 
 def compare_codecs(
@@ -50,13 +49,16 @@ def compare_codecs(
     ]
 
     def trial(file_format: str, codec: str) -> dict[str, object]:
-        (folder, copy), write_seconds = timed(lambda: _copy(rows, file_format, compression=codec))
-        totals, read_seconds = timed(copy.agg(*controls).first)
+        with temporary_folder(spark) as folder:
+            path = f"{folder}/copy"
+            copy, write_seconds = timed(lambda: _copy(rows, path, file_format, compression=codec))
+            totals, read_seconds = timed(copy.agg(*controls).first)
+            size = files.data_bytes(spark, path)
         return {
             "file_format": file_format,
             "codec": codec,
             **totals.asDict(),
-            "size_bytes": files.data_bytes(spark, folder),
+            "size_bytes": size,
             "write_seconds": write_seconds,
             "read_seconds": read_seconds,
         }
@@ -102,11 +104,15 @@ def compare_queries(
 
     The time covers computing the answer and storing it, since answers need not be small.
     """
+
+    def answer(copy: DataFrame, file_format: str, name: str) -> DataFrame:
+        stored, seconds = timed(partial(materialize, queries[name](copy), "answer"))
+        labels = {"file_format": file_format, "query_name": name, "query_seconds": seconds}
+        return stored.withColumns({key: F.lit(value) for key, value in labels.items()})
+
     answers = []
     for file_format in file_formats:
-        _, copy = _copy(rows, file_format)
-        for name, query in queries.items():
-            answer, seconds = timed(partial(materialize, query(copy), "answer"))
-            labels = {"file_format": file_format, "query_name": name, "query_seconds": seconds}
-            answers.append(answer.withColumns({key: F.lit(value) for key, value in labels.items()}))
+        with temporary_folder(rows.sparkSession) as folder:
+            copy = _copy(rows, f"{folder}/copy", file_format)
+            answers += [answer(copy, file_format, name) for name in queries]
     return stack(answers)

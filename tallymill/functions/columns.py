@@ -28,3 +28,8 @@ def record(**fields: ColumnOrName) -> Column:
 def add_up(columns: Iterable[Column]) -> Column:
     """The sum of the columns within one row; 0 for no columns."""
     return reduce(add, columns, F.lit(0))
+
+
+def sorted_list_of(value: ColumnOrName) -> Column:
+    """Aggregate: the non-null values as a sorted array. Only for groups of bounded size."""
+    return F.sort_array(F.collect_list(value))

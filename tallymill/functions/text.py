@@ -47,7 +47,7 @@ def is_tidy_name(text: ColumnOrName) -> Column:
     return ~as_column(text).rlike("|".join(faults))
 
 
-def sorted_list(text: ColumnOrName) -> Column:
+def sort_comma_list(text: ColumnOrName) -> Column:
     """A comma list with its items stripped and sorted; repeats and empty items stay."""
     return F.array_join(F.sort_array(F.transform(F.split(text, ","), strip)), ", ")
 

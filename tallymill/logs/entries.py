@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import sorted_list_of
 from tallymill.functions.numbers import floor_div
 from tallymill.logs.lines import parse_lines
 
@@ -15,41 +16,59 @@ def error_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     An entry runs from its first line to the next entry or the end of the file. Lines before a
     file's first entry form an entry without time and level.
 
-    Files are cut into blocks of lines, so that a huge file is never in one task. A line finds the
-    start of its entry within its block, or else takes the entry that earlier blocks left open,
-    which is worked out from one row per block.
+    A line is wanted if an error lies between the entry starts on either side of it. Only wanted
+    lines are gathered, so nothing meets in one task that is not part of one result row.
     """
-    line_no, is_start = F.col("line_no"), F.col("logged_at").isNotNull()
-    parsed = parse_lines(lines).withColumn("block", floor_div(line_no, block_lines))
-
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block")
-    earlier_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    open_entries = (
-        parsed.groupBy("file_name", "block")
-        .agg(F.max(F.when(is_start, line_no)).alias("last_start"))
-        .select("file_name", "block", F.max("last_start").over(earlier_blocks).alias("open_start"))
-    )
-
-    in_block = Window.partitionBy("file_name", "block").orderBy(line_no)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_whole_entry = is_start & F.lead("logged_at").over(in_block).isNotNull()
-    # Most entries are one line without an error, and are dropped before any text is gathered.
-    candidates = parsed.withColumns(
-        {"own_start": F.max(F.when(is_start, line_no)).over(so_far), "is_whole": is_whole_entry}
-    ).filter(F.col("has_error") | ~F.col("is_whole"))
-
-    texts = F.sort_array(F.collect_list(F.struct(line_no, "line_text")))["line_text"]
+    line_no = F.col("line_no")
+    marks = {
+        "start": F.when(F.col("logged_at").isNotNull(), line_no),
+        "error": F.when(F.col("has_error"), line_no),
+    }
+    marked = parse_lines(lines).withColumns({**marks, "block": floor_div(line_no, block_lines)})
+    error_so_far = F.col("last_error") >= F.coalesce("last_start", "last_error")
+    error_to_come = F.col("next_error") < F.coalesce("next_start", F.col("next_error") + 1)
+    texts = sorted_list_of(F.struct(line_no, "line_text"))["line_text"]
     return (
-        candidates.join(open_entries, ["file_name", "block"])
-        .groupBy("file_name", F.coalesce("own_start", "open_start").alias("start"))
+        _with_nearest(marked, list(marks))
+        .filter(error_so_far | error_to_come)
+        .groupBy("file_name", "last_start")
         .agg(
             F.min(line_no).alias("line_no"),
             F.max("logged_at").alias("logged_at"),
             F.max("level").alias("level"),
             F.count("*").alias("line_count"),
             F.array_join(texts, "\n").alias("entry_text"),
-            F.bool_or("has_error").alias("has_error"),
         )
-        .filter("has_error")
-        .drop("start", "has_error")
+        .drop("last_start")
+    )
+
+
+def _with_nearest(lines: DataFrame, marks: list[str]) -> DataFrame:
+    """Add the file's last mark up to each line and its next one after it, for each kind of mark.
+
+    A huge file is never in one task: a line looks within its block, and beyond that at what the
+    other blocks hold, which is worked out from one row per block.
+    """
+    start, here = Window.unboundedPreceding, Window.currentRow
+    file, block = Window.partitionBy("file_name"), Window.partitionBy("file_name", "block")
+    # Looking ahead is done in reverse order, since Spark recomputes a shrinking frame for each row.
+    earlier_blocks = file.orderBy("block").rowsBetween(start, -1)
+    later_blocks = file.orderBy(F.desc("block")).rowsBetween(start, -1)
+    lines_so_far = block.orderBy("line_no").rowsBetween(start, here)
+    later_lines = block.orderBy(F.desc("line_no")).rowsBetween(start, -1)
+
+    elsewhere = lines.groupBy("file_name", "block").agg(
+        *[F.max(F.max(mark)).over(earlier_blocks).alias(f"earlier_{mark}") for mark in marks],
+        *[F.min(F.min(mark)).over(later_blocks).alias(f"later_{mark}") for mark in marks],
+    )
+    return lines.join(elsewhere, ["file_name", "block"]).select(
+        *lines.columns,
+        *[
+            F.coalesce(F.max(mark).over(lines_so_far), f"earlier_{mark}").alias(f"last_{mark}")
+            for mark in marks
+        ],
+        *[
+            F.coalesce(F.min(mark).over(later_lines), f"later_{mark}").alias(f"next_{mark}")
+            for mark in marks
+        ],
     )

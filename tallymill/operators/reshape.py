@@ -32,12 +32,14 @@ def finite_only(rows: DataFrame) -> DataFrame:
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns that are costly to compute, such as parsed JSON.
+    """Add or replace columns that are costly to compute, such as parsed JSON.
 
     After `withColumns`, Spark copies an expression into every later filter that uses its column.
     It cannot do so through a generator, so these are computed exactly once per row.
     """
-    return rows.select("*", F.inline(F.array(record(**columns))))
+    others = [name for name in rows.columns if name not in columns]
+    kept = ["*"] if others == rows.columns else others
+    return rows.select(*kept, F.inline(F.array(record(**columns))))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +47,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The `stack` of the frames, with a first column that names the frame of each row."""
+    return stack(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
+
+
 def side_by_side(*summaries: DataFrame, on: Iterable[str] = ()) -> DataFrame:
     """Merge summaries that have one row per key, or one row in all, and different measures.
 

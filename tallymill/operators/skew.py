@@ -81,11 +81,13 @@ def lookup(
     return left.join(right, condition, how).select(*rows.columns, *added)
 
 
-def lookup_each(rows: DataFrame, members_by_key: Mapping[str, DataFrame]) -> DataFrame:
+def lookup_each(
+    rows: DataFrame, members_by_key: Mapping[str, DataFrame], keys_from: DataFrame | None = None
+) -> DataFrame:
     """Left-join several member tables, each on its own key column of the rows."""
     joined = rows
     for key, members in members_by_key.items():
-        joined = lookup(joined, members, [key], keys_from=rows)
+        joined = lookup(joined, members, [key], keys_from=rows if keys_from is None else keys_from)
     return joined
 
 

@@ -30,18 +30,21 @@ _log = logging.getLogger(__name__)
 class LoggedRun:
     """One run of a job, used as a context manager. Each stage, and the run, logs its outcome.
 
-    A stage that raises ends the run. Starting again with the same `run_id` skips the stages that
-    had succeeded, so stages must hand their rows on through stored tables. Once a run has come
-    to its end, the same `run_id` runs all stages afresh.
+    A stage that raises is tried again up to `retries` times, and then ends the run. Starting
+    again with the same `run_id` skips the stages that had succeeded, so stages must hand their
+    rows on through stored tables. Once a run has finished, the same id runs all stages afresh.
 
     A job may set `status` and `records` for the entry that closes the run.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, run_id: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, run_id: str | None = None, retries: int = 0
+    ) -> None:
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.status = SUCCESS
         self.records: int | None = None
         self._spark = spark
+        self._retries = retries
         self._folder = f"{output_dir}/run_log/{self.run_id}"
         self._started = time.perf_counter()
         earlier = files.matching(spark, self._folder, "*.json")
@@ -65,14 +68,7 @@ class LoggedRun:
         if figures is not None:
             _log.info("run %s: %s was already done", self.run_id, name)
             return figures
-        started = time.perf_counter()
-        try:
-            figures = action()
-        except Exception as error:
-            self._append(name, FAILED, started, {}, error)
-            raise
-        self._append(name, SUCCESS, started, figures, None)
-        return figures
+        return self._attempt(name, action, self._retries)
 
     def step(self, name: str, action: Callable[[], object]) -> None:
         """Run a stage that has no figures to report."""
@@ -87,6 +83,18 @@ class LoggedRun:
         """Run a stage that stores rows and returns them; the result is their number."""
         return self.stage(name, lambda: {"records": write().count()})["records"]
 
+    def _attempt(self, name: str, action: Callable[[], Figures], retries: int) -> Figures:
+        started = time.perf_counter()
+        try:
+            figures = action()
+        except Exception as error:
+            self._append(name, FAILED, started, {}, error)
+            if retries:
+                return self._attempt(name, action, retries - 1)
+            raise
+        self._append(name, SUCCESS, started, figures, None)
+        return figures
+
     def _finished_stages(self) -> dict[str, Figures]:
         finished = {}
         for entry in self._entries:

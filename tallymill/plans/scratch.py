@@ -3,13 +3,18 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources import files
+
 
 @functools.cache
-def _local_folder() -> str:
-    return "file://" + tempfile.mkdtemp(prefix="tallymill-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One temporary folder for the process, which removes itself when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallymill-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder()
+    return f"file://{_local_folder().name}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,6 +34,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallymill-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new scratch folder, and remove it again when the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from the written copy.
 

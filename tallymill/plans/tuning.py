@@ -81,4 +81,5 @@ def _cached_trial(
         _, seconds = timed(lambda: compute(query(cached)))
     finally:
         cached.unpersist()
-    return {"layout": "cached", "partitions": partitions, "setup_seconds": setup, "seconds": seconds}
+    times = {"setup_seconds": setup, "seconds": seconds}
+    return {"layout": "cached", "partitions": partitions, **times}

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import record
+from tallymill.functions.columns import record, sorted_list_of
 from tallymill.functions.numbers import percent
 from tallymill.functions.text import has_content, matches
 from tallymill.operators.profile import repetition
@@ -48,7 +48,9 @@ class Expectation:
             raise ValueError(f"no rule {self.kind!r} for {self.column or 'a whole table'}")
 
 
-def expect(kind: str, column: str | None = None, mostly: float = 100, **arguments: Any) -> Expectation:
+def expect(
+    kind: str, column: str | None = None, mostly: float = 100, **arguments: Any
+) -> Expectation:
     """Shorthand for a rule, as in `expect("between", "year", low=1900, high=2025)`."""
     return Expectation(kind, column, arguments, mostly)
 
@@ -76,7 +78,9 @@ def validate(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
     }
     measures = [_measures(rule).alias(name) for name, rule in applicable.items()]
     totals = rows.agg(F.count("*").alias("row_count"), *measures)
-    keys = {f"{name}_key": [rule.column] for name, rule in applicable.items() if rule.kind == "unique"}
+    keys = {
+        f"{name}_key": [rule.column] for name, rule in applicable.items() if rule.kind == "unique"
+    }
     if keys:
         totals = side_by_side(totals, repetition(rows, keys))
 
@@ -99,13 +103,13 @@ def validate(rows: DataFrame, suite: Sequence[Expectation]) -> DataFrame:
 
 
 def validation_report(outcomes: DataFrame) -> DataFrame:
-    """One row for the outcomes of `validate`: passed and failed rules, and each failure's details."""
+    """One row on the outcomes of `validate`: passed and failed rules, and the failures in full."""
     success = F.col("success")
     return outcomes.agg(
         F.count_if(success).alias("passed_rules"),
         F.count_if(~success).alias("failed_rules"),
         percent(F.count_if(success), F.count("*")).alias("success_percent"),
-        F.sort_array(F.collect_list(F.when(~success, F.struct(*outcomes.columns)))).alias("failures"),
+        sorted_list_of(F.when(~success, F.struct(*outcomes.columns))).alias("failures"),
     )
 
 

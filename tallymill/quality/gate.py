@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tallymill.functions.columns import add_up, record
 from tallymill.functions.numbers import or_zero, rounded_ratio
-from tallymill.operators.reshape import finite_only, stack
+from tallymill.operators.reshape import finite_only, stack_labelled
 from tallymill.sources.stored import StoredTable
 
 PASS, FAIL = "PASS", "FAIL"
@@ -53,7 +53,7 @@ def judge(
 
     A dataset passes if its three measured metrics do; their mean is reported but does not decide.
     """
-    scores = stack(_scores(each).withColumn("dataset", F.lit(name)) for name, each in datasets.items())
+    scores = stack_labelled("dataset", {name: _scores(each) for name, each in datasets.items()})
     mean = _share(add_up(F.col(name) for name in MEASURED), F.lit(len(MEASURED)))
     metrics = [
         record(

@@ -20,8 +20,8 @@ def run_orders_etl(
     spark: SparkSession,
     export_path: str,
     output_dir: str,
-    encoding: str = "UTF-8",
     run_id: str | None = None,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Replace `order_lines` and the JSON `business_report` from an export; return the lines.
 
@@ -52,6 +52,6 @@ def publish_views(lines: DataFrame) -> None:
 
 
 def refresh_monthly_summary(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Rebuild the stored `monthly_summary` from all lines, so that late ones land in their month."""
+    """Rebuild the stored `monthly_summary` from all lines, so late ones land in their month."""
     table = StoredTable(lines.sparkSession, f"{output_dir}/monthly_summary")
     return table.replace(reports.monthly_summary(lines))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import floor_div, in_cents, money_mean, money_sum, rounded_ratio
 from tallymill.operators.ordering import POSITION, order_rows
-from tallymill.operators.reshape import side_by_side, stack
+from tallymill.operators.reshape import side_by_side, stack_labelled
 
 
 def _volume() -> list[Column]:
@@ -69,10 +69,7 @@ def business_report(lines: DataFrame, top_products: int = 5) -> DataFrame:
         "top_product": top_lines.groupBy(F.col("product_name").alias("label")),
         "total": lines.groupBy(),
     }
-    return stack(
-        groups.agg(*measures).select(F.lit(name).alias("section"), "*")
-        for name, groups in sections.items()
-    )
+    return stack_labelled("section", {name: rows.agg(*measures) for name, rows in sections.items()})
 
 
 def export_overview(lines: DataFrame) -> DataFrame:
@@ -103,7 +100,8 @@ def customer_deciles(lines: DataFrame) -> DataFrame:
     Group sizes differ by at most one, and the lower groups are the larger ones.
     """
     totals = lines.groupBy("customer_name").agg(money_sum("sales_amount").alias("total_sales"))
-    ranked = order_rows(totals, [F.desc_nulls_last("total_sales"), F.asc_nulls_last("customer_name")])
+    best_first = [F.desc_nulls_last("total_sales"), F.asc_nulls_last("customer_name")]
+    ranked = order_rows(totals, best_first)
     size, larger_groups = divmod(ranked.count, 10)
     worse = ranked.count - F.col(POSITION)
     group = F.when(worse < larger_groups * (size + 1), floor_div(worse, size + 1)).otherwise(

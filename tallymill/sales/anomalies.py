@@ -68,9 +68,9 @@ def unusual_lines(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVI
     measured = with_columns_once(lines, numbers).filter(F.col("gross") > 0)
     compared = lookup(measured, materialize(habits, "habits"), ["product_id"], keys_from=lines)
 
-    def flag(reason: str, observed: str, expected: str, holds: Callable[[Column], Column]) -> Column:
+    def flag(reason: str, observed: str, expected: str, test: Callable[[Column], Column]) -> Column:
         finding = record(reason=F.lit(reason), observed=observed, expected=expected)
-        return F.when(holds(F.try_divide(observed, expected)), finding)
+        return F.when(test(F.try_divide(observed, expected)), finding)
 
     price_factor, quantity_factor = sensitivity.price_factor, sensitivity.quantity_factor
     flags = F.array(

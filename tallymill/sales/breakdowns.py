@@ -22,7 +22,8 @@ STORE_CATEGORIES = {"Top Performer": 3, "Above Average": 7}
 
 def by_product(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Units, revenue and distinct customers per name, category and brand of product."""
-    sold = lookup(lines, products.select("product_id", *PRODUCT_ATTRIBUTES), ["product_id"], "inner")
+    described = products.select("product_id", *PRODUCT_ATTRIBUTES)
+    sold = lookup(lines, described, ["product_id"], "inner")
     known = customers.select("customer_id", F.lit(True).alias("is_known"))
     buyer = F.when(F.col("is_known"), F.col("customer_id")).alias("buyer")
     return (

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import money_sum, or_zero
 from tallymill.operators.reshape import stack
+from tallymill.warehouse.calendar import Calendar
 
 SHAPE_WEEKS = 52
 WEEKLY_DECAY = 0.5
+HORIZON_DAYS = 28
 
 
-def revenue_forecast(lines: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
+def relevant_days(cutoff: date, horizon_days: int = HORIZON_DAYS) -> Calendar:
+    """The days whose lines a forecast looks at; others need not be read."""
+    first_day = cutoff - timedelta(weeks=SHAPE_WEEKS) + timedelta(days=1)
+    return Calendar(first_day, cutoff + timedelta(days=horizon_days))
+
+
+def revenue_forecast(lines: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """One row per day after the cutoff: the forecast, a naive baseline and what really came in.
 
     Each weekday's share of revenue is taken over the last year, which averages out noise. The
@@ -20,12 +28,11 @@ def revenue_forecast(lines: DataFrame, cutoff: date, horizon_days: int = 28) ->
     seasons quickly. The baseline repeats the last week before the cutoff. Lines after the cutoff
     only fill `actual_revenue`. The windows hold one row per day of that year and the horizon.
     """
-    first_day = cutoff - timedelta(weeks=SHAPE_WEEKS, days=-1)
-    last_day = cutoff + timedelta(days=horizon_days)
+    span = relevant_days(cutoff, horizon_days)
     day = F.col("sale_date")
     ahead = lines.sparkSession.range(1, horizon_days + 1, numPartitions=1)
     coming_days = ahead.select(F.date_add(F.lit(cutoff), ahead.id.cast("int")).alias("sale_date"))
-    sold = lines.filter(day.between(first_day, last_day)).select(day, "net_amount")
+    sold = lines.filter(day.between(span.first_day, span.last_day)).select(day, "net_amount")
     daily = stack([sold, coming_days]).groupBy(day).agg(money_sum("net_amount").alias("revenue"))
 
     is_past = day <= cutoff

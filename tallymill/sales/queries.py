@@ -9,8 +9,8 @@ from tallymill.plans.scratch import scratch_folder
 from tallymill.sales import anomalies, breakdowns, churn, customers, forecast, reach, trends
 from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import read_table
-from tallymill.warehouse.dimensions import CUSTOMERS, PRODUCTS, STORES, Dimension
-from tallymill.warehouse.facts import sales_lines
+from tallymill.warehouse.dimensions import customer_members, product_members, store_members
+from tallymill.warehouse.facts import dated_sales_lines, sales_lines
 
 REPORT_DATE = date(2025, 7, 1)
 CHURN_CUTOFF = date(2025, 4, 1)
@@ -21,49 +21,68 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_lines(read_table(spark, data_dir, "stg_sales"))
 
 
-def _lines_with(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> list[DataFrame]:
-    members = [each.members(read_table(spark, data_dir, each.feed)) for each in dimensions]
-    return [_lines(spark, data_dir), *members]
+def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dated_sales_lines(read_table(spark, data_dir, "stg_sales"))
+
+
+def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_members(read_table(spark, data_dir, "stg_customers"))
+
+
+def _products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_members(read_table(spark, data_dir, "stg_products"))
+
+
+def _stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_members(read_table(spark, data_dir, "stg_stores"))
 
 
 def sales_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales, customers, transactions and mean line value per month."""
-    return trends.monthly_trend(*_lines_with(spark, data_dir, CUSTOMERS))
+    lines = _dated_lines(spark, data_dir)
+    return trends.monthly_trend(lines, _customers(spark, data_dir))
 
 
 def sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with a seven-day mean and week-over-week growth."""
-    return trends.daily_trend(*_lines_with(spark, data_dir, CUSTOMERS))
+    lines = _dated_lines(spark, data_dir)
+    return trends.daily_trend(lines, _customers(spark, data_dir))
 
 
 def sales_weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend trade beside weekday trade."""
-    return trends.weekend_split(*_lines_with(spark, data_dir, CUSTOMERS))
+    lines = _dated_lines(spark, data_dir)
+    return trends.weekend_split(lines, _customers(spark, data_dir))
 
 
 def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's growth in revenue and units over its previous month with sales."""
-    return trends.product_growth(*_lines_with(spark, data_dir, PRODUCTS))
+    lines = _dated_lines(spark, data_dir)
+    return trends.product_growth(lines, _products(spark, data_dir))
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and customer reach of every product sold."""
-    return breakdowns.by_product(*_lines_with(spark, data_dir, PRODUCTS, CUSTOMERS))
+    lines = _lines(spark, data_dir)
+    return breakdowns.by_product(lines, _products(spark, data_dir), _customers(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, revenue, units and mean price per top-level category."""
-    return breakdowns.by_category(*_lines_with(spark, data_dir, PRODUCTS))
+    lines = _lines(spark, data_dir)
+    return breakdowns.by_category(lines, _products(spark, data_dir))
 
 
 def sales_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers, spend and units per customer segment."""
-    return breakdowns.by_customer_segment(*_lines_with(spark, data_dir, CUSTOMERS))
+    lines = _lines(spark, data_dir)
+    return breakdowns.by_customer_segment(lines, _customers(spark, data_dir))
 
 
 def sales_by_customer_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers and revenue per state and city."""
-    return breakdowns.by_customer_city(*_lines_with(spark, data_dir, CUSTOMERS))
+    lines = _lines(spark, data_dir)
+    return breakdowns.by_customer_city(lines, _customers(spark, data_dir))
 
 
 def sales_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,42 +92,51 @@ def sales_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, customers and sales per square foot of each store, with its city and state."""
-    return breakdowns.by_store(*_lines_with(spark, data_dir, STORES, CUSTOMERS))
+    lines = _lines(spark, data_dir)
+    return breakdowns.by_store(lines, _stores(spark, data_dir), _customers(spark, data_dir))
 
 
 def store_efficiency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores ranked by revenue, revenue per square foot and line value."""
-    return breakdowns.store_ranking(*_lines_with(spark, data_dir, STORES, CUSTOMERS))
+    lines = _dated_lines(spark, data_dir)
+    return breakdowns.store_ranking(lines, _stores(spark, data_dir), _customers(spark, data_dir))
 
 
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promotion's discount cost, return and lift over sales without one."""
-    return breakdowns.promotion_effects(*_lines_with(spark, data_dir, CUSTOMERS))
+    lines = _lines(spark, data_dir)
+    return breakdowns.promotion_effects(lines, _customers(spark, data_dir))
 
 
 def customer_rfm_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers scored and classed by recency, frequency and spend."""
-    return customers.rfm_classes(*_lines_with(spark, data_dir, CUSTOMERS), REPORT_DATE)
+    lines = _dated_lines(spark, data_dir)
+    return customers.rfm_classes(lines, _customers(spark, data_dir), REPORT_DATE)
 
 
 def customer_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers sorted into high, medium and low value, with recent buyers kept apart."""
-    return customers.behaviour_segments(*_lines_with(spark, data_dir, CUSTOMERS), REPORT_DATE)
+    lines = _dated_lines(spark, data_dir)
+    return customers.behaviour_segments(lines, _customers(spark, data_dir), REPORT_DATE)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-year retention by the month of the first purchase."""
-    return customers.cohort_retention(*_lines_with(spark, data_dir, CUSTOMERS))
+    lines = _dated_lines(spark, data_dir)
+    return customers.cohort_retention(lines, _customers(spark, data_dir))
 
 
 def customer_churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of buying nothing for ninety days, beside what happened."""
-    return churn.churn_probabilities(*_lines_with(spark, data_dir, CUSTOMERS), CHURN_CUTOFF)
+    lines = _dated_lines(spark, data_dir)
+    return churn.churn_probabilities(lines, _customers(spark, data_dir), CHURN_CUTOFF)
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of forecast daily revenue, beside a naive baseline and what happened."""
-    return forecast.revenue_forecast(_lines(spark, data_dir), FORECAST_CUTOFF)
+    staged = read_table(spark, data_dir, "stg_sales")
+    lines = dated_sales_lines(staged, forecast.relevant_days(FORECAST_CUTOFF))
+    return forecast.revenue_forecast(lines, FORECAST_CUTOFF)
 
 
 def sales_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +147,8 @@ def sales_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated customers per day, month, year and overall, from stored daily sketches."""
     table = StoredTable(spark, scratch_folder(spark, "daily-customers"))
-    return reach.customers_per_period(table.replace(reach.daily_sketches(_lines(spark, data_dir))))
+    sketches = table.replace(reach.daily_sketches(_dated_lines(spark, data_dir)))
+    return reach.customers_per_period(sketches)
 
 
 def sales_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from tallymill.warehouse.sql import WITH_LINES
 
 
 def _growth(current: str, previous: str) -> str:
-    return f"if({previous} > 0, {rounded(f'({current} - {previous}) * 100', previous)}::DOUBLE, NULL)"
+    growth = rounded(f"({current} - {previous}) * 100", previous)
+    return f"if({previous} > 0, {growth}::DOUBLE, NULL)"
 
 
 SALES_MONTHLY_TREND = f"""{WITH_LINES}

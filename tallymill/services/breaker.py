@@ -63,14 +63,15 @@ def run_breaker_replay(
     table = StoredTable(spark, f"{output_dir}/breaker_decisions")
     decisions = table.replace(replay_breaker(calls, threshold, wait))
     last_call = F.max(F.struct("called_at", "call_id", "failure_count", "state_after"))
-    endings = decisions.groupBy("api_name").agg(last_call.alias("last")).select("api_name", "last.*")
+    last_calls = decisions.groupBy("api_name").agg(last_call.alias("last"))
+    endings = last_calls.select("api_name", "last.*")
     alerts = StoredTable(spark, f"{output_dir}/breaker_alerts")
     alerts.append(endings.filter(F.col("state_after") == OPEN))
     return decisions
 
 
 def _with_streaks(calls: DataFrame, threshold: int) -> Ordered:
-    """The calls in order, each with the `streak` of logged failures up to it, at most a full one."""
+    """The calls in order, each with its `streak` of logged failures, counted to the threshold."""
 
     def streaks(in_order: WindowSpec) -> dict[str, Column]:
         position, lately = F.col(POSITION), in_order.rowsBetween(1 - threshold, Window.currentRow)
@@ -121,7 +122,7 @@ def _with_starts(links: DataFrame, calls: int) -> DataFrame:
     """Mark as `start` the beginnings, and every failure that no earlier link jumps over.
 
     The real chain cannot avoid such a failure, so only the short stretches between them are left
-    to be followed. A node is visited twice: to see how far earlier links reach, then to add its own.
+    to be followed. A node is visited twice: to see how far earlier links reach, and to add its own.
     """
     node, is_leaving = F.col("node"), F.col("is_leaving")
     visits = links.withColumn("is_leaving", F.explode(F.lit([False, True])))

@@ -1,10 +1,12 @@
 """The dashboard's data as a nested JSON document, and the daily report drawn from it."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import sorted_list_of
 from tallymill.functions.dates import duration, moment
 from tallymill.functions.labels import first_match
 from tallymill.functions.numbers import or_zero
@@ -33,25 +35,23 @@ def dashboard_pages(
     It is a single row as long as the countries fit on one page. Beyond that they are spread over
     further rows, so that no task has to hold them all; services and alerts stay on page 0.
     """
-    pages = max(1, -(-countries.count() // countries_per_page))
+    pages = max(1, math.ceil(countries.count() / countries_per_page))
     shown = countries.withColumn("cases_label", compact_number("cases"))
     page = F.pmod(F.xxhash64("country"), F.lit(pages)).alias("page")
-    listed = shown.groupBy(page).agg(
-        F.sort_array(F.collect_list(F.struct(*shown.columns))).alias("countries")
-    )
+    listed = shown.groupBy(page).agg(sorted_list_of(F.struct(*shown.columns)).alias("countries"))
 
     checked_at, first_page = F.col("checked_at"), F.lit(0).alias("page")
     rate, time = F.col("success_rate"), F.col("avg_response_time")
     light = first_match({HEALTHY: (rate > 0.98) & (time < 2), DEGRADED: rate > 0.9}, UNHEALTHY)
     service = F.struct(*performance.columns, light.alias("indicator"))
     latest = performance.filter(checked_at == performance.agg(F.max(checked_at)).scalar())
-    services = latest.agg(first_page, F.sort_array(F.collect_list(service)).alias("api_performance"))
+    services = latest.agg(first_page, sorted_list_of(service).alias("api_performance"))
 
     age = moment(as_of) - checked_at
     is_open = ~F.col("resolved") & (age < duration(ALERT_AGE))
     newest = alerts.filter(is_open).orderBy(age, "api_name").limit(SHOWN_ALERTS)
     ranked = F.struct(age.alias("age"), "api_name", F.struct(*alerts.columns).alias("alert"))
-    open_alerts = newest.agg(first_page, F.sort_array(F.collect_list(ranked))["alert"].alias("alerts"))
+    open_alerts = newest.agg(first_page, sorted_list_of(ranked)["alert"].alias("alerts"))
 
     document = side_by_side(listed, services, open_alerts, on=["page"])
     return document.select(moment(as_of).alias("as_of"), "*")
@@ -88,6 +88,7 @@ def export_dashboard(calls: DataFrame, output_dir: str, as_of: datetime | None)
         history.rebuild(calls)
         history.expire(as_of)
 
-    countries, _ = run_together(spark, [lambda: refresh_snapshot(calls, output_dir), refresh_history])
+    refreshes = [lambda: refresh_snapshot(calls, output_dir), refresh_history]
+    countries, _ = run_together(spark, refreshes)
     pages = dashboard_pages(countries, history.performance.read(), history.alerts.read(), as_of)
     return daily_report(StoredTable(spark, f"{output_dir}/dashboard", "json").replace(pages))

@@ -1,9 +1,8 @@
 """Service data and service health from the `api_calls` table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.operators.reshape import stack
+from tallymill.operators.reshape import stack_labelled
 from tallymill.plans.scratch import scratch_folder
 from tallymill.services import series, snapshot
 from tallymill.services.breaker import run_breaker_replay
@@ -56,7 +55,7 @@ def api_history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     history.rebuild(calls)
     history.expire(latest_call_time(calls))
     tables = {"performance": history.performance.read(), "alert": history.alerts.read()}
-    return stack(rows.select(F.lit(kind).alias("record_kind"), "*") for kind, rows in tables.items())
+    return stack_labelled("record_kind", tables)
 
 
 def api_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,14 @@ def with_document(calls: DataFrame) -> DataFrame:
     return with_columns_once(calls, {"document": parse_document(body)})
 
 
+def first_value() -> Column:
+    """The `document`, or its first element if it is a list."""
+    return F.coalesce(json_at("document", "$[0]"), "document")
+
+
 def with_record(calls: DataFrame) -> DataFrame:
-    """Add `record`: the document, or a list's first element, if that is a non-empty object."""
-    first = F.coalesce(json_at("document", "$[0]"), "document")
+    """Add `record`: the response's `first_value`, if that is a non-empty object."""
+    first = first_value()
     record = F.when(F.size(json_object(first)) > 0, first)
     return with_columns_once(with_document(calls), {"record": record})
 

@@ -3,38 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.jsonvalues import (
-    json_integer,
-    json_list,
-    json_number,
-    json_object,
-    json_text,
-)
+from tallymill.functions.jsonvalues import json_integer, json_list, json_number, json_text
 from tallymill.functions.parsing import parse_date, parse_if
 from tallymill.operators.reshape import with_columns_once
 from tallymill.plans.scratch import materialize
-from tallymill.services.responses import answers, stamped, with_document, with_record
+from tallymill.services.responses import answers, first_value, stamped, with_document, with_record
 
 CASE_FIGURES = ("cases", "deaths", "recovered")
 WORLD = "all"
 
+_TIMELINE_SCHEMA = ", ".join(f"{figure} map<string,variant>" for figure in CASE_FIGURES)
+
 
 def case_history(calls: DataFrame) -> DataFrame:
     """One row per country and reported day, with all figures from the latest call to report it.
 
     `active` is what is left of the confirmed cases, at least 0, and null if a figure is missing.
     """
-    timelines = {name: json_object("record", f"$.timeline.{name}") for name in CASE_FIGURES}
+    timeline = F.try_variant_get(first_value(), "$.timeline", _TIMELINE_SCHEMA)
     day = F.col("day")
     report = stamped(
         json_integer("confirmed").alias("confirmed"),
-        json_integer(F.col("deaths")[day]).alias("deaths"),
-        json_integer(F.col("recovered")[day]).alias("recovered"),
+        json_integer(F.col("timeline.deaths")[day]).alias("deaths"),
+        json_integer(F.col("timeline.recovered")[day]).alias("recovered"),
     )
     left = F.try_subtract(F.try_subtract("confirmed", "deaths"), "recovered")
     return (
-        with_columns_once(with_record(answers(calls, "history")), timelines)
-        .select("*", F.explode("cases").alias("day", "confirmed"))
+        with_columns_once(with_document(answers(calls, "history")), {"timeline": timeline})
+        .select("*", F.explode("timeline.cases").alias("day", "confirmed"))
         .groupBy(F.col("subject").alias("country"), day)
         .agg(F.max(report).alias("latest"))
         .select("country", parse_date(day).alias("report_date"), "latest.*")

@@ -60,13 +60,14 @@ def country_snapshot(responses: DataFrame, aliases: Aliases = PROFILE_ALIASES) -
         .filter("is_tracked")
         .withColumn("spare", spare.scalar())
     )
-    stand_ins = {name: [F.col("spare")[f"{name}/{world}"]] for name, world in WORLD_SUBJECTS.items()}
+    stand_ins = {name: [F.col("spare")[f"{name}/{code}"]] for name, code in WORLD_SUBJECTS.items()}
     stand_ins["profile"] = [
         F.when(F.col("country") == country, F.col("spare")[f"profile/{name}"])
         for country, names in aliases.items()
         for name in names
     ]
-    merged = own.withColumns({name: F.coalesce(f"own_{name}", *stand_ins[name]) for name in FIGURES})
+    chosen = {name: F.coalesce(f"own_{name}", *stand_ins[name]) for name in FIGURES}
+    merged = own.withColumns(chosen)
     sources = labels_where({name: F.isnotnull(name) for name in FIGURES})
     fallbacks = {name: F.isnotnull(name) & F.isnull(f"own_{name}") for name in FIGURES}
     return merged.select(
@@ -94,9 +95,10 @@ def integration_report(snapshot: DataFrame) -> DataFrame:
 def refresh_snapshot(
     calls: DataFrame, output_dir: str, aliases: Aliases = PROFILE_ALIASES
 ) -> DataFrame:
-    """Merge new calls into the stored `country_snapshot` and return it, one row per country.
+    """Upsert new calls into the stored `country_snapshot` and return it, one row per country.
 
-    The stored `latest_responses` stand in for all earlier calls, which need not be read again.
+    The calls are merged by key into the stored `latest_responses`, so earlier ones need not be
+    read again. All rows are then derived anew, since a fresh fallback can change any country.
     The run log has the `integration_report`.
     """
     spark = calls.sparkSession

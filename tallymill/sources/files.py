@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no API of its own."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -21,19 +21,19 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern below the folder."""
-    system, location = _locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/" + pattern)
+    system, location = locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/" + pattern)
     return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path, which may be a glob pattern, names any file or folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return bool(system.globStatus(location))
 
 
@@ -50,10 +50,10 @@ def data_bytes(spark: SparkSession, path: str) -> int:
 
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file. It appears whole or not at all, and never replaces another."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    _, draft = locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content, default=str).encode() + b"\n")
@@ -65,7 +65,7 @@ def write_document(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())

@@ -49,9 +49,13 @@ class StoredTable:
         return [part.folder for part in parts[start:]]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced versions, which current readers no longer need."""
-        current = set(self.folders())
-        return [part.folder for part in self._parts() if part.folder not in current]
+        """The folders that hold neither the current rows nor those of the version before.
+
+        That version is spared because running readers and a replayed batch may still need it.
+        """
+        parts = self._parts()
+        needed = {*self.folders(), *self.folders(before=parts[-1].version if parts else 0)}
+        return [part.folder for part in parts if part.folder not in needed]
 
     def read_if_present(self, before: int | None = None) -> DataFrame | None:
         """The rows now, or before the given version; None if nothing had been written."""

@@ -59,7 +59,7 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at each interval, such as "30 seconds", or else until the input is used up."""
+        """Run a batch at each interval, such as "30 seconds", or else until nothing is waiting."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start()

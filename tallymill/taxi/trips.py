@@ -58,16 +58,21 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 
 
 def run_trip_preparation(
-    spark: SparkSession, trips_path: str, output_dir: str, run_id: str | None = None
+    spark: SparkSession,
+    trips_path: str,
+    output_dir: str,
+    run_id: str | None = None,
+    **csv_options: str,
 ) -> DataFrame:
     """Replace `clean_trips` from headed CSV, publish them as a view and return them.
 
-    The run log tells how many rows were read, removed and kept.
+    The run log tells how many rows were read, removed and kept. `csv_options` go to the reader:
+    with `multiLine="false"`, a single large file is read in parallel.
     """
     table = StoredTable(spark, f"{output_dir}/clean_trips")
 
     def prepare() -> Figures:
-        raw = read_headed_csv(spark, trips_path, TABLES["taxi_trips"])
+        raw = read_headed_csv(spark, trips_path, TABLES["taxi_trips"], **csv_options)
         reading = Observation()
         kept = table.replace(clean_trips(raw.observe(reading, F.count("*").alias("rows")))).count()
         read = reading.get["rows"]

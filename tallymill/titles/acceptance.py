@@ -64,7 +64,7 @@ def acceptance_outcomes(titles: DataFrame, current_year: int = CURRENT_YEAR) ->
         "no_invalid_years": F.col("invalid_years") == 0,
         "plausible_ages": F.col("invalid_ages") == 0,
     }
-    outcomes = [*_checks("ingestion", ingestion), *_checks("cleaning", cleaning), *_business_rules()]
+    outcomes = _checks("ingestion", ingestion) + _checks("cleaning", cleaning) + _business_rules()
     return counts.select(F.inline(F.array(*outcomes))).select("stage", "rule", "rate.*", "passed")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import parse_if
-from tallymill.functions.text import sorted_list, strip, title_case
+from tallymill.functions.text import sort_comma_list, strip, title_case
 
 FIRST_YEAR, CURRENT_YEAR = 1900, 2025
 MOVIE, SERIES = "Movie", "TV Show"
@@ -32,7 +32,7 @@ def clean_titles(titles: DataFrame, current_year: int = CURRENT_YEAR) -> DataFra
     return titles.withColumns(
         {
             "title_cleaned": title_case(strip("title")),
-            "country_standardized": sorted_list("country"),
+            "country_standardized": sort_comma_list("country"),
             "release_year_validated": year,
             "content_age": current_year - year,
             "duration_minutes": movie_minutes(),

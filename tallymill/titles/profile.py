@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import aliased, record
+from tallymill.functions.columns import aliased, record, sorted_list_of
 from tallymill.functions.numbers import percent
 from tallymill.functions.text import word_count
 from tallymill.operators.profile import repetition, with_copy_counts
@@ -69,7 +69,7 @@ def profile_report(profile: DataFrame) -> DataFrame:
         total("rows").alias("total_rows"),
         percent(cells - total("missing"), cells).alias("completeness_percent"),
         total("invalid").alias("invalid_values"),
-        F.sort_array(F.collect_list(issue)).alias("validity_issues"),
+        sorted_list_of(issue).alias("validity_issues"),
         F.when(is_usable, "Good").otherwise("Needs Attention").alias("usability"),
     )
 

@@ -28,7 +28,11 @@ WITH titles AS (
 _PROFILE_COUNTS = [
     *[("missing", name, f"count(*) - count({name})") for name in _COLUMNS],
     ("invalid", "release_year", "count(release_year) - count(valid_year)"),
-    ("invalid", "content_type", "count(*) - count(*) FILTER (content_type IN ('Movie', 'TV Show'))"),
+    (
+        "invalid",
+        "content_type",
+        "count(*) - count(*) FILTER (content_type IN ('Movie', 'TV Show'))",
+    ),
     (
         "invalid",
         "duration",

@@ -21,10 +21,13 @@ class Calendar:
     last_day: date = date(2025, 12, 31)
     fiscal_start_month: int = 4
 
+    def covers(self, column: str) -> Column:
+        """Whether a text column lies between the first and last day. A scan can skip on this."""
+        return F.col(column).between(self.first_day.isoformat(), self.last_day.isoformat())
+
     def parse(self, column: str) -> Column:
         """The date written in a text column, if it is well formed and one of these days."""
-        inside = F.col(column).between(self.first_day.isoformat(), self.last_day.isoformat())
-        return F.when(inside, parse_date(column))
+        return F.when(self.covers(column), parse_date(column))
 
     def days(self, spark: SparkSession, today: date | None) -> DataFrame:
         """One described row per day."""

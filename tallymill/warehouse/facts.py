@@ -9,6 +9,7 @@ from tallymill.functions.dates import date_key, day_name
 from tallymill.functions.numbers import MONEY, money_mean, money_sum, or_zero, rounded_ratio
 from tallymill.functions.parsing import parse_amount, parse_count
 from tallymill.operators.ordering import with_number_in_group
+from tallymill.operators.reshape import with_columns_once
 from tallymill.operators.skew import lookup_each
 from tallymill.warehouse.calendar import DEFAULT_CALENDAR, UNKNOWN_DATE_KEY, Calendar
 from tallymill.warehouse.dimensions import PRODUCTS, UNKNOWN_KEY, Dimension
@@ -53,10 +54,19 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("sale_date").isNotNull())
 
 
-def with_keys(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
+def dated_sales_lines(staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The `dated` ones among the `sales_lines`, with the date range pushed into the scan."""
+    lines = sales_lines(staged.filter(calendar.covers("transaction_date")), calendar)
+    return dated(with_columns_once(lines, {"sale_date": F.col("sale_date")}))
+
+
+def with_keys(
+    lines: DataFrame, dimensions: LoadedDimensions, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Swap the lines' ids and date for dimension keys, and add what the goods cost.
 
     Whatever has no member gets the unknown member's key, so every key resolves.
+    `keys_from` is as in `operators.skew.lookup`.
     """
     members = {}
     for dimension, rows in dimensions.items():
@@ -64,7 +74,7 @@ def with_keys(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
         members[dimension.id_column] = rows.select(dimension.id_column, dimension.key_column, *cost)
     keys = {each.key_column: F.coalesce(each.key_column, F.lit(UNKNOWN_KEY)) for each in dimensions}
     return (
-        lookup_each(lines, members)
+        lookup_each(lines, members, keys_from)
         .withColumns(
             {
                 **keys,
@@ -87,14 +97,9 @@ def with_ids(facts: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
 
 def sales_facts(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
     """One keyed fact per line, numbered within its transaction in the order of loading."""
-    numbered = with_number_in_group(
-        with_keys(lines, dimensions),
-        "line_item_number",
-        within=["transaction_id"],
-        by=["load_timestamp"],
-        keys_from=lines,
-    )
-    return numbered.withColumn("line_item_number", F.col("line_item_number").cast("int"))
+    number = "line_item_number"
+    numbered = with_number_in_group(lines, number, within=["transaction_id"], by=["load_timestamp"])
+    return with_keys(numbered, dimensions, lines).withColumn(number, F.col(number).cast("int"))
 
 
 def daily_store_summary(facts: DataFrame) -> DataFrame:

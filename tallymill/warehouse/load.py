@@ -106,7 +106,8 @@ class Warehouse:
     def contents(self) -> DataFrame:
         """One row per table: its size without unknown members and, for facts, control totals."""
         is_unknown = {"date_key": F.col("date_key") == UNKNOWN_DATE_KEY}
-        is_unknown |= {each.key_column: F.col(each.key_column) == UNKNOWN_KEY for each in DIMENSIONS}
+        for dimension in DIMENSIONS:
+            is_unknown[dimension.key_column] = F.col(dimension.key_column) == UNKNOWN_KEY
         key_of = {DATES: "date_key"} | {each.table: each.key_column for each in DIMENSIONS}
         totals = []
         for name in (*key_of, FACTS, SUMMARIES):

@@ -91,7 +91,11 @@ class Generator:
 
     def some(self, members: dict[str, Any]) -> dict[str, Any]:
         odd = [None, "12", 1.5, True, {}]
-        return {k: self.mostly(v, odd, 0.9) for k, v in members.items() if self.random.random() < 0.9}
+        return {
+            key: self.mostly(value, odd, 0.9)
+            for key, value in members.items()
+            if self.random.random() < 0.9
+        }
 
     def feed(self, number: int) -> dict[str, Any]:
         loaded = START + timedelta(hours=self.random.randrange(200))
@@ -110,7 +114,8 @@ class Generator:
         }
 
     def stg_customers(self, number: int) -> dict[str, Any]:
-        steady = dict.fromkeys(("first_name", "email", "postal_code"), self.mostly("x", [None], 0.9))
+        usual = self.mostly("x", [None], 0.9)
+        steady = dict.fromkeys(("first_name", "email", "postal_code"), usual)
         return self.feed(number) | steady | {
             "customer_id": self.key("C", 50),
             "last_name": None,
@@ -126,7 +131,8 @@ class Generator:
             *("₹1,299", f"{WIDE_SPACE}$ 24.995\t", "100", "99.996", "4.45", "4.5", "3.", "49.9"),
             *("-7.25", "1.2k", "None", "", " ", "999999999.999", "1000000000", "0", 12, None),
         ]
-        words = [*TEXTS, "Phone/tablet PHONE", "smartphone phones", "éphone phone_case", "a Wireless"]
+        phrases = ["Phone/tablet PHONE", "smartphone phones", "éphone phone_case", "a Wireless"]
+        words = [*TEXTS, *phrases]
         listing = {
             header: self.pick(*(words if field in ("name", "category", "description") else numbers))
             for field, headers in HEADERS.items()
@@ -224,7 +230,7 @@ class Generator:
         payload = self.damaged(event)
         return {
             "message_id": 7 * number - 50,
-            "message_key": self.pick("ZQ.A", "ZQ.A", "ZQ.A", "ZQ.B", "zq.a", "", None, f"Q{number}"),
+            "message_key": self.pick(*["ZQ.A"] * 3, "ZQ.B", "zq.a", "", None, f"Q{number}"),
             "payload": payload and payload.replace("NaN", '"NaN"'),
             "received_at": received,
         }
@@ -239,7 +245,9 @@ class Generator:
             "date_added": self.pick(None, "", "March 4, 2021", f" May{WIDE_SPACE}1, 2020", "1-May"),
             "release_year": self.pick(None, 1899, 1900, 1920, 2010, 2025, 2109),
             "rating": self.pick(None, "PG", "pg", "74 min"),
-            "duration": self.pick(None, "95 min", "0 min", "min9min", "1234567890 min", "2 Seasons"),
+            "duration": self.pick(
+                None, "95 min", "0 min", "min9min", "1234567890 min", "2 Seasons"
+            ),
         }
 
     def api_calls(self, number: int) -> dict[str, Any]:
@@ -251,19 +259,20 @@ class Generator:
         years = [self.some({"date": self.pick("2020", "2021", 2022), "value": n}) for n in (1, 2.5)]
         service, endpoint, body = self.pick(
             ("case_stats", "current", self.some({"country": "c", **figures})),
-            ("case_stats", "history", {"timeline": self.some({name: timeline() for name in figures})}),
+            ("case_stats", "history", {"timeline": self.some({n: timeline() for n in figures})}),
             ("country_facts", "profile", [self.some({"name": {}, "population": number}), {"a": 1}]),
             ("economy", "gdp", [self.some({"page": 1}), self.mostly([*years, 4], [None, {}])]),
             ("weather", "status", self.pick([None], self.some({"a": None, "b": None, "c": 1}))),
         )
         called = self.tick(0, 0, 10, 30, 60, 60, 300) if number % 150 else self.tick(86_400 * 12)
-        subjects = (None, "all", "WLD", "UVR", "Veloria", "United Veloria", "NKT", f"K{number % 40}")
+        own = () if endpoint == "profile" else ("UVR",)
+        subjects = (None, "all", "WLD", *own, "Veloria", "United Veloria", "NKT", f"K{number % 40}")
         return {
             "call_id": (number * 37) % 1009,
             "api_name": service,
             "called_at": called - timedelta(minutes=self.mostly(0, [10, 45], 0.9)),
             "endpoint": endpoint,
-            "subject": self.pick(*[name for name in subjects if (name, endpoint) != ("UVR", "profile")]),
+            "subject": self.pick(*subjects),
             "response_time": self.pick(0.25, 5.0, 9.75),
             "status_code": 200,
             "success": self.random.random() < (0.1 if number % 150 > 120 else 0.9),

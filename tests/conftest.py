@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def split_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables as large: no broadcasts, no merged partitions, hot keys."""
+    """A session that treats small tables as large: no broadcast, no coalescing, and hot keys."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -6,7 +6,7 @@ from tallymill.campaign import segment_etl
 from tallymill.campaign.audiences import select_audiences
 from tallymill.campaign.features import customer_features, read_profiles
 from tallymill.sources.formats import MissingColumnsError, write_files
-from tests.support import fail, failing, stored, table, tuples
+from tests.support import fail, failing, stages, stored, table, tuples
 
 
 @pytest.fixture
@@ -45,5 +45,6 @@ def test_a_retry_starts_from_the_extracted_file(spark, profiles, tmp_path, monke
         patch.setattr(segment_etl, "with_segments", fail)
         segment_etl.run_segment_etl(profiles, str(tmp_path), run_id="today")
     segment_etl.run_segment_etl(failing(profiles), str(tmp_path), run_id="today")
+    assert stages(spark, tmp_path).count(("transform", "FAILED")) == 2
     summary = stored(spark, tmp_path / "load_summary", "json").first()
     assert tuple(summary) == (2, 1200, {"High Value": 1, "Regular": 1})

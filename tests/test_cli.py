@@ -23,4 +23,5 @@ def test_a_query_is_written_to_a_new_folder_only(spark, sample_dir, tmp_path):
 def test_a_job_reads_its_files_and_fills_its_folder(spark, tmp_path):
     (tmp_path / "app.log").write_text("2025-06-30 10:00:00 ERROR made-up failure\n")
     assert main(["analyse-logs", str(tmp_path / "app.log"), "--out", str(tmp_path)]) == 0
-    assert tuples(stored(spark, tmp_path / "level_report"), "level", "error_lines") == [("ERROR", 1)]
+    report = stored(spark, tmp_path / "level_report")
+    assert tuples(report, "level", "error_lines") == [("ERROR", 1)]

@@ -50,7 +50,8 @@ def test_a_missing_source_fails_the_gate_even_if_old_data_is_staged(spark, paths
     ingest_sources(spark, paths, str(tmp_path), DAY)
     broken = paths | {"web": str(tmp_path / "absent.csv")}
     result = DailyRun(spark, broken, str(tmp_path), DAY).run().first()
-    assert (result.status, result.quality_pass_rate, result.platform_score) == ("FAILED", 0.6667, None)
+    assert (result.status, result.quality_pass_rate) == ("FAILED", 0.6667)
+    assert result.platform_score is None
     assert not (tmp_path / "customer_profiles").exists()
     assert stored(spark, tmp_path / "quality_log").count() == 12
     assert stages(spark, tmp_path)[-1] == ("run", "FAILED")
@@ -101,13 +102,15 @@ def test_insights_advise_on_absent_champions_risk_and_poor_quality(spark, tmp_pa
     publish_insights(scored, str(tmp_path), DAY)
     report = stored(spark, tmp_path / "insights_report", "json").first()
     assert report.top_segment == "At Risk"
-    assert report.recommendations == ["customer_retention", "customer_winback", "data_quality_review"]
+    expected = ["customer_retention", "customer_winback", "data_quality_review"]
+    assert report.recommendations == expected
 
 
 def test_the_completed_extract_and_its_reports(spark, tmp_path):
     transactions, customers, output = tmp_path / "t.csv", tmp_path / "c.csv", tmp_path / "output"
     transactions.write_text(
-        "id,status,total_amount\n1,completed,10.50\n2,completed,-0.5\n3,completed,?\n4,Completed,9\n"
+        "id,status,total_amount\n"
+        "1,completed,10.50\n2,completed,-0.5\n3,completed,?\n4,Completed,9\n"
     )
     with pytest.raises(FileNotFoundError):
         run_completed_report(spark, str(transactions), str(customers), str(output))

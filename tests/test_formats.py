@@ -34,7 +34,8 @@ def test_advice_follows_the_requirements(spark):
         {"dataset": "facts", "query_pattern": "analytics"},
         {"dataset": "settings", "human_readable": "required"},
     ]
-    requirements = literal_rows(spark, rows, "dataset string, query_pattern string, human_readable string")
+    schema = "dataset string, query_pattern string, human_readable string"
+    requirements = literal_rows(spark, rows, schema)
     best = rank_formats(requirements).filter("place = 1")
     assert tuples(best) == [("facts", "parquet", 12, 1), ("settings", "json", 8, 1)]
 

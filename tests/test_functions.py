@@ -97,7 +97,7 @@ def test_title_case_and_tidy_names(check):
 
 
 def test_lists_words_and_display_numbers(check):
-    check(text.sorted_list("x"), {"b, a ,,B": ", B, a, b", " one ": "one", None: None})
+    check(text.sort_comma_list("x"), {"b, a ,,B": ", B, a, b", " one ": "one", None: None})
     check(text.word_count("x"), {"": 0, " a\tb\N{EM SPACE}c ": 3, None: None})
     check(text.compact_number("x"), {999: "999", 12_345: "12.3K", 4_500_000: "4.5M"}, "bigint")
 

@@ -25,7 +25,8 @@ def test_an_import_replaces_the_collection_and_sets_unreadable_rows_aside(spark,
     import_documents(feed(spark, json.dumps(cells), '{"name": "La'), str(tmp_path), "export", now)
 
     (document,) = stored(spark, tmp_path / "product_documents").collect()
-    assert (document.doc_id, document.source, document.imported_at) == ("PROD_000001", "export", now)
+    assert document.doc_id == "PROD_000001"
+    assert (document.source, document.imported_at) == ("export", now)
     assert document.original_data == {"Actual Price": "₹99.996", "name": "Lamp"}
     assert document.pricing.actual_price == Decimal("100.00") and not document.analytics.premium
     assert tuples(stored(spark, tmp_path / "unreadable_listings")) == [(2, '{"name": "La')]

@@ -84,7 +84,8 @@ def test_lookup_broadcasts_only_members_that_pass_the_size_check(spark):
     rows = spark.range(10).toDF("key")
 
     def plan(members):
-        return plan_of(skew.lookup(rows, spark.range(members).selectExpr("id key", "id x"), ["key"]))
+        sized = spark.range(members).selectExpr("id AS key", "id AS name")
+        return plan_of(skew.lookup(rows, sized, ["key"]))
 
     assert "BroadcastHashJoin" in plan(100)
     assert "Broadcast" not in plan(10**9)
@@ -94,7 +95,7 @@ def test_recent_sums_match_brute_force(split_spark):
     generator, span = random.Random(2), timedelta(minutes=10)
     minutes = [generator.choice([30, generator.randrange(90)]) for _ in range(400)]
     events = [
-        {"id": n, "key": "ab"[n % 2], "at": datetime(2024, 3, 10, 1, 30) + timedelta(minutes=minute)}
+        {"id": n, "key": "ab"[n % 2], "at": datetime(2024, 3, 10, 1, 30) + minute * span / 10}
         for n, minute in enumerate(minutes)
     ]
     rows = literal_rows(split_spark, events, "id int, key string, at timestamp_ntz")

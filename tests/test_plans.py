@@ -1,5 +1,6 @@
 """Run logs, scratch space, concurrent actions and tuning reports."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.plans import tuning
 from tallymill.plans.runlog import LoggedRun, read_run_log, run_timings
-from tallymill.plans.scratch import materialize, shared_folder
+from tallymill.plans.scratch import materialize, shared_folder, temporary_folder
 from tallymill.plans.together import run_together
 from tests.support import tuples
 
@@ -54,6 +55,14 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_temporary_folder_takes_only_itself_away(spark):
+    neighbour = materialize(spark.range(3), "test")
+    with temporary_folder(spark) as folder:
+        spark.range(3).write.parquet(f"{folder}/copy")
+    assert not Path(folder).exists()
+    assert neighbour.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -78,6 +87,7 @@ def test_predicted_balance_is_what_repartition_gives(spark):
 def test_layout_trials_time_every_layout_and_leave_nothing_cached(spark):
     rows = spark.range(1000)
     trials = tuning.layout_trials(rows, lambda frame: frame.groupBy().sum(), [1, 4])
-    assert tuples(trials, "layout", "partitions") == [("cached", 1), ("cached", 4), ("uncached", None)]
+    layouts = tuples(trials, "layout", "partitions")
+    assert layouts == [("cached", 1), ("cached", 4), ("uncached", None)]
     assert trials.filter("seconds > 0 AND speed_up > 0").count() == 3
     assert not rows.repartition(4).storageLevel.useMemory

@@ -56,7 +56,8 @@ def test_churn_beats_simple_guesses_on_a_future_that_it_never_saw(spark, sample_
 
 def test_forecast_rows_have_exact_actuals_and_valid_forecasts(tables):
     forecast = queries.daily_revenue_forecast(*tables)
-    assert_matches_sql(forecast.drop("forecast_revenue"), tables[1], sql.ACTUAL_AND_BASELINE_REVENUE)
+    known = forecast.drop("forecast_revenue")
+    assert_matches_sql(known, tables[1], sql.ACTUAL_AND_BASELINE_REVENUE)
     assert all(0 <= row.forecast_revenue < np.inf for row in forecast.collect())
 
 

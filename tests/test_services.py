@@ -15,6 +15,7 @@ from tallymill.sources.tables import read_table
 from tests.support import assert_matches_sql, stored, table, tuples
 
 NOON = datetime(2025, 6, 30, 12)
+SECOND = timedelta(seconds=1)
 DECISION = ("call_id", "api_name", "decision", "failure_count", "state_after")
 
 
@@ -54,7 +55,7 @@ def test_the_breaker_is_exact_in_dense_traffic(split_spark, tmp_path, threshold,
         {
             "call_id": number,
             "api_name": service,
-            "called_at": NOON + timedelta(seconds=generator.choice([600, generator.randrange(1500)])),
+            "called_at": NOON + SECOND * generator.choice([600, generator.randrange(1500)]),
             "success": generator.random() < success_rates[service],
         }
         for number, service in enumerate(services)
@@ -88,12 +89,13 @@ def test_health_checks_append_to_the_logs_and_alert_by_severity(spark, tmp_path)
     for _ in range(2):
         health = run_health_check(table(spark, "api_calls", rows), str(tmp_path), NOON)
     assert ("quiet", "unknown") in tuples(health, "api_name", "status")
-    assert [stored(spark, tmp_path / f"{log}_log").count() for log in ("health", "performance")] == [8, 8]
+    for log in ("health_log", "performance_log"):
+        assert stored(spark, tmp_path / log).count() == 8
     alerts = tuples(stored(spark, tmp_path / "health_alerts").distinct(), "api_name", "level")
     assert alerts == [("down", "error"), ("slow", "warning")]
 
 
-def test_expiring_again_and_paging_change_nothing_in_the_report(spark, calls, awkward_dir, tmp_path):
+def test_expiring_again_and_paging_leave_the_report_unchanged(spark, calls, awkward_dir, tmp_path):
     as_of = latest_call_time(calls)
     dashboard.export_dashboard(calls, str(tmp_path), as_of)
     assert stored(spark, tmp_path / "dashboard", "json").count() == 1

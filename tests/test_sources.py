@@ -31,7 +31,8 @@ def test_csv_is_typed_by_header_whatever_its_order_encoding_and_line_ends(spark,
     path = tmp_path / "export.csv"
     path.write_bytes("Sub-Category,Sales,Postal Code\r\nCafé,7,00123\r\n".encode("latin-1"))
     columns = {"sales_amount": "int", "sub_category": "string"}
-    rows = read_headed_csv(spark, str(path), columns, {"sales": "sales_amount"}, encoding="ISO-8859-1")
+    aliases = {"sales": "sales_amount"}
+    rows = read_headed_csv(spark, str(path), columns, aliases, encoding="ISO-8859-1")
     expected = {"sub_category": "Café", "sales_amount": 7, "postal_code": "00123"}
     assert rows.first().asDict() == expected
 
@@ -61,8 +62,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_a_table_can_be_rebuilt_from_itself_and_deletes_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     first = table.replace(spark.range(2))
-    table.replace(table.read().select((F.col("id") + 10).alias("id")))
-    assert tuples(table.read()) == [(10,), (11,)]
+    for _ in range(2):
+        table.replace(table.read().select((F.col("id") + 10).alias("id")))
+    assert tuples(table.read()) == [(20,), (21,)]
     assert tuples(first) == [(0,), (1,)]
     assert [Path(folder).name[:15] for folder in table.superseded()] == ["0000000000-full"]
 

@@ -101,7 +101,12 @@ def test_a_late_tick_joins_two_sessions(spark, tmp_path):
 def test_a_late_call_withdraws_an_alert(spark, tmp_path):
     def calls(*seconds):
         rows = [
-            {"call_id": at, "api_name": "a", "called_at": f"2025-06-30T10:00:{at}", "success": at < 59}
+            {
+                "call_id": at,
+                "api_name": "a",
+                "called_at": f"2025-06-30T10:00:{at}",
+                "success": at < 59,
+            }
             for at in seconds
         ]
         return table(spark, "api_calls", rows)
@@ -119,7 +124,8 @@ def test_prices_are_rounded_from_their_exact_digits_and_broken_json_is_rejected(
     prices = ["1.005", "1.00499999999999999999", "1e2", '1, "x": tru', '1, "change": NaN', "01"]
     decoded = decode(table(spark, "price_ticks", [message(*each) for each in enumerate(prices)]))
     accepted = tuples(decoded.filter("accepted"), "message_id", "price")
-    assert [(number, str(price)) for number, price in accepted] == [(0, "1.01"), (1, "1.00"), (2, "100.00")]
+    written = [(number, str(price)) for number, price in accepted]
+    assert written == [(0, "1.01"), (1, "1.00"), (2, "100.00")]
 
 
 def test_broker_records_become_messages_in_utc(spark):

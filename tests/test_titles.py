@@ -75,7 +75,8 @@ def test_the_suite_is_saved_beside_its_report(spark, titles, tmp_path):
     (saved,) = (tmp_path / "suites").glob("*.json")
     assert load_suite(spark, str(saved)) == list(CATALOGUE_SUITE)
     report = stored(spark, tmp_path / "validation_report", "json").first()
-    assert len(report.failures) == outcomes.filter("NOT success").count() == 17 - report.passed_rules
+    failed = outcomes.filter("NOT success").count()
+    assert len(report.failures) == failed == 17 - report.passed_rules
 
 
 def test_acceptance_reports_a_broken_delivery_instead_of_raising(titles, tmp_path):

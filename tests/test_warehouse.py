@@ -38,7 +38,8 @@ def test_dimensions_have_the_first_rows_and_unique_positive_keys(tables, query,
 
 def test_facts_keep_every_line_and_number_it_without_gaps(tables):
     facts = queries.warehouse_sales_fact(*tables)
-    assert_matches_sql(facts.drop("line_item_number"), tables[1], sql.SALES_FACT_WITHOUT_LINE_NUMBERS)
+    unnumbered = facts.drop("line_item_number")
+    assert_matches_sql(unnumbered, tables[1], sql.SALES_FACT_WITHOUT_LINE_NUMBERS)
     place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("line_item_number"))
     assert facts.withColumn("place", place).filter("place != line_item_number").isEmpty()
 
