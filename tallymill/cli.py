@@ -1,4 +1,4 @@
-"""The command line: list and run the ready-made queries, and run the jobs that read files."""
+"""The command line: list and run the ready-made queries, and run the file and stream jobs."""
 
 import argparse
 import importlib
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.commerce.completed import run_completed_report
 from tallymill.commerce.daily_run import DailyRun
+from tallymill.formats.migration import Migration, TextDataset
 from tallymill.logs.lines import read_log_files
 from tallymill.logs.report import run_log_analysis
 from tallymill.plans.runlog import FAILED
@@ -20,6 +21,14 @@ from tallymill.services.responses import read_landed_calls
 from tallymill.services.snapshot import refresh_snapshot
 from tallymill.session import build_session
 from tallymill.sources.formats import write_files
+from tallymill.sources.schemas import TABLES
+from tallymill.sources.tables import stream_table
+from tallymill.streaming.performance import Latency, Throughput
+from tallymill.streaming.recent_ticks import MovingAverage, RiskAlerts
+from tallymill.streaming.service_alerts import ServiceAlerts
+from tallymill.streaming.symbols import SymbolStats
+from tallymill.streaming.topics import TickIngest
+from tallymill.streaming.windows import PriceSessions, TumblingWindows
 from tallymill.taxi.trips import run_trip_preparation
 from tallymill.titles.etl import run_cleaning_etl
 from tallymill.warehouse.load import Warehouse
@@ -32,6 +41,19 @@ QUERY_PACKAGES = (
     *("campaign", "titles", "services", "logs", "formats", "streaming"),
 )
 
+# The stream jobs that need no further arguments, each with the table that it follows.
+STREAMS = {
+    "tick-ingest": (TickIngest, "price_ticks"),
+    "symbol-stats": (SymbolStats, "price_ticks"),
+    "tumbling-windows": (TumblingWindows, "price_ticks"),
+    "price-sessions": (PriceSessions, "price_ticks"),
+    "moving-average": (MovingAverage, "price_ticks"),
+    "risk-alerts": (RiskAlerts, "price_ticks"),
+    "throughput": (Throughput, "price_ticks"),
+    "latency": (Latency, "price_ticks"),
+    "service-alerts": (ServiceAlerts, "api_calls"),
+}
+
 
 def find_queries() -> dict[str, Query]:
     """The public functions of the packages' `queries` modules, by name."""
@@ -92,6 +114,12 @@ def _analyse_logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return run_log_analysis(read_log_files(spark, options.logs), options.out)
 
 
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Back up a CSV or JSON copy of one of the raw tables, convert it to Parquet and verify it."""
+    dataset = TextDataset(options.table, options.path, options.format, TABLES[options.table])
+    return Migration(spark, [dataset], options.out).run(options.run_id)
+
+
 # Each job with the names of its positional arguments.
 JOBS = {
     "load-warehouse": (_load_warehouse, ["deliveries"]),
@@ -102,6 +130,7 @@ JOBS = {
     "clean-titles": (_clean_titles, ["catalogue"]),
     "refresh-countries": (_refresh_countries, ["calls"]),
     "analyse-logs": (_analyse_logs, ["logs"]),
+    "migrate": (_migrate, ["table", "format", "path"]),
 }
 
 
@@ -113,21 +142,46 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job_class, table = STREAMS[options.name]
+    job, stream = job_class(spark, options.out), stream_table(spark, options.data_dir, table)
+    if options.every:
+        job.start(stream, options.every).awaitTermination()
+    else:
+        job.catch_up(stream).show()
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    job, _ = JOBS[options.command]
+    job(spark, options).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what each returns.")
+
     query = commands.add_parser("query", help="Run a query over a folder of Parquet tables.")
     query.add_argument("name", choices=find_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--out", help="a new folder for the result; without it, rows are shown")
     query.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
+    query.set_defaults(run=_run_query)
+
+    stream = commands.add_parser("stream", help="Start or resume a stream job on a table's files.")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("data_dir")
+    stream.add_argument("--out", required=True, help="the folder of the checkpoint and results")
+    stream.add_argument("--every", help='keep running at an interval, such as "30 seconds"')
+    stream.set_defaults(run=_run_stream)
+
     for name, (job, arguments) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for argument in arguments:
             command.add_argument(argument)
         command.add_argument("--out", required=True, help="the folder of the job's tables")
         command.add_argument("--run-id", help="repeat it after a failure to continue that run")
+        command.set_defaults(run=_run_job)
     return parser
 
 
@@ -140,10 +194,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    if options.command == "query":
-        _run_query(spark, options)
-    else:
-        job, _ = JOBS[options.command]
-        job(spark, options).show()
+    options.run(SparkSession.getActiveSession() or build_session(), options)
     return 0

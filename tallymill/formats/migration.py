@@ -28,7 +28,10 @@ _REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class TextDataset:
-    """A headed CSV or JSON file or folder. `options` go to Spark's reader, such as `encoding`."""
+    """A headed CSV or JSON file or folder. `options` go to Spark's reader, such as `encoding`.
+
+    Undeclared CSV columns are carried along as text, but JSON fields must all be declared.
+    """
 
     name: str
     path: str

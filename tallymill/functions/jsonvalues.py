@@ -49,7 +49,8 @@ def json_at(document: ColumnOrName, path: str) -> Column:
 
 
 def _typed(document: ColumnOrName, path: str, kinds: tuple[str, ...], data_type: str) -> Column:
-    kind = F.substring_index(F.schema_of_variant(json_at(document, path)), "(", 1)
+    value = document if path == "$" else json_at(document, path)
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
     return F.when(kind.isin(*kinds), F.try_variant_get(document, path, data_type))
 
 
@@ -71,8 +72,3 @@ def json_number(document: ColumnOrName, path: str = "$") -> Column:
 def json_object(document: ColumnOrName, path: str = "$") -> Column:
     """The JSON object at the path, as a map from key to VARIANT."""
     return F.try_variant_get(document, path, "map<string,variant>")
-
-
-def json_list(document: ColumnOrName, path: str = "$") -> Column:
-    """The JSON list at the path, as an array of VARIANT."""
-    return F.try_variant_get(document, path, "array<variant>")

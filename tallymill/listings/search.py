@@ -19,18 +19,22 @@ def search(listings: DataFrame, terms: Iterable[str]) -> DataFrame:
     terms = list(dict.fromkeys(terms))
     if not terms or not all(term.isalnum() for term in terms):
         raise ValueError(f"search terms must be single words, got {terms}")
-    counts = [record(term=F.lit(term), hits=_occurrences("text", term)) for term in terms]
     text = F.concat_ws(" ", "name_text", "description_text", "category_text")
+    # The long text is read once for all terms; they are then counted among the few words found.
+    found = F.array_join(F.regexp_extract_all(text, _whole_word("|".join(terms))), " ")
+    counts = [
+        record(term=F.lit(term), hits=F.regexp_count("found", _whole_word(term)).cast("long"))
+        for term in terms
+    ]
     return (
-        listings.select("row_no", "product_name", text.alias("text"))
+        listings.select("row_no", "product_name", found.alias("found"))
         .select("*", F.inline(F.array(*counts)))
         .filter(F.col("hits") > 0)
         .select("term", "row_no", "product_name", "hits")
     )
 
 
-def _occurrences(text: str, word: str) -> Column:
+def _whole_word(pattern: str) -> Column:
     # The leading boundary is matched rather than looked behind at, because Java's look-behind
     # sees only half of a letter beyond the basic plane.
-    pattern = rf"(?iu)(?:\A|[^{_WORD_CHARACTERS}]){word}(?![{_WORD_CHARACTERS}])"
-    return F.regexp_count(text, F.lit(pattern)).cast("long")
+    return F.lit(rf"(?iu)(?:\A|[^{_WORD_CHARACTERS}])({pattern})(?![{_WORD_CHARACTERS}])")

@@ -38,7 +38,10 @@ _RUNNING = {
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows numbered from 1 to `count` in a `position` column, each group in one stretch."""
+    """Rows with a unique `position` from 1 to `count`, each group in one stretch.
+
+    `order_rows` leaves no gaps between positions; only `running` can do with gaps.
+    """
 
     rows: DataFrame
     count: int

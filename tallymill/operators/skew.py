@@ -2,12 +2,12 @@
 
 import math
 import operator
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.plans.sizes import fits_broadcast
 from tallymill.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallymill.hotKeyRows"
@@ -39,14 +39,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup(
     rows: DataFrame,
     members: DataFrame,

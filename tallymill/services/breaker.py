@@ -126,9 +126,11 @@ def _with_starts(links: DataFrame, calls: int) -> DataFrame:
     """
     node, is_leaving = F.col("node"), F.col("is_leaving")
     visits = links.withColumn("is_leaving", F.explode(F.lit([False, True])))
-    visits = visits.withColumn(POSITION, F.greatest(node, F.lit(0)) * 2 + is_leaving.cast("int"))
+    # Four places per call: two for the beginning that it may be, then two for its failure.
+    place = F.abs(node) * 4 + (node > 0).cast("int") * 2 + is_leaving.cast("int")
+    ordered = Ordered(visits.withColumn(POSITION, place), 4 * calls + 3, ("api_name",))
     reach = F.when(is_leaving, F.coalesce("target", F.lit(calls + 1)))
-    swept = Ordered(visits, 2 * calls + 1, ("api_name",)).running(furthest=("max", reach)).rows
+    swept = ordered.running(furthest=("max", reach)).rows
     is_start = (node < 0) | (F.col("furthest") == node)
     starts = swept.filter(~is_leaving).select(*links.columns, is_start.alias("start"))
     return materialize(starts, "starts")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.jsonvalues import json_integer, json_list, json_number, json_text
+from tallymill.functions.jsonvalues import json_integer, json_number, json_text
 from tallymill.functions.parsing import parse_date, parse_if
 from tallymill.operators.reshape import with_columns_once
 from tallymill.plans.scratch import materialize
@@ -13,6 +13,7 @@ CASE_FIGURES = ("cases", "deaths", "recovered")
 WORLD = "all"
 
 _TIMELINE_SCHEMA = ", ".join(f"{figure} map<string,variant>" for figure in CASE_FIGURES)
+_GDP_SCHEMA = "array<struct<date: variant, value: variant>>"
 
 
 def case_history(calls: DataFrame) -> DataFrame:
@@ -45,12 +46,13 @@ def gdp_series(calls: DataFrame) -> DataFrame:
 
     The latest report of a year wins even if it has no value; within a response, the last does.
     """
+    reports = F.try_variant_get("document", "$[1]", _GDP_SCHEMA)
     return (
         with_document(answers(calls, "gdp"))
-        .select("*", F.posexplode(json_list("document", "$[1]")).alias("place", "report"))
-        .withColumn("gdp_year", parse_if(json_text("report", "$.date"), "[0-9]{4}", "int"))
+        .select("*", F.posexplode(reports).alias("place", "report"))
+        .withColumn("gdp_year", parse_if(json_text("report.date"), "[0-9]{4}", "int"))
         .groupBy(F.col("subject").alias("country"), "gdp_year")
-        .agg(F.max(stamped("place", json_number("report", "$.value").alias("gdp"))).alias("latest"))
+        .agg(F.max(stamped("place", json_number("report.value").alias("gdp"))).alias("latest"))
         .filter(F.col("gdp_year").isNotNull())
         .select("country", "gdp_year", "latest.gdp", F.col("latest.called_at").alias("fetched_at"))
     )

@@ -10,7 +10,6 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -45,7 +44,13 @@ def require(spark: SparkSession, path: str) -> None:
 
 def data_bytes(spark: SparkSession, path: str) -> int:
     """The size of the data files at the path, without markers and checksums. None is opened."""
-    return spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+
+    def size(pattern: str) -> int:
+        system, location = locate(spark, pattern)
+        found = system.globStatus(location) or ()
+        return sum(system.getContentSummary(each.getPath()).getLength() for each in found)
+
+    return size(path) - size(f"{path}/[_.]*")
 
 
 def write_document(spark: SparkSession, path: str, content: Any) -> None:

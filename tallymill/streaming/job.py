@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.plans.runlog import Figures, LoggedRun
-from tallymill.plans.tuning import timed
 from tallymill.sources.stored import StoredTable
 
 Condense = Callable[[DataFrame], DataFrame]
@@ -65,13 +64,17 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived, log the messages and their rate, and return the result."""
+        """Process what has arrived, log the messages and their rate, and return the result.
+
+        The figures cover as many batches as `spark.sql.streaming.numRecentProgressUpdates` keeps.
+        """
 
         def process() -> Figures:
             query = self.start(stream)
-            _, seconds = timed(query.awaitTermination)
-            messages = sum(batch.numInputRows for batch in query.recentProgress)
-            rate = messages / seconds
+            query.awaitTermination()
+            batches = query.recentProgress
+            messages = sum(batch.numInputRows for batch in batches)
+            rate = messages * 1000 / max(1, sum(batch.batchDuration for batch in batches))
             return {"records": messages, "messages_per_second": rate, **self.figures()}
 
         with LoggedRun(self.spark, self.folder) as run:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.jsonvalues import parse_document, parse_json_as
 from tallymill.functions.parsing import parse_iso_time
 from tallymill.operators.reshape import with_columns_once
+from tallymill.plans.sizes import spread_if_small
 
 PRICE = "decimal(12,2)"
 LARGE_MOVE_PERCENT = 1.5
@@ -29,6 +30,7 @@ def decode(messages: DataFrame) -> DataFrame:
     That takes a key, an ISO event time, and a price and percentage change that are JSON numbers
     below 10^8 in size. The other fields may be absent, and unknown ones are ignored.
     """
+    messages = spread_if_small(messages, "message_id")
     parsed = with_columns_once(messages, {"event": parse_json_as("payload", _PAYLOAD_SCHEMA)})
     timed = with_columns_once(parsed, {"event_time": parse_iso_time("event.timestamp")})
     # A payload also counts as corrupt if a single field has the wrong type, so look again.

@@ -1,57 +1,101 @@
-"""Tumbling windows and activity sessions in event time. No tick is too late to count."""
+"""Tumbling windows and activity sessions in event time."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import duration, period_number, seconds_between, whole_seconds
+from tallymill.functions.dates import (
+    duration,
+    epoch_second,
+    from_epoch_second,
+    period_number,
+    seconds_between,
+    whole_seconds,
+)
 from tallymill.functions.numbers import money_sum, percent, ratio
 from tallymill.streaming.job import MergingJob
 from tallymill.streaming.ticks import PRICE, ticks
 
+WINDOW_LENGTH = timedelta(seconds=30)
+SESSION_GAP = timedelta(seconds=15)
+
+
+def _one_tick() -> list[Column]:
+    """The totals of a window that holds just this tick."""
+    prices = [F.col("price").alias(name) for name in ("price_total", "min_price", "max_price")]
+    return [F.lit(1).alias("updates"), F.col("change_percent").alias("change_total"), *prices]
+
+
+def _window_totals() -> list[Column]:
+    return [
+        F.sum("updates").alias("updates"),
+        money_sum("change_total").alias("change_total"),
+        money_sum("price_total").alias("price_total"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    ]
+
+
+def _window_figures(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "symbol",
+        "window_start",
+        "window_end",
+        "updates",
+        ratio("price_total", "updates").alias("avg_price"),
+        (F.col("max_price") - F.col("min_price")).cast(PRICE).alias("volatility"),
+        ratio("change_total", "updates").alias("avg_change_percent"),
+    )
+
 
 class TumblingWindows(MergingJob):
-    """Summarise each symbol's prices in windows of fixed length; `volatility` is their range."""
+    """Summarise each symbol's prices in windows of fixed length; `volatility` is their range.
+
+    No tick is too late to count, so any window may still change.
+    """
 
     table_name = "windows"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, length: timedelta = timedelta(seconds=30)
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, length: timedelta = WINDOW_LENGTH) -> None:
         super().__init__(spark, folder)
-        self.seconds = whole_seconds(length)
+        self.length = length
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        single_ticks = ticks(batch).select(
-            "symbol",
-            F.window("event_time", f"{self.seconds} seconds").alias("window"),
-            F.lit(1).alias("updates"),
-            F.col("change_percent").alias("change_total"),
-            *[F.col("price").alias(name) for name in ("price_total", "min_price", "max_price")],
-        )
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        window = F.window("event_time", f"{whole_seconds(self.length)} seconds")
+        single_ticks = ticks(batch).select("symbol", window.alias("window"), *_one_tick())
+        bounds = {f"window_{edge}": F.col("window")[edge] for edge in ("start", "end")}
         return self.merge(single_ticks.withColumns(bounds))
 
     def merge(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy("symbol", "window_start", "window_end").agg(
-            F.sum("updates").alias("updates"),
-            money_sum("change_total").alias("change_total"),
-            money_sum("price_total").alias("price_total"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-        )
+        return summaries.groupBy("symbol", "window_start", "window_end").agg(*_window_totals())
 
     def present(self, summaries: DataFrame) -> DataFrame:
-        return summaries.select(
-            "symbol",
-            "window_start",
-            "window_end",
-            "updates",
-            ratio("price_total", "updates").alias("avg_price"),
-            (F.col("max_price") - F.col("min_price")).cast(PRICE).alias("volatility"),
-            ratio("change_total", "updates").alias("avg_change_percent"),
-        )
+        return _window_figures(summaries)
+
+
+def closed_windows(
+    messages: DataFrame, lateness: timedelta, length: timedelta = WINDOW_LENGTH
+) -> DataFrame:
+    """The same windows as an append-only stream, for consumers that cannot take revisions.
+
+    A window is emitted once, when event time has moved `lateness` beyond its end. Ticks that come
+    after that are left out, which is the price of a final answer.
+    """
+    # A watermark needs a time with a zone. Whole seconds are enough to find a tick's window.
+    instant = F.timestamp_seconds(epoch_second("event_time")).alias("instant")
+    totals = (
+        ticks(messages)
+        .select("symbol", instant, *_one_tick())
+        .withWatermark("instant", f"{whole_seconds(lateness)} seconds")
+        .groupBy("symbol", F.window("instant", f"{whole_seconds(length)} seconds"))
+        .agg(*_window_totals())
+    )
+    bounds = {
+        f"window_{edge}": from_epoch_second(F.unix_seconds(F.col("window")[edge]))
+        for edge in ("start", "end")
+    }
+    return _window_figures(totals.withColumns(bounds))
 
 
 class PriceSessions(MergingJob):
@@ -62,9 +106,7 @@ class PriceSessions(MergingJob):
 
     table_name = "sessions"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, gap: timedelta = timedelta(seconds=15)
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> None:
         super().__init__(spark, folder)
         self.gap = gap
 

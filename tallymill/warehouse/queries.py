@@ -9,7 +9,14 @@ from tallymill.plans.scratch import scratch_folder
 from tallymill.sources.tables import read_table
 from tallymill.warehouse import facts
 from tallymill.warehouse.calendar import UNKNOWN_DATE_KEY
-from tallymill.warehouse.dimensions import CUSTOMERS, PRODUCTS, STORES, UNKNOWN_KEY, Dimension
+from tallymill.warehouse.dimensions import (
+    CUSTOMERS,
+    DIMENSIONS,
+    PRODUCTS,
+    STORES,
+    UNKNOWN_KEY,
+    Dimension,
+)
 from tallymill.warehouse.load import Feeds, Warehouse
 from tallymill.warehouse.staging import DELIVERIES
 
@@ -33,10 +40,11 @@ def _load_members(spark: SparkSession, data_dir: str, dimension: Dimension) -> D
 
 
 def _load_summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    warehouse, feeds = _new_warehouse(spark), _feeds(spark, data_dir)
-    dimensions = warehouse.load_dimensions(feeds)
+    """The stored summary and the stores. Only keys are needed, so no dimension is written."""
+    feeds = _feeds(spark, data_dir)
+    dimensions = {each: each.additions(None, feeds[each.feed]) for each in DIMENSIONS}
     keyed = facts.with_keys(facts.sales_lines(feeds["stg_sales"]), dimensions)
-    return warehouse.load_summaries(keyed), dimensions[STORES]
+    return _new_warehouse(spark).load_summaries(keyed), dimensions[STORES]
 
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:

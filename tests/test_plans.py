@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.plans import tuning
 from tallymill.plans.runlog import LoggedRun, read_run_log, run_timings
 from tallymill.plans.scratch import materialize, shared_folder, temporary_folder
+from tallymill.plans.sizes import spread_if_small
 from tallymill.plans.together import run_together
 from tests.support import tuples
 
@@ -69,6 +70,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_inputs_of_middling_size_are_spread(spark):
+    tiny, middling, huge = (spark.range(rows, numPartitions=1) for rows in (10, 10**5, 10**12))
+    assert spread_if_small(tiny, "id") is tiny and spread_if_small(huge, "id") is huge
+    expected = min(3, spark.sparkContext.defaultParallelism)
+    assert spread_if_small(middling, "id").rdd.getNumPartitions() == expected
+
+
 def test_actions_run_together_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -1,6 +1,6 @@
 """Stream results do not depend on batch boundaries, restarts, replays or compaction."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -22,7 +22,7 @@ from tallymill.streaming.topics import (
     messages_from_kafka,
     quotes_from_ticks,
 )
-from tallymill.streaming.windows import PriceSessions, TumblingWindows
+from tallymill.streaming.windows import PriceSessions, TumblingWindows, closed_windows
 from tests.support import assert_matches_sql, table, tuples
 
 EXPECTED = {
@@ -90,6 +90,17 @@ def test_catching_up_logs_the_messages_and_their_totals(spark, tmp_path):
     assert job.figures() == {"total_messages": 3, "total_bytes": 3 * len(rows[0]["payload"])}
 
 
+def test_closed_windows_are_emitted_once_the_watermark_has_passed(spark, tmp_path):
+    rows = [message(1, 10), message(2, 14, "10:00:29.999999"), message(3, 99, "10:01:30")]
+    table(spark, "price_ticks", rows).write.parquet(str(tmp_path / "price_ticks.parquet"))
+    messages = stream_table(spark, str(tmp_path), "price_ticks")
+    writer = closed_windows(messages, timedelta(minutes=1)).writeStream.trigger(availableNow=True)
+    output = str(tmp_path / "windows")
+    writer.start(output, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    emitted = tuples(spark.read.parquet(output), "window_end", "avg_price", "volatility")
+    assert emitted == [(datetime(2025, 6, 26, 10, 0, 30), 12, 4)]
+
+
 def test_a_late_tick_joins_two_sessions(spark, tmp_path):
     job = PriceSessions(spark, str(tmp_path))
     job.process(table(spark, "price_ticks", [message(1, 10), message(2, 15, "10:00:30")]), 0)
