@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job of many stages outgrows the default of 100, and would compile its code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's own case mappings need no start-up time, while ICU builds its tables for seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column triples the time it takes to build a plan.

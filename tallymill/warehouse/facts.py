@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import aliased
 from tallymill.functions.dates import date_key, day_name
 from tallymill.functions.numbers import MONEY, money_mean, money_sum, or_zero, rounded_ratio
 from tallymill.functions.parsing import parse_amount, parse_count
 from tallymill.operators.ordering import with_number_in_group
-from tallymill.operators.reshape import with_columns_once
+from tallymill.operators.reshape import side_by_side, with_columns_once
 from tallymill.operators.skew import lookup_each
 from tallymill.warehouse.calendar import DEFAULT_CALENDAR, UNKNOWN_DATE_KEY, Calendar
 from tallymill.warehouse.dimensions import PRODUCTS, UNKNOWN_KEY, Dimension
@@ -103,25 +104,35 @@ def sales_facts(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
 
 
 def daily_store_summary(facts: DataFrame) -> DataFrame:
-    """Sales, cost and profit per date and store. The two averages are per line."""
-    totals = facts.groupBy("date_key", "store_key").agg(
+    """Sales, cost and profit per date and store. The two averages are per line.
+
+    Distinct counts copy and shuffle nearly every row, so they are taken in a narrow pass, apart
+    from the wide decimal sums.
+    """
+    grain = ["date_key", "store_key"]
+    counts = facts.groupBy(*grain).agg(
         F.count_distinct("transaction_id").alias("total_transactions"),
-        F.count("*").alias("total_line_items"),
         F.count_distinct("customer_key").alias("total_customers"),
-        F.sum("quantity_sold").alias("total_quantity"),
-        money_sum("gross_amount").alias("total_gross_amount"),
-        money_sum("discount_amount").alias("total_discount_amount"),
-        money_sum("net_amount").alias("total_net_amount"),
-        money_sum("total_cost").alias("total_cost"),
     )
+    totals = {
+        "total_quantity": F.sum("quantity_sold"),
+        "total_gross_amount": money_sum("gross_amount"),
+        "total_discount_amount": money_sum("discount_amount"),
+        "total_net_amount": money_sum("net_amount"),
+        "total_cost": money_sum("total_cost"),
+    }
+    sums = facts.groupBy(*grain).agg(F.count("*").alias("total_line_items"), *aliased(totals))
     mean_net = rounded_ratio("total_net_amount", "total_line_items")
     mean_quantity = rounded_ratio("total_quantity", "total_line_items")
-    return totals.withColumns(
-        {
-            "total_profit": (F.col("total_net_amount") - F.col("total_cost")).cast(MONEY),
-            "average_transaction_value": mean_net.cast("decimal(20,2)"),
-            "average_items_per_transaction": mean_quantity.cast("decimal(12,2)"),
-        }
+    return side_by_side(counts, sums, on=grain).select(
+        *grain,
+        "total_transactions",
+        "total_line_items",
+        "total_customers",
+        *totals,
+        (F.col("total_net_amount") - F.col("total_cost")).cast(MONEY).alias("total_profit"),
+        mean_net.cast("decimal(20,2)").alias("average_transaction_value"),
+        mean_quantity.cast("decimal(12,2)").alias("average_items_per_transaction"),
     )
 
 
