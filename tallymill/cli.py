@@ -67,7 +67,7 @@ def find_queries() -> dict[str, Query]:
 
 
 def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load the sales warehouse from a folder with the four CSV deliveries."""
+    """Load the sales warehouse in full from a folder with the four CSV deliveries."""
     now = datetime.now(UTC).replace(tzinfo=None)
     feeds = read_deliveries(spark, options.deliveries, now)
     return Warehouse(spark, options.out).load_all(feeds, now.date(), options.run_id)

@@ -5,11 +5,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources import files
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -31,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tallymill-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    parent = _scope.get() or f"{shared_folder(spark)}/tallymill-{application}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -46,6 +50,20 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread puts into scratch space during the block, when the block ends.
+
+    For steps that store their results elsewhere, such as a micro-batch of an endless stream.
+    """
+    with temporary_folder(spark) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from the written copy.
 

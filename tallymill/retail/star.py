@@ -1,7 +1,6 @@
 """Split the flat export of order lines into five dimensions and a fact table."""
 
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tallymill.plans.together import run_together
 from tallymill.quality.integrity import BrokenRelationError, Relation, check_relations
 from tallymill.retail.lines import with_dates
 from tallymill.sources.schemas import TABLES, Columns
-from tallymill.sources.stored import StoredTable
+from tallymill.sources.stored import StoredTable, replace_together
 from tallymill.warehouse.calendar import describe_days
 
 
@@ -91,9 +90,9 @@ class StarSchema:
         tables = {name: _members(lines, members) for name, members in DIMENSIONS.items()}
         tables[DATES] = _days(lines)
         tables[REJECTED] = orders.filter(is_incomplete).withColumn("missing", labels_where(lacks))
-        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
+        contents = [(self.table(name), rows) for name, rows in tables.items()]
         with LoggedRun(self.spark, self.folder, run_id) as run:
-            run.step("dimensions", lambda: run_together(self.spark, writes))
+            run.step("dimensions", lambda: replace_together(self.spark, contents))
             run.step("facts", lambda: self.table(FACTS).replace(self._facts(lines)))
             return run.stage("verify", self._verify)
 

@@ -17,7 +17,7 @@ from tallymill.functions.dates import duration
 from tallymill.operators.chains import reachable
 from tallymill.operators.ordering import POSITION, Ordered, order_rows
 from tallymill.operators.reshape import stack
-from tallymill.plans.scratch import materialize
+from tallymill.plans.scratch import materialize, short_lived_scratch
 from tallymill.sources.stored import StoredTable
 
 OPEN, CLOSED = "OPEN", "CLOSED"
@@ -61,7 +61,8 @@ def run_breaker_replay(
     """Store and return the `breaker_decisions`; services that end open go to `breaker_alerts`."""
     spark = calls.sparkSession
     table = StoredTable(spark, f"{output_dir}/breaker_decisions")
-    decisions = table.replace(replay_breaker(calls, threshold, wait))
+    with short_lived_scratch(spark):
+        decisions = table.replace(replay_breaker(calls, threshold, wait))
     last_call = F.max(F.struct("called_at", "call_id", "failure_count", "state_after"))
     last_calls = decisions.groupBy("api_name").agg(last_call.alias("last"))
     endings = last_calls.select("api_name", "last.*")

@@ -11,16 +11,20 @@ housekeeping may remove. A table has one writer at a time and any number of read
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill.plans.together import run_together
 from tallymill.sources import files
 from tallymill.sources.formats import file_reader, write_files
 
+Publish = Callable[[], DataFrame]
+
 _SCHEMA_FILE = "_schema.json"
 _ADDED, _FULL = "add", "full"
 
@@ -77,15 +81,19 @@ class StoredTable:
 
         Writing a `version`, such as a stream's batch id, for the second time does nothing.
         """
-        return self._write(rows, _FULL, version)
+        return self._prepare(rows, _FULL, version)()
+
+    def prepare_replacement(self, rows: DataFrame) -> Publish:
+        """Write the rows without showing them yet; calling the result completes the `replace`."""
+        return self._prepare(rows, _FULL, None)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add `rows` to the table and return them as stored. `version` works as in `replace`."""
-        return self._write(rows, _ADDED, version)
+        return self._prepare(rows, _ADDED, version)()
 
     def compact(self, rows: DataFrame) -> DataFrame:
         """Swap the table's many parts for the equivalent `rows`, without using up a version."""
-        return self._write(rows, _FULL, self._parts()[-1].version)
+        return self._prepare(rows, _FULL, self._parts()[-1].version)()
 
     def _parts(self) -> list[_Part]:
         parts = []
@@ -95,17 +103,28 @@ class StoredTable:
             parts.append(_Part(int(version), kind, folder))
         return sorted(parts)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
+    def _prepare(self, rows: DataFrame, kind: str, version: int | None) -> Publish:
         parts = self._parts()
         if version is None:
             version = parts[-1].version + 1 if parts else 0
         done = [part.folder for part in parts if (part.version, part.kind) == (version, kind)]
         if done:
-            return self._load(done, rows.schema)
+            return partial(self._load, done, rows.schema)
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         write_files(rows, folder, self.file_format, **self.write_options)
-        files.write_document(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.jsonValue())
-        return self._load([folder], rows.schema)
+        return partial(self._publish, folder, rows.schema)
+
+    def _publish(self, folder: str, schema: StructType) -> DataFrame:
+        files.write_document(self.spark, f"{folder}/{_SCHEMA_FILE}", schema.jsonValue())
+        return self._load([folder], schema)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return file_reader(self.spark, self.file_format).schema(schema).load(folders)
+
+
+def replace_together(
+    spark: SparkSession, contents: Sequence[tuple[StoredTable, DataFrame]]
+) -> list[DataFrame]:
+    """Replace several tables at once. If the rows of any cannot be written, none changes."""
+    writes = [partial(table.prepare_replacement, rows) for table, rows in contents]
+    return [publish() for publish in run_together(spark, writes)]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.plans.runlog import Figures, LoggedRun
+from tallymill.plans.scratch import short_lived_scratch
 from tallymill.sources.stored import StoredTable
 
 Condense = Callable[[DataFrame], DataFrame]
@@ -23,7 +24,10 @@ def keep_all(rows: DataFrame) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A restartable streaming query. Use the same `folder`, on shared storage, to resume it."""
+    """A restartable streaming query. Use the same `folder`, on shared storage, to resume it.
+
+    The checkpoint and the tables in the folder belong together; to start over, take a new one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -93,7 +97,11 @@ class BatchwiseJob(StreamJob):
         """Write the batch's effects. Doing so again for the same id must change nothing."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                self.process(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(process_and_tidy)
 
 
 class MergingJob(BatchwiseJob):

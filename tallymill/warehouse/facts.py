@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import aliased
-from tallymill.functions.dates import date_key, day_name
+from tallymill.functions.dates import date_key, day_name, moment
 from tallymill.functions.numbers import MONEY, money_mean, money_sum, or_zero, rounded_ratio
 from tallymill.functions.parsing import parse_amount, parse_count
 from tallymill.operators.ordering import with_number_in_group
 from tallymill.operators.reshape import side_by_side, with_columns_once
-from tallymill.operators.skew import lookup_each
+from tallymill.operators.skew import lookup, lookup_each
+from tallymill.plans.scratch import materialize
 from tallymill.warehouse.calendar import DEFAULT_CALENDAR, UNKNOWN_DATE_KEY, Calendar
-from tallymill.warehouse.dimensions import PRODUCTS, UNKNOWN_KEY, Dimension
+from tallymill.warehouse.dimensions import CUSTOMERS, PRODUCTS, STORES, UNKNOWN_KEY, Dimension
 
 LoadedDimensions = Mapping[Dimension, DataFrame]
 
@@ -64,27 +65,22 @@ def dated_sales_lines(staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR)
 def with_keys(
     lines: DataFrame, dimensions: LoadedDimensions, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Swap the lines' ids and date for dimension keys, and add what the goods cost.
+    """Swap the lines' date and ids for the given dimensions' keys; products also give the cost.
 
-    Whatever has no member gets the unknown member's key, so every key resolves.
-    `keys_from` is as in `operators.skew.lookup`.
+    Whatever has no member gets the unknown member's key, so every key resolves. `keys_from` is as
+    in `operators.skew.lookup`.
     """
     members = {}
+    columns = {"date_key": F.coalesce(date_key("sale_date"), F.lit(UNKNOWN_DATE_KEY))}
     for dimension, rows in dimensions.items():
-        cost = ["standard_cost"] if dimension == PRODUCTS else []
-        members[dimension.id_column] = rows.select(dimension.id_column, dimension.key_column, *cost)
-    keys = {each.key_column: F.coalesce(each.key_column, F.lit(UNKNOWN_KEY)) for each in dimensions}
-    return (
-        lookup_each(lines, members, keys_from)
-        .withColumns(
-            {
-                **keys,
-                "date_key": F.coalesce(date_key("sale_date"), F.lit(UNKNOWN_DATE_KEY)),
-                "total_cost": F.col("quantity_sold") * or_zero("standard_cost"),
-            }
-        )
-        .drop("sale_date", "standard_cost", *members)
-    )
+        needed = [dimension.id_column, dimension.key_column]
+        columns[dimension.key_column] = F.coalesce(dimension.key_column, F.lit(UNKNOWN_KEY))
+        if dimension == PRODUCTS:
+            needed.append("standard_cost")
+            columns["total_cost"] = F.col("quantity_sold") * or_zero("standard_cost")
+        members[dimension.id_column] = rows.select(*needed)
+    keyed = lookup_each(lines, members, keys_from).withColumns(columns)
+    return keyed.drop("sale_date", "standard_cost", *members)
 
 
 def with_ids(facts: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
@@ -103,14 +99,35 @@ def sales_facts(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
     return with_keys(numbered, dimensions, lines).withColumn(number, F.col(number).cast("int"))
 
 
+def later_facts(stored: DataFrame, lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
+    """The facts of the lines loaded after all stored ones; a transaction's numbering continues."""
+    loaded_until = stored.agg(F.max("load_timestamp")).first()[0]
+    if loaded_until:
+        lines = lines.filter(F.col("load_timestamp") > moment(loaded_until))
+    transaction, number = ["transaction_id"], "line_item_number"
+    continued = lookup(stored, lines.select(*transaction).distinct(), transaction, "inner")
+    highest = materialize(continued.groupBy(*transaction).agg(F.max(number).alias("used")), "lines")
+    added = lookup(sales_facts(lines, dimensions), highest, transaction, keys_from=lines)
+    return added.withColumn(number, F.col(number) + or_zero("used")).drop("used")
+
+
 def daily_store_summary(facts: DataFrame) -> DataFrame:
-    """Sales, cost and profit per date and store. The two averages are per line.
+    """Sales, cost and profit per date and store. The two averages are per line."""
+    return _summarise(facts, facts)
 
-    Distinct counts copy and shuffle nearly every row, so they are taken in a narrow pass, apart
-    from the wide decimal sums.
-    """
+
+def daily_store_summary_of_lines(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
+    """The same summary without building the facts; each pass joins only the members it needs."""
+    stores = {STORES: dimensions[STORES]}
+    counted = with_keys(lines, {**stores, CUSTOMERS: dimensions[CUSTOMERS]})
+    summed = with_keys(lines, {**stores, PRODUCTS: dimensions[PRODUCTS]})
+    return _summarise(counted, summed)
+
+
+def _summarise(counted: DataFrame, summed: DataFrame) -> DataFrame:
+    """Distinct counts shuffle nearly every row, so they are kept apart from the wide sums."""
     grain = ["date_key", "store_key"]
-    counts = facts.groupBy(*grain).agg(
+    counts = counted.groupBy(*grain).agg(
         F.count_distinct("transaction_id").alias("total_transactions"),
         F.count_distinct("customer_key").alias("total_customers"),
     )
@@ -121,7 +138,7 @@ def daily_store_summary(facts: DataFrame) -> DataFrame:
         "total_net_amount": money_sum("net_amount"),
         "total_cost": money_sum("total_cost"),
     }
-    sums = facts.groupBy(*grain).agg(F.count("*").alias("total_line_items"), *aliased(totals))
+    sums = summed.groupBy(*grain).agg(F.count("*").alias("total_line_items"), *aliased(totals))
     mean_net = rounded_ratio("total_net_amount", "total_line_items")
     mean_quantity = rounded_ratio("total_quantity", "total_line_items")
     return side_by_side(counts, sums, on=grain).select(

@@ -13,7 +13,7 @@ from tallymill.operators.reshape import stack
 from tallymill.operators.skew import lookup
 from tallymill.plans.runlog import LoggedRun
 from tallymill.plans.together import run_together
-from tallymill.sources.stored import StoredTable
+from tallymill.sources.stored import StoredTable, replace_together
 from tallymill.sources.tables import literal_rows
 from tallymill.warehouse import facts
 from tallymill.warehouse.calendar import DEFAULT_CALENDAR, UNKNOWN_DATE_KEY, Calendar
@@ -43,6 +43,7 @@ class Warehouse:
 
         Dimensions only grow; facts and summaries are rebuilt from the staged sales, so repeating
         a load duplicates nothing. After a failure, the same `run_id` continues where it stopped.
+        The sales feed must be complete; for one night's lines, use `add_sales`.
         """
         with LoggedRun(self.spark, self.folder, run_id) as run:
             run.step("staging", lambda: self.load_staging(feeds))
@@ -50,7 +51,7 @@ class Warehouse:
             run.step(DATES, lambda: self.load_calendar(today))
             run.step("dimensions", lambda: self.load_dimensions(staged))
             run.step(FACTS, lambda: self.load_facts(staged["stg_sales"]))
-            run.step(SUMMARIES, lambda: self.load_summaries(self.table(FACTS).read()))
+            run.step(SUMMARIES, self.load_summaries)
         return self.contents()
 
     def stage_deliveries(self, delivery_folder: str, load_time: datetime) -> DataFrame:
@@ -59,9 +60,9 @@ class Warehouse:
         return stack(staged_totals(feed, rows, load_time) for feed, rows in staged.items())
 
     def load_staging(self, feeds: Feeds) -> dict[str, DataFrame]:
-        """Replace the staging table of each feed."""
-        loads = [partial(self.table(name).replace, rows) for name, rows in feeds.items()]
-        return dict(zip(feeds, run_together(self.spark, loads)))
+        """Replace the staging table of each feed. If one feed fails, all keep their old rows."""
+        contents = [(self.table(name), rows) for name, rows in feeds.items()]
+        return dict(zip(feeds, replace_together(self.spark, contents)))
 
     def load_calendar(self, today: date | None) -> DataFrame:
         """Replace the date dimension: the calendar's days and the unknown date."""
@@ -89,9 +90,24 @@ class Warehouse:
         lines = facts.sales_lines(staged_sales, self.calendar)
         return self.table(FACTS).replace(facts.sales_facts(lines, self.dimensions()))
 
-    def load_summaries(self, keyed_lines: DataFrame) -> DataFrame:
-        """Replace the summary per day and store."""
-        return self.table(SUMMARIES).replace(facts.daily_store_summary(keyed_lines))
+    def load_summaries(self) -> DataFrame:
+        """Replace the summary per day and store from the stored facts."""
+        return self.table(SUMMARIES).replace(facts.daily_store_summary(self.table(FACTS).read()))
+
+    def add_sales(self, staged_sales: DataFrame) -> None:
+        """Append the lines that were loaded after all stored facts, and resummarise their days.
+
+        New members must be in the dimensions first. Adding the same lines again, also after a
+        failure halfway, duplicates nothing.
+        """
+        fact_table, summary_table = self.table(FACTS), self.table(SUMMARIES)
+        lines = facts.sales_lines(staged_sales, self.calendar)
+        fact_table.append(facts.later_facts(fact_table.read(), lines, self.dimensions()))
+        # At most the calendar's days; as a literal list they let the scan skip old facts.
+        days = facts.with_keys(lines, {}).agg(F.collect_set("date_key")).first()[0]
+        is_touched = F.col("date_key").isin(days)
+        fresh = facts.daily_store_summary(fact_table.read().filter(is_touched))
+        summary_table.replace(summary_table.read().filter(~is_touched).unionByName(fresh))
 
     def dimensions(self) -> facts.LoadedDimensions:
         """The stored customers, products and stores."""

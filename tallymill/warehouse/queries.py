@@ -17,7 +17,7 @@ from tallymill.warehouse.dimensions import (
     UNKNOWN_KEY,
     Dimension,
 )
-from tallymill.warehouse.load import Feeds, Warehouse
+from tallymill.warehouse.load import SUMMARIES, Feeds, Warehouse
 from tallymill.warehouse.staging import DELIVERIES
 
 LOAD_DATE = date(2025, 7, 1)
@@ -43,8 +43,8 @@ def _load_summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     """The stored summary and the stores. Only keys are needed, so no dimension is written."""
     feeds = _feeds(spark, data_dir)
     dimensions = {each: each.additions(None, feeds[each.feed]) for each in DIMENSIONS}
-    keyed = facts.with_keys(facts.sales_lines(feeds["stg_sales"]), dimensions)
-    return _new_warehouse(spark).load_summaries(keyed), dimensions[STORES]
+    summary = facts.daily_store_summary_of_lines(facts.sales_lines(feeds["stg_sales"]), dimensions)
+    return _new_warehouse(spark).table(SUMMARIES).replace(summary), dimensions[STORES]
 
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:

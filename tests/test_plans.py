@@ -1,6 +1,5 @@
 """Run logs, scratch space, concurrent actions and tuning reports."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymill.plans import tuning
 from tallymill.plans.runlog import LoggedRun, read_run_log, run_timings
-from tallymill.plans.scratch import materialize, shared_folder, temporary_folder
+from tallymill.plans.scratch import materialize, shared_folder, short_lived_scratch
 from tallymill.plans.sizes import spread_if_small
 from tallymill.plans.together import run_together
+from tallymill.sources import files
 from tests.support import tuples
 
 
@@ -56,12 +56,13 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
-def test_a_temporary_folder_takes_only_itself_away(spark):
-    neighbour = materialize(spark.range(3), "test")
-    with temporary_folder(spark) as folder:
-        spark.range(3).write.parquet(f"{folder}/copy")
-    assert not Path(folder).exists()
-    assert neighbour.count() == 3
+def test_short_lived_scratch_takes_only_its_own_files_away(spark):
+    before = materialize(spark.range(3), "test")
+    with short_lived_scratch(spark):
+        inside = materialize(spark.range(3), "test").inputFiles()
+    after = materialize(spark.range(3), "test")
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert before.count() == after.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.sources import files
 from tallymill.sources.formats import MissingColumnsError, read_headed_csv
-from tallymill.sources.stored import StoredTable
+from tallymill.sources.stored import StoredTable, replace_together
 from tallymill.sources.tables import literal_rows
 from tests.awkward import TEXTS
 from tests.support import failing, tuples
@@ -59,6 +59,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (1,)]
 
 
+def test_tables_replaced_together_all_stay_if_one_fails(spark, tmp_path):
+    first, second = (StoredTable(spark, str(tmp_path / name)) for name in "ab")
+    replace_together(spark, [(first, spark.range(1)), (second, spark.range(1))])
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_together(spark, [(first, spark.range(5)), (second, failing(spark.range(5)))])
+    assert first.read().count() == second.read().count() == 1
+
+
 def test_a_table_can_be_rebuilt_from_itself_and_deletes_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     first = table.replace(spark.range(2))

@@ -13,13 +13,19 @@ from tallymill.sources.tables import read_table
 from tallymill.warehouse import queries, sql
 from tallymill.warehouse.calendar import Calendar
 from tallymill.warehouse.dimensions import CUSTOMERS, DIMENSIONS
-from tallymill.warehouse.load import FACTS, Warehouse
+from tallymill.warehouse.facts import daily_rollup
+from tallymill.warehouse.load import FACTS, SUMMARIES, Warehouse
 from tallymill.warehouse.staging import DELIVERIES, delivered_columns
 from tests.support import assert_matches_sql, fail, stages, tuples
 
 LOAD_TIME = datetime(2025, 7, 1, 6)
 
 
+def is_numbered_without_gaps(facts):
+    place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("line_item_number"))
+    return facts.withColumn("place", place).filter("place != line_item_number").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -40,8 +46,7 @@ def test_facts_keep_every_line_and_number_it_without_gaps(tables):
     facts = queries.warehouse_sales_fact(*tables)
     unnumbered = facts.drop("line_item_number")
     assert_matches_sql(unnumbered, tables[1], sql.SALES_FACT_WITHOUT_LINE_NUMBERS)
-    place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("line_item_number"))
-    assert facts.withColumn("place", place).filter("place != line_item_number").isEmpty()
+    assert is_numbered_without_gaps(facts)
 
 
 def test_batches_and_repeats_never_change_a_stored_customer(spark, awkward_dir, tmp_path):
@@ -88,6 +93,19 @@ def test_a_stopped_load_resumes_and_serves_the_reports(spark, awkward_dir, tmp_p
     assert_matches_sql(trend, awkward_dir, sales_sql.SALES_MONTHLY_TREND)
 
 
+def test_adding_later_sales_twice_equals_one_full_load(spark, awkward_dir, tmp_path):
+    feeds = {name: read_table(spark, awkward_dir, name) for name in DELIVERIES}
+    sales, is_early = feeds["stg_sales"], F.dayofmonth("load_timestamp") < 17
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_all(feeds | {"stg_sales": sales.filter(is_early)}, LOAD_TIME.date())
+    for _ in range(2):
+        warehouse.add_sales(sales.filter(~is_early))
+    assert_matches_sql(warehouse.contents(), awkward_dir, sql.WAREHOUSE_FULL_LOAD)
+    rollup = daily_rollup(warehouse.table(SUMMARIES).read())
+    assert_matches_sql(rollup, awkward_dir, sql.WAREHOUSE_DAILY_ROLLUP)
+    assert is_numbered_without_gaps(warehouse.table(FACTS).read())
+
+
 def test_staging_keeps_raw_text_and_survives_a_bad_delivery(spark, awkward_dir, tmp_path):
     raw = {
         feed: read_table(spark, awkward_dir, feed).select(*delivered_columns(feed))
