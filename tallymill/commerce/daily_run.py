@@ -48,27 +48,28 @@ class DailyRun:
         same row and duplicates no customer.
         """
         with LoggedRun(self.spark, self.output_dir, run_id or f"daily-{self.day}") as run:
-            rates = {"readable": run.stage("check_sources", self.check_sources)["rate"]}
+            delivered = run.stage("check_sources", self.check_sources)
             staged = run.stage("ingest", self.ingest)
             quality = run.stage("validate", lambda: self.validate(staged["errors"]))
-            rates |= {"ingested": staged["rate"], "quality": quality["rate"]}
+            # Processing and loading either succeed in full or raise, once the gate lets them run.
+            rates = {
+                "readable": delivered["rate"],
+                "ingested": staged["rate"],
+                "quality": quality["rate"],
+                "processed": float(quality["gate_passed"]),
+                "loaded": float(quality["gate_passed"]),
+            }
+            score = fmean(rates.values())
             result = {
                 "execution_date": self.day,
                 "records_ingested": staged["records"],
                 "quality_pass_rate": quality["rate"],
                 "status": FAILED,
             }
-            if quality["gate_passed"]:
-                analysed = run.stage("analyse", self.analyse)
-                run.table_stage("load", self.load_customers)
-                run.step("insights", self.write_insights)
-            rates |= dict.fromkeys(("processed", "loaded"), float(quality["gate_passed"]))
-            score = fmean(rates.values())
             if quality["gate_passed"]:
                 result |= {
+                    **self._publish(run),
                     "status": SUCCESS if score >= LEAST_PLATFORM_SCORE else DEGRADED,
-                    "customers_loaded": analysed["customers"],
-                    "products_analysed": analysed["products"],
                     "metrics_logged": quality["records"],
                     "platform_score": score,
                 }
@@ -151,6 +152,15 @@ class DailyRun:
             self._table("alerts").append(literal_rows(self.spark, alerts, _ALERT_SCHEMA))
         return {"records": len(alerts)}
 
+    def _publish(self, run: LoggedRun) -> Figures:
+        analysed = run.stage("analyse", self.analyse)
+        run.table_stage("load", self.load_customers)
+        run.step("insights", self.write_insights)
+        return {
+            "customers_loaded": analysed["customers"],
+            "products_analysed": analysed["products"],
+        }
+
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_dir}/{name}")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def add_up(columns: Iterable[Column]) -> Column:
     return reduce(add, columns, F.lit(0))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds; false for none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def sorted_list_of(value: ColumnOrName) -> Column:
     """Aggregate: the non-null values as a sorted array. Only for groups of bounded size."""
     return F.sort_array(F.collect_list(value))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 
-DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# Spark knows a year 0, but the calendar and most other tools do not.
+DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 DECIMAL_PATTERN = r"[0-9]++\.?[0-9]*+"
 

@@ -6,7 +6,7 @@ tests run both forms over the same tables and compare them; the jobs themselves
 
 SPACE = r"[\t-\r\x{85}\pZ]"
 NON_SPACE = r"[^\t-\r\x{85}\pZ]"
-DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATE = "([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}"
 CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, NumericType, StructField
 
-from tallymill.functions.columns import add_up, record
+from tallymill.functions.columns import add_up, any_of, record
 from tallymill.functions.numbers import finite, or_zero, percent
 from tallymill.operators.quantiles import exact_quantiles
 from tallymill.operators.reshape import finite_only, side_by_side, stack
@@ -155,7 +155,7 @@ def repetition(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """
     summaries = []
     for name, columns in keys.items():
-        complete = add_up(F.isnull(column).cast("int") for column in columns) == 0
+        complete = ~any_of(F.isnull(column) for column in columns)
         copies = F.when(F.col("_rows") > 1, F.col("_rows"))
         summary = record(
             values=F.count("*"),

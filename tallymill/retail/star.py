@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import any_of
 from tallymill.functions.dates import date_key
 from tallymill.functions.labels import labels_where
 from tallymill.functions.numbers import finite
@@ -85,7 +86,7 @@ class StarSchema:
         declared = {name: F.col(name).cast(kind) for name, kind in TABLES["retail_orders"].items()}
         orders = orders.withColumns(declared)
         lacks = {name: F.isnull(name) for name in REQUIRED_VALUES}
-        is_incomplete = F.greatest(*lacks.values())
+        is_incomplete = any_of(lacks.values())
         lines = with_dates(orders.dropna(subset=REQUIRED_VALUES))
         tables = {name: _members(lines, members) for name, members in DIMENSIONS.items()}
         tables[DATES] = _days(lines)

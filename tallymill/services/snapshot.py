@@ -1,8 +1,9 @@
 """One current row per country, merged from the responses of three services."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.jsonvalues import json_integer
@@ -46,11 +47,6 @@ def country_snapshot(responses: DataFrame, aliases: Aliases = PROFILE_ALIASES) -
     profile to that of the country's first alias that has one. Missing figures are 0.
     """
     endpoint, subject, response = F.col("endpoint"), F.col("subject"), F.col("response")
-    alias_names = [name for names in aliases.values() for name in names]
-    # The handful of responses that can stand in for others, as one map for all countries.
-    spare = responses.filter(subject.isin(*WORLD_SUBJECTS.values(), *alias_names)).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.concat_ws("/", endpoint, subject), response)))
-    )
     own = (
         responses.groupBy(subject.alias("country"))
         .agg(
@@ -58,15 +54,9 @@ def country_snapshot(responses: DataFrame, aliases: Aliases = PROFILE_ALIASES) -
             *[F.max(F.when(endpoint == name, response)).alias(f"own_{name}") for name in FIGURES],
         )
         .filter("is_tracked")
-        .withColumn("spare", spare.scalar())
+        .withColumn("spare", _spare_responses(responses, aliases))
     )
-    stand_ins = {name: [F.col("spare")[f"{name}/{code}"]] for name, code in WORLD_SUBJECTS.items()}
-    stand_ins["profile"] = [
-        F.when(F.col("country") == country, F.col("spare")[f"profile/{name}"])
-        for country, names in aliases.items()
-        for name in names
-    ]
-    chosen = {name: F.coalesce(f"own_{name}", *stand_ins[name]) for name in FIGURES}
+    chosen = {name: F.coalesce(f"own_{name}", *_stand_ins(name, aliases)) for name in FIGURES}
     merged = own.withColumns(chosen)
     sources = labels_where({name: F.isnotnull(name) for name in FIGURES})
     fallbacks = {name: F.isnotnull(name) & F.isnull(f"own_{name}") for name in FIGURES}
@@ -80,6 +70,26 @@ def country_snapshot(responses: DataFrame, aliases: Aliases = PROFILE_ALIASES) -
     )
 
 
+def _spare_responses(responses: DataFrame, aliases: Aliases) -> Column:
+    """The handful of responses that can stand in for others, as a map by `endpoint/subject`."""
+    subjects = [*WORLD_SUBJECTS.values(), *chain.from_iterable(aliases.values())]
+    entry = F.struct(F.concat_ws("/", "endpoint", "subject"), "response")
+    spare = responses.filter(F.col("subject").isin(subjects))
+    return spare.agg(F.map_from_entries(F.collect_list(entry))).scalar()
+
+
+def _stand_ins(endpoint: str, aliases: Aliases) -> list[Column]:
+    """The `spare` responses that a row's country may fall back on, best first."""
+    spare = F.col("spare")
+    if endpoint in WORLD_SUBJECTS:
+        return [spare[f"{endpoint}/{WORLD_SUBJECTS[endpoint]}"]]
+    return [
+        F.when(F.col("country") == country, spare[f"{endpoint}/{name}"])
+        for country, names in aliases.items()
+        for name in names
+    ]
+
+
 def integration_report(snapshot: DataFrame) -> DataFrame:
     """One row on how many of the possible sources answered for the countries, and how."""
     answered = or_zero(F.sum(F.size("data_sources")))

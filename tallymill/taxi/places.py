@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import record
+from tallymill.functions.columns import any_of, record
 from tallymill.functions.numbers import finite
 
 
@@ -65,7 +65,7 @@ def airport_trips(trips: DataFrame, airports: Mapping[str, Box] = AIRPORTS) -> D
         )
         for name, is_served in serves.items()
     ]
-    at_any_airport = trips.filter(F.greatest(F.lit(False), *serves.values()))
+    at_any_airport = trips.filter(any_of(serves.values()))
     return at_any_airport.agg(F.array(*summaries).alias("airports")).select(F.inline("airports"))
 
 

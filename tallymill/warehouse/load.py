@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import any_of
 from tallymill.functions.numbers import money_sum, or_zero
-from tallymill.operators.reshape import stack
+from tallymill.operators.reshape import stack, stack_labelled
 from tallymill.operators.skew import lookup
 from tallymill.plans.runlog import LoggedRun
 from tallymill.plans.together import run_together
@@ -121,22 +122,24 @@ class Warehouse:
 
     def contents(self) -> DataFrame:
         """One row per table: its size without unknown members and, for facts, control totals."""
-        is_unknown = {"date_key": F.col("date_key") == UNKNOWN_DATE_KEY}
-        for dimension in DIMENSIONS:
-            is_unknown[dimension.key_column] = F.col(dimension.key_column) == UNKNOWN_KEY
-        key_of = {DATES: "date_key"} | {each.table: each.key_column for each in DIMENSIONS}
-        totals = []
-        for name in (*key_of, FACTS, SUMMARIES):
-            rows = self.table(name).read()
-            if name in key_of:
-                measures = [F.count_if(~is_unknown[key_of[name]]).alias("row_count")]
-            else:
-                tests = [test for key, test in is_unknown.items() if key in rows.columns]
-                net = "net_amount" if name == FACTS else "total_net_amount"
-                measures = [
-                    F.count("*").alias("row_count"),
-                    F.count_if(F.greatest(*tests)).alias("unknown_rows"),
-                    or_zero(money_sum(net)).alias("net_amount"),
-                ]
-            totals.append(rows.agg(F.lit(name).alias("table_name"), *measures))
-        return stack(totals)
+        member_keys = {DATES: "date_key"} | {each.table: each.key_column for each in DIMENSIONS}
+        totals = {
+            name: self.table(name).read().agg(F.count_if(~_is_unknown(key)).alias("row_count"))
+            for name, key in member_keys.items()
+        }
+        totals[FACTS] = _control_totals(self.table(FACTS).read(), "net_amount")
+        totals[SUMMARIES] = _control_totals(self.table(SUMMARIES).read(), "total_net_amount")
+        return stack_labelled("table_name", totals)
+
+
+def _is_unknown(key: str) -> Column:
+    return F.col(key) == (UNKNOWN_DATE_KEY if key == "date_key" else UNKNOWN_KEY)
+
+
+def _control_totals(rows: DataFrame, net_column: str) -> DataFrame:
+    unknown = [_is_unknown(name) for name in rows.columns if name.endswith("_key")]
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(any_of(unknown)).alias("unknown_rows"),
+        or_zero(money_sum(net_column)).alias("net_amount"),
+    )

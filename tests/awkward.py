@@ -35,6 +35,7 @@ TEXTS = [
 BAD_DATES = [
     *(None, "", "2024-02-31", "14/03/2024", " 2024-01-01", "2024-01-01\n", "2024-1-1"),
     *("1999-12-31", "2026-01-01", "2020-01-01", "2025-12-31", "2024-01-31", "2024-02-29"),
+    *("0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31"),
 ]
 BAD_COUNTS = [None, "", "0", "007", "-1", "2.0", " 1", "1\n", "+1", "2147483647", "2147483648", "٣"]
 BAD_AMOUNTS = [
@@ -216,6 +217,7 @@ class Generator:
         received = self.tick(0, 0, 0.02) if number % 100 < 30 else self.tick(0, 0.5, 1, 7.5, 15)
         happened = received - timedelta(seconds=self.mostly(0, [0.1, 1.0, -2, 15, 400]))
         stamps = [f"{happened.isoformat()}Z", str(happened), "2024-02-30T00:00:00", 5, None]
+        stamps += ["0001-01-01T00:00:29.5", "1969-12-31T23:59:59", "9999-12-30T00:00:00"]
         prices = [0, -1, 1.005, 99_999_999.999, 1e8, 1e-7, "10", math.nan, None]
         price = {
             "current": self.mostly(self.pick(100, 100.5, 98.5, 101.5), prices, 0.85),
