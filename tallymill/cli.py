@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.commerce.completed import run_completed_report
 from tallymill.commerce.daily_run import DailyRun
 from tallymill.formats.migration import Migration, TextDataset
-from tallymill.logs.lines import read_log_files
-from tallymill.logs.report import run_log_analysis
+from tallymill.logs.report import analyse_log_files
 from tallymill.plans.runlog import FAILED
 from tallymill.quality.gate import QualityGateError
 from tallymill.retail.etl import run_orders_etl
@@ -111,7 +110,7 @@ def _refresh_countries(spark: SparkSession, options: argparse.Namespace) -> Data
 
 def _analyse_logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Summarise plain-text log files and list their error lines."""
-    return run_log_analysis(read_log_files(spark, options.logs), options.out)
+    return analyse_log_files(spark, options.logs, options.out)
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.logs.lines import ERROR_MARK, parse_lines
+from tallymill.logs.lines import ERROR_MARK, parse_lines, read_log_files
 from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
 from tallymill.plans.together import run_together
@@ -42,10 +42,7 @@ def level_report(lines: DataFrame) -> DataFrame:
 
 
 def run_log_analysis(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the stored `level_report` and the list of `error_lines`, and return the report.
-
-    For plain-text files, pass `lines.read_log_files(spark, path)`.
-    """
+    """Replace the stored `level_report` and the list of `error_lines`, and return the report."""
     spark = lines.sparkSession
     errors = lines.filter(F.col("line_text").contains(ERROR_MARK))
     writes = [
@@ -53,3 +50,8 @@ def run_log_analysis(lines: DataFrame, output_dir: str) -> DataFrame:
         partial(StoredTable(spark, f"{output_dir}/error_lines").replace, errors),
     ]
     return run_together(spark, writes)[0]
+
+
+def analyse_log_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """`run_log_analysis` over plain-text files. A missing input raises FileNotFoundError."""
+    return run_log_analysis(read_log_files(spark, path), output_dir)

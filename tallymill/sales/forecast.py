@@ -10,7 +10,8 @@ from tallymill.operators.reshape import stack
 from tallymill.warehouse.calendar import Calendar
 
 SHAPE_WEEKS = 52
-WEEKLY_DECAY = 0.5
+# In back-tests, slower decay did no better on average and worse after a change of season.
+WEEKLY_DECAY = 0.3
 HORIZON_DAYS = 28
 
 
@@ -24,7 +25,7 @@ def revenue_forecast(lines: DataFrame, cutoff: date, horizon_days: int = HORIZON
     """One row per day after the cutoff: the forecast, a naive baseline and what really came in.
 
     Each weekday's share of revenue is taken over the last year, which averages out noise. The
-    level is a mean of weekly revenue whose weights halve with every week of age, so it follows
+    level is a mean of weekly revenue whose weights shrink with every week of age, so it follows
     seasons quickly. The baseline repeats the last week before the cutoff. Lines after the cutoff
     only fill `actual_revenue`. The windows hold one row per day of that year and the horizon.
     """
