@@ -28,6 +28,7 @@ def test_features_from_tab_separated_text(spark, profiles, tmp_path):
 
 def test_audience_values_are_bound_and_never_read_as_sql(profiles):
     conditions = {"exact": "education = :level", "pattern": "education RLIKE '^[a-z]{3}$'"}
+    # The value is an injection attempt made up for this test.
     chosen = select_audiences(profiles, conditions, {"level": "' OR '' = '"}, "age * 2")
     assert tuples(chosen, "audience", "person_id", "value_score") == [("pattern", 1, 80.0)]
 

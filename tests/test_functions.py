@@ -1,4 +1,4 @@
-"""Column expressions, value by value."""
+"""Column expressions, value by value. The malformed values are made up for the tests."""
 
 import math
 import random

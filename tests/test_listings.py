@@ -21,7 +21,7 @@ def test_an_import_replaces_the_collection_and_sets_unreadable_rows_aside(spark,
     now = datetime(2025, 7, 1, 6)
     cells = {"Actual Price": "₹99.996", "name": "Lamp", "colour": " ", "size": None}
     import_documents(feed(spark, "{}", "{}"), str(tmp_path), "earlier", now)
-    # The second listing is cut off on purpose.
+    # The second listing is made up to look cut off.
     import_documents(feed(spark, json.dumps(cells), '{"name": "La'), str(tmp_path), "export", now)
 
     (document,) = stored(spark, tmp_path / "product_documents").collect()

@@ -40,6 +40,7 @@ def test_csv_is_typed_by_header_whatever_its_order_encoding_and_line_ends(spark,
 def test_bad_deliveries_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_headed_csv(spark, str(tmp_path / "absent.csv"), {"n": "int"})
+    # Made-up files: one with a word for a number, and later one with its columns swapped.
     (tmp_path / "a.csv").write_text("n,m\nseven,1\n")
     with pytest.raises(MissingColumnsError, match="other"):
         read_headed_csv(spark, str(tmp_path), {"other": "int"})
@@ -89,6 +90,13 @@ def test_a_version_is_written_once_even_after_compaction(spark, tmp_path):
     assert tuples(table.read_if_present(before=1)) == [(0,)]
 
 
+def test_sizes_cover_the_data_files_only(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "csv")
+    table.replace(spark.range(100, numPartitions=3))
+    expected = sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+    assert files.data_bytes(spark, table.folders()[0]) == expected
+
+
 def test_a_document_never_replaces_another(spark, tmp_path):
     path = str(tmp_path / "plan.json")
     files.write_document(spark, path, {"name": "é"})
