@@ -4,14 +4,11 @@ import argparse
 import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tallymill
 from tallymill.commerce.completed import run_completed_report
 from tallymill.commerce.daily_run import DailyRun
 from tallymill.formats.migration import Migration, TextDataset
@@ -38,6 +35,21 @@ from tallymill.warehouse.staging import read_deliveries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+QUERY_PACKAGES = (
+    "campaign",
+    "commerce",
+    "formats",
+    "listings",
+    "logs",
+    "retail",
+    "sales",
+    "services",
+    "streaming",
+    "taxi",
+    "titles",
+    "warehouse",
+)
+
 # The stream jobs that need no further arguments, each with the table that it follows.
 STREAMS = {
     "tick-ingest": (TickIngest, "price_ticks"),
@@ -54,9 +66,7 @@ STREAMS = {
 
 def find_queries() -> dict[str, Query]:
     """The public functions of the packages' `queries` modules, by name."""
-    packages = [each.name for each in pkgutil.iter_modules(tallymill.__path__) if each.ispkg]
-    candidates = [f"tallymill.{package}.queries" for package in packages]
-    modules = [importlib.import_module(name) for name in candidates if find_spec(name)]
+    modules = [importlib.import_module(f"tallymill.{name}.queries") for name in QUERY_PACKAGES]
     return {
         name: function
         for module in modules
