@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 
 from tallymill.llm.workers import as_binaries
 
-BLOCK_DOCUMENTS = 16
+BLOCK_DOCUMENTS = 8
 SCORE_DECIMALS = 6
 
 # A list is long if at least one in this many of the shard's documents is on it.
-_LONG_LIST_SPACING = 12
+_LONG_LIST_SPACING = 6
 _FIRST_CANDIDATES_PER_HIT = 4
 
 
