@@ -54,9 +54,11 @@ def lookup(
     `how` is `left` or `inner`. `keys_from` is a cheaper frame with the same keys as `rows`, in
     which to look for the hot ones.
     """
-    row_types = dict(rows.dtypes)
     # Equal keys must hash alike on both sides, which they do only if their types are equal.
-    member_keys = [F.col(key).cast(row_types[key]).alias(f"_member_{key}") for key in on]
+    # A needless cast would cost members that are grouped by their key a second shuffle.
+    unequal = {key: kind for key, kind in set(rows.dtypes) - set(members.dtypes) if key in on}
+    members = members.withColumns({key: F.col(key).cast(kind) for key, kind in unequal.items()})
+    member_keys = [F.col(key).alias(f"_member_{key}") for key in on]
     added = [name for name in members.columns if name not in on]
     right = members.select(*member_keys, *added)
     equal = F.equal_null if nulls_match else operator.eq

@@ -27,7 +27,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern below the folder."""
     system, location = locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/" + pattern)
-    return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
+    found = system.globStatus(location)
+    if not found:
+        return []
+    # Joined inside the JVM, as fetching each path on its own takes far longer than the listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    braced = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.split(r",(?=[\w+.-]+:/)", braced[1:-1]))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

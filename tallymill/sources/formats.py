@@ -5,7 +5,8 @@ breaks. The dialect here is RFC 4180, with an empty field for null and `""` for
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -36,18 +37,32 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+@dataclass(frozen=True)
+class SingleLineCsv:
+    """The path of CSV in which no field holds a line break, so that many tasks can share a file.
+
+    Every job takes one in place of a plain path, whose files are each read by a single task.
+    """
+
+    path: str
+
+    def __str__(self) -> str:
+        return self.path
+
+
+CsvPath = str | SingleLineCsv
+
+
+def write_files(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
     """Write the rows into a new folder; an existing one is an error."""
     settings = {**_WRITE_OPTIONS.get(file_format, {}), **options}
-    rows.write.format(file_format).options(**settings).save(path)
+    rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **settings)
 
 
 def file_reader(spark: SparkSession, file_format: str, **options: str) -> DataFrameReader:
-    """A reader for what `write_files` writes. A record that breaks the schema stops the job.
-
-    A CSV file that may hold quoted line breaks is read by one task, so deliver large inputs as
-    many files, or pass `multiLine="false"` if no field has a line break.
-    """
+    """A reader for what `write_files` writes. A record that breaks the schema stops the job."""
     settings = {**_READ_OPTIONS.get(file_format, {}), **options}
     return spark.read.format(file_format).options(**settings)
 
@@ -59,7 +74,7 @@ def normalise_header(header: str) -> str:
 
 def read_headed_csv(
     spark: SparkSession,
-    path: str,
+    path: CsvPath,
     columns: Columns,
     aliases: Mapping[str, str] | None = None,
     required: tuple[str, ...] | None = None,
@@ -70,6 +85,8 @@ def read_headed_csv(
     Headers are normalised and then translated by `aliases`. Undeclared columns are kept as text.
     All declared columns must be present, unless `required` names fewer.
     """
+    if isinstance(path, SingleLineCsv):
+        path, options = path.path, {**options, "multiLine": "false"}
     files.require(spark, path)
     headers = file_reader(spark, "csv", **options).load(path).columns
     names = [(aliases or {}).get(name, name) for name in map(normalise_header, headers)]

@@ -12,12 +12,15 @@ def _texts(names: str) -> dict[str, str]:
 
 LINEAGE: Columns = {"file_name": "string", "load_timestamp": "timestamp_ntz"}
 
+_SALES: Columns = {
+    **_texts("transaction_id transaction_date customer_id product_id store_id"),
+    **_texts("quantity unit_price discount payment_method promotion_code"),
+    **LINEAGE,
+}
+
 TABLES: Mapping[str, Columns] = {
-    "stg_sales": {
-        **_texts("transaction_id transaction_date customer_id product_id store_id"),
-        **_texts("quantity unit_price discount payment_method promotion_code"),
-        **LINEAGE,
-    },
+    "stg_sales": _SALES,
+    "keyed_sales": _SALES,
     "stg_customers": {
         "row_no": "bigint",
         **_texts("customer_id first_name last_name email phone gender birth_date"),
@@ -107,6 +110,11 @@ TABLES: Mapping[str, Columns] = {
         **_texts("error_message body"),
     },
     "log_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "storage_requirements": {
+        "dataset_id": "bigint",
+        **_texts("dataset_name data_size query_pattern schema_evolution"),
+        **_texts("human_readable storage_cost"),
+    },
 }
 
 

@@ -3,18 +3,18 @@
 Spark's overwrite mode deletes a table before it writes the new rows, so a failed load loses the
 old ones and a table cannot be rebuilt from itself. Here every write goes to a new folder,
 
-    <path>/0000000003-full-1f0c9a2e/    all rows of the table, from `replace`
-    <path>/0000000004-add-77b1d04c/     further rows, from `append`
+    <path>/0000000003-full-0/    all rows of the table, from `replace`
+    <path>/0000000004-add-1/     further rows, from the second attempt at an `append`
 
 and counts only once its schema file exists. Nothing is ever deleted: `superseded` lists what
 housekeeping may remove. A table has one writer at a time and any number of readers.
 """
 
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
+from itertools import count
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,8 +23,6 @@ from tallymill.plans.together import run_together
 from tallymill.sources import files
 from tallymill.sources.formats import file_reader, write_files
 
-Publish = Callable[[], DataFrame]
-
 _SCHEMA_FILE = "_schema.json"
 _ADDED, _FULL = "add", "full"
 
@@ -36,15 +34,44 @@ class _Part(NamedTuple):
     kind: str
     folder: str
 
+    @classmethod
+    def of(cls, folder: str) -> Self:
+        """The part that a folder's name describes."""
+        version, kind, _ = folder.rpartition("/")[2].split("-")
+        return cls(int(version), kind, folder)
+
+
+class Draft(NamedTuple):
+    """Written `rows` that can be checked before any reader of the table sees them."""
+
+    folder: str
+    rows: DataFrame
+
+    def publish(self) -> DataFrame:
+        """Make the rows part of the table, and return them."""
+        path = f"{self.folder}/{_SCHEMA_FILE}"
+        files.write_document(self.rows.sparkSession, path, self.rows.schema.jsonValue())
+        return self.rows
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder of its own, as Parquet, CSV or JSON lines."""
+    """A table in a folder of its own, as Parquet, CSV or JSON lines.
+
+    A filter on the `partition_by` columns spares a read the files of all other values.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+
+    def version(self) -> int:
+        """The number of the latest write, from 0; -1 before the first."""
+        newest_first = reversed(files.matching(self.spark, self.path, "*"))
+        finished = (each for each in newest_first if files.matching(self.spark, each, _SCHEMA_FILE))
+        return next((_Part.of(folder).version for folder in finished), -1)
 
     def folders(self, before: int | None = None) -> list[str]:
         """The folders that hold the table's rows now, or did so before the given version."""
@@ -64,10 +91,11 @@ class StoredTable:
     def read_if_present(self, before: int | None = None) -> DataFrame | None:
         """The rows now, or before the given version; None if nothing had been written."""
         folders = self.folders(before)
-        if not folders:
-            return None
-        schema = files.read_document(self.spark, f"{folders[-1]}/{_SCHEMA_FILE}")
-        return self._load(folders, StructType.fromJson(schema))
+        return self._load(folders) if folders else None
+
+    def read_latest_write(self) -> DataFrame:
+        """The rows that the latest write brought."""
+        return self._load(self.folders()[-1:])
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -81,50 +109,60 @@ class StoredTable:
 
         Writing a `version`, such as a stream's batch id, for the second time does nothing.
         """
-        return self._prepare(rows, _FULL, version)()
+        return self._write(rows, _FULL, version)
 
-    def prepare_replacement(self, rows: DataFrame) -> Publish:
-        """Write the rows without showing them yet; calling the result completes the `replace`."""
-        return self._prepare(rows, _FULL, None)
+    def prepare_replacement(self, rows: DataFrame) -> Draft:
+        """Write the rows without showing them yet; publishing the draft completes the `replace`."""
+        folder, _ = self._place(_FULL, self.version() + 1)
+        return self._draft(rows, folder)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add `rows` to the table and return them as stored. `version` works as in `replace`."""
-        return self._prepare(rows, _ADDED, version)()
+        return self._write(rows, _ADDED, version)
 
     def compact(self, rows: DataFrame) -> DataFrame:
         """Swap the table's many parts for the equivalent `rows`, without using up a version."""
-        return self._prepare(rows, _FULL, self._parts()[-1].version)()
+        return self._write(rows, _FULL, self.version())
 
     def _parts(self) -> list[_Part]:
-        parts = []
-        for schema_file in files.matching(self.spark, self.path, f"*/{_SCHEMA_FILE}"):
-            folder = schema_file.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            parts.append(_Part(int(version), kind, folder))
-        return sorted(parts)
-
-    def _prepare(self, rows: DataFrame, kind: str, version: int | None) -> Publish:
-        parts = self._parts()
-        if version is None:
-            version = parts[-1].version + 1 if parts else 0
-        done = [part.folder for part in parts if (part.version, part.kind) == (version, kind)]
-        if done:
-            return partial(self._load, done, rows.schema)
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        write_files(rows, folder, self.file_format, **self.write_options)
-        return partial(self._publish, folder, rows.schema)
-
-    def _publish(self, folder: str, schema: StructType) -> DataFrame:
-        files.write_document(self.spark, f"{folder}/{_SCHEMA_FILE}", schema.jsonValue())
-        return self._load([folder], schema)
-
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return file_reader(self.spark, self.file_format).schema(schema).load(folders)
+        schema_files = files.matching(self.spark, self.path, f"*/{_SCHEMA_FILE}")
+        return sorted(_Part.of(path.rpartition("/")[0]) for path in schema_files)
+
+    def _place(self, kind: str, version: int) -> tuple[str, bool]:
+        """A version's finished folder, or else an unused one. No other version is listed."""
+        for attempt in count():
+            name = f"{version:010d}-{kind}-{attempt}"
+            is_used = bool(files.matching(self.spark, self.path, name))
+            if not is_used or files.matching(self.spark, self.path, f"{name}/{_SCHEMA_FILE}"):
+                return f"{self.path}/{name}", is_used
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
+        folder, is_finished = self._place(kind, self.version() + 1 if version is None else version)
+        return self._load([folder]) if is_finished else self._draft(rows, folder).publish()
+
+    def _draft(self, rows: DataFrame, folder: str) -> Draft:
+        write_files(rows, folder, self.file_format, self.partition_by, **self.write_options)
+        return Draft(folder, self._load([folder], rows.schema))
+
+    def _load(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        if schema is None:
+            stored = files.read_document(self.spark, f"{folders[-1]}/{_SCHEMA_FILE}")
+            schema = StructType.fromJson(stored)
+        # Each write has partition folders of its own, which Spark would take for a conflict.
+        reader = file_reader(self.spark, self.file_format, ignoreInvalidPartitionPaths="true")
+        return reader.schema(schema).load(folders)
+
+
+def prepare_together(
+    spark: SparkSession, contents: Sequence[tuple[StoredTable, DataFrame]]
+) -> list[Draft]:
+    """Write the replacements of several tables at once, without showing any of them yet."""
+    writes = [partial(table.prepare_replacement, rows) for table, rows in contents]
+    return run_together(spark, writes)
 
 
 def replace_together(
     spark: SparkSession, contents: Sequence[tuple[StoredTable, DataFrame]]
 ) -> list[DataFrame]:
     """Replace several tables at once. If the rows of any cannot be written, none changes."""
-    writes = [partial(table.prepare_replacement, rows) for table, rows in contents]
-    return [publish() for publish in run_together(spark, writes)]
+    return [draft.publish() for draft in prepare_together(spark, contents)]

@@ -15,6 +15,7 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallymill.formats.advice import ADJUSTMENTS
 from tallymill.listings.fields import HEADERS
 from tallymill.sources.schemas import TABLES
 
@@ -114,6 +115,12 @@ class Generator:
             "discount": self.mostly("0", [self.amount()], 0.5),
         }
 
+    keyed_sales = stg_sales
+
+    def storage_requirements(self, number: int) -> dict[str, Any]:
+        asked = {name: self.mostly(value, [None, value.title()], 0.5) for name, value in ADJUSTMENTS}
+        return {"dataset_id": number, **asked}
+
     def stg_customers(self, number: int) -> dict[str, Any]:
         usual = self.mostly("x", [None], 0.9)
         steady = dict.fromkeys(("first_name", "email", "postal_code"), usual)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.sources import files
-from tallymill.sources.formats import MissingColumnsError, read_headed_csv
+from tallymill.sources.formats import MissingColumnsError, SingleLineCsv, read_headed_csv
 from tallymill.sources.stored import StoredTable, replace_together
 from tallymill.sources.tables import literal_rows
 from tests.awkward import TEXTS
@@ -37,6 +37,16 @@ def test_csv_is_typed_by_header_whatever_its_order_encoding_and_line_ends(spark,
     assert rows.first().asDict() == expected
 
 
+def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "large.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    path.write_text("n,note\n" + "".join(f'{number},"a, ""b"""\n' for number in range(500)))
+    whole = read_headed_csv(session, str(path), {"n": "int"})
+    shared = read_headed_csv(session, SingleLineCsv(str(path)), {"n": "int"})
+    assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+    assert tuples(shared) == tuples(whole) == [(number, 'a, "b"') for number in range(500)]
+
+
 def test_bad_deliveries_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_headed_csv(spark, str(tmp_path / "absent.csv"), {"n": "int"})
