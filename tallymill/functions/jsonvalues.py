@@ -4,24 +4,44 @@ Documents are parsed into VARIANT values, which remember whether `12` was a numb
 Every accessor returns null for a value of another kind instead of coercing it.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def allowing_repeated_keys(rows: DataFrame) -> DataFrame:
+    """The same rows, in whose JSON the last value of a repeated key will stand, at any depth.
+
+    By default Spark refuses such a document. It offers the choice only as a session setting,
+    which this switches on and leaves on, since it is read again when the rows are computed.
+    """
+    rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    return rows
+
+
+def is_one_value(text: ColumnOrName) -> Column:
+    """Whether the text is a single JSON value, with nothing after it.
+
+    Spark's parsers stop after the first value. So the text is put into a list before a seal that
+    it cannot hold itself, its own hash: only after exactly one value is the seal found second.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), as_column(text), F.lit(',"'), seal, F.lit('"]'))
+    return F.get_json_object(sealed, "$[1]").eqNullSafe(seal)
+
+
 def parse_json_as(text: ColumnOrName, data_type: str) -> Column:
-    """Spark's `from_json` for objects and lists, without its tolerance for what is not JSON."""
-    text = as_column(text)
-    # Spark stops reading after the first value and would not notice text that follows it.
-    ends_well = text.endswith("}") | text.endswith("]") | text.rlike(r"[}\]][ \t\r\n]++\z")
-    return F.from_json(F.when(ends_well, text), data_type, _STANDARD_JSON)
+    """Spark's `from_json`, without its tolerance for what is not JSON."""
+    return F.from_json(F.when(is_one_value(text), as_column(text)), data_type, _STANDARD_JSON)
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """A JSON object or list as a VARIANT; null for anything else."""
+    """A JSON text as a VARIANT; null for anything else."""
     return parse_json_as(text, "variant")
 
 

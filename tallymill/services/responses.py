@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName
-from tallymill.functions.jsonvalues import json_at, json_object, parse_document
+from tallymill.functions.jsonvalues import (
+    allowing_repeated_keys,
+    json_at,
+    json_object,
+    parse_document,
+)
 from tallymill.operators.reshape import with_columns_once
 from tallymill.plans.sizes import spread_if_small
 from tallymill.sources import files
@@ -21,7 +26,8 @@ def read_landed_calls(spark: SparkSession, path: str) -> DataFrame:
 def with_document(calls: DataFrame) -> DataFrame:
     """Add `document`: the parsed body of a successful call, else null."""
     body = F.when(F.col("success"), F.col("body"))
-    return with_columns_once(spread_if_small(calls, "call_id"), {"document": parse_document(body)})
+    calls = spread_if_small(allowing_repeated_keys(calls), "call_id")
+    return with_columns_once(calls, {"document": parse_document(body)})
 
 
 def first_value() -> Column:

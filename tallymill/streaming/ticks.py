@@ -7,7 +7,7 @@ the time `received_at`. A resent payload has a new id and counts as another tick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.jsonvalues import parse_document, parse_json_as
+from tallymill.functions.jsonvalues import allowing_repeated_keys, parse_document, parse_json_as
 from tallymill.functions.parsing import parse_iso_time
 from tallymill.operators.reshape import with_columns_once
 from tallymill.plans.sizes import spread_if_small
@@ -28,19 +28,21 @@ def decode(messages: DataFrame) -> DataFrame:
     """Every message with its typed fields, and whether it is `accepted` as a well-formed tick.
 
     That takes a key, an ISO event time, and a price and percentage change that are JSON numbers
-    below 10^8 in size. The other fields may be absent, and unknown ones are ignored.
+    below 10^8 in size. The other fields may be absent, and unknown ones are ignored. Of a
+    repeated key, the last value stands.
     """
-    messages = spread_if_small(messages, "message_id")
+    messages = spread_if_small(allowing_repeated_keys(messages), "message_id")
     parsed = with_columns_once(messages, {"event": parse_json_as("payload", _PAYLOAD_SCHEMA)})
-    timed = with_columns_once(parsed, {"event_time": parse_iso_time("event.timestamp")})
     # A payload also counts as corrupt if a single field has the wrong type, so look again.
-    is_json = F.isnull("event._corrupt_record") | parse_document("payload").isNotNull()
+    reread = F.from_json(F.to_json(parse_document("payload")), _PAYLOAD_SCHEMA)
+    event = F.when(F.isnull("event._corrupt_record"), F.col("event")).otherwise(reread)
+    checked = with_columns_once(parsed, {"event": event})
+    timed = with_columns_once(checked, {"event_time": parse_iso_time("event.timestamp")})
     accepted = (
         F.isnotnull("message_key")
         & F.isnotnull("event_time")
         & (F.abs("event.price.current") < _NUMBER_LIMIT)
         & (F.abs("event.price.changePercent") < _NUMBER_LIMIT)
-        & is_json
     )
     return timed.select(
         "message_id",
