@@ -5,24 +5,63 @@ makes the replay a no-op, and read their own state as it was before that id. Res
 appear exactly once, whatever the batch boundaries and however often a job is restarted.
 """
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
 
 from tallymill.plans.runlog import Figures, LoggedRun
 from tallymill.plans.scratch import short_lived_scratch
 from tallymill.sources.stored import StoredTable
+from tallymill.streaming.state import KeyedState
 
 Condense = Callable[[DataFrame], DataFrame]
 
+_LAST_EVENT_SECONDS = 120
+
 
 def keep_all(rows: DataFrame) -> DataFrame:
     """Condense a table whose rows are all final: only gather them into files of a good size."""
     return rows.hint("rebalance")
 
 
+class _Meter(StreamingQueryListener):
+    """Adds up the messages and time of every batch; a query itself remembers only its last few."""
+
+    def __init__(self) -> None:
+        self._messages, self._milliseconds = Counter(), Counter()
+        self._ended: set[str] = set()
+        self._ending = threading.Condition()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """Nothing has been processed yet."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._messages[str(event.progress.runId)] += event.progress.numInputRows
+        self._milliseconds[str(event.progress.runId)] += event.progress.batchDuration
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._ending:
+            self._ended.add(str(event.runId))
+            self._ending.notify_all()
+
+    def figures(self, run_id: str) -> Figures:
+        """The totals of a query that has ended. Events lag behind, so this waits for its last."""
+        with self._ending:
+            if not self._ending.wait_for(lambda: run_id in self._ended, _LAST_EVENT_SECONDS):
+                raise TimeoutError("the stream has caught up, but Spark lost its progress events")
+        messages, milliseconds = self._messages[run_id], max(1, self._milliseconds[run_id])
+        return {"records": messages, "messages_per_second": messages * 1000 / milliseconds}
+
+
 class StreamJob(ABC):
     """A restartable streaming query. Use the same `folder`, on shared storage, to resume it.
 
@@ -32,6 +71,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._states: dict[str, KeyedState] = {}
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -61,6 +101,10 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
+    def state(self, name: str, keys: Sequence[str] = ()) -> KeyedState:
+        """Rows that the job carries from batch to batch, a few for each key."""
+        return self._states.setdefault(name, KeyedState(self.table(name), keys))
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as "30 seconds", or else until nothing is waiting."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -68,18 +112,17 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived, log the messages and their rate, and return the result.
-
-        The figures cover as many batches as `spark.sql.streaming.numRecentProgressUpdates` keeps.
-        """
+        """Process what has arrived, log the messages and their rate, and return the result."""
 
         def process() -> Figures:
-            query = self.start(stream)
-            query.awaitTermination()
-            batches = query.recentProgress
-            messages = sum(batch.numInputRows for batch in batches)
-            rate = messages * 1000 / max(1, sum(batch.batchDuration for batch in batches))
-            return {"records": messages, "messages_per_second": rate, **self.figures()}
+            meter, streams = _Meter(), stream.sparkSession.streams
+            streams.addListener(meter)
+            try:
+                query = self.start(stream)
+                query.awaitTermination()
+                return {**meter.figures(query.runId), **self.figures()}
+            finally:
+                streams.removeListener(meter)
 
         with LoggedRun(self.spark, self.folder) as run:
             run.records = run.stage("catch_up", process)["records"]

@@ -12,6 +12,7 @@ from tallymill.operators.ordering import POSITION, order_rows, with_moving
 from tallymill.plans.runlog import Figures
 from tallymill.plans.scratch import materialize
 from tallymill.streaming.job import BatchwiseJob, Condense, MergingJob, keep_all
+from tallymill.streaming.state import OutOfOrderError
 from tallymill.streaming.ticks import ticks
 
 RATE_SECONDS = 60
@@ -71,7 +72,8 @@ def _traffic_sums() -> list[Column]:
 class Latency(BatchwiseJob):
     """At every tenth tick, report on the delay from event to arrival of the last hundred.
 
-    All symbols share one sequence in arrival order. The 95th percentile is not interpolated.
+    All symbols share one sequence in arrival order; a batch that breaks it stops the job with an
+    OutOfOrderError before it writes anything. The 95th percentile is not interpolated.
     """
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,14 +81,14 @@ class Latency(BatchwiseJob):
         delays = materialize(ticks(batch).select("message_id", delay.alias("delay")), "delays")
         ordered = order_rows(delays, ["message_id"])
 
-        memory = self.table("recent_ticks")
-        remembered = memory.read_if_present(before=batch_id)
-        seen = 0 if remembered is None else remembered.agg(or_zero(F.max(POSITION))).first()[0]
+        memory = self.state("recent_ticks")
+        remembered = memory.read(batch_id)
+        seen = 0 if remembered is None else _ticks_before(delays, remembered)
         known = ordered.rows.withColumn(POSITION, F.col(POSITION) + seen)
         if remembered is not None:
             known = known.unionByName(remembered)
         forget_up_to = seen + ordered.count - REPORT_TICKS * REPORTS_PER_WINDOW
-        memory.replace(known.filter(F.col(POSITION) > forget_up_to), batch_id)
+        memory.update(known.filter(F.col(POSITION) > forget_up_to), batch_id)
         self.table("reports").append(_latency_reports(known, seen // REPORT_TICKS), batch_id)
 
     def result(self) -> DataFrame:
@@ -96,6 +98,14 @@ class Latency(BatchwiseJob):
         return {"reports": keep_all}
 
 
+def _ticks_before(arrived: DataFrame, remembered: DataFrame) -> int:
+    """The number of ticks in earlier batches, all of which must precede the arrived ones."""
+    seen, last_seen = remembered.agg(or_zero(F.max(POSITION)), F.max("message_id")).first()
+    if seen and (late := arrived.filter(F.col("message_id") <= last_seen).first()):
+        raise OutOfOrderError(f"tick {late.message_id} came after {last_seen}")
+    return seen
+
+
 def _latency_reports(numbered: DataFrame, reports_sent: int) -> DataFrame:
     """The reports after those already sent. Ticks travel in packs, one pack per report."""
 

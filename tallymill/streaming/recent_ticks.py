@@ -1,4 +1,8 @@
-"""Jobs that look at each tick together with its symbol's last few ticks, in arrival order."""
+"""Jobs that look at each tick together with its symbol's last few ticks, in arrival order.
+
+Batches must bring each symbol's ticks in that order. One that does not stops the job with an
+OutOfOrderError before it writes anything, as results already sent would be wrong.
+"""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -12,8 +16,8 @@ from tallymill.functions.numbers import in_cents, percent
 from tallymill.operators.keyed import first_per_key
 from tallymill.operators.ordering import POSITION, order_rows
 from tallymill.plans.scratch import materialize
-from tallymill.sources.stored import StoredTable
 from tallymill.streaming.job import BatchwiseJob, Condense, keep_all
+from tallymill.streaming.state import KeyedState, OutOfOrderError
 from tallymill.streaming.ticks import is_large_move, ticks
 
 WINDOW_TICKS = 10
@@ -22,11 +26,14 @@ VOLATILITY_PERCENT = 3
 QUIET_PERIODS = {"large_move": timedelta(minutes=1), "volatility": timedelta(minutes=5)}
 """A symbol raises each type of alert at most once per such period of the clock."""
 
+_THROTTLED = ["symbol", "alert_type"]
+
 
-def with_recent_prices(batch: DataFrame, batch_id: int, memory: StoredTable) -> DataFrame:
+def with_recent_prices(batch: DataFrame, batch_id: int, memory: KeyedState) -> DataFrame:
     """The batch's ticks, each with figures on the window of ticks that ends with it.
 
-    `memory` carries the last ticks of every symbol from one batch to the next.
+    `memory` carries the last ticks of every symbol from one batch to the next. Those of idle
+    symbols are neither sorted nor written again.
     """
 
     def figures(in_order: WindowSpec) -> dict[str, Column]:
@@ -40,22 +47,34 @@ def with_recent_prices(batch: DataFrame, batch_id: int, memory: StoredTable) ->
 
     needed = ticks(batch).select("message_id", "symbol", "received_at", "price", "change_percent")
     known = materialize(needed, "ticks").withColumn("is_new", F.lit(True))
-    remembered = memory.read_if_present(before=batch_id)
+    remembered = memory.read(batch_id, touched=known)
     if remembered is not None:
-        known = known.unionByName(remembered.withColumn("is_new", F.lit(False)))
+        remembered = materialize(remembered, "remembered").withColumn("is_new", F.lit(False))
+        known = known.unionByName(remembered)
+        _require_arrival_order(known)
     # Spark cuts each task's rows down to this limit before it shuffles them.
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("message_id")))
     latest = known.withColumn("age", age).filter(F.col("age") < WINDOW_TICKS)
-    memory.replace(latest.select(*needed.columns), batch_id)
+    memory.update(latest.select(*needed.columns), batch_id)
     ordered = order_rows(known.withColumn("cents", in_cents("price")), ["message_id"], ["symbol"])
     return ordered.moving(WINDOW_TICKS - 1, figures).rows.filter("is_new").drop("is_new", POSITION)
 
 
+def _require_arrival_order(known: DataFrame) -> None:
+    is_new, message_id = F.col("is_new"), F.col("message_id")
+    bounds = known.groupBy("symbol").agg(
+        F.min(F.when(is_new, message_id)).alias("first_new"),
+        F.max(F.when(~is_new, message_id)).alias("last_seen"),
+    )
+    if late := bounds.filter(F.col("first_new") <= F.col("last_seen")).first():
+        raise OutOfOrderError(f"{late.symbol}: tick {late.first_new} came after {late.last_seen}")
+
+
 class MovingAverage(BatchwiseJob):
     """From a symbol's fifth tick on, emit the mean of its last ten prices and the trend."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        recent = with_recent_prices(batch, batch_id, self.table("recent_ticks"))
+        recent = with_recent_prices(batch, batch_id, self.state("recent_ticks", ["symbol"]))
         rising = F.col("price") > F.col("previous_price")
         averages = recent.filter(F.col("window_size") >= LEAST_TICKS).select(
             "message_id",
@@ -78,16 +97,25 @@ class RiskAlerts(BatchwiseJob):
     """Alert on a large single move, and when the last prices range over 3 percent of their mean."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        recent = with_recent_prices(batch, batch_id, self.table("recent_ticks"))
-        period = ["symbol", "alert_type", "period_start"]
-        alerts = first_per_key(_qualifying(recent), period, "message_id")
-        table = self.table("alerts")
-        sent = table.read_if_present(before=batch_id)
-        if sent is not None:
-            alerts = materialize(alerts, "alerts")
-            since = alerts.agg(F.min("period_start")).scalar()
-            alerts = alerts.join(sent.filter(F.col("period_start") >= since), period, "left_anti")
-        table.append(alerts, batch_id)
+        recent = with_recent_prices(batch, batch_id, self.state("recent_ticks", ["symbol"]))
+        alerts = first_per_key(_qualifying(recent), [*_THROTTLED, "period_start"], "message_id")
+        alerts, throttle = materialize(alerts, "alerts"), self.state("last_alerts", _THROTTLED)
+        periods = alerts.select(*_THROTTLED, F.col("period_start").alias("last_period"))
+        last = throttle.read(batch_id, touched=alerts)
+        if last is not None:
+            periods, alerts = periods.unionByName(last), self._unsent(alerts, last, batch_id)
+        last_periods = periods.groupBy(*_THROTTLED).agg(F.max("last_period").alias("last_period"))
+        throttle.update(last_periods, batch_id)
+        self.table("alerts").append(alerts, batch_id)
+
+    def _unsent(self, alerts: DataFrame, last: DataFrame, batch_id: int) -> DataFrame:
+        """The alerts of periods that had none. Only if a clock went back is the log searched."""
+        period, last_period = F.col("period_start"), F.col("last_period")
+        unsent = alerts.join(last, _THROTTLED, "left").filter(~period.eqNullSafe(last_period))
+        if not unsent.filter(period < last_period).isEmpty():
+            sent = self.table("alerts").read_if_present(before=batch_id)
+            unsent = unsent.join(sent, [*_THROTTLED, "period_start"], "left_anti")
+        return unsent.select(*alerts.columns)
 
     def result(self) -> DataFrame:
         alerts = self.table("alerts").read()

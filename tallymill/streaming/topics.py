@@ -38,7 +38,8 @@ def messages_from_kafka(records: DataFrame, partitions: int) -> DataFrame:
     """The records of Spark's Kafka source as the messages that the stream jobs take.
 
     `partitions` is at least the topic's number of them, and must stay the same. A key lives in
-    one partition, so the ids keep each symbol's arrival order.
+    one partition, so the ids keep each symbol's arrival order. Partitions have no common order,
+    so `Latency`, which needs one, takes a single partition per job.
     """
     received_at = moment(EPOCH) + duration(timedelta(milliseconds=1)) * F.unix_millis("timestamp")
     return records.select(

@@ -9,11 +9,12 @@ import pytest
 
 from tallymill.plans.runlog import read_run_log
 from tallymill.sources.tables import stream_table
-from tallymill.streaming import sql
+from tallymill.streaming import sql, state
 from tallymill.streaming.performance import Latency, Throughput
 from tallymill.streaming.queries import HOLDINGS
 from tallymill.streaming.recent_ticks import MovingAverage, RiskAlerts
 from tallymill.streaming.service_alerts import ServiceAlerts
+from tallymill.streaming.state import OutOfOrderError
 from tallymill.streaming.symbols import PortfolioValue, SymbolStats
 from tallymill.streaming.ticks import decode
 from tallymill.streaming.topics import (
@@ -90,6 +91,52 @@ def test_catching_up_logs_the_messages_and_their_totals(spark, tmp_path):
     assert job.figures() == {"total_messages": 3, "total_bytes": 3 * len(rows[0]["payload"])}
 
 
+def test_all_batches_are_counted_however_few_spark_remembers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    messages = table(session, "price_ticks", [message(number, 1) for number in range(5)])
+    messages.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "price_ticks.parquet"))
+    job = TickIngest(session, str(tmp_path / "job"))
+    job.catch_up(stream_table(session, str(tmp_path), "price_ticks", files_per_batch=1))
+    assert ("catch_up", 5) in tuples(read_run_log(spark, job.folder), "stage", "records")
+
+
+@pytest.mark.parametrize("job_class", [MovingAverage, RiskAlerts, Latency])
+def test_a_batch_out_of_order_is_refused_before_it_changes_anything(spark, tmp_path, job_class):
+    job = job_class(spark, str(tmp_path))
+    job.process(table(spark, "price_ticks", [message(number, 1) for number in range(7, 13)]), 0)
+    with pytest.raises(OutOfOrderError, match="came after 12"):
+        job.process(table(spark, "price_ticks", [message(number, 1) for number in range(7)]), 1)
+    assert not list(tmp_path.glob("*/0000000001-*"))
+
+
+def test_a_batch_writes_only_its_symbols_and_old_state_expires(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "SNAPSHOT_BATCHES", 2)
+    job = MovingAverage(spark, str(tmp_path))
+    idle = [{**message(number, 3), "message_key": "idle"} for number in range(4)]
+    for batch_id, rows in enumerate([idle, *([message(10 + at, 1)] for at in range(4))]):
+        job.process(table(spark, "price_ticks", rows), batch_id)
+    job.process(table(spark, "price_ticks", [{**message(20, 8), "message_key": "idle"}]), 5)
+    assert tuples(job.result(), "symbol", "moving_avg") == [("idle", 4.0)]
+    assert set(tuples(job.table("recent_ticks").read_latest_write(), "symbol")) == {("idle",)}
+    assert sorted(int(each.name[:10]) for each in tmp_path.glob("recent_ticks/0*")) == [2, 3, 4, 5]
+
+
+def test_alerts_stay_throttled_when_the_clock_goes_back(spark, tmp_path):
+    def moves(*minutes):
+        payload = message(0, 1)["payload"].replace('Percent": 0', 'Percent": 2')
+        rows = [
+            {**message(number, 1), "payload": payload, "received_at": f"2025-06-26T10:0{minute}:00"}
+            for number, minute in minutes
+        ]
+        return table(spark, "price_ticks", rows)
+
+    job = RiskAlerts(spark, str(tmp_path))
+    job.process(moves((1, 1), (2, 3)), 0)
+    job.process(moves((3, 1), (4, 2), (5, 3), (6, 4)), 1)
+    assert tuples(job.result(), "message_id") == [(1,), (2,), (4,), (6,)]
+
+
 def test_closed_windows_are_emitted_once_the_watermark_has_passed(spark, tmp_path):
     rows = [message(1, 10), message(2, 14, "10:00:29.999999"), message(3, 99, "10:01:30")]
     table(spark, "price_ticks", rows).write.parquet(str(tmp_path / "price_ticks.parquet"))
