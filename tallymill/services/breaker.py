@@ -138,21 +138,19 @@ def _with_starts(links: DataFrame, calls: int) -> DataFrame:
 
 
 def _state_changes(chain: DataFrame, threshold: int) -> DataFrame:
-    """The calls that open the breaker, keep it open or close it, by `position`.
+    """The calls that open the breaker, keep it open or close it, by `position`."""
 
-    The failures of a chain are at least one wait apart, so the time that the log spans limits a
-    service's window here, however many calls it has.
-    """
-    in_order = Window.partitionBy("api_name").orderBy("node")
-    is_trial = F.lag("trial.success").over(in_order).eqNullSafe(False)
-    numbered = chain.filter(F.col("node") > 0).withColumns(
-        {"is_trial": is_trial, "number": F.row_number().over(in_order).cast("long")}
-    )
-    opened_at = F.max(F.when(~F.col("is_trial"), F.col("number"))).over(in_order)
-    failures = numbered.select(
+    def after_failed_trial(in_order: WindowSpec) -> dict[str, Column]:
+        return {"is_trial": F.lag("trial.success").over(in_order).eqNullSafe(False)}
+
+    ordered = order_rows(chain, ["node"], within=["api_name"])
+    opening = F.when(~F.col("is_trial"), F.col(POSITION))
+    numbered = ordered.moving(1, after_failed_trial).running(opened_at=("max", opening)).rows
+    failures = numbered.filter(F.col("node") > 0).select(
         F.col("node").alias(POSITION),
         F.when(F.col("is_trial"), "trial").otherwise("allowed").alias("decision"),
-        (F.col("number") - opened_at + threshold).alias("failure_count"),
+        (F.col(POSITION) - F.col("opened_at") + threshold).alias("failure_count"),
     )
-    recoveries = chain.filter("trial.success").select("trial.call", F.lit("trial"), F.lit(0))
+    recovered = ordered.rows.filter("trial.success")
+    recoveries = recovered.select("trial.call", F.lit("trial"), F.lit(0))
     return failures.unionByName(recoveries.toDF(*failures.columns))

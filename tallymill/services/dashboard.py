@@ -1,6 +1,5 @@
-"""The dashboard's data as a nested JSON document, and the daily report drawn from it."""
+"""The dashboard's data as one export of nested JSON, and the daily report drawn from it."""
 
-import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from tallymill.functions.dates import duration, moment
 from tallymill.functions.labels import first_match
 from tallymill.functions.numbers import or_zero
 from tallymill.functions.text import compact_number
-from tallymill.operators.reshape import side_by_side
+from tallymill.operators.reshape import side_by_side, stack_labelled
 from tallymill.plans.together import run_together
 from tallymill.services.health import DEGRADED, HEALTHY, UNHEALTHY, HealthHistory
 from tallymill.services.snapshot import refresh_snapshot
@@ -20,54 +19,49 @@ from tallymill.sources.stored import StoredTable
 SHOWN_ALERTS = 10
 ALERT_AGE = timedelta(hours=24)
 RECENT_UPDATE = timedelta(hours=1)
-COUNTRIES_PER_PAGE = 10_000
+HEAD, COUNTRY = "head", "country"
 
 
-def dashboard_pages(
-    countries: DataFrame,
-    performance: DataFrame,
-    alerts: DataFrame,
-    as_of: datetime | None,
-    countries_per_page: int = COUNTRIES_PER_PAGE,
+def dashboard_records(
+    countries: DataFrame, performance: DataFrame, alerts: DataFrame, as_of: datetime | None
 ) -> DataFrame:
-    """The document: all countries, the latest check of the services and the newest open alerts.
+    """The document as records, in the same layout for any number of countries.
 
-    It is a single row as long as the countries fit on one page. Beyond that they are spread over
-    further rows, so that no task has to hold them all; services and alerts stay on page 0.
+    The one `record` 'head' has the latest check of the services as `api_performance`, and the
+    newest open `alerts`. Each `record` 'country' has one `country`. All carry `as_of`.
     """
-    pages = max(1, math.ceil(countries.count() / countries_per_page))
     shown = countries.withColumn("cases_label", compact_number("cases"))
-    page = F.pmod(F.xxhash64("country"), F.lit(pages)).alias("page")
-    listed = shown.groupBy(page).agg(sorted_list_of(F.struct(*shown.columns)).alias("countries"))
+    listed = shown.select(F.struct(*shown.columns).alias("country"))
 
-    checked_at, first_page = F.col("checked_at"), F.lit(0).alias("page")
+    checked_at = F.col("checked_at")
     rate, time = F.col("success_rate"), F.col("avg_response_time")
     light = first_match({HEALTHY: (rate > 0.98) & (time < 2), DEGRADED: rate > 0.9}, UNHEALTHY)
     service = F.struct(*performance.columns, light.alias("indicator"))
     latest = performance.filter(checked_at == performance.agg(F.max(checked_at)).scalar())
-    services = latest.agg(first_page, sorted_list_of(service).alias("api_performance"))
+    services = latest.agg(sorted_list_of(service).alias("api_performance"))
 
     age = moment(as_of) - checked_at
     is_open = ~F.col("resolved") & (age < duration(ALERT_AGE))
     newest = alerts.filter(is_open).orderBy(age, "api_name").limit(SHOWN_ALERTS)
     ranked = F.struct(age.alias("age"), "api_name", F.struct(*alerts.columns).alias("alert"))
-    open_alerts = newest.agg(first_page, sorted_list_of(ranked)["alert"].alias("alerts"))
+    open_alerts = newest.agg(sorted_list_of(ranked)["alert"].alias("alerts"))
 
-    document = side_by_side(listed, services, open_alerts, on=["page"])
+    head = side_by_side(services, open_alerts)
+    document = stack_labelled("record", {HEAD: head, COUNTRY: listed})
     return document.select(moment(as_of).alias("as_of"), "*")
 
 
-def daily_report(pages: DataFrame) -> DataFrame:
+def daily_report(records: DataFrame) -> DataFrame:
     """One row on a dashboard document: coverage, freshness, quality, health and open alerts."""
     is_fresh = F.col("country.last_updated") > F.col("as_of") - duration(RECENT_UPDATE)
-    countries = pages.select("as_of", F.explode_outer("countries").alias("country")).agg(
+    countries = records.agg(
         F.max("as_of").alias("as_of"),
         F.count("country").alias("countries_monitored"),
         F.count_if(is_fresh).alias("countries_updated_recently"),
         or_zero(F.avg("country.data_quality_score")).alias("average_data_quality"),
     )
     healthy = F.filter("api_performance", lambda service: service["status"] == HEALTHY)
-    services = pages.filter(F.col("page") == 0).select(
+    services = records.filter(F.col("record") == HEAD).select(
         F.size("api_performance").cast("long").alias("total_apis"),
         F.size(healthy).cast("long").alias("healthy_apis"),
         F.size("alerts").cast("long").alias("active_alerts"),
@@ -90,5 +84,5 @@ def export_dashboard(calls: DataFrame, output_dir: str, as_of: datetime | None)
 
     refreshes = [lambda: refresh_snapshot(calls, output_dir), refresh_history]
     countries, _ = run_together(spark, refreshes)
-    pages = dashboard_pages(countries, history.performance.read(), history.alerts.read(), as_of)
-    return daily_report(StoredTable(spark, f"{output_dir}/dashboard", "json").replace(pages))
+    records = dashboard_records(countries, history.performance.read(), history.alerts.read(), as_of)
+    return daily_report(StoredTable(spark, f"{output_dir}/dashboard", "json").replace(records))

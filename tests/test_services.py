@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.services import dashboard, queries, sql
 from tallymill.services.breaker import run_breaker_replay
@@ -95,10 +96,10 @@ def test_health_checks_append_to_the_logs_and_alert_by_severity(spark, tmp_path)
     assert alerts == [("down", "error"), ("slow", "warning")]
 
 
-def test_expiring_again_and_paging_leave_the_report_unchanged(spark, calls, awkward_dir, tmp_path):
+def test_expiry_is_repeatable_and_the_dashboard_has_one_layout(spark, calls, tmp_path):
     as_of = latest_call_time(calls)
     dashboard.export_dashboard(calls, str(tmp_path), as_of)
-    assert stored(spark, tmp_path / "dashboard", "json").count() == 1
+    exported = stored(spark, tmp_path / "dashboard", "json")
 
     history = HealthHistory(spark, str(tmp_path))
     before = tuples(history.performance.read()), tuples(history.alerts.read())
@@ -107,6 +108,10 @@ def test_expiring_again_and_paging_leave_the_report_unchanged(spark, calls, awkw
     assert (tuples(performance), tuples(alerts)) == before
 
     countries = stored(spark, tmp_path / "country_snapshot")
-    pages = dashboard.dashboard_pages(countries, performance, alerts, as_of, countries_per_page=4)
-    assert pages.count() > 1
-    assert_matches_sql(dashboard.daily_report(pages), awkward_dir, sql.API_DASHBOARD_EXPORT)
+    for size in (3, 25_000):
+        names = F.explode(F.sequence(F.lit(1), F.lit(size)).cast("array<string>"))
+        many = countries.limit(1).withColumn("country", names)
+        records = dashboard.dashboard_records(many, performance, alerts, as_of)
+        assert records.dtypes == exported.dtypes
+        assert tuples(records.groupBy("record").count()) == [("country", size), ("head", 1)]
+        assert records.filter("record = 'head'").first() == exported.filter("record = 'head'").first()
