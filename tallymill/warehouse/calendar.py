@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,31 @@ from tallymill.functions.parsing import parse_date
 UNKNOWN_DATE_KEY = 19000101
 
 
+class Holiday(NamedTuple):
+    """A holiday of every year, or with `year` one that moves."""
+
+    name: str
+    month: int
+    day: int
+    year: int | None = None
+
+    def falls_on(self, day: Column) -> Column:
+        """Whether the date is this holiday."""
+        same_day = (F.month(day) == self.month) & (F.dayofmonth(day) == self.day)
+        return same_day if self.year is None else same_day & (F.year(day) == self.year)
+
+
+HOLIDAYS = (Holiday("New Year", 1, 1), Holiday("May Day", 5, 1), Holiday("Christmas Day", 12, 25))
+
+
 @dataclass(frozen=True)
 class Calendar:
-    """The days that the warehouse knows, both ends included, and the start of its fiscal year."""
+    """The days that the warehouse knows, both ends included, its fiscal year and its holidays."""
 
     first_day: date = date(2020, 1, 1)
     last_day: date = date(2025, 12, 31)
     fiscal_start_month: int = 4
+    holidays: tuple[Holiday, ...] = HOLIDAYS
 
     def covers(self, column: str) -> Column:
         """Whether a text column lies between the first and last day. A scan can skip on this."""
@@ -29,11 +48,18 @@ class Calendar:
         """The date written in a text column, if it is well formed and one of these days."""
         return F.when(self.covers(column), parse_date(column))
 
+    def holiday_name(self, day: Column) -> Column:
+        """The first listed holiday that falls on the date; null on other days."""
+        names = [F.when(holiday.falls_on(day), holiday.name) for holiday in self.holidays]
+        return F.coalesce(*names, F.lit(None).cast("string"))
+
     def days(self, spark: SparkSession, today: date | None) -> DataFrame:
         """One described row per day."""
         offsets = spark.range((self.last_day - self.first_day).days + 1, numPartitions=1)
         day = F.date_add(F.lit(self.first_day), F.col("id").cast("int"))
-        return describe_days(offsets.select(day.alias("day")), self.fiscal_start_month, today)
+        days = describe_days(offsets.select(day.alias("day")), self.fiscal_start_month, today)
+        name = self.holiday_name(F.col("date_actual"))
+        return days.withColumns({"is_holiday": name.isNotNull(), "holiday_name": name})
 
 
 DEFAULT_CALENDAR = Calendar()

@@ -1,16 +1,23 @@
 """From raw till lines to typed lines, keyed facts and the daily summary per store."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import aliased
-from tallymill.functions.dates import date_key, day_name, moment
-from tallymill.functions.numbers import MONEY, money_mean, money_sum, or_zero, rounded_ratio
+from tallymill.functions.dates import date_key, day_name
+from tallymill.functions.numbers import (
+    MONEY,
+    floor_div,
+    money_mean,
+    money_sum,
+    or_zero,
+    rounded_ratio,
+)
 from tallymill.functions.parsing import parse_amount, parse_count
 from tallymill.operators.ordering import with_number_in_group
-from tallymill.operators.reshape import side_by_side, with_columns_once
+from tallymill.operators.reshape import with_columns_once
 from tallymill.operators.skew import lookup, lookup_each
 from tallymill.plans.scratch import materialize
 from tallymill.warehouse.calendar import DEFAULT_CALENDAR, UNKNOWN_DATE_KEY, Calendar
@@ -18,6 +25,15 @@ from tallymill.warehouse.dimensions import CUSTOMERS, PRODUCTS, STORES, UNKNOWN_
 
 LoadedDimensions = Mapping[Dimension, DataFrame]
 
+DELIVERY = ("file_name", "load_timestamp")
+"""Staged rows that agree in these columns were delivered together."""
+
+MONTH = "sale_month"
+"""The facts are stored by this column, the `yyyyMM` of their date key."""
+
+_BASKET = ("date_key", "transaction_id")
+_SUMMED = ("quantity_sold", "gross_amount", "discount_amount", "net_amount", "total_cost")
+
 
 def sales_lines(staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Type every staged line that belongs to a transaction; repeated lines all count.
@@ -47,7 +63,7 @@ def sales_lines(staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
         or_zero(gross - F.col("discount")).cast("decimal(20,2)").alias("net_amount"),
         "payment_method",
         "promotion_code",
-        "load_timestamp",
+        *DELIVERY,
     )
 
 
@@ -70,8 +86,15 @@ def with_keys(
     Whatever has no member gets the unknown member's key, so every key resolves. `keys_from` is as
     in `operators.skew.lookup`.
     """
-    members = {}
-    columns = {"date_key": F.coalesce(date_key("sale_date"), F.lit(UNKNOWN_DATE_KEY))}
+    day = F.coalesce(date_key("sale_date"), F.lit(UNKNOWN_DATE_KEY))
+    with_day = lines.withColumn("date_key", day).drop("sale_date")
+    return _with_member_keys(with_day, dimensions, keys_from)
+
+
+def _with_member_keys(
+    lines: DataFrame, dimensions: LoadedDimensions, keys_from: DataFrame | None
+) -> DataFrame:
+    members, columns = {}, {}
     for dimension, rows in dimensions.items():
         needed = [dimension.id_column, dimension.key_column]
         columns[dimension.key_column] = F.coalesce(dimension.key_column, F.lit(UNKNOWN_KEY))
@@ -80,7 +103,7 @@ def with_keys(
             columns["total_cost"] = F.col("quantity_sold") * or_zero("standard_cost")
         members[dimension.id_column] = rows.select(*needed)
     keyed = lookup_each(lines, members, keys_from).withColumns(columns)
-    return keyed.drop("sale_date", "standard_cost", *members)
+    return keyed.drop("standard_cost", *members)
 
 
 def with_ids(facts: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
@@ -96,57 +119,67 @@ def sales_facts(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
     """One keyed fact per line, numbered within its transaction in the order of loading."""
     number = "line_item_number"
     numbered = with_number_in_group(lines, number, within=["transaction_id"], by=["load_timestamp"])
-    return with_keys(numbered, dimensions, lines).withColumn(number, F.col(number).cast("int"))
-
-
-def later_facts(stored: DataFrame, lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
-    """The facts of the lines loaded after all stored ones; a transaction's numbering continues."""
-    loaded_until = stored.agg(F.max("load_timestamp")).first()[0]
-    if loaded_until:
-        lines = lines.filter(F.col("load_timestamp") > moment(loaded_until))
-    transaction, number = ["transaction_id"], "line_item_number"
-    continued = lookup(stored, lines.select(*transaction).distinct(), transaction, "inner")
-    highest = materialize(continued.groupBy(*transaction).agg(F.max(number).alias("used")), "lines")
-    added = lookup(sales_facts(lines, dimensions), highest, transaction, keys_from=lines)
+    placed = {number: F.col(number).cast("int"), MONTH: floor_div("date_key", 100).cast("int")}
+    return with_keys(numbered, dimensions, lines).withColumns(placed)
+
+
+def further_facts(stored: DataFrame, lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
+    """The facts of lines to be added to the stored ones; a transaction's numbering continues.
+
+    A transaction may come again under any date, so all months are searched for it, but only two
+    columns, and only in the files that hold ids within the lines' range.
+    """
+    transaction, number = "transaction_id", "line_item_number"
+    lowest, highest = lines.agg(F.min(transaction), F.max(transaction)).first()
+    nearby = stored.filter(F.col(transaction).between(F.lit(lowest), F.lit(highest)))
+    used = nearby.groupBy(transaction).agg(F.max(number).alias("used"))
+    continued = used.join(lines.select(transaction).distinct(), transaction, "left_semi")
+    continued = materialize(continued, "transactions")
+    added = lookup(sales_facts(lines, dimensions), continued, [transaction], keys_from=lines)
     return added.withColumn(number, F.col(number) + or_zero("used")).drop("used")
 
 
+def on_days(date_keys: Collection[int]) -> Column:
+    """Whether a fact lies on one of these days. A scan skips the files of other months."""
+    months = sorted({key // 100 for key in date_keys})
+    return F.col(MONTH).isin(months) & F.col("date_key").isin(list(date_keys))
+
+
 def daily_store_summary(facts: DataFrame) -> DataFrame:
     """Sales, cost and profit per date and store. The two averages are per line."""
-    return _summarise(facts, facts)
+    return _summarise(_baskets(facts, "store_key", "customer_key"))
 
 
 def daily_store_summary_of_lines(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
-    """The same summary without building the facts; each pass joins only the members it needs."""
-    stores = {STORES: dimensions[STORES]}
-    counted = with_keys(lines, {**stores, CUSTOMERS: dimensions[CUSTOMERS]})
-    summed = with_keys(lines, {**stores, PRODUCTS: dimensions[PRODUCTS]})
-    return _summarise(counted, summed)
-
-
-def _summarise(counted: DataFrame, summed: DataFrame) -> DataFrame:
-    """Distinct counts shuffle nearly every row, so they are kept apart from the wide sums."""
-    grain = ["date_key", "store_key"]
-    counts = counted.groupBy(*grain).agg(
-        F.count_distinct("transaction_id").alias("total_transactions"),
-        F.count_distinct("customer_key").alias("total_customers"),
-    )
+    """The same summary without building the facts. Only products are joined to single lines."""
+    costed = with_keys(lines, {PRODUCTS: dimensions[PRODUCTS]})
+    baskets = _baskets(costed, "store_id", "customer_id")
+    others = {each: dimensions[each] for each in (STORES, CUSTOMERS)}
+    return _summarise(_with_member_keys(baskets, others, keys_from=lines))
+
+
+def _baskets(lines: DataFrame, store: str, customer: str) -> DataFrame:
+    """Lines summed as far as the summary's distinct counts allow."""
+    sums = [F.sum(name).alias(name) for name in _SUMMED]
+    return lines.groupBy(*_BASKET, store, customer).agg(F.count("*").alias("lines"), *sums)
+
+
+def _summarise(baskets: DataFrame) -> DataFrame:
     totals = {
+        "total_transactions": F.count_distinct("transaction_id"),
+        "total_line_items": F.sum("lines"),
+        "total_customers": F.count_distinct("customer_key"),
         "total_quantity": F.sum("quantity_sold"),
         "total_gross_amount": money_sum("gross_amount"),
         "total_discount_amount": money_sum("discount_amount"),
         "total_net_amount": money_sum("net_amount"),
         "total_cost": money_sum("total_cost"),
     }
-    sums = summed.groupBy(*grain).agg(F.count("*").alias("total_line_items"), *aliased(totals))
+    summed = baskets.groupBy("date_key", "store_key").agg(*aliased(totals))
     mean_net = rounded_ratio("total_net_amount", "total_line_items")
     mean_quantity = rounded_ratio("total_quantity", "total_line_items")
-    return side_by_side(counts, sums, on=grain).select(
-        *grain,
-        "total_transactions",
-        "total_line_items",
-        "total_customers",
-        *totals,
+    return summed.select(
+        "*",
         (F.col("total_net_amount") - F.col("total_cost")).cast(MONEY).alias("total_profit"),
         mean_net.cast("decimal(20,2)").alias("average_transaction_value"),
         mean_quantity.cast("decimal(12,2)").alias("average_items_per_transaction"),

@@ -1,6 +1,6 @@
 """The stored warehouse and the job that loads it."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -13,18 +13,26 @@ from tallymill.functions.numbers import money_sum, or_zero
 from tallymill.operators.reshape import stack, stack_labelled
 from tallymill.operators.skew import lookup
 from tallymill.plans.runlog import LoggedRun
+from tallymill.plans.scratch import materialize
 from tallymill.plans.together import run_together
 from tallymill.sources.stored import StoredTable, replace_together
 from tallymill.sources.tables import literal_rows
-from tallymill.warehouse import facts
+from tallymill.warehouse import facts, versions
 from tallymill.warehouse.calendar import DEFAULT_CALENDAR, UNKNOWN_DATE_KEY, Calendar
-from tallymill.warehouse.dimensions import DIMENSIONS, UNKNOWN_KEY, Dimension, customer_history
+from tallymill.warehouse.dimensions import (
+    DIMENSIONS,
+    STORES,
+    UNKNOWN_KEY,
+    Dimension,
+    customer_history,
+)
 from tallymill.warehouse.staging import read_deliveries, staged_totals
 
 Feeds = Mapping[str, DataFrame]
 """Raw rows with lineage columns, by feed name such as `stg_sales`."""
 
 DATES, FACTS, SUMMARIES, HISTORY = "dates", "sales_facts", "daily_summaries", "customer_history"
+LOADED_DELIVERIES, VERSIONS, VERSION_FACTS = "deliveries", "customer_versions", "version_facts"
 
 
 @dataclass(frozen=True)
@@ -37,14 +45,15 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """A staging, dimension or fact table."""
-        return StoredTable(self.spark, f"{self.folder}/{name}")
+        layout = [facts.MONTH] if name == FACTS else []
+        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by=layout)
 
     def load_all(self, feeds: Feeds, today: date, run_id: str | None = None) -> DataFrame:
         """Run every stage, from staging to the daily summaries, and return `contents`.
 
         Dimensions only grow; facts and summaries are rebuilt from the staged sales, so repeating
         a load duplicates nothing. After a failure, the same `run_id` continues where it stopped.
-        The sales feed must be complete; for one night's lines, use `add_sales`.
+        The sales feed must be complete; for one night's lines, use `load_night`.
         """
         with LoggedRun(self.spark, self.folder, run_id) as run:
             run.step("staging", lambda: self.load_staging(feeds))
@@ -55,9 +64,23 @@ class Warehouse:
             run.step(SUMMARIES, self.load_summaries)
         return self.contents()
 
-    def stage_deliveries(self, delivery_folder: str, load_time: datetime) -> DataFrame:
+    def load_night(self, feeds: Feeds, run_id: str | None = None) -> DataFrame:
+        """Add one night's members and sales to what is stored, and return the whole summary.
+
+        A dimension that is stored already needs no feed. See `add_sales` for late and repeated
+        deliveries; after a failure, load the night again.
+        """
+        with LoggedRun(self.spark, self.folder, run_id) as run:
+            run.step("dimensions", lambda: self.load_dimensions(feeds))
+            run.records = run.table_stage(FACTS, lambda: self.add_sales(feeds["stg_sales"]))
+        return self.table(SUMMARIES).read()
+
+    def stage_deliveries(
+        self, delivery_folder: str, load_time: datetime, single_line: Collection[str] = ()
+    ) -> DataFrame:
         """Replace the staging tables from the folder's CSV files; return their control totals."""
-        staged = self.load_staging(read_deliveries(self.spark, delivery_folder, load_time))
+        feeds = read_deliveries(self.spark, delivery_folder, load_time, single_line)
+        staged = self.load_staging(feeds)
         return stack(staged_totals(feed, rows, load_time) for feed, rows in staged.items())
 
     def load_staging(self, feeds: Feeds) -> dict[str, DataFrame]:
@@ -77,38 +100,81 @@ class Warehouse:
         return table.read()
 
     def load_dimensions(self, feeds: Feeds) -> facts.LoadedDimensions:
-        """Add new customers, products and stores."""
-        loads = [partial(self.load_dimension, each, feeds[each.feed]) for each in DIMENSIONS]
-        return dict(zip(DIMENSIONS, run_together(self.spark, loads)))
+        """Add the new customers, products and stores of those feeds that are given."""
+        fed = [each for each in DIMENSIONS if each.feed in feeds]
+        loads = [partial(self.load_dimension, each, feeds[each.feed]) for each in fed]
+        return dict(zip(fed, run_together(self.spark, loads)))
 
     def load_customer_history(self, feed: DataFrame) -> DataFrame:
         """Merge the next batch of the customer feed into the stored versions."""
         table = self.table(HISTORY)
         return table.replace(customer_history(table.read_if_present(), feed))
 
+    def load_customer_versions(self, feed: DataFrame) -> DataFrame:
+        """Merge the next batch into the history, and give each version a key for facts to carry."""
+        history, table = self.load_customer_history(feed), self.table(VERSIONS)
+        return table.replace(versions.with_version_keys(history, table.read_if_present()))
+
+    def load_version_facts(self, staged_sales: DataFrame) -> DataFrame:
+        """Replace the facts that carry the keys of the stored customer versions."""
+        lines = facts.sales_lines(staged_sales, self.calendar)
+        keyed = versions.with_customer_versions(lines, self.table(VERSIONS).read())
+        return self.table(VERSION_FACTS).replace(keyed)
+
     def load_facts(self, staged_sales: DataFrame) -> DataFrame:
         """Replace the sales facts, with keys from the stored dimensions."""
         lines = facts.sales_lines(staged_sales, self.calendar)
-        return self.table(FACTS).replace(facts.sales_facts(lines, self.dimensions()))
+        return self.table(FACTS).replace(_by_month(facts.sales_facts(lines, self.dimensions())))
 
-    def load_summaries(self) -> DataFrame:
-        """Replace the summary per day and store from the stored facts."""
-        return self.table(SUMMARIES).replace(facts.daily_store_summary(self.table(FACTS).read()))
+    def add_sales(self, staged_sales: DataFrame) -> DataFrame:
+        """Append the lines of all deliveries not yet loaded, resummarise their days, return them.
 
-    def add_sales(self, staged_sales: DataFrame) -> None:
-        """Append the lines that were loaded after all stored facts, and resummarise their days.
-
-        New members must be in the dimensions first. Adding the same lines again, also after a
-        failure halfway, duplicates nothing.
+        A delivery is known by its file name and load time, so a late one is loaded and a repeated
+        one skipped. New members must be in the dimensions first. Trying again after a failure at
+        any point neither loses nor doubles a line.
         """
-        fact_table, summary_table = self.table(FACTS), self.table(SUMMARIES)
-        lines = facts.sales_lines(staged_sales, self.calendar)
-        fact_table.append(facts.later_facts(fact_table.read(), lines, self.dimensions()))
-        # At most the calendar's days; as a literal list they let the scan skip old facts.
-        days = facts.with_keys(lines, {}).agg(F.collect_set("date_key")).first()[0]
-        is_touched = F.col("date_key").isin(days)
-        fresh = facts.daily_store_summary(fact_table.read().filter(is_touched))
-        summary_table.replace(summary_table.read().filter(~is_touched).unionByName(fresh))
+        self.load_summaries()
+        table, lines = self.table(FACTS), facts.sales_lines(staged_sales, self.calendar)
+        stored = table.read_if_present()
+        if stored is None:
+            added = facts.sales_facts(lines, self.dimensions())
+        else:
+            known = lookup(lines, self.table(LOADED_DELIVERIES).read(), facts.DELIVERY)
+            fresh = known.filter(F.isnull("loaded_by_run")).drop("loaded_by_run")
+            added = facts.further_facts(stored, materialize(fresh, "lines"), self.dimensions())
+        added = table.append(_by_month(added))
+        self.load_summaries()
+        return added
+
+    def load_summaries(self) -> None:
+        """Bring the summary per day and store up to date with the latest write of facts.
+
+        After an append, only the days that it touched are summarised anew, from their months'
+        files. `refreshed_by_run` numbers the fact writes from 1. The write's deliveries are
+        recorded last, under its version, which marks it as dealt with.
+        """
+        fact_table, deliveries = self.table(FACTS), self.table(LOADED_DELIVERIES)
+        summaries, version = self.table(SUMMARIES), fact_table.version()
+        if deliveries.version() == version:
+            return
+
+        def summarised(rows: DataFrame) -> DataFrame:
+            return facts.daily_store_summary(rows).withColumn("refreshed_by_run", run_no)
+
+        def delivered(rows: DataFrame) -> DataFrame:
+            return rows.select(*facts.DELIVERY, run_no.alias("loaded_by_run")).distinct()
+
+        run_no, all_facts = F.lit(version + 1), fact_table.read()
+        if len(fact_table.folders()) == 1:
+            summaries.replace(summarised(all_facts))
+            deliveries.replace(delivered(all_facts), version)
+            return
+        added = fact_table.read_latest_write()
+        # At most the calendar's days.
+        days = added.agg(F.collect_set("date_key")).first()[0]
+        untouched = summaries.read().filter(~F.col("date_key").isin(days))
+        summaries.replace(untouched.unionByName(summarised(all_facts.filter(facts.on_days(days)))))
+        deliveries.append(delivered(added), version)
 
     def dimensions(self) -> facts.LoadedDimensions:
         """The stored customers, products and stores."""
@@ -120,6 +186,25 @@ class Warehouse:
         days = self.table(DATES).read().select("date_key", F.col("date_actual").alias("sale_date"))
         return lookup(facts.with_ids(rows, self.dimensions()), days, ["date_key"], keys_from=rows)
 
+    def reconciled_summaries(self) -> DataFrame:
+        """The stored summary by `store_id`, beside the lines and net measured in the facts."""
+        grain, summary = ["date_key", "store_key"], self.table(SUMMARIES).read()
+        measured = (
+            self.table(FACTS)
+            .read()
+            .groupBy(*grain)
+            .agg(F.count("*").alias("fact_lines"), money_sum("net_amount").alias("fact_net_amount"))
+        )
+        stores = {STORES: self.table(STORES.table).read()}
+        return facts.with_ids(summary.join(measured, grain, "full"), stores).select(
+            "date_key",
+            "store_id",
+            *summary.drop(*grain, "refreshed_by_run").columns,
+            "fact_lines",
+            "fact_net_amount",
+            "refreshed_by_run",
+        )
+
     def contents(self) -> DataFrame:
         """One row per table: its size without unknown members and, for facts, control totals."""
         member_keys = {DATES: "date_key"} | {each.table: each.key_column for each in DIMENSIONS}
@@ -132,6 +217,11 @@ class Warehouse:
         return stack_labelled("table_name", totals)
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Bring each month's facts together into files of a good size; Spark splits large months."""
+    return rows.hint("rebalance", facts.MONTH)
+
+
 def _is_unknown(key: str) -> Column:
     return F.col(key) == (UNKNOWN_DATE_KEY if key == "date_key" else UNKNOWN_KEY)
 

@@ -19,6 +19,7 @@ from tallymill.warehouse.dimensions import (
 )
 from tallymill.warehouse.load import SUMMARIES, Feeds, Warehouse
 from tallymill.warehouse.staging import DELIVERIES
+from tallymill.warehouse.versions import sales_by_version
 
 LOAD_DATE = date(2025, 7, 1)
 
@@ -57,7 +58,8 @@ def warehouse_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     last_load = F.max("load_timestamp").cast("date")
     today = read_table(spark, data_dir, "stg_sales").agg(last_load).first()[0]
     days = _new_warehouse(spark).load_calendar(today).filter(F.col("date_key") != UNKNOWN_DATE_KEY)
-    return days.drop("fiscal_month", "is_current_day", "is_current_quarter", "is_current_year")
+    relative = ("is_current_day", "is_current_quarter", "is_current_year")
+    return days.drop("fiscal_month", *relative, "is_holiday", "holiday_name")
 
 
 def warehouse_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,14 @@ def warehouse_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_warehouse(spark).load_customer_history(read_table(spark, data_dir, "stg_customers"))
 
 
+def warehouse_customer_version_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer version's sales: those loaded while it applied, and all if it is current."""
+    warehouse = _new_warehouse(spark)
+    versions = warehouse.load_customer_versions(read_table(spark, data_dir, "stg_customers"))
+    version_facts = warehouse.load_version_facts(read_table(spark, data_dir, "stg_sales"))
+    return sales_by_version(version_facts, versions)
+
+
 def warehouse_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales facts, with the ids that their dimension keys lead to."""
     warehouse, feeds = _new_warehouse(spark), _feeds(spark, data_dir)

@@ -133,3 +133,20 @@ SELECT strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS date_actual,
        avg(average_transaction_value) AS avg_transaction_value
 FROM ({WAREHOUSE_DAILY_STORE_SUMMARY}) WHERE date_key <> 19000101 GROUP BY date_key
 """
+
+VERSION_SALES_WITHOUT_KEYS = f"""{WITH_LINES},
+versions AS ({WAREHOUSE_CUSTOMER_HISTORY}),
+credits AS (
+    SELECT v.customer_id, v.effective_date, net AS loaded, NULL AS current
+    FROM lines LEFT JOIN versions v ON v.customer_id = lines.customer_id
+     AND load_timestamp::DATE >= effective_date AND load_timestamp::DATE < expiry_date
+    UNION ALL
+    SELECT v.customer_id, v.effective_date, NULL, net
+    FROM lines LEFT JOIN (FROM versions WHERE is_current) v USING (customer_id)
+    UNION ALL SELECT customer_id, effective_date, NULL, NULL FROM versions
+    UNION ALL SELECT NULL, NULL, NULL, NULL)
+SELECT customer_id, effective_date, is_current, segment, state, city,
+       count(loaded) AS lines_as_loaded, coalesce(sum(loaded), 0) AS net_as_loaded,
+       count(current) AS lines_as_current, coalesce(sum(current), 0) AS net_as_current
+FROM credits LEFT JOIN versions USING (customer_id, effective_date) GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """The four CSV deliveries that feed the warehouse, read as raw text with lineage."""
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -11,7 +12,7 @@ from tallymill.functions.dates import moment
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.profile import null_cells
 from tallymill.plans.together import run_together
-from tallymill.sources.formats import read_headed_csv
+from tallymill.sources.formats import SingleLineCsv, read_headed_csv
 from tallymill.sources.schemas import LINEAGE, TABLES, Columns
 
 DELIVERIES = {
@@ -27,15 +28,19 @@ def delivered_columns(feed: str) -> Columns:
     return {name: kind for name, kind in TABLES[feed].items() if name not in LINEAGE}
 
 
-def read_deliveries(spark: SparkSession, folder: str, load_time: datetime) -> dict[str, DataFrame]:
+def read_deliveries(
+    spark: SparkSession, folder: str, load_time: datetime, single_line: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Each feed from its file in the folder, stamped with the file's name and the load time.
 
     Nothing is trimmed or parsed. A missing file or column raises here, before any table changes.
+    The feeds named in `single_line` have no line break in any field, and are read in parallel.
     """
 
     def read(feed: str) -> DataFrame:
-        columns = delivered_columns(feed)
-        return read_headed_csv(spark, f"{folder}/{DELIVERIES[feed]}", columns).select(
+        columns, path = delivered_columns(feed), f"{folder}/{DELIVERIES[feed]}"
+        source = SingleLineCsv(path) if feed in single_line else path
+        return read_headed_csv(spark, source, columns).select(
             *columns,
             F.lit(DELIVERIES[feed]).alias("file_name"),
             moment(load_time).alias("load_timestamp"),

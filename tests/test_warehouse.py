@@ -1,5 +1,6 @@
 """Loading the warehouse: keys, batches, reruns and failures."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -11,12 +12,12 @@ from tallymill.sales.trends import monthly_trend
 from tallymill.sources.formats import write_files
 from tallymill.sources.tables import read_table
 from tallymill.warehouse import queries, sql
-from tallymill.warehouse.calendar import Calendar
+from tallymill.warehouse.calendar import Calendar, Holiday
 from tallymill.warehouse.dimensions import CUSTOMERS, DIMENSIONS
-from tallymill.warehouse.facts import daily_rollup
+from tallymill.warehouse.facts import daily_rollup, on_days
 from tallymill.warehouse.load import FACTS, SUMMARIES, Warehouse
 from tallymill.warehouse.staging import DELIVERIES, delivered_columns
-from tests.support import assert_matches_sql, fail, stages, tuples
+from tests.support import assert_matches_sql, fail, plan_of, stages, tuples
 
 LOAD_TIME = datetime(2025, 7, 1, 6)
 
@@ -93,17 +94,36 @@ def test_a_stopped_load_resumes_and_serves_the_reports(spark, awkward_dir, tmp_p
     assert_matches_sql(trend, awkward_dir, sales_sql.SALES_MONTHLY_TREND)
 
 
-def test_adding_later_sales_twice_equals_one_full_load(spark, awkward_dir, tmp_path):
+def test_late_repeated_and_retried_nights_equal_one_load(spark, awkward_dir, tmp_path, monkeypatch):
     feeds = {name: read_table(spark, awkward_dir, name) for name in DELIVERIES}
-    sales, is_early = feeds["stg_sales"], F.dayofmonth("load_timestamp") < 17
+    sales, day = feeds["stg_sales"], F.dayofmonth("load_timestamp")
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.load_all(feeds | {"stg_sales": sales.filter(is_early)}, LOAD_TIME.date())
-    for _ in range(2):
-        warehouse.add_sales(sales.filter(~is_early))
+    warehouse.load_all(feeds | {"stg_sales": sales.filter(day < 15)}, LOAD_TIME.date())
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up failure"):
+        patch.setattr("tallymill.warehouse.facts.daily_store_summary", fail)
+        warehouse.load_night({"stg_sales": sales.filter(day > 16)}, "night")
+    warehouse.load_night({"stg_sales": sales.filter(day >= 14)}, "night")
     assert_matches_sql(warehouse.contents(), awkward_dir, sql.WAREHOUSE_FULL_LOAD)
     rollup = daily_rollup(warehouse.table(SUMMARIES).read())
     assert_matches_sql(rollup, awkward_dir, sql.WAREHOUSE_DAILY_ROLLUP)
-    assert is_numbered_without_gaps(warehouse.table(FACTS).read())
+    facts = warehouse.table(FACTS).read()
+    assert is_numbered_without_gaps(facts)
+    assert re.search(r"PartitionFilters: .*202403", plan_of(facts.filter(on_days([20240310]))))
+
+
+def test_version_sales_match_their_sql(tables):
+    sales = queries.warehouse_customer_version_sales(*tables)
+    assert_matches_sql(sales.drop("customer_key"), tables[1], sql.VERSION_SALES_WITHOUT_KEYS)
+    keys = [key for (key,) in tuples(sales, "customer_key")]
+    assert keys == [-1, *range(1, len(keys))]
+
+
+def test_later_loads_keep_the_keys_of_stored_versions(spark, awkward_dir, tmp_path):
+    feed, is_early = read_table(spark, awkward_dir, "stg_customers"), F.day("load_timestamp") < 14
+    warehouse, identity = Warehouse(spark, str(tmp_path)), ("customer_id", "effective_date")
+    early = tuples(warehouse.load_customer_versions(feed.filter(is_early)), "customer_key", *identity)
+    late = tuples(warehouse.load_customer_versions(feed.filter(~is_early)), "customer_key", *identity)
+    assert set(early) < set(late) and len({row[0] for row in late}) == len(late)
 
 
 def test_staging_keeps_raw_text_and_survives_a_bad_delivery(spark, awkward_dir, tmp_path):
@@ -129,3 +149,10 @@ def test_the_calendar_takes_its_range_and_fiscal_start_as_parameters(spark):
     days = calendar.days(spark, today=date(2024, 9, 1))
     columns = ("date_key", "fiscal_year", "fiscal_month", "is_current_quarter")
     assert tuples(days, *columns) == [(20240630, 2023, 12, False), (20240701, 2024, 1, True)]
+
+
+def test_holidays_recur_unless_they_name_a_year(spark):
+    holidays = (Holiday("Easter", 3, 31, year=2024), Holiday("Leap Day", 2, 29))
+    days = Calendar(holidays=holidays).days(spark, today=None).filter("is_holiday")
+    expected = [(20200229, "Leap Day"), (20240229, "Leap Day"), (20240331, "Easter")]
+    assert tuples(days, "date_key", "holiday_name") == expected
