@@ -1,9 +1,10 @@
 """Rank file formats for datasets by what is required of each."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import add_up, record
+from tallymill.functions.labels import labels_where
 
 BASE_SCORES = {"csv": 5, "json": 6, "parquet": 8, "avro": 7}
 
@@ -18,21 +19,35 @@ ADJUSTMENTS = {
 
 
 def rank_formats(requirements: DataFrame) -> DataFrame:
-    """Each `dataset`'s formats with their `score` and `place`; place 1 is the recommendation.
+    """Four rows per `dataset_id`: each format's `score` and `format_rank`, and the reasons.
 
-    `requirements` has one row per dataset and a text column for each requirement that matters,
-    named as in `ADJUSTMENTS`. Ties go to the format that `BASE_SCORES` lists first.
+    `requirements` has a text column for each requirement, named as in `ADJUSTMENTS`; a value that
+    is not listed there changes nothing. Ties go to the format that `BASE_SCORES` lists first.
+    Formats are ranked within their dataset's row, so nothing is shuffled.
     """
-    candidates = []
-    for file_format, base in BASE_SCORES.items():
-        adjustments = [
-            F.when(F.col(name) == value, points[file_format]).otherwise(0)
-            for (name, value), points in ADJUSTMENTS.items()
-            if name in requirements.columns
-        ]
-        candidates.append(record(file_format=F.lit(file_format), score=add_up(adjustments) + base))
-    best_first = Window.partitionBy("dataset").orderBy(F.desc("candidate.score"), "listed")
-    scored = requirements.select(
-        "dataset", F.posexplode(F.array(*candidates)).alias("listed", "candidate")
+    ranked = F.sort_array(F.array(*map(_candidate, BASE_SCORES)), asc=False)
+    dataset = ["dataset_id", "dataset_name"]
+    return requirements.select(*dataset, F.posexplode(ranked).alias("ahead", "format")).select(
+        *dataset,
+        "format.file_format",
+        "format.score",
+        (F.col("ahead") + 1).alias("format_rank"),
+        (F.col("ahead") == 0).alias("is_recommended"),
+        "format.reasons_for",
+        "format.reasons_against",
+    )
+
+
+def _candidate(file_format: str) -> Column:
+    """A format's verdict for the row's dataset, as a struct that sorts by merit."""
+    points = {
+        name: F.when(F.col(name) == value, by_format[file_format]).otherwise(0)
+        for (name, value), by_format in ADJUSTMENTS.items()
+    }
+    return record(
+        score=add_up(points.values()) + BASE_SCORES[file_format],
+        precedence=F.lit(-list(BASE_SCORES).index(file_format)),
+        file_format=F.lit(file_format),
+        reasons_for=labels_where({name: gain > 0 for name, gain in points.items()}),
+        reasons_against=labels_where({name: gain < 0 for name, gain in points.items()}),
     )
-    return scored.select("dataset", "candidate.*", F.row_number().over(best_first).alias("place"))

@@ -12,9 +12,10 @@ from tallymill.formats.backup import back_up
 from tallymill.plans.runlog import Figures, LoggedRun
 from tallymill.plans.together import run_together
 from tallymill.sources import files
-from tallymill.sources.formats import file_reader, read_headed_csv
-from tallymill.sources.schemas import Columns, ddl
-from tallymill.sources.stored import StoredTable
+from tallymill.sources.formats import CsvPath, read_headed_csv
+from tallymill.sources.json_records import OTHER_FIELDS, read_json_records
+from tallymill.sources.schemas import Columns
+from tallymill.sources.stored import Draft, StoredTable, prepare_together
 from tallymill.sources.tables import literal_rows
 
 CODEC = "snappy"
@@ -26,15 +27,20 @@ _REPORT_SCHEMA = (
 )
 
 
+class MigrationMismatchError(RuntimeError):
+    """A converted dataset differs from its source."""
+
+
 @dataclass(frozen=True)
 class TextDataset:
-    """A headed CSV or JSON file or folder. `options` go to Spark's reader, such as `encoding`.
+    """A file or folder of headed 'csv', 'json' lines or files that each hold one 'json-array'.
 
-    Undeclared CSV columns are carried along as text, but JSON fields must all be declared.
+    Nothing undeclared is lost: CSV columns are carried along as text, and JSON fields in the map
+    `other_fields`, if the source has any. `options` go to Spark's parser.
     """
 
     name: str
-    path: str
+    path: CsvPath
     file_format: str
     columns: Columns
     options: dict[str, str] = field(default_factory=dict)
@@ -43,8 +49,10 @@ class TextDataset:
         """The dataset's rows in their declared types."""
         if self.file_format == "csv":
             return read_headed_csv(spark, self.path, self.columns, **self.options)
-        reader = file_reader(spark, self.file_format, **self.options)
-        return reader.schema(ddl(self.columns)).load(self.path)
+        if self.file_format not in ("json", "json-array"):
+            raise ValueError(f"unknown format: {self.file_format}")
+        arrays = self.file_format == "json-array"
+        return read_json_records(spark, str(self.path), self.columns, arrays, **self.options)
 
 
 @dataclass(frozen=True)
@@ -63,16 +71,15 @@ class Migration:
     def run(self, run_id: str | None = None) -> DataFrame:
         """Analyse, plan, back up, convert and validate; return one report row per dataset.
 
-        Nothing is converted unless every backup has been verified. The plan and the validation
-        results go to `documents`, and the report to the JSON `migration_report`.
+        Nothing is converted unless every backup has been verified, and no table changes unless
+        every conversion equals its source; else MigrationMismatchError is raised. The plan and the
+        validation results go to `documents`, and the report to the JSON `migration_report`.
         """
         with LoggedRun(self.spark, self.output_dir, run_id) as run:
             analysis = run.stage("analyse", lambda: self._for_each(self._analyse))
             run.stage("plan", lambda: self._document("plan", self._plan(analysis)))
             run.stage("back_up", lambda: self._for_each(self._back_up))
-            run.stage("convert", lambda: self._for_each(self._convert))
-            results = run.stage("validate", lambda: self._for_each(self._validate))
-            run.stage("report", lambda: self._document("validation", results))
+            results = run.stage("convert", lambda: self._convert_and_validate(analysis))
             source, target = F.col("source_bytes"), F.col("target_bytes")
             report = literal_rows(self.spark, results.values(), _REPORT_SCHEMA).withColumns(
                 {
@@ -93,8 +100,11 @@ class Migration:
         return {"path": path}
 
     def _analyse(self, dataset: TextDataset) -> Figures:
-        size = files.data_bytes(self.spark, dataset.path)
-        return {"bytes": size, **_contents(dataset.read(self.spark))}
+        contents = _contents(dataset.read(self.spark))
+        if dataset.file_format != "csv" and contents["nulls"][OTHER_FIELDS] == contents["rows"]:
+            for figure in ("types", "nulls", "fields"):
+                del contents[figure][OTHER_FIELDS]
+        return {"bytes": files.data_bytes(self.spark, str(dataset.path)), "contents": contents}
 
     def _plan(self, analysis: Figures) -> Figures:
         steps = [
@@ -111,16 +121,27 @@ class Migration:
 
     def _back_up(self, dataset: TextDataset) -> Figures:
         folder = f"{self.output_dir}/backups/{dataset.name}-{uuid.uuid4().hex[:12]}"
-        return {"folder": folder, "files": back_up(self.spark, dataset.path, folder)}
-
-    def _convert(self, dataset: TextDataset) -> Figures:
-        table = self.target(dataset)
-        table.replace(dataset.read(self.spark))
-        return {"folder": table.folders()[-1]}
-
-    def _validate(self, dataset: TextDataset) -> Figures:
-        table = self.target(dataset)
-        source, target = _contents(dataset.read(self.spark)), _contents(table.read())
+        return {"folder": folder, "files": back_up(self.spark, str(dataset.path), folder)}
+
+    def _convert_and_validate(self, analysis: Figures) -> Figures:
+        contents = []
+        for dataset in self.datasets:
+            rows = dataset.read(self.spark)
+            is_needed = OTHER_FIELDS in analysis[dataset.name]["contents"]["types"]
+            contents.append((self.target(dataset), rows if is_needed else rows.drop(OTHER_FIELDS)))
+        drafts = dict(zip(analysis, prepare_together(self.spark, contents)))
+        results = self._for_each(
+            lambda dataset: self._validate(dataset, analysis[dataset.name], drafts[dataset.name])
+        )
+        self._document("validation", results)
+        if differing := [name for name, result in results.items() if not result["values_match"]]:
+            raise MigrationMismatchError(f"differing from their sources: {', '.join(differing)}")
+        for draft in drafts.values():
+            draft.publish()
+        return results
+
+    def _validate(self, dataset: TextDataset, analysis: Figures, draft: Draft) -> Figures:
+        source, target = analysis["contents"], _contents(draft.rows)
         return {
             "dataset": dataset.name,
             "source_format": dataset.file_format,
@@ -128,16 +149,30 @@ class Migration:
             "target_rows": target["rows"],
             "column_count": len(target["types"]),
             "null_cells": sum(target["nulls"].values()),
-            "counts_match": all(source[key] == target[key] for key in ("rows", "types")),
+            "counts_match": all(source[key] == target[key] for key in ("rows", "types", "fields")),
             "values_match": source == target,
-            "source_bytes": files.data_bytes(self.spark, dataset.path),
-            "target_bytes": files.data_bytes(self.spark, table.folders()[-1]),
+            "source_bytes": analysis["bytes"],
+            "target_bytes": files.data_bytes(self.spark, draft.folder),
         }
 
 
 def _contents(rows: DataFrame) -> Figures:
-    """Rows, types, nulls per column and a checksum that does not depend on the order of rows."""
-    filled = F.array(*[F.count(name) for name in rows.columns])
-    count, checksum, values = rows.agg(F.count("*"), F.sum(F.hash(*rows.columns)), filled).first()
-    nulls = {name: count - present for name, present in zip(rows.columns, values)}
-    return {"rows": count, "types": dict(rows.dtypes), "nulls": nulls, "checksum": checksum}
+    """Rows, types, nulls per column, the fields in each map, and a checksum of any row order."""
+    columns = {name: rows[at] for at, name in enumerate(rows.columns)}
+    maps = [name for name, kind in rows.dtypes if kind.startswith("map<")]
+    # Maps and VARIANTs cannot be hashed, but their JSON can.
+    is_open = {name: "map<" in kind or "variant" in kind for name, kind in rows.dtypes}
+    hashed = [F.to_json(column) if is_open[name] else column for name, column in columns.items()]
+    count, checksum, filled, fields = rows.agg(
+        F.count("*"),
+        F.sum(F.hash(*hashed)),
+        F.array(*map(F.count, columns.values())),
+        F.array(*[F.sum(F.greatest(F.size(columns[name]), F.lit(0))) for name in maps]),
+    ).first()
+    return {
+        "rows": count,
+        "types": dict(rows.dtypes),
+        "nulls": {name: count - present for name, present in zip(columns, filled)},
+        "fields": dict(zip(maps, fields)),
+        "checksum": checksum,
+    }

@@ -1,13 +1,18 @@
 """Storage studies on the tables of a data folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.formats.advice import rank_formats
+from tallymill.formats.categories import store_encoded
 from tallymill.formats.comparison import compare_queries, run_codec_comparison
 from tallymill.formats.narrowing import store_narrowed
 from tallymill.formats.workload import typical_queries
+from tallymill.operators.reshape import stack_labelled
 from tallymill.plans.scratch import scratch_folder
+from tallymill.plans.together import run_together
 from tallymill.sources.tables import read_table
 
 
@@ -36,3 +41,19 @@ def campaign_type_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest safe type of each column of the marketing profiles, and the bytes it saves."""
     profiles = read_table(spark, data_dir, "campaign_customers")
     return store_narrowed(profiles, scratch_folder(spark, "formats"))
+
+
+def customer_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values and codes of the customer tables' text columns that have few distinct values."""
+
+    def encode(name: str) -> DataFrame:
+        return store_encoded(read_table(spark, data_dir, name), scratch_folder(spark, "formats"))
+
+    names = ("campaign_customers", "stg_customers")
+    values = run_together(spark, [partial(encode, name) for name in names])
+    return stack_labelled("table_name", dict(zip(names, values)))
+
+
+def format_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four file formats ranked for each dataset, with the requirements for and against each."""
+    return rank_formats(read_table(spark, data_dir, "storage_requirements"))

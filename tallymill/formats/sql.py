@@ -55,3 +55,37 @@ def _narrowing(name: str, kind: str) -> str:
 CAMPAIGN_TYPE_NARROWING = " UNION ALL ".join(
     _narrowing(name, kind) for name, kind in TABLES["campaign_customers"].items()
 )
+
+CUSTOMER_CATEGORY_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS category_value,
+           row_number() OVER (ORDER BY {name}) - 1 AS category_code, count(*) AS row_count,
+           count(*) OVER () / (SELECT count(*) FROM {table}) AS uniqueness_ratio
+    FROM {table} WHERE {name} IS NOT NULL GROUP BY {name} QUALIFY uniqueness_ratio < 0.5"""
+    for table in ("campaign_customers", "stg_customers")
+    for name, kind in TABLES[table].items()
+    if kind == "string"
+)
+
+FORMAT_RECOMMENDATION = """
+WITH effects AS (
+    SELECT dataset_id, dataset_name, listed, [
+        {reason: 'data_size', points: if(data_size = 'large', [-2, -2, 3, 3][listed], 0)},
+        {reason: 'query_pattern',
+         points: if(query_pattern = 'analytics', [-3, -3, 4, 0][listed], 0)},
+        {reason: 'schema_evolution',
+         points: if(schema_evolution = 'frequent', [-1, -1, -1, 3][listed], 0)},
+        {reason: 'human_readable',
+         points: if(human_readable = 'required', [2, 2, -3, -3][listed], 0)},
+        {reason: 'storage_cost', points: if(storage_cost = 'critical', [-2, -2, 3, 3][listed], 0)}
+    ] AS effects
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS listed FROM storage_requirements)),
+scored AS (
+    SELECT *, ([5, 6, 8, 7][listed] + list_sum([e.points FOR e IN effects]))::INT AS score
+    FROM effects)
+SELECT dataset_id, dataset_name, ['csv', 'json', 'parquet', 'avro'][listed] AS file_format, score,
+       (row_number() OVER best)::INT AS format_rank, row_number() OVER best = 1 AS is_recommended,
+       [e.reason FOR e IN effects IF e.points > 0] AS reasons_for,
+       [e.reason FOR e IN effects IF e.points < 0] AS reasons_against
+FROM scored WINDOW best AS (PARTITION BY dataset_id ORDER BY score DESC, listed)
+"""

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.formats.migration import Migration, TextDataset
 from tallymill.functions.columns import record
 from tallymill.functions.dates import moment
+from tallymill.functions.jsonvalues import json_text
 from tallymill.functions.text import has_content
 from tallymill.listings.fields import listing_fields, with_cells
 from tallymill.plans.runlog import Figures, LoggedRun
 from tallymill.plans.together import run_together
-from tallymill.sources.stored import StoredTable
+from tallymill.sources.stored import StoredTable, prepare_together
 
 PREMIUM_PRICE = 100
 HIGH_RATING = 4
@@ -58,7 +60,7 @@ def import_documents(
     """Replace `product_documents` from the feed's listings, and return the stored documents.
 
     Rows whose listing is not a JSON object go to `unreadable_listings`. The run log has the
-    numbers of both, and the job fails unless they add up to the rows of the feed.
+    numbers of both. Unless they add up to the rows of the feed, the job fails and changes nothing.
     """
     spark = feed.sparkSession
     collection = StoredTable(spark, f"{output_dir}/product_documents")
@@ -68,18 +70,29 @@ def import_documents(
     unreadable = with_cells(feed).filter(F.isnull("cells")).select("row_no", "listing")
 
     def store() -> Figures:
-        stored, skipped, processed = run_together(
-            spark,
-            [
-                lambda: collection.replace(documents).count(),
-                lambda: set_aside.replace(unreadable).count(),
-                feed.count,
-            ],
-        )
+        drafts = prepare_together(spark, [(collection, documents), (set_aside, unreadable)])
+        counts = [*(draft.rows.count for draft in drafts), feed.count]
+        stored, skipped, processed = run_together(spark, counts)
         if stored + skipped != processed:
             raise ImportCountError(f"{stored} stored and {skipped} skipped of {processed} rows")
+        for draft in drafts:
+            draft.publish()
         return {"records": stored, "skipped": skipped}
 
     with LoggedRun(spark, output_dir, run_id) as run:
         run.records = run.stage("import", store)["records"]
     return collection.read()
+
+
+def migrate_listing_arrays(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Migrate JSON arrays of `row_no` and `listing` to Parquet, whatever headers the listings have.
+
+    Returns each `header` and text `cell` of the migrated listings, and nulls for one without any.
+    """
+    columns = {"row_no": "bigint", "listing": "map<string,variant>"}
+    dataset = TextDataset("listings", path, "json-array", columns)
+    migration = Migration(spark, [dataset], output_dir)
+    migration.run()
+    texts = F.transform_values("listing", lambda _, cell: json_text(cell))
+    cells = F.explode_outer(F.map_filter(texts, lambda _, text: text.isNotNull()))
+    return migration.target(dataset).read().select("row_no", cells.alias("header", "cell"))

@@ -15,7 +15,7 @@ def _number(text: str) -> str:
     return f"coalesce({number}, 0)"
 
 
-_WITH_LISTINGS = f"""
+WITH_LISTINGS = f"""
 WITH readable AS (
     SELECT row_no, listing FROM stg_products
     WHERE if(json_valid(listing), json_type(listing), NULL) = 'OBJECT'),
@@ -52,7 +52,7 @@ def _top_five(name: str, condition: str, score: str) -> str:
     FROM listings WHERE {condition} QUALIFY place <= 5"""
 
 
-PRODUCT_DOCUMENT_IMPORT = f"""{_WITH_LISTINGS}
+PRODUCT_DOCUMENT_IMPORT = f"""{WITH_LISTINGS}
 SELECT printf('PROD_%06d', row_no) AS doc_id, product_name, category,
        coalesce(description_text, 'Description for ' || product_name) AS description,
        struct_pack(actual_price, discounted_price := discounted::DECIMAL(12,2),
@@ -64,7 +64,7 @@ SELECT printf('PROD_%06d', row_no) AS doc_id, product_name, category,
 FROM listings
 """
 
-LISTING_CATEGORY_PRICES = f"""{_WITH_LISTINGS}
+LISTING_CATEGORY_PRICES = f"""{WITH_LISTINGS}
 SELECT category, count(*) AS product_count, avg(actual_price) AS avg_price,
        avg(average_rating) AS avg_rating,
        row_number() OVER (ORDER BY {rounded("sum(actual_price)", "count(*)", 12)} DESC, category)
@@ -73,7 +73,7 @@ SELECT category, count(*) AS product_count, avg(actual_price) AS avg_price,
 FROM listings GROUP BY category
 """
 
-LISTING_DISTRIBUTION = f"""{_WITH_LISTINGS},
+LISTING_DISTRIBUTION = f"""{WITH_LISTINGS},
 ranged AS (
     SELECT *, CASE WHEN actual_price < 25 THEN 'Under $25' WHEN actual_price < 50 THEN '$25-$50'
                    WHEN actual_price < 100 THEN '$50-$100' WHEN actual_price < 200 THEN '$100-$200'
@@ -90,7 +90,7 @@ FROM (SELECT *, unnest(['all', 'price_range', 'rating_category']) AS facet,
 GROUP BY ALL
 """
 
-LISTING_LEADING_WORDS = f"""{_WITH_LISTINGS}
+LISTING_LEADING_WORDS = f"""{WITH_LISTINGS}
 SELECT split_part(product_name, ' ', 1) AS first_word, count(*) AS product_count,
        avg(actual_price) AS avg_price
 FROM listings GROUP BY ALL HAVING product_count >= 10
@@ -99,14 +99,14 @@ ORDER BY product_count DESC, first_word LIMIT 10
 
 _IS_PREMIUM = "actual_price >= 100 AND average_rating >= 4 AND total_ratings >= 50"
 
-LISTING_TOP_PICKS = f"""{_WITH_LISTINGS}
+LISTING_TOP_PICKS = f"""{WITH_LISTINGS}
 {_top_five("expensive", "actual_price > 100", "actual_price")}
 UNION ALL {_top_five("highly_rated", "average_rating >= 4.5", "average_rating")}
 UNION ALL {_top_five("discounted", "discount_percentage > 20", "discount_percentage")}
 UNION ALL {_top_five("premium", _IS_PREMIUM, "actual_price")}
 """
 
-LISTING_TEXT_SEARCH = rf"""{_WITH_LISTINGS},
+LISTING_TEXT_SEARCH = rf"""{WITH_LISTINGS},
 words AS (
     SELECT row_no, product_name, unnest(regexp_extract_all(
         concat_ws(' ', name_text, description_text, category_text), '[\pL\p{{Nd}}]+')) AS word
@@ -115,7 +115,7 @@ SELECT lower(word) AS term, row_no, product_name, count(*) AS hits
 FROM words WHERE term IN ('wireless', 'bluetooth', 'phone') GROUP BY ALL
 """
 
-LISTING_FIELD_INVENTORY = f"""{_WITH_LISTINGS}
+LISTING_FIELD_INVENTORY = f"""{WITH_LISTINGS}
 SELECT header, count(*) AS documents,
        count(*) FILTER (regexp_matches(cell, '{NON_SPACE}')) AS filled,
        filled * 100 / (SELECT count(*) FROM readable) AS fill_percent

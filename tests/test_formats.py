@@ -1,16 +1,19 @@
 """Format comparisons, advice, type narrowing and the migration."""
 
+import json
+
 import pytest
 
 from tallymill.formats import migration, queries, sql
 from tallymill.formats.advice import rank_formats
+from tallymill.formats.categories import decoded, store_encoded
 from tallymill.formats.comparison import best_choices
-from tallymill.formats.migration import Migration, TextDataset
+from tallymill.formats.migration import Migration, MigrationMismatchError, TextDataset
 from tallymill.formats.narrowing import store_narrowed
 from tallymill.sources.formats import write_files
 from tallymill.sources.schemas import TABLES
-from tallymill.sources.tables import literal_rows, read_table
-from tests.support import assert_matches_sql, fail, run_sql, stored, tuples
+from tallymill.sources.tables import read_table
+from tests.support import assert_matches_sql, fail, run_sql, stages, stored, table, tuples
 
 
 def test_every_codec_returns_the_whole_table(spark, awkward_dir):
@@ -29,15 +32,28 @@ def test_every_format_gives_the_same_answers(spark, awkward_dir):
     assert answers.filter("query_seconds <= 0").isEmpty()
 
 
-def test_advice_follows_the_requirements(spark):
-    rows = [
-        {"dataset": "facts", "query_pattern": "analytics"},
-        {"dataset": "settings", "human_readable": "required"},
+def test_advice_follows_the_requirements_and_ties_go_to_the_simpler_format(spark):
+    asked = {"dataset_id": 1, "data_size": "large", "human_readable": "required"}
+    rows = [asked | {"storage_cost": "Critical"}, asked | {"dataset_id": 2, "data_size": None}]
+    rows[1]["schema_evolution"] = "frequent"
+    ranked = rank_formats(table(spark, "storage_requirements", rows)).filter("format_rank <= 2")
+    assert tuples(ranked.drop("dataset_name")) == [
+        (1, "avro", 7, 2, False, ["data_size"], ["human_readable"]),
+        (1, "parquet", 8, 1, True, ["data_size"], ["human_readable"]),
+        (2, "avro", 7, 2, False, ["schema_evolution"], ["human_readable"]),
+        (2, "json", 7, 1, True, ["human_readable"], ["schema_evolution"]),
     ]
-    schema = "dataset string, query_pattern string, human_readable string"
-    requirements = literal_rows(spark, rows, schema)
-    best = rank_formats(requirements).filter("place = 1")
-    assert tuples(best) == [("facts", "parquet", 12, 1), ("settings", "json", 8, 1)]
+
+
+def test_codes_decode_to_the_original_values(split_spark, tmp_path):
+    rows = split_spark.range(8).selectExpr(
+        "id", "elt(int(id) % 4 + 1, 'b', '', NULL, 'B') few", "string(id % 4) half", "string(NULL) no"
+    )
+    values = store_encoded(rows, str(tmp_path))
+    assert tuples(values) == [("few", text, at, 2, 3 / 8) for at, text in enumerate(("", "B", "b"))]
+    coded = stored(split_spark, tmp_path / "encoded")
+    assert dict(coded.dtypes)["few"] == "bigint"
+    assert tuples(decoded(coded, values)) == tuples(rows)
 
 
 def test_narrowing_changes_types_but_no_value(spark, tmp_path):
@@ -77,3 +93,35 @@ def test_nothing_is_converted_without_a_backup(job, tmp_path, monkeypatch):
     with pytest.raises(RuntimeError, match="made-up failure"):
         job.run()
     assert not (tmp_path / "output/tables").exists()
+
+
+@pytest.mark.parametrize(
+    ("file_format", "layout"), [("json", "{}\n\n{}\n"), ("json-array", "[\n  {},\n  {}\n]")]
+)
+def test_undeclared_json_fields_survive(spark, tmp_path, file_format, layout):
+    records = '{"a": 1, "b": "lost?", "B": 1, "B": [2.50]}', '{"a": 2}'
+    (tmp_path / "in.json").write_text(layout.format(*records))
+    dataset = TextDataset("things", str(tmp_path / "in.json"), file_format, {"a": "int"})
+    job = Migration(spark, [dataset], str(tmp_path))
+    assert tuples(job.run(), "target_rows", "column_count", "values_match") == [(2, 2, True)]
+    migrated = job.target(dataset).read().selectExpr("a", "to_json(other_fields)")
+    found = {a: others and json.loads(others) for a, others in migrated.collect()}
+    assert found == {1: {"b": "lost?", "B": [2.5]}, 2: None}
+
+    # The same file, made up to have text after its last record.
+    (tmp_path / "in.json").write_text(layout.format(*records).strip() + " x]")
+    with pytest.raises(Exception, match="no JSON"):
+        job.run()
+
+
+def test_a_mismatch_fails_the_run_and_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    source = tmp_path / "in.csv"
+    source.write_text("a\n1\n")
+    dataset = TextDataset("things", str(source), "csv", {"a": "int"})
+    job = Migration(spark, [dataset], str(tmp_path))
+    job.target(dataset).replace(spark.range(7, 8))
+    monkeypatch.setattr(migration, "back_up", lambda *_: source.write_text("a\n2\n"))
+    with pytest.raises(MigrationMismatchError):
+        job.run()
+    assert tuples(job.target(dataset).read()) == [(7,)]
+    assert stages(spark, tmp_path)[-2:] == [("convert", "FAILED"), ("run", "FAILED")]

@@ -6,10 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from tallymill.listings.documents import import_documents
+from tallymill.listings.documents import ImportCountError, import_documents
 from tallymill.listings.fields import listing_fields
 from tallymill.listings.search import search
-from tests.support import stored, table, tuples
+from tests.support import stages, stored, table, tuples
 
 
 def feed(spark, *listings):
@@ -38,3 +38,13 @@ def test_search_finds_whole_words_of_any_script_to_the_end_of_long_texts(spark):
     assert tuples(search(listings, ["café", "product"])) == [("café", 1, "Product 1", 2)]
     with pytest.raises(ValueError, match="single words"):
         search(listings, ["two words"])
+
+
+def test_an_import_that_loses_rows_leaves_the_old_collection(spark, tmp_path, monkeypatch):
+    now = datetime(2025, 7, 1, 6)
+    import_documents(feed(spark, "{}"), str(tmp_path), "earlier", now)
+    monkeypatch.setattr("tallymill.listings.documents.product_documents", lambda rows: rows.limit(1))
+    with pytest.raises(ImportCountError):
+        import_documents(feed(spark, "{}", "{}"), str(tmp_path), "lossy", now)
+    assert tuples(stored(spark, tmp_path / "product_documents"), "source") == [("earlier",)]
+    assert ("import", "FAILED") in stages(spark, tmp_path)
