@@ -15,6 +15,7 @@ from tallymill.functions.numbers import or_zero
 from tallymill.operators.reshape import stack, with_columns_once
 from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
+from tallymill.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from tallymill.warehouse.facts import dated
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -37,21 +38,31 @@ class Sensitivity:
 DEFAULT_SENSITIVITY = Sensitivity()
 
 
-def anomaly_flags(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVITY) -> DataFrame:
+def anomaly_flags(
+    lines: DataFrame,
+    sensitivity: Sensitivity = DEFAULT_SENSITIVITY,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """All flags, with `scope` 'line' or 'day'. A line or day may be flagged for several reasons."""
-    return stack([unusual_lines(lines, sensitivity), unusual_days(lines, sensitivity)])
+    return stack([unusual_lines(lines, sensitivity), unusual_days(lines, sensitivity, calendar)])
 
 
-def unusual_lines(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVITY) -> DataFrame:
+def unusual_lines(
+    lines: DataFrame,
+    sensitivity: Sensitivity = DEFAULT_SENSITIVITY,
+    trusted: DataFrame | None = None,
+) -> DataFrame:
     """Lines whose price or quantity is far from the product's usual one, or that lose money.
 
-    A product's usual line is its most frequent pair of price and quantity. Lines without a gross
-    amount are not judged: their numbers are zero or unreadable.
+    A product's usual line is its most frequent pair of price and quantity, among the `trusted`
+    lines if there are any such, else among these. Lines without a gross amount are not judged:
+    their numbers are zero or unreadable.
     """
     price, quantity = F.col("unit_price"), F.col("quantity_sold")
     most_usual_first = F.struct((-F.col("count")).alias("rarity"), quantity, price)
     habits = (
-        lines.groupBy("product_id", price, quantity)
+        (lines if trusted is None else trusted)
+        .groupBy("product_id", price, quantity)
         .count()
         .groupBy("product_id")
         .agg(F.min(F.when(price > 0, most_usual_first)).alias("usual"), F.sum("count").alias("n"))
@@ -84,11 +95,15 @@ def unusual_lines(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVI
     return flagged.filter(F.col("reason").isNotNull())
 
 
-def unusual_days(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVITY) -> DataFrame:
+def unusual_days(
+    lines: DataFrame,
+    sensitivity: Sensitivity = DEFAULT_SENSITIVITY,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Days whose revenue, line count or discounts stray from that weekday in the weeks before.
 
-    Days without any sale between the first and the last trading day are judged as zeros. The
-    windows hold one row per day of the calendar.
+    Days without any sale between the first and the last trading day are judged as zeros. Holidays
+    are neither judged nor compared with. The windows hold one row per day of the calendar.
     """
     day = F.col("sale_date")
     measures = {
@@ -105,6 +120,7 @@ def unusual_days(lines: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVIT
     daily = (
         traded.withColumn("until", F.coalesce(F.date_sub(next_trade, 1), "trading_day"))
         .withColumn("sale_date", F.explode(F.sequence("trading_day", "until")))
+        .filter(calendar.holiday_name(day).isNull())
         .unpivot(["trading_day", "sale_date"], list(measures), "measure", "total")
         .withColumn("observed", or_zero(F.when(day == F.col("trading_day"), F.col("total"))))
     )

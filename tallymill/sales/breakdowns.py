@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.labels import label_up_to
 from tallymill.functions.numbers import money_mean, money_sum, ratio, rounded_percent, rounded_ratio
-from tallymill.operators.reshape import side_by_side
 from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
-from tallymill.sales.totals import member_totals, trade_totals
+from tallymill.sales.totals import member_totals, trade_totals, with_buyer
 from tallymill.warehouse.facts import dated
 
 PRODUCT_ATTRIBUTES = ("product_name", "category_l1", "brand")
@@ -21,22 +20,29 @@ STORE_CATEGORIES = {"Top Performer": 3, "Above Average": 7}
 
 
 def by_product(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Units, revenue and distinct customers per name, category and brand of product."""
-    described = products.select("product_id", *PRODUCT_ATTRIBUTES)
-    sold = lookup(lines, described, ["product_id"], "inner")
-    known = customers.select("customer_id", F.lit(True).alias("is_known"))
-    buyer = F.when(F.col("is_known"), F.col("customer_id")).alias("buyer")
-    return (
-        lookup(sold, known, ["customer_id"], keys_from=lines)
-        .groupBy(*PRODUCT_ATTRIBUTES, buyer)
-        .agg(F.sum("quantity_sold").alias("quantity"), F.sum("net_amount").alias("revenue"))
-        .groupBy(*PRODUCT_ATTRIBUTES)
+    """Units, revenue and distinct customers per name, category and brand of product.
+
+    Lines are summed per product and customer before any join. Products that are described alike
+    travel under a digest of their texts, and the texts are attached last.
+    """
+    texts = F.struct(*PRODUCT_ATTRIBUTES)
+    described = products.withColumn("article", F.unhex(F.md5(F.to_json(texts))))
+    sums = [F.sum(name).alias(name) for name in ("quantity_sold", "net_amount")]
+    bought = materialize(lines.groupBy("product_id", "customer_id").agg(*sums), "purchases")
+    sold = lookup(bought, described.select("product_id", "article"), ["product_id"], "inner")
+    totals = (
+        with_buyer(sold, customers, keys_from=bought)
+        .groupBy("article", "buyer")
+        .agg(*sums)
+        .groupBy("article")
         .agg(
-            F.sum("quantity").alias("total_quantity"),
-            money_sum("revenue").alias("total_revenue"),
+            F.sum("quantity_sold").alias("total_quantity"),
+            money_sum("net_amount").alias("total_revenue"),
             F.count("*").alias("unique_customers"),
         )
     )
+    articles = described.select("article", *PRODUCT_ATTRIBUTES).distinct()
+    return articles.join(totals, "article").drop("article")
 
 
 def by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -109,12 +115,25 @@ def store_ranking(lines: DataFrame, stores: DataFrame, customers: DataFrame) ->
     """Each store's figures on its dated lines, ranked by revenue, by floor space and by line value.
 
     Ranks look at the unrounded figures, and ties share one. They are taken in a single window,
-    which holds one row per physical store.
+    which holds one row per physical store. The lines are read once, and summed per basket.
     """
-    lines = dated(lines)
-    trading_days = lines.groupBy("store_id").agg(F.count_distinct("sale_date").alias("days"))
-    totals = trade_totals(lines, customers, ["store_id"])
-    figures = side_by_side(totals, trading_days, on=["store_id"]).join(stores, "store_id")
+    baskets = (
+        dated(lines)
+        .groupBy("store_id", "sale_date", "transaction_id", "customer_id")
+        .agg(F.count("*").alias("lines"), F.sum("net_amount").alias("net_amount"))
+    )
+    figures = (
+        with_buyer(baskets, customers, keys_from=lines)
+        .groupBy("store_id")
+        .agg(
+            F.sum("lines").alias("lines"),
+            money_sum("net_amount").alias("net_amount"),
+            F.count_distinct("transaction_id").alias("transactions"),
+            (F.count_distinct("buyer") + F.max(F.isnull("buyer").cast("int"))).alias("customers"),
+            F.count_distinct("sale_date").alias("days"),
+        )
+        .join(stores, "store_id")
+    )
     revenue, size = F.col("net_amount"), F.col("store_size_sqft").cast("long")
 
     def rank_by(figure: Column) -> Column:

@@ -16,19 +16,24 @@ from tallymill.functions.columns import add_up
 from tallymill.plans.scratch import materialize
 from tallymill.sales.customers import purchase_days
 
-TRAINING_SNAPSHOTS = 4
 LOOK_BACK_DAYS = (30, 90, 180, 365)
 
 
 def churn_probabilities(
-    lines: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int = 90
+    lines: DataFrame,
+    customers: DataFrame,
+    cutoff: date,
+    horizon_days: int = 90,
+    training_snapshots: int = 4,
 ) -> DataFrame:
     """One row per customer who had bought by the cutoff, with the prediction and the outcome.
 
     `churned` is only meaningful once the lines cover the horizon. If the history shows only one
-    of the two outcomes, everybody gets its smoothed frequency.
+    of the two outcomes, everybody gets its smoothed frequency. `training_snapshots` bounds the
+    labelled rows to that many per customer; each describes the customer's whole history until then.
     """
-    snapshots = _snapshots(purchase_days(lines, customers), cutoff, horizon_days)
+    days = [cutoff - timedelta(days=horizon_days * back) for back in range(training_snapshots + 1)]
+    snapshots = _snapshots(purchase_days(lines, customers), days, horizon_days)
     snapshots = materialize(snapshots, "churn")
     probability = _learn(snapshots.filter(F.col("snapshot") < cutoff))
     return snapshots.filter(F.col("snapshot") == cutoff).select(
@@ -53,9 +58,8 @@ def _learn(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-(log_odds + model.intercept)))
 
 
-def _snapshots(purchases: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def _snapshots(purchases: DataFrame, days: list[date], horizon_days: int) -> DataFrame:
     """One row per snapshot day and customer who had bought by then."""
-    days = [cutoff - timedelta(days=horizon_days * back) for back in range(TRAINING_SNAPSHOTS + 1)]
     age = F.datediff("snapshot", "sale_date")
     past_age = F.when(age >= 0, age)
     return (

@@ -7,33 +7,26 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import money_sum, or_zero
 from tallymill.operators.reshape import stack
-from tallymill.warehouse.calendar import Calendar
 
-SHAPE_WEEKS = 52
+# A week counts half as much toward the weekly shape after about half a year.
+SHAPE_DECAY = 0.975
 # In back-tests, slower decay did no better on average and worse after a change of season.
 WEEKLY_DECAY = 0.3
 HORIZON_DAYS = 28
 
 
-def relevant_days(cutoff: date, horizon_days: int = HORIZON_DAYS) -> Calendar:
-    """The days whose lines a forecast looks at; others need not be read."""
-    first_day = cutoff - timedelta(weeks=SHAPE_WEEKS) + timedelta(days=1)
-    return Calendar(first_day, cutoff + timedelta(days=horizon_days))
-
-
 def revenue_forecast(lines: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """One row per day after the cutoff: the forecast, a naive baseline and what really came in.
 
-    Each weekday's share of revenue is taken over the last year, which averages out noise. The
-    level is a mean of weekly revenue whose weights shrink with every week of age, so it follows
-    seasons quickly. The baseline repeats the last week before the cutoff. Lines after the cutoff
-    only fill `actual_revenue`. The windows hold one row per day of that year and the horizon.
+    All days up to the cutoff count, with weights that shrink with every week of age: slowly for
+    each weekday's share of revenue, which averages out noise, and fast for the level of weekly
+    revenue, so that it follows seasons. The baseline repeats the last week before the cutoff.
+    Lines after the cutoff only fill `actual_revenue`. The windows hold one row per day.
     """
-    span = relevant_days(cutoff, horizon_days)
     day = F.col("sale_date")
     ahead = lines.sparkSession.range(1, horizon_days + 1, numPartitions=1)
     coming_days = ahead.select(F.date_add(F.lit(cutoff), ahead.id.cast("int")).alias("sale_date"))
-    sold = lines.filter(day.between(span.first_day, span.last_day)).select(day, "net_amount")
+    sold = lines.filter(day <= cutoff + timedelta(days=horizon_days)).select(day, "net_amount")
     daily = stack([sold, coming_days]).groupBy(day).agg(money_sum("net_amount").alias("revenue"))
 
     is_past = day <= cutoff
@@ -42,7 +35,8 @@ def revenue_forecast(lines: DataFrame, cutoff: date, horizon_days: int = HORIZON
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday(day))
     weighted = F.sum(past_revenue * F.pow(WEEKLY_DECAY, weeks_old)).over(all_days)
     weights = (1 - F.pow(WEEKLY_DECAY, F.max(weeks_old).over(all_days) + 1)) / (1 - WEEKLY_DECAY)
-    share = F.try_divide(F.sum(past_revenue).over(same_weekday), F.sum(past_revenue).over(all_days))
+    faded = past_revenue * F.pow(SHAPE_DECAY, weeks_old)
+    share = F.try_divide(F.sum(faded).over(same_weekday), F.sum(faded).over(all_days))
     last_week = F.max(F.when(weeks_old == 0, F.col("revenue"))).over(same_weekday)
     return daily.select(
         day.alias("forecast_date"),

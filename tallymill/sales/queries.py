@@ -11,6 +11,7 @@ from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import read_table
 from tallymill.warehouse.dimensions import customer_members, product_members, store_members
 from tallymill.warehouse.facts import dated_sales_lines, sales_lines
+from tallymill.warehouse.load import Warehouse
 
 REPORT_DATE = date(2025, 7, 1)
 CHURN_CUTOFF = date(2025, 4, 1)
@@ -134,9 +135,7 @@ def customer_churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of forecast daily revenue, beside a naive baseline and what happened."""
-    staged = read_table(spark, data_dir, "stg_sales")
-    lines = dated_sales_lines(staged, forecast.relevant_days(FORECAST_CUTOFF))
-    return forecast.revenue_forecast(lines, FORECAST_CUTOFF)
+    return forecast.revenue_forecast(_dated_lines(spark, data_dir), FORECAST_CUTOFF)
 
 
 def sales_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +143,18 @@ def sales_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_flags(_lines(spark, data_dir))
 
 
+def keyed_sales_typing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed lines whose price or quantity is far from what the tills record for the product."""
+    typed = sales_lines(read_table(spark, data_dir, "keyed_sales"))
+    return anomalies.unusual_lines(typed, trusted=_lines(spark, data_dir)).drop("scope")
+
+
+def holiday_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the stored calendar with its sales; holidays are set against ordinary days."""
+    days = Warehouse(spark, scratch_folder(spark, "warehouse")).load_calendar(REPORT_DATE)
+    return trends.holiday_sales(_dated_lines(spark, data_dir), days)
+
+
 def sales_distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated customers per day, month, year and overall, from stored daily sketches."""
     table = StoredTable(spark, scratch_folder(spark, "daily-customers"))

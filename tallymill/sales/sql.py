@@ -221,3 +221,20 @@ SELECT key_column, count(*) AS distinct_keys, min(n) AS min_rows, max(n) AS max_
        min(n) / max(n) AS balance_ratio
 FROM sizes GROUP BY ALL
 """
+
+HOLIDAY_SALES_CALENDAR = f"""{WITH_LINES},
+days AS (
+    SELECT d::DATE AS date_actual, count(sale_date) AS line_count, coalesce(sum(net), 0) AS net_sales,
+           CASE strftime(d, '%m-%d') WHEN '01-01' THEN 'New Year' WHEN '05-01' THEN 'May Day'
+                                     WHEN '12-25' THEN 'Christmas Day' END AS holiday_name
+    FROM generate_series(DATE '2020-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS series(d)
+    LEFT JOIN dated ON sale_date = d::DATE GROUP BY d)
+SELECT date_actual, holiday_name IS NOT NULL AS is_holiday, holiday_name, line_count, net_sales,
+       usual_sales, if(usual_sales > 0, net_sales / usual_sales, NULL) AS sales_ratio
+FROM (
+    SELECT *, (
+        SELECT avg(other.net_sales) FROM days other
+        WHERE days.holiday_name IS NOT NULL AND other.holiday_name IS NULL AND other.line_count > 0
+          AND days.date_actual - other.date_actual IN (7, 14, 21, 28)) AS usual_sales
+    FROM days)
+"""

@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import money_sum
 from tallymill.operators.reshape import side_by_side
+from tallymill.operators.skew import lookup
+
+
+def with_buyer(rows: DataFrame, customers: DataFrame, keys_from: DataFrame) -> DataFrame:
+    """Add `buyer`: the `customer_id` if the dimension knows it, else null.
+
+    `keys_from` is as in `operators.skew.lookup`.
+    """
+    known = customers.select("customer_id", F.col("customer_id").alias("buyer"))
+    return lookup(rows, known, ["customer_id"], keys_from=keys_from)
 
 
 def trade_totals(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_type, month_name
-from tallymill.functions.numbers import growth_percent, money_sum, ratio, rounded_ratio
+from tallymill.functions.numbers import growth_percent, money_sum, or_zero, ratio, rounded_ratio
 from tallymill.sales.breakdowns import PRODUCT_ATTRIBUTES
 from tallymill.sales.totals import trade_totals
 from tallymill.warehouse.facts import dated
@@ -87,3 +87,31 @@ def product_growth(lines: DataFrame, products: DataFrame) -> DataFrame:
             growth_percent("quantity", "earlier_quantity").alias("quantity_growth_percent"),
         )
     )
+
+
+def holiday_sales(lines: DataFrame, days: DataFrame, compared_weeks: int = 4) -> DataFrame:
+    """Each day of the date dimension with its lines and sales, 0 without trade.
+
+    A holiday's `usual_sales` is the mean of the same weekday in the weeks before it, of those days
+    that had trade and were no holidays themselves.
+    """
+    traded = lines.groupBy(F.col("sale_date").alias("date_actual")).agg(
+        F.count("*").alias("line_count"), money_sum("net_amount").alias("net_sales")
+    )
+    day, is_holiday, net = F.col("date_actual"), F.col("is_holiday"), F.col("net_sales")
+    earlier = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-compared_weeks, -1)
+    ordinary = F.when(~is_holiday, net)
+    usual = F.when(is_holiday, ratio(F.sum(ordinary).over(earlier), F.count(ordinary).over(earlier)))
+    return (
+        days.filter(day.isNotNull())
+        .join(traded, "date_actual", "left")
+        .select(
+            day,
+            is_holiday,
+            "holiday_name",
+            or_zero("line_count").alias("line_count"),
+            or_zero(net).alias("net_sales"),
+            usual.alias("usual_sales"),
+            F.when(usual > 0, or_zero(net) / usual).alias("sales_ratio"),
+        )
+    )

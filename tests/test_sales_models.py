@@ -105,3 +105,26 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
 def test_few_realistic_lines_are_flagged(spark, sample_dir):
     flagged = queries.sales_anomaly_flags(spark, sample_dir).filter("scope = 'line'").count()
     assert 0 < flagged < 0.01 * read_table(spark, sample_dir, "stg_sales").count()
+
+
+def test_even_the_oldest_history_has_a_say_in_the_forecast(spark):
+    cutoff = date(2024, 6, 3)
+    rows = [sale(cutoff), sale(cutoff - timedelta(weeks=150, days=6))]
+    forecast = revenue_forecast(sales_lines(table(spark, "stg_sales", rows)), cutoff, 7)
+    revenues = [revenue for _, revenue in tuples(forecast, "forecast_date", "forecast_revenue")]
+    assert 0 == revenues[1] < revenues[0] < revenues[6] / 10
+
+
+def test_a_closed_holiday_is_no_anomaly(spark):
+    days = [date(2024, 10, 1) + timedelta(days=ahead) for ahead in range(100)]
+    rows = [sale(day) for day in days if day != date(2024, 12, 25)]
+    assert anomaly_flags(sales_lines(table(spark, "stg_sales", rows))).isEmpty()
+
+
+def test_typed_lines_are_judged_by_the_tills_habits(spark, tmp_path):
+    day = date(2024, 1, 5)
+    typed = [*[sale(day, unit_price="100")] * 20, sale(day, quantity="22"), sale(day, unit_price="8")]
+    for name, rows in (("stg_sales", [sale(day)] * 10), ("keyed_sales", typed)):
+        table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    flags = queries.keyed_sales_typing_errors(spark, str(tmp_path))
+    assert tuples(flags.groupBy("reason").count()) == [("price_high", 20), ("quantity_high", 1)]
