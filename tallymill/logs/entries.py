@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import sorted_list_of
 from tallymill.functions.numbers import floor_div
 from tallymill.logs.lines import parse_lines
+from tallymill.plans.scratch import materialize
 
 BLOCK_LINES = 4_000
 
+_TILE_LINES = 64
+
 
 def error_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per entry in which any line contains 'ERROR', with its whole text.
@@ -16,22 +19,20 @@ def error_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     An entry runs from its first line to the next entry or the end of the file. Lines before a
     file's first entry form an entry without time and level.
 
-    A line is wanted if an error lies between the entry starts on either side of it. Only wanted
-    lines are gathered, so nothing meets in one task that is not part of one result row.
+    The wanted line ranges are worked out from line numbers alone. Only then is their text
+    fetched, so no text is sorted, and none meets in one task that is not part of one result row.
     """
     line_no = F.col("line_no")
-    marks = {
-        "start": F.when(F.col("logged_at").isNotNull(), line_no),
-        "error": F.when(F.col("has_error"), line_no),
-    }
-    marked = parse_lines(lines).withColumns({**marks, "block": floor_div(line_no, block_lines)})
-    error_so_far = F.col("last_error") >= F.coalesce("last_start", "last_error")
-    error_to_come = F.col("next_error") < F.coalesce("next_start", F.col("next_error") + 1)
+    wanted = materialize(_error_ranges(lines, block_lines), "error-ranges")
+    fetched = (
+        lines.withColumn("tile", floor_div(line_no, _TILE_LINES))
+        .join(wanted, ["file_name", "tile"])
+        .filter(line_no.between(F.col("first"), F.col("last")))
+    )
     texts = sorted_list_of(F.struct(line_no, "line_text"))["line_text"]
     return (
-        _with_nearest(marked, list(marks))
-        .filter(error_so_far | error_to_come)
-        .groupBy("file_name", "last_start")
+        parse_lines(fetched)
+        .groupBy("file_name", "entry")
         .agg(
             F.min(line_no).alias("line_no"),
             F.max("logged_at").alias("logged_at"),
@@ -39,36 +40,47 @@ def error_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
             F.count("*").alias("line_count"),
             F.array_join(texts, "\n").alias("entry_text"),
         )
-        .drop("last_start")
+        .drop("entry")
     )
 
 
-def _with_nearest(lines: DataFrame, marks: list[str]) -> DataFrame:
-    """Add the file's last mark up to each line and its next one after it, for each kind of mark.
+def _error_ranges(lines: DataFrame, block_lines: int) -> DataFrame:
+    """The `first` and `last` line, within each `tile` of lines, of every `entry` with an error.
 
-    A huge file is never in one task: a line looks within its block, and beyond that at what the
-    other blocks hold, which is worked out from one row per block.
+    A huge file is never in one task: a line looks for its entry's start within its block, and
+    beyond that at what earlier blocks hold, which is worked out from one row per block.
     """
-    start, here = Window.unboundedPreceding, Window.currentRow
-    file, block = Window.partitionBy("file_name"), Window.partitionBy("file_name", "block")
-    # Looking ahead is done in reverse order, since Spark recomputes a shrinking frame for each row.
-    earlier_blocks = file.orderBy("block").rowsBetween(start, -1)
-    later_blocks = file.orderBy(F.desc("block")).rowsBetween(start, -1)
-    lines_so_far = block.orderBy("line_no").rowsBetween(start, here)
-    later_lines = block.orderBy(F.desc("line_no")).rowsBetween(start, -1)
-
-    elsewhere = lines.groupBy("file_name", "block").agg(
-        *[F.max(F.max(mark)).over(earlier_blocks).alias(f"earlier_{mark}") for mark in marks],
-        *[F.min(F.min(mark)).over(later_blocks).alias(f"later_{mark}") for mark in marks],
+    line_no = F.col("line_no")
+    marks = parse_lines(lines).select(
+        "file_name",
+        line_no,
+        floor_div(line_no, block_lines).alias("block"),
+        F.when(F.col("logged_at").isNotNull(), line_no).alias("start"),
+        "has_error",
     )
-    return lines.join(elsewhere, ["file_name", "block"]).select(
-        *lines.columns,
-        *[
-            F.coalesce(F.max(mark).over(lines_so_far), f"earlier_{mark}").alias(f"last_{mark}")
-            for mark in marks
-        ],
-        *[
-            F.coalesce(F.min(mark).over(later_lines), f"later_{mark}").alias(f"next_{mark}")
-            for mark in marks
-        ],
+    so_far = Window.partitionBy("file_name", "block").orderBy(line_no)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = (
+        marks.withColumn("start", F.max("start").over(so_far))
+        .groupBy("file_name", "block", "start", floor_div(line_no, _TILE_LINES).alias("tile"))
+        .agg(
+            F.min(line_no).alias("first"),
+            F.max(line_no).alias("last"),
+            F.bool_or("has_error").alias("has_error"),
+        )
     )
+    # An entry without an error is settled, unless it may reach into another block.
+    last_start = F.max("start").over(Window.partitionBy("file_name", "block"))
+    is_faulty = F.bool_or("has_error").over(Window.partitionBy("file_name", "block", "start"))
+    matters = is_faulty | F.isnull("start") | (F.col("start") == last_start)
+    ranges = materialize(ranges.withColumn("matters", matters).filter("matters"), "line-ranges")
+
+    earlier = Window.partitionBy("file_name").orderBy("block")
+    carried = F.max(F.max("start")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    carries = ranges.groupBy("file_name", "block").agg(carried.alias("carried"))
+    # A struct, so that the lines before a file's first start share a key that joins.
+    entry = F.struct(F.coalesce("start", "carried").alias("start"))
+    placed = ranges.join(carries, ["file_name", "block"]).withColumn("entry", entry)
+    faulty = placed.filter("has_error").select("file_name", "entry").distinct()
+    wanted = placed.join(faulty, ["file_name", "entry"], "left_semi")
+    return wanted.select("file_name", "entry", "tile", "first", "last")
