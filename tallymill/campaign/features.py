@@ -8,7 +8,7 @@ from tallymill.functions.labels import first_match, label_up_to
 from tallymill.functions.numbers import finite, or_zero
 from tallymill.functions.text import matches
 from tallymill.operators.reshape import require_columns
-from tallymill.sources.formats import read_headed_csv
+from tallymill.sources.formats import CsvPath, read_headed_csv
 from tallymill.sources.schemas import TABLES
 
 CAMPAIGN_YEAR = 2024
@@ -20,7 +20,7 @@ AGE_GROUPS = {"Young": 30, "Middle-Aged": 45, "Senior": 60, "Elder": 100}
 """The highest age of each group."""
 
 
-def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+def read_profiles(spark: SparkSession, path: CsvPath) -> DataFrame:
     """Profiles from tab-separated text with a header. A missing column raises at once."""
     return read_headed_csv(spark, path, TABLES["campaign_customers"], sep="\t")
 

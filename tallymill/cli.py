@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -19,7 +20,7 @@ from tallymill.retail.etl import run_orders_etl
 from tallymill.services.responses import read_landed_calls
 from tallymill.services.snapshot import refresh_snapshot
 from tallymill.session import build_session
-from tallymill.sources.formats import write_files
+from tallymill.sources.formats import CsvPath, SingleLineCsv, write_files
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.tables import stream_table
 from tallymill.streaming.performance import Latency, Throughput
@@ -30,8 +31,9 @@ from tallymill.streaming.topics import TickIngest
 from tallymill.streaming.windows import PriceSessions, TumblingWindows
 from tallymill.taxi.trips import run_trip_preparation
 from tallymill.titles.etl import run_cleaning_etl
+from tallymill.titles.performance import report_load_performance
 from tallymill.warehouse.load import Warehouse
-from tallymill.warehouse.staging import read_deliveries
+from tallymill.warehouse.staging import DELIVERIES, read_deliveries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -75,16 +77,32 @@ def find_queries() -> dict[str, Query]:
     }
 
 
+def _csv(options: argparse.Namespace, argument: str) -> CsvPath:
+    path = getattr(options, argument)
+    return SingleLineCsv(path) if argument in options.single_line else path
+
+
 def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the sales warehouse in full from a folder with the four CSV deliveries."""
     now = datetime.now(UTC).replace(tzinfo=None)
-    feeds = read_deliveries(spark, options.deliveries, now)
+    feeds = read_deliveries(spark, options.deliveries, now, options.single_line)
     return Warehouse(spark, options.out).load_all(feeds, now.date(), options.run_id)
 
 
+def _load_night(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add a folder of four CSV deliveries, known by its ISO time, to the warehouse exactly once."""
+    delivered_at = datetime.fromisoformat(options.delivered_at)
+    feeds = read_deliveries(spark, options.deliveries, delivered_at, options.single_line)
+    warehouse = Warehouse(spark, options.out)
+    staged = warehouse.load_staging(feeds)
+    warehouse.load_calendar(datetime.now(UTC).date())
+    warehouse.load_night(staged, options.run_id)
+    return warehouse.contents()
+
+
 def _daily_run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Stage, judge and analyse the three commerce sources for one day."""
-    paths = {"web": options.web, "retail": options.retail, "products": options.products}
+    paths = {name: _csv(options, name) for name in ("web", "retail", "products")}
     day = date.fromisoformat(options.day)
     result = DailyRun(spark, paths, options.out, day).run(options.run_id)
     if result.first().status == FAILED:
@@ -94,23 +112,25 @@ def _daily_run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load_orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean and publish a CSV export of order lines."""
-    return run_orders_etl(spark, options.export, options.out, options.run_id)
+    return run_orders_etl(spark, _csv(options, "export"), options.out, options.run_id)
 
 
 def _report_completed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Extract completed transactions, and report their revenue and the customers per city."""
-    paths = (options.transactions, options.customers)
+    paths = (_csv(options, "transactions"), _csv(options, "customers"))
     return run_completed_report(spark, *paths, options.out, options.run_id)
 
 
 def _prepare_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean a CSV of taxi trips and add their features."""
-    return run_trip_preparation(spark, options.trips, options.out, options.run_id)
+    return run_trip_preparation(spark, _csv(options, "trips"), options.out, options.run_id)
 
 
 def _clean_titles(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Validate, clean and score a CSV catalogue of titles."""
-    return run_cleaning_etl(spark, options.catalogue, options.out, run_id=options.run_id)
+    """Validate, clean and score a CSV catalogue of titles, and report on the load's speed."""
+    run_id = options.run_id or uuid.uuid4().hex[:12]
+    run_cleaning_etl(spark, _csv(options, "catalogue"), options.out, run_id=run_id)
+    return report_load_performance(spark, options.out, run_id)
 
 
 def _refresh_countries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -124,22 +144,28 @@ def _analyse_logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Back up a CSV or JSON copy of one of the raw tables, convert it to Parquet and verify it."""
-    dataset = TextDataset(options.table, options.path, options.format, TABLES[options.table])
+    """Back up a csv, json or json-array copy of a raw table, and convert it to verified Parquet."""
+    name = options.table
+    dataset = TextDataset(name, _csv(options, "path"), options.format, TABLES[name])
     return Migration(spark, [dataset], options.out).run(options.run_id)
 
 
-# Each job with the names of its positional arguments.
+# Each job with the names of its positional arguments, and of its CSV inputs.
 JOBS = {
-    "load-warehouse": (_load_warehouse, ["deliveries"]),
-    "daily-run": (_daily_run, ["day", "web", "retail", "products"]),
-    "load-orders": (_load_orders, ["export"]),
-    "report-completed": (_report_completed, ["transactions", "customers"]),
-    "prepare-trips": (_prepare_trips, ["trips"]),
-    "clean-titles": (_clean_titles, ["catalogue"]),
-    "refresh-countries": (_refresh_countries, ["calls"]),
-    "analyse-logs": (_analyse_logs, ["logs"]),
-    "migrate": (_migrate, ["table", "format", "path"]),
+    "load-warehouse": (_load_warehouse, ["deliveries"], list(DELIVERIES)),
+    "load-night": (_load_night, ["deliveries", "delivered_at"], list(DELIVERIES)),
+    "daily-run": (_daily_run, ["day", "web", "retail", "products"], ["web", "retail", "products"]),
+    "load-orders": (_load_orders, ["export"], ["export"]),
+    "report-completed": (
+        _report_completed,
+        ["transactions", "customers"],
+        ["transactions", "customers"],
+    ),
+    "prepare-trips": (_prepare_trips, ["trips"], ["trips"]),
+    "clean-titles": (_clean_titles, ["catalogue"], ["catalogue"]),
+    "refresh-countries": (_refresh_countries, ["calls"], []),
+    "analyse-logs": (_analyse_logs, ["logs"], []),
+    "migrate": (_migrate, ["table", "format", "path"], ["path"]),
 }
 
 
@@ -161,7 +187,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, _ = JOBS[options.command]
+    job, *_ = JOBS[options.command]
     job(spark, options).show()
 
 
@@ -184,12 +210,20 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at an interval, such as "30 seconds"')
     stream.set_defaults(run=_run_stream)
 
-    for name, (job, arguments) in JOBS.items():
+    for name, (job, arguments, csv_inputs) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for argument in arguments:
             command.add_argument(argument)
         command.add_argument("--out", required=True, help="the folder of the job's tables")
         command.add_argument("--run-id", help="repeat it after a failure to continue that run")
+        if csv_inputs:
+            command.add_argument(
+                "--single-line",
+                nargs="+",
+                default=[],
+                choices=csv_inputs,
+                help="CSV inputs without a line break in any field; many tasks can share their files",
+            )
         command.set_defaults(run=_run_job)
     return parser
 

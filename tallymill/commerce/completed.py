@@ -8,7 +8,7 @@ from tallymill.functions.parsing import parse_amount
 from tallymill.operators.reshape import stack_labelled
 from tallymill.plans.runlog import Figures, LoggedRun
 from tallymill.sources import files
-from tallymill.sources.formats import read_headed_csv
+from tallymill.sources.formats import CsvPath, read_headed_csv
 from tallymill.sources.stored import StoredTable
 
 
@@ -30,8 +30,8 @@ def rows_per_city(customers: DataFrame) -> DataFrame:
 
 def run_completed_report(
     spark: SparkSession,
-    transactions_path: str,
-    customers_path: str,
+    transactions_path: CsvPath,
+    customers_path: CsvPath,
     output_dir: str,
     run_id: str | None = None,
 ) -> DataFrame:
@@ -45,11 +45,11 @@ def run_completed_report(
         for name in ("completed_transactions", "revenue_summary", "city_report")
     )
 
-    def check(path: str) -> Figures:
-        files.require(spark, path)
-        return {"records": spark.read.text(path).count()}
+    def check(path: CsvPath) -> Figures:
+        files.require(spark, str(path))
+        return {"records": spark.read.text(str(path)).count()}
 
-    def read_as_text(path: str, *needed: str) -> DataFrame:
+    def read_as_text(path: CsvPath, *needed: str) -> DataFrame:
         return read_headed_csv(spark, path, dict.fromkeys(needed, "string"))
 
     def write_extract() -> DataFrame:

@@ -13,7 +13,7 @@ from tallymill.commerce.products import product_performance, product_references
 from tallymill.plans.runlog import FAILED, SUCCESS, Figures, LoggedRun
 from tallymill.plans.together import run_together
 from tallymill.quality import gate
-from tallymill.sources import files
+from tallymill.sources.formats import CsvPath
 from tallymill.sources.schemas import ddl
 from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import literal_rows
@@ -35,7 +35,7 @@ class DailyRun:
     """One day's run. `paths` has the CSV of the sources 'web', 'retail' and 'products'."""
 
     spark: SparkSession
-    paths: Mapping[str, str]
+    paths: Mapping[str, CsvPath]
     output_dir: str
     day: date
     thresholds: gate.Thresholds = gate.DEFAULT_THRESHOLDS
@@ -78,9 +78,9 @@ class DailyRun:
         return literal_rows(self.spark, [result], _RESULT_SCHEMA)
 
     def check_sources(self) -> Figures:
-        """Find out which sources have been delivered."""
-        missing = [name for name, path in self.paths.items() if not files.exists(self.spark, path)]
-        return {"missing": missing, "rate": 1 - len(missing) / len(ingest.SOURCES)}
+        """Find out which sources have been delivered with all their columns."""
+        errors = ingest.unreadable_sources(self.spark, self.paths)
+        return {"errors": errors, "rate": 1 - len(errors) / len(ingest.SOURCES)}
 
     def ingest(self) -> Figures:
         """Stage every source that can be read."""

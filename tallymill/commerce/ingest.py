@@ -20,7 +20,7 @@ from tallymill.plans.runlog import describe_error
 from tallymill.plans.together import run_together
 from tallymill.quality.gate import Dataset
 from tallymill.retail.lines import HEADER_ALIASES, with_dates
-from tallymill.sources.formats import read_headed_csv
+from tallymill.sources.formats import CsvPath, read_headed_csv
 from tallymill.sources.schemas import TABLES, Columns
 from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import literal_rows
@@ -129,28 +129,43 @@ def staged_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable
     return StoredTable(spark, f"{output_dir}/staged_{name}")
 
 
-def stage_sources(spark: SparkSession, paths: Mapping[str, str], output_dir: str) -> dict[str, str]:
+def unreadable_sources(spark: SparkSession, paths: Mapping[str, CsvPath]) -> dict[str, str]:
+    """The errors, by source, of deliveries that are absent or whose header lacks a column."""
+    return _errors_by_source(spark, paths, lambda _name, _raw: None)
+
+
+def stage_sources(
+    spark: SparkSession, paths: Mapping[str, CsvPath], output_dir: str
+) -> dict[str, str]:
     """Replace each source's staging table from its headed CSV; return the errors by source.
 
     A source that fails keeps its earlier table and does not hold up the others.
     """
 
-    def stage(name: str) -> str | None:
+    def stage(name: str, raw: DataFrame) -> None:
+        staged_table(spark, output_dir, name).replace(SOURCES[name].standardise(raw))
+
+    return _errors_by_source(spark, paths, stage)
+
+
+def _errors_by_source(
+    spark: SparkSession, paths: Mapping[str, CsvPath], use: Callable[[str, DataFrame], None]
+) -> dict[str, str]:
+    def attempt(name: str) -> str | None:
         source = SOURCES[name]
         try:
-            raw = read_headed_csv(spark, paths[name], source.columns, source.aliases)
-            staged_table(spark, output_dir, name).replace(source.standardise(raw))
+            use(name, read_headed_csv(spark, paths[name], source.columns, source.aliases))
         except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
-            _log.error("source %s was not staged: %s", name, describe_error(error))
+            _log.error("source %s failed: %s", name, describe_error(error))
             return describe_error(error)
         return None
 
-    errors = run_together(spark, [partial(stage, name) for name in paths])
+    errors = run_together(spark, [partial(attempt, name) for name in paths])
     return {name: error for name, error in zip(paths, errors) if error}
 
 
 def ingest_sources(
-    spark: SparkSession, paths: Mapping[str, str], output_dir: str, run_date: date
+    spark: SparkSession, paths: Mapping[str, CsvPath], output_dir: str, run_date: date
 ) -> DataFrame:
     """Stage the sources, given as CSV paths by name, and log and return one row on each.
 

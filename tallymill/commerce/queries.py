@@ -3,17 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.commerce import products, profiles
 from tallymill.commerce.ingest import SOURCES
 from tallymill.commerce.insights import publish_insights
 from tallymill.plans.scratch import scratch_folder
 from tallymill.quality import gate
+from tallymill.quality.drift import column_drift
 from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import read_table
 
 RUN_DATE = date(2025, 7, 1)
 PREVIOUS_RUN_DATE = date(2025, 1, 1)
+RECENT_SINCE = date(2025, 6, 1)
 
 
 def _standardised(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +68,13 @@ def customer_segment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer segments with their shares and advice, as put into the insights report."""
     scored = profiles.customer_profiles(_purchases(spark, data_dir), RUN_DATE)
     return publish_insights(scored, scratch_folder(spark, "commerce"), RUN_DATE)
+
+
+def web_data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values and gaps of recent web transactions have moved from all others."""
+    return column_drift(
+        _standardised(spark, data_dir, "web"),
+        is_recent=F.col("transaction_date") >= RECENT_SINCE,
+        numbers=["quantity", "unit_price", "total_amount"],
+        texts=["status", "category", "sales_region", "payment_method"],
+    )

@@ -128,3 +128,31 @@ FROM (SELECT customer_segment, count(*) AS customer_count,
              avg(total_orders) AS avg_orders_per_customer
       FROM ({CUSTOMER_360}) GROUP BY customer_segment)
 """
+
+
+def _drift(name: str, is_text: bool) -> str:
+    counted = "{}" if is_text else "sum({}) OVER (ORDER BY value)"
+    old, new = (f"{counted.format(side)} / nullif(sum({side}) OVER (), 0)" for side in "ab")
+    return f"""
+    SELECT '{name}' AS column_name,
+           (SELECT avg(({name} IS NULL)::INT) FROM sides WHERE NOT recent) AS baseline_null_share,
+           (SELECT avg(({name} IS NULL)::INT) FROM sides WHERE recent) AS recent_null_share,
+           {"sum(gap) / 2" if is_text else "max(gap)"} AS distance,
+           {"count(*) FILTER (a = 0)" if is_text else "NULL::BIGINT"} AS new_values
+    FROM (
+        SELECT a, abs({old} - {new}) AS gap
+        FROM (SELECT {name} AS value, count_if(NOT recent) AS a, count_if(recent) AS b
+              FROM sides WHERE {name} IS NOT NULL GROUP BY value))"""
+
+
+_DRIFTS = [
+    *[_drift(name, False) for name in ("quantity", "unit_price", "total_amount")],
+    *[_drift(name, True) for name in ("status", "category", "sales_region", "payment_method")],
+]
+
+WEB_DATA_DRIFT = f"""{WITH_SOURCES},
+sides AS (SELECT *, coalesce(transaction_date >= '2025-06-01', false) AS recent FROM web)
+SELECT *, coalesce(greatest(distance, abs(baseline_null_share - recent_null_share)) > 0.1, false)
+           AS drifted
+FROM ({" UNION ALL ".join(_DRIFTS)})
+"""

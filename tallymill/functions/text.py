@@ -35,9 +35,10 @@ def title_case(text: ColumnOrName) -> Column:
     def capitalise(run: Column) -> Column:
         first = F.substring(run, 1, 1)
         # The run is lowered as a whole, because a Greek sigma depends on what precedes it.
-        return F.concat(F.upper(first), F.substr(F.lower(run), F.length(F.lower(first)) + 1))
+        rest = F.substr(F.lower(run), F.length(F.lower(first)) + 1)
+        return F.when(first.rlike(r"\p{LC}"), F.concat(F.upper(first), rest)).otherwise(run)
 
-    runs = F.regexp_extract_all(text, F.lit(r"\p{LC}++\P{LC}*+|\P{LC}++"), 0)
+    runs = F.regexp_extract_all(text, F.lit(r"\p{LC}++|\P{LC}++"), 0)
     return F.array_join(F.transform(runs, capitalise), "")
 
 

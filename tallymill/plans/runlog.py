@@ -131,9 +131,13 @@ def describe_error(error: BaseException) -> str:
     return f"{type(error).__name__}: {message}"
 
 
-def read_run_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All entries that runs have logged in the output folder, failures included."""
-    reader = spark.read.schema(_ENTRY_SCHEMA).option("recursiveFileLookup", "true")
+def read_run_log(spark: SparkSession, output_dir: str, figures: str | None = None) -> DataFrame:
+    """All entries that runs have logged in the output folder, failures included.
+
+    `figures` is the schema of further figures to read, such as "skipped bigint".
+    """
+    schema = f"{_ENTRY_SCHEMA}, figures struct<{figures}>" if figures else _ENTRY_SCHEMA
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
     return reader.json(f"{output_dir}/run_log")
 
 

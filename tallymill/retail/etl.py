@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans.runlog import LoggedRun
 from tallymill.retail import reports
 from tallymill.retail.lines import HEADER_ALIASES, enrich
-from tallymill.sources.formats import read_headed_csv
+from tallymill.sources.formats import CsvPath, read_headed_csv
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.stored import StoredTable
 
@@ -18,7 +18,7 @@ VIEWS = {
 
 def run_orders_etl(
     spark: SparkSession,
-    export_path: str,
+    export_path: CsvPath,
     output_dir: str,
     run_id: str | None = None,
     encoding: str = "UTF-8",

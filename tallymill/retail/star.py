@@ -1,5 +1,6 @@
 """Split the flat export of order lines into five dimensions and a fact table."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from tallymill.plans.together import run_together
 from tallymill.quality.integrity import BrokenRelationError, Relation, check_relations
 from tallymill.retail.lines import with_dates
 from tallymill.sources.schemas import TABLES, Columns
-from tallymill.sources.stored import StoredTable, replace_together
+from tallymill.sources.stored import StoredTable, prepare_together
 from tallymill.warehouse.calendar import describe_days
 
 
@@ -81,7 +82,8 @@ class StarSchema:
         """Rebuild all tables from raw order lines, and return their row counts and relations.
 
         Lines that lack a required value are set aside with the names of what is missing.
-        Raises BrokenRelationError if a fact refers to a member that was not stored.
+        If a fact refers to a member that was not written, BrokenRelationError is raised and all
+        tables stay as they were.
         """
         declared = {name: F.col(name).cast(kind) for name, kind in TABLES["retail_orders"].items()}
         orders = orders.withColumns(declared)
@@ -91,25 +93,17 @@ class StarSchema:
         tables = {name: _members(lines, members) for name, members in DIMENSIONS.items()}
         tables[DATES] = _days(lines)
         tables[REJECTED] = orders.filter(is_incomplete).withColumn("missing", labels_where(lacks))
-        contents = [(self.table(name), rows) for name, rows in tables.items()]
         with LoggedRun(self.spark, self.folder, run_id) as run:
-            run.step("dimensions", lambda: replace_together(self.spark, contents))
-            run.step("facts", lambda: self.table(FACTS).replace(self._facts(lines)))
-            return run.stage("verify", self._verify)
+            return run.stage("load", lambda: self._replace_verified(tables, lines))
 
     def row_counts(self) -> DataFrame:
         """One row per table, with its `row_count`."""
-        return stack(
-            self.table(name)
-            .read()
-            .agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name in (*DIMENSIONS, DATES, FACTS, REJECTED)
-        )
+        return _row_counts(self._stored())
 
     def relations(self) -> DataFrame:
         """The six foreign keys of the facts, each with its number of `unresolved` keys."""
-        dimensions = {name: self.table(name).read() for name in (*DIMENSIONS, DATES)}
-        return check_relations(self.table(FACTS).read(), RELATIONS, dimensions)
+        stored = self._stored()
+        return check_relations(stored[FACTS], RELATIONS, stored)
 
     def described_facts(self) -> DataFrame:
         """The facts with the customer's and product's name and the order's fiscal quarter."""
@@ -122,28 +116,51 @@ class StarSchema:
         }
         return lookup_each(self.table(FACTS).read(), members)
 
-    def _facts(self, lines: DataFrame) -> DataFrame:
-        keyed = lines
-        for name, (key, identity, _, nulls_match) in DIMENSIONS.items():
-            members = self.table(name).read().select(key, *identity)
-            keyed = lookup(keyed, members, identity, nulls_match=nulls_match, keys_from=lines)
-        return keyed.withColumns(
-            {
-                "order_date_key": date_key("order_date"),
-                "ship_date_key": date_key("ship_date"),
-                "ship_days": F.datediff("ship_date", "order_date"),
-                "discount_rate": finite("discount_rate"),
-                "cost_amount": F.col("sales_amount") - F.col("profit_amount"),
-            }
-        ).select(*[F.col(name).cast(kind) for name, kind in FACT_COLUMNS.items()])
-
-    def _verify(self) -> Figures:
-        checks = [self.relations().collect, self.row_counts().collect]
-        relations, counts = run_together(self.spark, checks)
-        broken = [relation.column_name for relation in relations if relation.unresolved]
-        if broken:
-            raise BrokenRelationError(f"keys without a member in {', '.join(broken)}")
-        return {"row_counts": dict(counts), "relations": [each.asDict() for each in relations]}
+    def _stored(self) -> dict[str, DataFrame]:
+        return {name: self.table(name).read() for name in (*DIMENSIONS, DATES, FACTS, REJECTED)}
+
+    def _replace_verified(self, tables: Mapping[str, DataFrame], lines: DataFrame) -> Figures:
+        contents = [(self.table(name), rows) for name, rows in tables.items()]
+        drafts = prepare_together(self.spark, contents)
+        written = {name: draft.rows for name, draft in zip(tables, drafts)}
+        facts = self.table(FACTS).prepare_replacement(_facts(lines, written))
+        figures = _verify({**written, FACTS: facts.rows})
+        for draft in (*drafts, facts):
+            draft.publish()
+        return figures
+
+
+def _facts(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    keyed = lines
+    for name, (key, identity, _, nulls_match) in DIMENSIONS.items():
+        members = tables[name].select(key, *identity)
+        keyed = lookup(keyed, members, identity, nulls_match=nulls_match, keys_from=lines)
+    return keyed.withColumns(
+        {
+            "order_date_key": date_key("order_date"),
+            "ship_date_key": date_key("ship_date"),
+            "ship_days": F.datediff("ship_date", "order_date"),
+            "discount_rate": finite("discount_rate"),
+            "cost_amount": F.col("sales_amount") - F.col("profit_amount"),
+        }
+    ).select(*[F.col(name).cast(kind) for name, kind in FACT_COLUMNS.items()])
+
+
+def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+
+
+def _verify(tables: Mapping[str, DataFrame]) -> Figures:
+    facts = tables[FACTS]
+    checks = [check_relations(facts, RELATIONS, tables).collect, _row_counts(tables).collect]
+    relations, counts = run_together(facts.sparkSession, checks)
+    broken = [relation.column_name for relation in relations if relation.unresolved]
+    if broken:
+        raise BrokenRelationError(f"keys without a member in {', '.join(broken)}")
+    return {"row_counts": dict(counts), "relations": [each.asDict() for each in relations]}
 
 
 def _members(lines: DataFrame, members: Members) -> DataFrame:

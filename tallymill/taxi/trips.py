@@ -8,7 +8,7 @@ from tallymill.functions.labels import code_name
 from tallymill.functions.parsing import parse_time
 from tallymill.operators.reshape import finite_only, with_columns_once
 from tallymill.plans.runlog import Figures, LoggedRun
-from tallymill.sources.formats import read_headed_csv
+from tallymill.sources.formats import CsvPath, read_headed_csv
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.stored import StoredTable
 
@@ -59,15 +59,14 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 
 def run_trip_preparation(
     spark: SparkSession,
-    trips_path: str,
+    trips_path: CsvPath,
     output_dir: str,
     run_id: str | None = None,
     **csv_options: str,
 ) -> DataFrame:
     """Replace `clean_trips` from headed CSV, publish them as a view and return them.
 
-    The run log tells how many rows were read, removed and kept. `csv_options` go to the reader:
-    with `multiLine="false"`, a single large file is read in parallel.
+    The run log tells how many rows were read, removed and kept. `csv_options` go to the reader.
     """
     table = StoredTable(spark, f"{output_dir}/clean_trips")
 

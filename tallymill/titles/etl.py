@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import add_up
-from tallymill.functions.numbers import percent
+from tallymill.functions.numbers import or_zero, percent
 from tallymill.functions.text import matches
 from tallymill.operators.reshape import with_absent_as_null
 from tallymill.plans.runlog import Figures, LoggedRun
-from tallymill.sources.formats import read_headed_csv
+from tallymill.sources.formats import CsvPath, read_headed_csv
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.stored import StoredTable
 from tallymill.titles.cleaning import CURRENT_YEAR, ID_PATTERN, clean_titles
 
+STAGES = ("ingestion", "validation", "transformation", "quality_assessment", "loading")
+
+_TEXT_COLUMNS = [name for name, kind in TABLES["media_titles"].items() if kind == "string"]
+
 
 class EmptyCatalogueError(ValueError):
     """A delivered catalogue has no rows."""
 
 
-def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+def read_catalogue(spark: SparkSession, path: CsvPath) -> DataFrame:
     """A catalogue from headed CSV. `show_id` and `title` must be there; absent others are null."""
     columns = TABLES["media_titles"]
     titles = read_headed_csv(
@@ -46,7 +50,7 @@ def output_quality(cleaned: DataFrame) -> DataFrame:
 
 def run_cleaning_etl(
     spark: SparkSession,
-    catalogue_path: str,
+    catalogue_path: CsvPath,
     output_dir: str,
     current_year: int = CURRENT_YEAR,
     run_id: str | None = None,
@@ -54,23 +58,35 @@ def run_cleaning_etl(
     """Replace the `cleaned_titles` CSV from a delivery and return its rows.
 
     An empty delivery, or one without ids or titles, stops the job and leaves the earlier export.
-    The run log has each stage's status and row count, and the scores of the result.
+    The run log has each stage's status, time and row count, and the scores of the result. The CSV
+    is parsed once; later stages read Parquet, which many tasks can share.
     """
+    delivered = StoredTable(spark, f"{output_dir}/delivered_titles")
+    cleaned = StoredTable(spark, f"{output_dir}/staged_titles")
     export = StoredTable(spark, f"{output_dir}/cleaned_titles", "csv")
-    with LoggedRun(spark, output_dir, run_id) as run:
-        titles = read_catalogue(spark, catalogue_path)
 
-        def validate() -> Figures:
-            records = titles.count()
-            if not records:
-                raise EmptyCatalogueError(f"{catalogue_path} has no rows")
-            return {"records": records}
+    def ingest() -> Figures:
+        titles = delivered.replace(read_catalogue(spark, catalogue_path))
+        sizes = [F.sum(F.octet_length(name)) for name in _TEXT_COLUMNS]
+        records, text_bytes = titles.agg(F.count("*"), add_up(map(or_zero, sizes))).first()
+        return {"records": records, "text_bytes": text_bytes}
+
+    def validate() -> Figures:
+        if not (records := delivered.read().count()):
+            raise EmptyCatalogueError(f"{catalogue_path} has no rows")
+        return {"records": records}
 
-        def clean() -> Figures:
-            export.replace(clean_titles(titles, current_year))
-            return {"records": run.records}
+    def transform() -> Figures:
+        return {"records": cleaned.replace(clean_titles(delivered.read(), current_year)).count()}
 
-        run.records = run.stage("validate", validate)["records"]
-        run.stage("clean", clean)
-        run.stage("score", lambda: output_quality(export.read()).first().asDict())
+    def assess() -> Figures:
+        return output_quality(cleaned.read()).first().asDict()
+
+    def load() -> Figures:
+        export.replace(cleaned.read())
+        return {"records": cleaned.read().count()}
+
+    with LoggedRun(spark, output_dir, run_id) as run:
+        for name, stage in zip(STAGES, (ingest, validate, transform, assess, load)):
+            run.records = run.stage(name, stage)["records"]
     return export.read()

@@ -10,7 +10,8 @@ _MINUTES = typed(stripped("replace(duration, 'min', '')"), "[0-9]{1,9}", "INTEGE
 def _title_case(text: str) -> str:
     cased = r"\p{Lu}\p{Ll}\p{Lt}"
     runs = f"regexp_extract_all({stripped(text)}, '[{cased}]+|[^{cased}]+')"
-    words = f"list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:]))"
+    word = f"if(regexp_matches(run, '[{cased}]'), upper(run[1]) || lower(run[2:]), run)"
+    words = f"list_transform({runs}, lambda run: {word})"
     return f"if({text} IS NULL, NULL, coalesce(array_to_string({words}, ''), ''))"
 
 

@@ -18,9 +18,20 @@ from tallymill.titles.cleaning import CURRENT_YEAR, FIRST_YEAR, ID_PATTERN, MOVI
 
 # Age classes for the cinema, for television, and for unrated works.
 AGE_RATINGS = [
-    *("G", "PG", "PG-13", "R", "NC-17"),
-    *("TV-Y", "TV-Y7", "TV-G", "TV-PG", "TV-14", "TV-MA"),
-    *("NR", "UR", "NOT RATED"),
+    "G",
+    "PG",
+    "PG-13",
+    "R",
+    "NC-17",
+    "TV-Y",
+    "TV-Y7",
+    "TV-G",
+    "TV-PG",
+    "TV-14",
+    "TV-MA",
+    "NR",
+    "UR",
+    "NOT RATED",
 ]
 
 CATALOGUE_SUITE = (

@@ -3,6 +3,7 @@
 import pytest
 
 from tallymill.cli import find_queries, main
+from tallymill.warehouse.staging import DELIVERIES, delivered_columns
 from tests.support import stored, tuples
 
 
@@ -25,3 +26,13 @@ def test_a_job_reads_its_files_and_fills_its_folder(spark, tmp_path):
     assert main(["analyse-logs", str(tmp_path / "app.log"), "--out", str(tmp_path)]) == 0
     report = stored(spark, tmp_path / "level_report")
     assert tuples(report, "level", "error_lines") == [("ERROR", 1)]
+
+
+def test_a_night_is_loaded_once_however_often_the_command_runs(spark, tmp_path):
+    for feed, file_name in DELIVERIES.items():
+        columns = delivered_columns(feed)
+        (tmp_path / file_name).write_text(f"{','.join(columns)}\n{','.join('1' * len(columns))}\n")
+    arguments = ["load-night", str(tmp_path), "2025-07-01T06:00", "--out", str(tmp_path / "out")]
+    for _ in range(2):
+        assert main([*arguments, "--single-line", "stg_sales"]) == 0
+    assert stored(spark, tmp_path / "out/sales_facts").count() == 1

@@ -126,3 +126,12 @@ def test_the_completed_extract_and_its_reports(spark, tmp_path):
     extract = stored(spark, output / "completed_transactions", "csv")
     assert tuples(extract, "id") == [("1",), ("2",), ("3",)]
     assert ("check_transactions", 5) in tuples(read_run_log(spark, str(output)), "stage", "records")
+
+
+def test_a_file_without_the_columns_does_not_count_as_readable(spark, tmp_path):
+    # Made-up junk in place of a delivery.
+    (tmp_path / "web").write_text("???")
+    (tmp_path / "products").write_text(",".join(SOURCES["products"].columns))
+    paths = {name: str(tmp_path / name) for name in SOURCES}
+    checked = DailyRun(spark, paths, str(tmp_path), date(2025, 7, 1)).check_sources()
+    assert checked["errors"].keys() == {"web", "retail"} and checked["rate"] == pytest.approx(1 / 3)

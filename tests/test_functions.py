@@ -128,3 +128,7 @@ def test_json_values_are_never_coerced(check):
     check(jsonvalues.json_number(document, "$.a"), {'{"a": 1e2}\n': 100.0, **dict.fromkeys(others)})
     check(jsonvalues.json_integer(document, "$.a"), {'{"a": 1}': 1, '{"a": 1.5}': None})
     check(jsonvalues.json_text(document, "$.a"), {'{"a": "1"}': "1", '{"a": 1}': None})
+
+
+def test_title_case_changes_nothing_but_letters(check):
+    check(text.title_case("x"), {"rocky Ⅱ": "Rocky Ⅱ", "ⅱ ⓐ of IT": "ⅱ ⓐ Of It"})

@@ -1,7 +1,9 @@
 """The order-line ETL, the stored monthly summary and the star schema."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.quality.integrity import BrokenRelationError
 from tallymill.retail import queries, sql
 from tallymill.retail.etl import refresh_monthly_summary, run_orders_etl
 from tallymill.retail.lines import enrich
@@ -9,7 +11,7 @@ from tallymill.retail.reports import customer_deciles
 from tallymill.retail.star import DIMENSIONS, FACTS, REJECTED, StarSchema
 from tallymill.sources.formats import MissingColumnsError, write_files
 from tallymill.sources.tables import read_table
-from tests.support import assert_matches_sql, stored, table, tuples
+from tests.support import assert_matches_sql, stages, stored, table, tuples
 
 
 @pytest.fixture
@@ -65,3 +67,13 @@ def test_the_star_accounts_for_every_line(spark, orders, tmp_path):
     assert [relation["unresolved"] for relation in report["relations"]] == [0] * 6
     rejected = star.table(REJECTED).read().collect()
     assert all(row.missing and row[row.missing[0]] is None for row in rejected)
+
+
+def test_a_broken_star_is_never_published(spark, orders, tmp_path, monkeypatch):
+    star = StarSchema(spark, str(tmp_path))
+    star.table(FACTS).replace(spark.range(1))
+    monkeypatch.setattr("tallymill.retail.star.date_key", lambda _: F.lit(1))
+    with pytest.raises(BrokenRelationError, match="order_date_key"):
+        star.load(orders)
+    assert tuples(star.table(FACTS).read()) == [(0,)] and not star.table(REJECTED).folders()
+    assert stages(spark, tmp_path) == [("load", "FAILED"), ("run", "FAILED")]

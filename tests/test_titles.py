@@ -10,7 +10,8 @@ from tallymill.quality.expectations import load_suite
 from tallymill.sources.formats import MissingColumnsError
 from tallymill.sources.tables import read_table
 from tallymill.titles.acceptance import run_acceptance
-from tallymill.titles.etl import EmptyCatalogueError, output_quality, run_cleaning_etl
+from tallymill.titles.etl import STAGES, EmptyCatalogueError, output_quality, run_cleaning_etl
+from tallymill.titles.performance import LoadLimits, report_load_performance
 from tallymill.titles.profile import publish_quality_profile
 from tallymill.titles.scorecard import monitor_quality
 from tallymill.titles.suite import CATALOGUE_SUITE, check_expectations
@@ -38,7 +39,23 @@ def test_the_etl_cleans_scores_and_logs(spark, tmp_path):
     ]
     assert output_quality(cleaned).first().quality_score == pytest.approx((500 / 6 + 50 + 100) / 3)
     log = tuples(read_run_log(spark, str(tmp_path)), "stage", "records")
-    assert log == [("clean", 2), ("run", 2), ("score", 2), ("validate", 2)]
+    assert log == sorted((stage, 2) for stage in (*STAGES, "run"))
+
+
+def test_a_load_that_misses_a_limit_is_still_reported(spark, tmp_path):
+    (tmp_path / "titles.csv").write_text("show_id,title,release_year\ns1,Été,2000\ns1,,1800\n")
+    run_cleaning_etl(spark, str(tmp_path / "titles.csv"), str(tmp_path), run_id="timed")
+    limits = LoadLimits(least_rows_per_second=1e9)
+    report = report_load_performance(spark, str(tmp_path), "timed", limits)
+    rows = {row.stage: row for row in report.collect()}
+    total = rows.pop("total")
+    assert rows.keys() == set(STAGES) and all(row[6:] == (None,) * 5 for row in rows.values())
+    assert {row[1:3] for row in (total, *rows.values())} == {(2, 9 / 2**20)}
+    assert total.seconds == pytest.approx(sum(row.seconds for row in rows.values()))
+    assert total.slowest_stage == max(rows, key=lambda stage: rows[stage].seconds)
+    assert total.quality_score == pytest.approx((50 + 75 + 50) / 3)
+    written = stored(spark, tmp_path / "load_performance", "json").filter("stage = 'total'").first()
+    assert written.performance_passed is False and written.limits.least_rows_per_second == 1e9
 
 
 @pytest.mark.parametrize(
