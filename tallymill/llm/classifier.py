@@ -1,11 +1,12 @@
 """A logistic classifier that tells prose from junk by the make-up of a whole text.
 
-Its features are the shares of all byte values, which show symbols, shouting and scripts, and a few
-measures of word length and repetition. None depends on a language's vocabulary.
+Its features are the shares of all byte values and classes of them, which show symbols, shouting
+and scripts, and a few measures of word length and repetition. None depends on a vocabulary.
 """
 
 import math
 import operator
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ from tallymill.functions.columns import ColumnOrName
 from tallymill.llm.corpus import or_empty
 from tallymill.llm.workers import ship_library
 
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation)
+_IN_CLASS = np.array([[chr(byte) in members for byte in range(256)] for members in _CLASSES], float)
 _LONGEST_WORD = 16
 _NEWTON_STEPS = 50
 # Keeps a feature that hardly varies in the sample from being blown up in unseen texts.
@@ -106,7 +109,8 @@ def text_features(text: bytes) -> np.ndarray:
         sum(map(operator.eq, words, words[1:])) / n_words,
         (len(lines) - len(set(lines))) / max(1, len(lines)),
     ]
-    shares = [np.sqrt(byte_counts / max(1, len(text))), length_counts / n_words]
+    byte_shares = byte_counts / max(1, len(text))
+    shares = [np.sqrt(byte_shares), _IN_CLASS @ byte_shares, length_counts / n_words]
     return np.concatenate([*shares, repetition])
 
 
