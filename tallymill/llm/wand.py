@@ -63,7 +63,7 @@ class Shard:
         self._terms = postings["term"].combine_chunks()
         self._sizes = postings["frequency"].to_numpy()
         self._offsets = np.append(0, np.cumsum(self._sizes))
-        numbers = pc.list_flatten(postings["documents"]).to_numpy().astype(np.intp)
+        numbers = pc.list_flatten(postings["documents"]).to_numpy()
         counts = pc.list_flatten(postings["counts"]).to_numpy()
         damping = bm25.k1 * (1 - bm25.b + bm25.b * documents["length"].to_numpy() / mean_length)
         self._impacts = counts * (bm25.k1 + 1) / (counts + damping[numbers])
@@ -96,7 +96,7 @@ class Shard:
             query = query[query >= 0]
             is_long = self._column[query] >= 0
             short, long = pa.array(query[~is_long]), query[is_long]
-            numbers = _end_to_end(self._lists.take(short), np.intp)
+            numbers = _end_to_end(self._lists.take(short), np.int32)
             added = _end_to_end(gains.take(short), np.float64)
             partial = np.bincount(numbers, added, minlength=len(self._long))
             yield self._best(partial, self._column[long], weight[long], k)
@@ -108,21 +108,22 @@ class Shard:
         bounds = partial + np.repeat(weights @ self._block_maxima[columns], BLOCK_DOCUMENTS)
         long_weights = np.zeros(self._long.shape[1])
         long_weights[columns] = weights
-        waiting = np.flatnonzero(bounds > 0)
-        best, scores, turn = waiting[:0], bounds[:0], k * _FIRST_CANDIDATES_PER_HIT
-        while len(waiting):
-            if len(waiting) > turn:
-                waiting = waiting[np.argpartition(bounds[waiting], -turn)]
-            waiting, chosen = waiting[:-turn], waiting[-turn:]
+        turn = min(k * _FIRST_CANDIDATES_PER_HIT, len(bounds))
+        chosen = np.argpartition(bounds, -turn)[-turn:]
+        best, scores = chosen[:0], bounds[:0]
+        while len(chosen):
             self.evaluated += len(chosen)
             full = partial[chosen] + self._long[chosen] @ long_weights
             best = np.concatenate([best, chosen[full > 0]])
             scores = np.concatenate([scores, full[full > 0].round(SCORE_DECIMALS)])
             leading = np.lexsort((self._id_rank[best], -scores))[:k]
             best, scores, turn = best[leading], scores[leading], turn * 8
-            if len(best) == k:
-                # Whatever could round to a tie stays, as it may win by its id.
-                waiting = waiting[bounds[waiting] >= scores[-1] - 10**-SCORE_DECIMALS]
+            # Whatever could round to a tie passes too, as it may win by its id.
+            threshold = max(0.0, scores[-1] - 10**-SCORE_DECIMALS) if len(best) == k else 0.0
+            bounds[chosen] = 0
+            chosen = np.flatnonzero(bounds > threshold)
+            if len(chosen) > turn:
+                chosen = chosen[np.argpartition(bounds[chosen], -turn)[-turn:]]
         return best, scores
 
 
