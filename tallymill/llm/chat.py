@@ -74,8 +74,8 @@ def format_chats(turns: DataFrame, schemas: Schemas, part_messages: int = 256) -
     rows = turns.select(
         F.col("conv_id").cast("long"), place.alias("place"), role.alias("role"), text.alias("text")
     )
-    role = F.col("role")
-    uses_tools = (role == "tool") | (role == "assistant") & F.col("text").contains(tool_calls.CALL_TAG)
+    role, has_call = F.col("role"), F.col("text").contains(tool_calls.CALL_TAG)
+    uses_tools = (role == "tool") | ((role == "assistant") & has_call)
     plain = rows.filter(~uses_tools).select(
         "conv_id",
         record(place="place", step=F.lit(0), is_answer=F.lit(False)).alias("order"),

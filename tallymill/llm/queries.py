@@ -49,7 +49,7 @@ def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page as read back from a web archive: its payload's size and digest, and its original."""
+    """Each page as read back from a web archive: its payload's size, digest and original."""
     pages = read_corpus(spark, data_dir, "pages")
     index = warc.write_archive(pages, scratch_folder(spark, "archive"), CRAWLED_AT)
     figures = {

@@ -71,6 +71,7 @@ def search(queries: DataFrame, folder: str, k: int = 10, bm25: Bm25 = Bm25()) ->
     if k < 1:
         raise ValueError("k must be positive")
     spark = queries.sparkSession
+    folder = files.qualified(spark, folder)
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
     corpus_size, total_length = shards.agg(or_zero(F.sum("documents")), F.sum("length")).first()
     mean_length = total_length / corpus_size if total_length else 1.0
@@ -78,7 +79,7 @@ def search(queries: DataFrame, folder: str, k: int = 10, bm25: Bm25 = Bm25()) ->
     known_terms = spark.read.schema(_TERMS).parquet(f"{folder}/terms")
     _weighted(queries, known_terms, corpus_size).write.parquet(query_folder)
 
-    run = partial(_search_shards, files.qualified(spark, folder), query_folder, mean_length, bm25, k)
+    run = partial(_search_shards, folder, query_folder, mean_length, bm25, k)
     schema = "query_id long, hits array<struct<doc_id: long, score: double>>"
     hits = workers.map_batches(workers.one_task_each(shards), run, schema)
     # A query has at most k hits per shard, and Spark cuts them to k per task before the shuffle.

@@ -117,7 +117,7 @@ def near_links(
 
 
 def _bucket_keys(fingerprints: DataFrame, wide_keys: bool) -> DataFrame:
-    """Each fingerprint with every `key`: a block's number and bits, and codewords of what follows."""
+    """Each fingerprint with every `key`: a block's number and bits, and nearby codewords."""
     value = F.col("fingerprint")
     rotations = [
         F.shiftleft(value, by).bitwiseOR(F.shiftrightunsigned(value, -by % _BITS))
@@ -142,11 +142,11 @@ def _via_midpoints(fingerprints: DataFrame) -> DataFrame:
     to link them to one of them: the value itself if it is among them.
     """
     flips = F.lit([0, *(1 << bit for bit in range(_BITS - 1)), -(2 ** (_BITS - 1))])
-    member = record(is_off=F.col("flip") != 0, fingerprint="fingerprint")
+    leader = F.min(record(is_off=F.col("flip") != 0, fingerprint="fingerprint"))["fingerprint"]
     return (
         fingerprints.withColumn("flip", F.explode(flips))
         .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")))
-        .agg(F.collect_list("fingerprint").alias("around"), F.min(member).alias("leader"))
+        .agg(F.collect_list("fingerprint").alias("around"), leader.alias("other"))
         .filter(F.size("around") > 1)
-        .select(F.explode("around").alias("fingerprint"), F.col("leader.fingerprint").alias("other"))
+        .select(F.explode("around").alias("fingerprint"), "other")
     )

@@ -45,7 +45,8 @@ def repeat_as_mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     usage = recipe.mixed(_keyed(docs)).usage().filter(F.col("taken") > 0)
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     uses = usage.select(F.explode(F.array_repeat("doc_id", copies)).alias("key"))
-    return lookup(materialize(uses, "uses"), _distinct_rows(docs), ["key"], "inner").select(*_COLUMNS)
+    uses = materialize(uses, "uses")
+    return lookup(uses, _distinct_rows(docs), ["key"], "inner").select(*_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Allow or block URLs by a list of host and path rules of any length.
 
 A URL is expanded into the host suffixes and path prefixes that a rule could name. Those meet the
-rules in an equi-join on the first bytes of their SHA-256, and hits are confirmed by the full digest.
+rules in an equi-join on the first bytes of their SHA-256, and the full digest confirms each hit.
 """
 
 import string

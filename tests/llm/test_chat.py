@@ -53,7 +53,9 @@ def outline(transcript):
     def label(message):
         if "tool_calls" in message:
             return "call " + message["tool_calls"][0]["id"]
-        return "result " + message["tool_call_id"] if "tool_call_id" in message else message["content"]
+        if "tool_call_id" in message:
+            return "result " + message["tool_call_id"]
+        return message["content"]
 
     return [label(message) for message in json.loads(transcript)["messages"]]
 
@@ -68,10 +70,11 @@ def test_each_fault_is_named_and_no_message_is_lost(split_spark):
 
 
 def test_calls_follow_their_needs_and_results_follow_their_calls(spark):
+    calls = [call("c", "b"), call("a", note="</tool_call>", a=2.0), call("b", "a")]
     rows = [
         (1, 0, *result("c", {"z": 1.0, "é": [None]})),
         (1, 1, " User ", "Sum it."),
-        (1, 2, *says("Sure.", call("c", "b"), call("a", note="</tool_call>", a=2.0), call("b", "a"))),
+        (1, 2, *says("Sure.", *calls)),
         (1, 3, *says("It is 3.")),
         (1, None, *result("a")),
         (1, 5, *result("b")),

@@ -47,7 +47,7 @@ def test_the_pipeline_packs_whole_clean_documents(spark, odd_corpus):
     assert {copies[doc_id] for doc_id in range(4, 40, 4)} == {2}
     texts = {row[0]: row[1] for row in odd_documents() if row[0] in copies.keys() - {None, 21}}
     for doc_id, ids in zip(texts, plain_ids(recipe.PACKING_TOKENIZER, texts.values())):
-        own = sorted({(piece.piece, bytes(piece.ids)) for piece in pieces if piece.doc_id == doc_id})
+        own = sorted({(row.piece, bytes(row.ids)) for row in pieces if row.doc_id == doc_id})
         assert b"".join(content for _, content in own) == as_bytes(ids)
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
 

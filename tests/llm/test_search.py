@@ -26,7 +26,8 @@ def score_everything(rows, asked, k, bm25=Bm25()):
     for doc_id, bag in bags:
         damping = bm25.k1 * (1 - bm25.b + bm25.b * bag.total() / mean_length)
         idf = {t: math.log((len(bags) + 1) / (frequencies[t] + 0.5)) for t in bag}
-        gains.append((doc_id, {t: idf[t] * n * (bm25.k1 + 1) / (n + damping) for t, n in bag.items()}))
+        gain = {t: idf[t] * n * (bm25.k1 + 1) / (n + damping) for t, n in bag.items()}
+        gains.append((doc_id, gain))
     wanted = defaultdict(set)
     for query_id, text in asked:
         wanted[query_id].update(terms_in(text))

@@ -89,8 +89,8 @@ def test_crowded_buckets_lose_no_link_and_invent_none(split_spark, max_distance)
 
 def test_star_passes_alone_resolve_chains_and_hubs(spark, monkeypatch):
     def unmerged(links):
-        ordered = links.select(F.greatest("high", "low"), F.least("high", "low")).toDF("high", "low")
-        return materialize(ordered.filter("high != low"), "links")
+        ordered = links.select(F.greatest("high", "low"), F.least("high", "low"))
+        return materialize(ordered.toDF("high", "low").filter("high != low"), "links")
 
     monkeypatch.setattr(components, "_merged", unmerged)
     chain = random.Random(2).sample(range(-20, 20), 40)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallymill.llm import queries, sql, warc
+from tallymill.llm.__main__ import main
 from tallymill.llm.url_filters import judge_urls
 from tallymill.llm.warc_records import DamagedRecordError, decode_record, encode_record
 from tests.llm.conftest import ODD_PAGES
@@ -45,8 +46,9 @@ def test_an_archive_is_plain_warc_and_serves_selected_pages(spark, tmp_path):
     assert all(kinds[entry.record_id] == entry.record_type for entry in entries)
     assert {kinds[entry.original_id] for entry in entries if entry.original_id} == {"response"}
 
-    selected = index.filter("page_id IN (5, 9, 11, 13, 14, 130)")
-    expected = [(*page[:2], page[2] or "") for page in ODD_PAGES if page[0] in (5, 9, 11, 13, 14, 130)]
+    wanted = [5, 9, 11, 13, 14, 130]
+    selected = index.filter(index.page_id.isin(wanted))
+    expected = [(*page[:2], page[2] or "") for page in ODD_PAGES if page[0] in wanted]
     assert_same_rows(warc.read_pages(index, selected).collect(), expected)
 
 
@@ -86,9 +88,14 @@ def test_colliding_prefixes_are_confirmed_and_the_longest_rule_wins(split_spark)
 
 
 def test_incomplete_rules_and_no_rules(spark):
-    rules = [("A.NET", None, "block"), (None, "/", "block"), ("org", "/", "maybe"), ("", "", "block")]
+    rules = [("A.NET", None, "block"), (None, "/", "block"), ("org", "/", "?"), ("", "", "block")]
     listed = spark.createDataFrame(pa.table(list(zip(*rules)), ["host", "path", "verdict"]))
     pages = frame(spark, "pages", [(1, "s://www.a.net"), (2, "s://b.org/"), (3, None)])
     judged = tuples(judge_urls(pages, listed), "page_id", "rule", "verdict")
     assert judged == [(1, "a.net", "block"), (2, None, "allow"), (3, None, "allow")]
     assert tuples(judge_urls(pages, listed.limit(0)), "rule", "verdict") == [(None, "allow")] * 3
+
+
+def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["url_verdicts", odd_corpus, "--out", str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(ODD_PAGES)
