@@ -222,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
                 nargs="+",
                 default=[],
                 choices=csv_inputs,
-                help="CSV inputs without a line break in any field; many tasks can share their files",
+                help="CSV inputs with no line break in any field, to be read in parallel",
             )
         command.set_defaults(run=_run_job)
     return parser

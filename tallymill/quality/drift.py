@@ -64,7 +64,8 @@ def column_drift(
     drifted = F.greatest("distance", _quotient(*nulls)) > threshold
     return side_by_side(every, totals, stack([of_numbers, of_texts]), on=["column_name"]).select(
         "column_name",
-        *[_quotient(f"{side}_nulls", f"{side}_rows").alias(f"{side}_null_share") for side in _SIDES],
+        _quotient("baseline_nulls", "baseline_rows").alias("baseline_null_share"),
+        _quotient("recent_nulls", "recent_rows").alias("recent_null_share"),
         "distance",
         "new_values",
         drifted.eqNullSafe(True).alias("drifted"),

@@ -144,7 +144,7 @@ def sales_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_sales_typing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand-typed lines whose price or quantity is far from what the tills record for the product."""
+    """Hand-typed lines whose price or quantity is far from the product's usual one at a till."""
     typed = sales_lines(read_table(spark, data_dir, "keyed_sales"))
     return anomalies.unusual_lines(typed, trusted=_lines(spark, data_dir)).drop("scope")
 

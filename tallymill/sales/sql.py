@@ -224,7 +224,8 @@ FROM sizes GROUP BY ALL
 
 HOLIDAY_SALES_CALENDAR = f"""{WITH_LINES},
 days AS (
-    SELECT d::DATE AS date_actual, count(sale_date) AS line_count, coalesce(sum(net), 0) AS net_sales,
+    SELECT d::DATE AS date_actual, count(sale_date) AS line_count,
+           coalesce(sum(net), 0) AS net_sales,
            CASE strftime(d, '%m-%d') WHEN '01-01' THEN 'New Year' WHEN '05-01' THEN 'May Day'
                                      WHEN '12-25' THEN 'Christmas Day' END AS holiday_name
     FROM generate_series(DATE '2020-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS series(d)

@@ -101,7 +101,8 @@ def holiday_sales(lines: DataFrame, days: DataFrame, compared_weeks: int = 4) ->
     day, is_holiday, net = F.col("date_actual"), F.col("is_holiday"), F.col("net_sales")
     earlier = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-compared_weeks, -1)
     ordinary = F.when(~is_holiday, net)
-    usual = F.when(is_holiday, ratio(F.sum(ordinary).over(earlier), F.count(ordinary).over(earlier)))
+    mean = ratio(F.sum(ordinary).over(earlier), F.count(ordinary).over(earlier))
+    usual = F.when(is_holiday, mean)
     return (
         days.filter(day.isNotNull())
         .join(traded, "date_actual", "left")

@@ -118,7 +118,7 @@ class Generator:
     keyed_sales = stg_sales
 
     def storage_requirements(self, number: int) -> dict[str, Any]:
-        asked = {name: self.mostly(value, [None, value.title()], 0.5) for name, value in ADJUSTMENTS}
+        asked = {name: self.pick(text, text, None, text.title()) for name, text in ADJUSTMENTS}
         return {"dataset_id": number, **asked}
 
     def stg_customers(self, number: int) -> dict[str, Any]:

@@ -47,7 +47,10 @@ def test_advice_follows_the_requirements_and_ties_go_to_the_simpler_format(spark
 
 def test_codes_decode_to_the_original_values(split_spark, tmp_path):
     rows = split_spark.range(8).selectExpr(
-        "id", "elt(int(id) % 4 + 1, 'b', '', NULL, 'B') few", "string(id % 4) half", "string(NULL) no"
+        "id",
+        "elt(int(id) % 4 + 1, 'b', '', NULL, 'B') few",
+        "string(id % 4) half",
+        "string(NULL) unfilled",
     )
     values = store_encoded(rows, str(tmp_path))
     assert tuples(values) == [("few", text, at, 2, 3 / 8) for at, text in enumerate(("", "B", "b"))]

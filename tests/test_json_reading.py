@@ -1,4 +1,4 @@
-"""Responses, listings and ticks agree on what JSON is. The broken texts are made up for the tests."""
+"""Responses, listings and ticks agree on what JSON is. All broken texts here are made up."""
 
 from tallymill.functions.jsonvalues import json_integer
 from tallymill.listings.fields import listing_fields

@@ -43,7 +43,7 @@ def test_search_finds_whole_words_of_any_script_to_the_end_of_long_texts(spark):
 def test_an_import_that_loses_rows_leaves_the_old_collection(spark, tmp_path, monkeypatch):
     now = datetime(2025, 7, 1, 6)
     import_documents(feed(spark, "{}"), str(tmp_path), "earlier", now)
-    monkeypatch.setattr("tallymill.listings.documents.product_documents", lambda rows: rows.limit(1))
+    monkeypatch.setattr("tallymill.listings.documents.product_documents", lambda df: df.limit(1))
     with pytest.raises(ImportCountError):
         import_documents(feed(spark, "{}", "{}"), str(tmp_path), "lossy", now)
     assert tuples(stored(spark, tmp_path / "product_documents"), "source") == [("earlier",)]

@@ -123,7 +123,8 @@ def test_a_closed_holiday_is_no_anomaly(spark):
 
 def test_typed_lines_are_judged_by_the_tills_habits(spark, tmp_path):
     day = date(2024, 1, 5)
-    typed = [*[sale(day, unit_price="100")] * 20, sale(day, quantity="22"), sale(day, unit_price="8")]
+    typed = [sale(day, unit_price="100")] * 20
+    typed += [sale(day, quantity="22"), sale(day, unit_price="8")]
     for name, rows in (("stg_sales", [sale(day)] * 10), ("keyed_sales", typed)):
         table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
     flags = queries.keyed_sales_typing_errors(spark, str(tmp_path))

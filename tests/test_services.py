@@ -108,10 +108,11 @@ def test_expiry_is_repeatable_and_the_dashboard_has_one_layout(spark, calls, tmp
     assert (tuples(performance), tuples(alerts)) == before
 
     countries = stored(spark, tmp_path / "country_snapshot")
+    head = exported.filter("record = 'head'").first()
     for size in (3, 25_000):
         names = F.explode(F.sequence(F.lit(1), F.lit(size)).cast("array<string>"))
         many = countries.limit(1).withColumn("country", names)
         records = dashboard.dashboard_records(many, performance, alerts, as_of)
         assert records.dtypes == exported.dtypes
         assert tuples(records.groupBy("record").count()) == [("country", size), ("head", 1)]
-        assert records.filter("record = 'head'").first() == exported.filter("record = 'head'").first()
+        assert records.filter("record = 'head'").first() == head

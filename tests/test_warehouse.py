@@ -120,9 +120,10 @@ def test_version_sales_match_their_sql(tables):
 
 def test_later_loads_keep_the_keys_of_stored_versions(spark, awkward_dir, tmp_path):
     feed, is_early = read_table(spark, awkward_dir, "stg_customers"), F.day("load_timestamp") < 14
-    warehouse, identity = Warehouse(spark, str(tmp_path)), ("customer_id", "effective_date")
-    early = tuples(warehouse.load_customer_versions(feed.filter(is_early)), "customer_key", *identity)
-    late = tuples(warehouse.load_customer_versions(feed.filter(~is_early)), "customer_key", *identity)
+    warehouse = Warehouse(spark, str(tmp_path))
+    keys = ("customer_key", "customer_id", "effective_date")
+    early = tuples(warehouse.load_customer_versions(feed.filter(is_early)), *keys)
+    late = tuples(warehouse.load_customer_versions(feed.filter(~is_early)), *keys)
     assert set(early) < set(late) and len({row[0] for row in late}) == len(late)
 
 
