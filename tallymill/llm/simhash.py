@@ -27,13 +27,12 @@ _BITS = 64
 _BLOCKS = golay.TOLERATED_ERRORS + 1
 _BLOCK_BITS = _BITS // _BLOCKS
 _TAIL_BITS = _BITS - _BLOCK_BITS - golay.WORD_BITS
+# Beyond this many fingerprints, most buckets with narrow keys would be shared by chance.
+_WIDE_KEYS_ABOVE = 2**32
 
 
 def group_near_duplicates(
-    documents: DataFrame,
-    shingle_words: int = 3,
-    max_distance: int = 2,
-    wide_keys: bool = False,
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """One row per `doc_id` and `text` row: `doc_id`, `fingerprint` (a long) and `component_id`.
 
@@ -41,7 +40,7 @@ def group_near_duplicates(
     id reachable over links. Texts without words, null included, have fingerprint 0 and link like
     any other. Rows with a repeated id are grouped each by its own text. A null id never names a
     group, so `component_id` is null only if all ids of the group are. No rows give no rows, and
-    other columns are ignored. For `wide_keys`, see `near_links`.
+    other columns are ignored.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -57,6 +56,7 @@ def group_near_duplicates(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
     distinct = materialize(distinct, "distinct")
+    wide_keys = distinct.count() > _WIDE_KEYS_ABOVE
     roots = connected_components(near_links(distinct, max_distance, wide_keys))
     component_id = F.coalesce("component_id", "doc_id")
     named = lookup(rows, _group_names(distinct, roots), ["fingerprint"])
