@@ -65,7 +65,7 @@ def format_chats(turns: DataFrame, schemas: Schemas, part_messages: int = 256) -
     """
     for schema in schemas.values():
         tool_calls.require_supported(schema)
-    role, text = F.lower(F.trim(or_empty("role"))), or_empty("text")
+    role, text = F.lower(F.trim(or_empty("role"))), F.make_valid_utf8(or_empty("text"))
     place = record(
         turn=F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)),
         role=F.array_position(F.lit(list(ROLES)), role),

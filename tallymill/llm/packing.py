@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import workers
-from tallymill.llm.tokens import Encoding
+from tallymill.llm.tokens import Encoding, encodable
 from tallymill.llm.workers import Batches
 from tallymill.operators.ordering import POSITION, order_rows
 from tallymill.plans.scratch import materialize
@@ -57,9 +57,8 @@ def cut_into_pieces(documents: DataFrame, encoding: Encoding, max_tokens: int) -
     whether its id is null or repeated. A null or empty text is one piece: the end id. Other
     columns are ignored.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return workers.map_batches(rows, partial(_cut, encoding, max_tokens), schema)
+    return workers.map_batches(encodable(documents), partial(_cut, encoding, max_tokens), schema)
 
 
 def _cut(encoding: Encoding, max_tokens: int, batches: Batches) -> Batches:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm import workers
-from tallymill.llm.tokens import ID_TYPE, Encoding
+from tallymill.llm.tokens import ID_TYPE, Encoding, encodable
 from tallymill.llm.workers import Batches
 from tallymill.sources import files
 
@@ -46,13 +46,9 @@ def write_token_files(documents: DataFrame, folder: str, encoding: Encoding) ->
     id_bytes = 2 if encoding.largest_id() < 2**16 else 4
     order = [F.asc_nulls_last("doc_id"), "content"]
     ranges = (
-        documents.select(
-            F.col("doc_id").cast("long"),
-            "text",
-            F.xxhash64("text").alias("content"),
-            # Lets a range end amid identical rows, however many there are.
-            F.spark_partition_id().alias("origin"),
-        )
+        encodable(documents)
+        # The origin lets a range end amid identical rows, however many there are.
+        .withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .select("doc_id", "text")

@@ -15,6 +15,8 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallymill.llm.workers import Batches, as_binaries, stretches
@@ -34,6 +36,11 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _PROBE = "One of the  U.S. cafés, é e.g. it's\n\n 1 2.\nx.com,and (a) !\n\tEnd!? a.\n\nb \n"
 
 
+def encodable(documents: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` for `Encoding.encode`. Bytes that are not UTF-8 become U+FFFD."""
+    return documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+
+
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer's definition, and the id that ends each document."""

@@ -79,7 +79,7 @@ def write_archive(
     payload = or_empty("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("payload_digest"),
     )

@@ -105,3 +105,10 @@ def test_assembled_sequences_hold_their_documents_ids(spark):
     for row in sequences:
         assert row.ids == b"".join(as_bytes(ids[doc_id]) for doc_id in row.doc_ids)
         assert row.lengths == [len(ids[doc_id]) for doc_id in row.doc_ids]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # A text that is deliberately cut off within a character.
+    broken = spark.range(1).selectExpr("id AS doc_id", "string(X'636166C3') AS text")
+    (expected,) = plain_ids(recipe.PACKING_TOKENIZER, ["caf\N{REPLACEMENT CHARACTER}"])
+    assert recipe.pieces(broken).first().ids == as_bytes(expected)
