@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName
 from tallymill.functions.numbers import floor_div
-from tallymill.operators.skew import hot_keys, lookup
+from tallymill.operators.skew import Keys, hot_keys, lookup
 from tallymill.plans.scratch import materialize
 from tallymill.session import shuffle_partitions
 
@@ -139,14 +139,19 @@ def with_row_numbers(rows: DataFrame, rankings: Mapping[str, Column], key: str)
 
 
 def with_number_in_group(
-    rows: DataFrame, name: str, within: Sequence[str], by: Sequence[ColumnOrName]
+    rows: DataFrame,
+    name: str,
+    within: Sequence[str],
+    by: Sequence[ColumnOrName],
+    keys_from: Keys | None = None,
 ) -> DataFrame:
     """Add each row's place in its group, for tables of many small groups and a few hot ones.
 
     Small groups cost one shuffle through an ordinary window; only hot ones are range-sorted.
+    `keys_from` is as in `operators.skew.lookup`.
     """
     number = F.row_number().over(Window.partitionBy(*within).orderBy(*by)).cast("long")
-    hot = hot_keys(rows, within)
+    hot = hot_keys(rows if keys_from is None else keys_from, within)
     if not hot:
         return rows.withColumn(name, number)
     is_hot = F.xxhash64(*within).isin(list(hot))

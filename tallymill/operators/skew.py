@@ -3,10 +3,12 @@
 import math
 import operator
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.plans.scratch import materialize
 from tallymill.plans.sizes import fits_broadcast
 from tallymill.session import shuffle_partitions
 
@@ -17,25 +19,43 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+class KeySample:
+    """A sample of several key columns, so that one scan finds the hot keys of them all.
+
+    It is drawn and stored when it is first needed, which may be never.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._source = rows.select(*keys)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The sampled keys."""
+        return materialize(_sampled(self._source), "keys")
+
+
+Keys = DataFrame | KeySample
+
+
+def hot_keys(rows: Keys, keys: Sequence[str]) -> dict[int, int]:
     """The hot keys by their `xxhash64`, each with the number of pieces to split it into.
 
     A key is hot if its rows would fill more than half an average shuffle partition, so there are
     fewer hot keys than twice the partitions. They are found in a sample, which decides only how
     the work is spread and never what comes out.
     """
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+    sample = rows.rows if isinstance(rows, KeySample) else _sampled(rows.select(*keys))
+    spark = sample.sparkSession
+    least_sampled = min(_least_hot_rows(spark), _SAMPLED_ROWS_PER_HOT_KEY)
     pieces = 2 * shuffle_partitions(spark)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(pieces + 1)
+    hashed = sample.select(F.xxhash64(*keys).alias("key"))
+    largest = hashed.rollup("key").count().orderBy(F.desc("count")).limit(pieces + 1)
     counts = dict(largest.collect())
     total = counts.pop(None, 0)
     return {
         key: math.ceil(count * pieces / total)
         for key, count in counts.items()
-        if count >= least_rows * fraction and count * pieces > total
+        if count >= least_sampled and count * pieces > total
     }
 
 
@@ -45,7 +65,7 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
-    keys_from: DataFrame | None = None,
+    keys_from: Keys | None = None,
 ) -> DataFrame:
     """Add the columns of `members`, which has one row per key, to rows whose keys may be hot.
 
@@ -76,15 +96,26 @@ def lookup(
 
 
 def lookup_each(
-    rows: DataFrame, members_by_key: Mapping[str, DataFrame], keys_from: DataFrame | None = None
+    rows: DataFrame, members_by_key: Mapping[str, DataFrame], keys_from: Keys | None = None
 ) -> DataFrame:
     """Left-join several member tables, each on its own key column of the rows."""
-    joined = rows
+    joined, keys = rows, rows if keys_from is None else keys_from
+    if len(members_by_key) > 1 and not isinstance(keys, KeySample):
+        keys = KeySample(keys, list(members_by_key))
     for key, members in members_by_key.items():
-        joined = lookup(joined, members, [key], keys_from=rows if keys_from is None else keys_from)
+        joined = lookup(joined, members, [key], keys_from=keys)
     return joined
 
 
+def _least_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def _sampled(rows: DataFrame) -> DataFrame:
+    fraction = _SAMPLED_ROWS_PER_HOT_KEY / _least_hot_rows(rows.sparkSession)
+    return rows.sample(min(1.0, fraction), seed=0)
+
+
 def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
     """The number of pieces for each row's key: 1 unless it is hot."""
     key = F.xxhash64(*keys)

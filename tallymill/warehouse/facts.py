@@ -18,7 +18,7 @@ from tallymill.functions.numbers import (
 from tallymill.functions.parsing import parse_amount, parse_count
 from tallymill.operators.ordering import with_number_in_group
 from tallymill.operators.reshape import with_columns_once
-from tallymill.operators.skew import lookup, lookup_each
+from tallymill.operators.skew import Keys, KeySample, lookup, lookup_each
 from tallymill.plans.scratch import materialize
 from tallymill.warehouse.calendar import DEFAULT_CALENDAR, UNKNOWN_DATE_KEY, Calendar
 from tallymill.warehouse.dimensions import CUSTOMERS, PRODUCTS, STORES, UNKNOWN_KEY, Dimension
@@ -79,7 +79,7 @@ def dated_sales_lines(staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR)
 
 
 def with_keys(
-    lines: DataFrame, dimensions: LoadedDimensions, keys_from: DataFrame | None = None
+    lines: DataFrame, dimensions: LoadedDimensions, keys_from: Keys | None = None
 ) -> DataFrame:
     """Swap the lines' date and ids for the given dimensions' keys; products also give the cost.
 
@@ -92,7 +92,7 @@ def with_keys(
 
 
 def _with_member_keys(
-    lines: DataFrame, dimensions: LoadedDimensions, keys_from: DataFrame | None
+    lines: DataFrame, dimensions: LoadedDimensions, keys_from: Keys | None
 ) -> DataFrame:
     members, columns = {}, {}
     for dimension, rows in dimensions.items():
@@ -118,9 +118,10 @@ def with_ids(facts: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
 def sales_facts(lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
     """One keyed fact per line, numbered within its transaction in the order of loading."""
     number = "line_item_number"
-    numbered = with_number_in_group(lines, number, within=["transaction_id"], by=["load_timestamp"])
+    keys = KeySample(lines, ["transaction_id", *(each.id_column for each in dimensions)])
+    numbered = with_number_in_group(lines, number, ["transaction_id"], ["load_timestamp"], keys)
     placed = {number: F.col(number).cast("int"), MONTH: floor_div("date_key", 100).cast("int")}
-    return with_keys(numbered, dimensions, lines).withColumns(placed)
+    return with_keys(numbered, dimensions, keys).withColumns(placed)
 
 
 def further_facts(stored: DataFrame, lines: DataFrame, dimensions: LoadedDimensions) -> DataFrame:
