@@ -92,7 +92,8 @@ def mix_sources(
     sized = materialize(sized, "sizes")
     sources = _plan_sources(sized, weights, volume, max_epochs, block_size)
     blocks = _shuffled_blocks(sized, sources, block_size, seed)
-    spans = blocks.join(_schedule(sources), ["source_no", "block"]).select(
+    # The planner takes the schedule to be as small as the list of sources, and would broadcast it.
+    spans = blocks.join(_schedule(sources).hint("merge"), ["source_no", "block"]).select(
         "slot", "offset", "row_no", "doc_id", "source", "epoch", "start", "length"
     )
     return Mix(sized, sources.select("source", "source_size", "weight", "target"), spans)

@@ -1,5 +1,6 @@
 """A mix meets its targets, follows the van der Corput order and does not depend on partitioning."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
@@ -11,7 +12,7 @@ from tallymill.llm import mixing, queries
 from tallymill.llm.mixing import mix_sources
 from tallymill.sources.tables import literal_rows
 from tests.llm.support import frame, words_of
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 
 
 def reshared_targets(sizes):
@@ -89,3 +90,9 @@ def test_unweighted_sources_give_nothing_and_ceilings_hold(spark):
     assert tuples(usage, "doc_id", "taken") == [(0, 20), (1, 0), (2, 0), (3, 0), (4, 0)]
     with pytest.raises(ValueError):
         mix_sources(documents, F.col("n_chars"), weights, block_size=0)
+
+
+def test_the_schedule_is_never_broadcast(spark):
+    documents = frame(spark, "documents", [(1, None, None, "a", 10)])
+    spans = mix_sources(documents, F.col("n_chars"), weights_of(spark, a=1)).spans
+    assert re.search(r"SortMergeJoin\nLeft keys .*block", plan_of(spans))
