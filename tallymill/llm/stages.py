@@ -9,7 +9,6 @@ rows with null or repeated ids are each treated on their own merits.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import record
 from tallymill.llm import recipe
 from tallymill.llm.corpus import CORPUS_TABLES
 from tallymill.llm.packing import pack_pieces
@@ -57,8 +56,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def _row_key() -> Column:
     """Equal for identical rows only, and ordered like their ids, null last."""
     nulls = [F.col(name).isNull() for name in _COLUMNS]
-    content = F.xxhash64(*_COLUMNS, *nulls)
-    return record(no_id=F.col("doc_id").isNull(), id="doc_id", content=content)
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*_COLUMNS, *nulls))
+    # With nullable fields, as a stored key has: a cast within a join would cost another shuffle.
+    return key.cast("struct<no_id: boolean, id: bigint, content: bigint>")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

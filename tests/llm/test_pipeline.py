@@ -1,5 +1,6 @@
 """Each pipeline stage acts on its own input, and together they give packed, clean documents."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ import corpus_pipeline
 from tallymill.llm import recipe, stages
 from tallymill.llm.corpus import CORPUS_TABLES
 from tests.llm.support import as_bytes, frame, junk, odd_documents, plain_ids, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 
 
 def passed_on(stage, spark, rows, data_dir=None):
@@ -40,6 +41,13 @@ def test_mixing_repeats_whole_documents_by_their_sources_weights(split_spark):
     assert set(mixed) <= {row[:2] for row in rows}
 
 
+@pytest.mark.parametrize("stage", [stages.keep_one_per_group, stages.repeat_as_mixed])
+def test_a_stage_shuffles_the_texts_once(split_spark, stage):
+    docs = frame(split_spark, "documents", [(at, prose(at, 9)) for at in range(4)])
+    plan = plan_of(stage(split_spark, docs, None))
+    assert len(re.findall(r"\) Exchange\nInput .*(?:text|first)#", plan)) == 1
+
+
 def test_the_pipeline_packs_whole_clean_documents(spark, odd_corpus):
     pieces = corpus_pipeline.run(spark, odd_corpus).collect()
     copies = Counter(piece.doc_id for piece in pieces if piece.piece == 0)
