@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.logs.entries import error_entries
+from tallymill.logs.patterns import message_patterns
 from tallymill.logs.report import run_log_analysis
 from tallymill.plans.scratch import scratch_folder
 from tallymill.sources.tables import read_table
@@ -16,3 +17,8 @@ def log_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_error_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete entry that mentions an error, with wrapped lines rejoined."""
     return error_entries(read_table(spark, data_dir, "log_lines"))
+
+
+def log_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of message in the logs, each with how often, where and when it occurs."""
+    return message_patterns(read_table(spark, data_dir, "log_lines"))

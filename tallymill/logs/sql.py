@@ -1,6 +1,6 @@
 """What the log queries return, as DuckDB SQL for the tests."""
 
-from tallymill.functions.sql import NON_SPACE, time
+from tallymill.functions.sql import NON_SPACE, SPACE, time
 
 _WITH_LINES = f"""
 WITH split AS (
@@ -28,3 +28,11 @@ SELECT file_name, min(line_no) AS line_no, max(logged_at) AS logged_at, max(leve
 FROM (SELECT *, count(level) OVER (PARTITION BY file_name ORDER BY line_no) AS entry FROM lines)
 GROUP BY file_name, entry HAVING contains(entry_text, 'ERROR')
 """
+
+LOG_MESSAGE_PATTERNS = f"""{_WITH_LINES}
+SELECT level, regexp_replace(message, '[0-9]+', '#', 'g') AS pattern, count(*) AS entries,
+       count(DISTINCT file_name) AS files, min(logged_at) AS first_seen, max(logged_at) AS last_seen
+FROM (SELECT *, regexp_replace(line_text[21 + length(level):], '^{SPACE}+', '') AS message
+      FROM lines WHERE level IS NOT NULL)
+GROUP BY ALL
+"""

@@ -7,8 +7,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.labels import label_up_to
+from tallymill.functions.labels import first_match, label_up_to
 from tallymill.functions.numbers import money_mean, money_sum, ratio, rounded_percent, rounded_ratio
+from tallymill.operators.ordering import POSITION, order_rows
 from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
 from tallymill.sales.totals import member_totals, trade_totals, with_buyer
@@ -18,6 +19,9 @@ PRODUCT_ATTRIBUTES = ("product_name", "category_l1", "brand")
 STORE_CATEGORIES = {"Top Performer": 3, "Above Average": 7}
 """The last revenue rank that earns each label."""
 
+PRODUCT_CLASSES = {"A": 80, "B": 95}
+"""The percentage of all revenue that the products of each class and the better ones reach."""
+
 
 def by_product(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Units, revenue and distinct customers per name, category and brand of product.
@@ -56,6 +60,29 @@ def by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def abc_classes(lines: DataFrame) -> DataFrame:
+    """Each `product_id` with positive revenue: its rank, the share reached with it, and its class.
+
+    The best sellers that together first reach 80 % of that revenue are class A, those up to 95 %
+    are B, and the long tail is C. Ties go to the smaller id.
+    """
+    revenue, so_far = F.col("revenue"), F.col("so_far")
+    sold = lines.dropna(subset="product_id").groupBy("product_id")
+    earning = sold.agg(money_sum("net_amount").alias("revenue")).filter(revenue > 0)
+    ranked = order_rows(earning, [revenue.desc(), "product_id"])
+    total = ranked.rows.agg(F.sum(revenue)).scalar()
+    classes = {
+        name: (so_far - revenue) * 100 < total * reach for name, reach in PRODUCT_CLASSES.items()
+    }
+    return ranked.running(so_far=("sum", revenue)).rows.select(
+        "product_id",
+        revenue,
+        F.col(POSITION).alias("revenue_rank"),
+        ratio(so_far, total).alias("cumulative_share"),
+        first_match(classes, "C").alias("product_class"),
+    )
+
+
 def by_customer_segment(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Buying customers, spend and units per segment."""
     return member_totals(lines, customers, "customer_id", ["customer_segment"]).select(

@@ -103,6 +103,11 @@ def store_efficiency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.store_ranking(lines, _stores(spark, data_dir), _customers(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by revenue, and split into best sellers, a middle and the long tail."""
+    return breakdowns.abc_classes(_lines(spark, data_dir))
+
+
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promotion's discount cost, return and lift over sales without one."""
     lines = _lines(spark, data_dir)

@@ -239,3 +239,17 @@ FROM (
           AND days.date_actual - other.date_actual IN (7, 14, 21, 28)) AS usual_sales
     FROM days)
 """
+
+PRODUCT_ABC_CLASSES = f"""{WITH_LINES},
+earning AS (
+    SELECT product_id, sum(coalesce(q * p - d, 0)) AS revenue FROM parsed
+    WHERE product_id IS NOT NULL GROUP BY product_id HAVING revenue > 0),
+ranked AS (
+    SELECT *, row_number() OVER best AS revenue_rank, sum(revenue) OVER best AS so_far,
+           sum(revenue) OVER () AS total
+    FROM earning WINDOW best AS (ORDER BY revenue DESC, product_id))
+SELECT product_id, revenue, revenue_rank, so_far / total AS cumulative_share,
+       CASE WHEN (so_far - revenue) * 5 < total * 4 THEN 'A'
+            WHEN (so_far - revenue) * 20 < total * 19 THEN 'B' ELSE 'C' END AS product_class
+FROM ranked
+"""

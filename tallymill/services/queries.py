@@ -8,6 +8,7 @@ from tallymill.services import series, snapshot
 from tallymill.services.breaker import run_breaker_replay
 from tallymill.services.dashboard import export_dashboard
 from tallymill.services.health import HealthHistory, latest_call_time, run_health_check
+from tallymill.services.outages import outages
 from tallymill.services.response_quality import response_quality
 from tallymill.sources.tables import read_table
 
@@ -73,3 +74,8 @@ def api_circuit_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a circuit breaker would have done with every call."""
     output_dir = scratch_folder(spark, "services")
     return run_breaker_replay(_calls(spark, data_dir), output_dir).drop("called_at")
+
+
+def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of five or more failed calls of a service, with its start and its recovery."""
+    return outages(_calls(spark, data_dir))

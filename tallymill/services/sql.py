@@ -171,3 +171,16 @@ FROM scored AS this JOIN scored AS other
  AND (other.called_at, other.call_id) <= (this.called_at, this.call_id)
 GROUP BY ALL
 """
+
+API_OUTAGES = """
+WITH numbered AS (
+    SELECT *, lead(called_at) OVER by_time AS next_at,
+           row_number() OVER by_time - row_number() OVER by_outcome AS run
+    FROM api_calls
+    WINDOW by_time AS (PARTITION BY api_name ORDER BY called_at, call_id),
+           by_outcome AS (PARTITION BY api_name, success ORDER BY called_at, call_id))
+SELECT api_name, first(call_id ORDER BY called_at, call_id) AS first_call_id,
+       min(called_at) AS started_at, max(called_at) AS last_failure_at,
+       last(next_at ORDER BY called_at, call_id) AS recovered_at, count(*) AS failed_calls
+FROM numbered WHERE NOT success GROUP BY api_name, run HAVING count(*) >= 5
+"""
