@@ -5,11 +5,14 @@ and a table `terms` with each term's document frequency in the whole corpus. Eve
 with those corpus-wide statistics, so the best k of the shards' best k are the true best k.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
@@ -21,16 +24,28 @@ from tallymill.llm import workers
 from tallymill.llm.corpus import or_empty
 from tallymill.llm.wand import Bm25, Shard, invert
 from tallymill.llm.workers import Batches
+from tallymill.operators.ordering import POSITION, order_rows
 from tallymill.operators.skew import lookup
-from tallymill.plans.scratch import scratch_folder
+from tallymill.plans.scratch import materialize, scratch_folder
 from tallymill.sources import files
+from tallymill.sources.tables import literal_rows
 
 # A term is a run of letters, their marks and digits, in lower case.
 TERM = r"[\p{L}\p{M}\p{N}]+"
 
 _SHARDS = "name string, documents long, length long"
 _TERMS = "term string, frequency long"
+_HITS = "query_id long, doc_id long, score double"
 _QUERIES_PER_BLOCK = 1_000
+_WAVE_GROWTH = 3
+
+
+class _Index(NamedTuple):
+    """What a task needs to score a shard like the whole corpus."""
+
+    folder: str
+    mean_length: float
+    bm25: Bm25
 
 
 def terms_of(text: ColumnOrName) -> Column:
@@ -66,7 +81,9 @@ def search(queries: DataFrame, folder: str, k: int = 10, bm25: Bm25 = Bm25()) ->
     that share a term match, so a query can have fewer than k rows, and a null text has none. Rows
     that share a `query_id`, or lack one, form one query. Other columns are ignored.
 
-    The weighted queries are stored once, and each shard's task streams them in blocks.
+    Shards are searched in waves of growing size, by tasks that stream the stored queries in
+    blocks. A query's k-th best hit so far is the floor for the next wave, which prunes harder and
+    returns only what beats it. So the hits to merge grow with the logarithm of the shards.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -74,21 +91,46 @@ def search(queries: DataFrame, folder: str, k: int = 10, bm25: Bm25 = Bm25()) ->
     folder = files.qualified(spark, folder)
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
     corpus_size, total_length = shards.agg(or_zero(F.sum("documents")), F.sum("length")).first()
-    mean_length = total_length / corpus_size if total_length else 1.0
-    query_folder = files.qualified(spark, scratch_folder(spark, "queries"))
-    known_terms = spark.read.schema(_TERMS).parquet(f"{folder}/terms")
-    _weighted(queries, known_terms, corpus_size).write.parquet(query_folder)
-
-    run = partial(_search_shards, folder, query_folder, mean_length, bm25, k)
-    schema = "query_id long, hits array<struct<doc_id: long, score: double>>"
-    hits = workers.map_batches(workers.one_task_each(shards), run, schema)
-    # A query has at most k hits per shard, and Spark cuts them to k per task before the shuffle.
+    index = _Index(folder, total_length / corpus_size if total_length else 1.0, bm25)
+    asked = _weighted(queries, spark.read.schema(_TERMS).parquet(f"{folder}/terms"), corpus_size)
+
+    best = _top(literal_rows(spark, [], _HITS), k)
+    for wave in _waves(shards):
+        query_folder = files.qualified(spark, scratch_folder(spark, "queries"))
+        _with_floors(asked, best, k).write.parquet(query_folder)
+        asked = spark.read.schema(asked.schema).parquet(query_folder)
+        hits = workers.map_batches(wave, partial(_search_shards, index, query_folder, k), _HITS)
+        best = materialize(_top(hits.unionByName(best.drop("rank")), k), "hits")
+    return best
+
+
+def _waves(shards: DataFrame) -> Iterator[DataFrame]:
+    """The shuffled shards as tasks. In a small wave, several tasks `share` a shard's queries."""
+    shuffled = order_rows(shards.select("name"), [F.xxhash64("name")])
+    cores, done = shards.sparkSession.sparkContext.defaultParallelism, 0
+    while done < shuffled.count:
+        end = min(shuffled.count, max(1, done) * _WAVE_GROWTH)
+        shares = math.ceil(cores / (end - done))
+        wave = shuffled.rows.filter(F.col(POSITION).between(done + 1, end)).select(
+            "name",
+            F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+            F.lit(shares).alias("shares"),
+        )
+        yield workers.one_task_each(wave)
+        done = end
+
+
+def _top(hits: DataFrame, k: int) -> DataFrame:
+    """Spark cuts a query's hits to k per task before it shuffles them."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    return (
-        hits.select("query_id", F.inline("hits"))
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
-        .filter(F.col("rank") <= k)
-    )
+    rank = F.row_number().over(best_first).alias("rank")
+    return hits.select("query_id", rank, "doc_id", "score").filter(F.col("rank") <= k)
+
+
+def _with_floors(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the score and id of each query's k-th hit as `floor` and `floor_id`, if it has one."""
+    last = best.filter(F.col("rank") == k).drop("rank").toDF("asker", "floor_id", "floor")
+    return asked.join(last, F.col("query_id").eqNullSafe(F.col("asker")), "left").drop("asker")
 
 
 def _weighted(queries: DataFrame, known_terms: DataFrame, corpus_size: int) -> DataFrame:
@@ -148,23 +190,31 @@ def _read_frequencies(folder: str, batches: Batches) -> Batches:
         yield from _read_part(folder, "postings", shard, ["term", "frequency"]).to_batches()
 
 
-def _search_shards(
-    folder: str, query_folder: str, mean_length: float, bm25: Bm25, k: int, batches: Batches
-) -> Batches:
-    for listed in workers.each_row(batches):
-        parts = (_read_part(folder, part, listed) for part in ("documents", "postings"))
-        shard = Shard(*parts, mean_length, bm25)
-        for block in _query_blocks(query_folder):
-            numbers, scores = zip(*shard.search(block["terms"], block["weights"], k))
-            found = [shard.doc_ids.take(np.concatenate(numbers)), np.concatenate(scores)]
-            offsets = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
-            hits = pa.StructArray.from_arrays(found, ["doc_id", "score"])
-            hits = pa.ListArray.from_arrays(offsets, hits)
-            yield pa.record_batch({"query_id": block["query_id"], "hits": hits})
-
-
-def _query_blocks(query_folder: str) -> Batches:
+def _search_shards(index: _Index, query_folder: str, k: int, batches: Batches) -> Batches:
     system, path = workers.locate(query_folder)
-    for name in ds.dataset(path, filesystem=system).files:
-        with pq.ParquetFile(name, filesystem=system) as file:
-            yield from file.iter_batches(_QUERIES_PER_BLOCK, use_threads=False)
+    query_files = sorted(ds.dataset(path, filesystem=system).files)
+    for task in workers.each_row(batches):
+        if not (own_files := query_files[task["share"] :: task["shares"]]):
+            continue
+        parts = (_read_part(index.folder, part, task) for part in ("documents", "postings"))
+        shard = Shard(*parts, index.mean_length, index.bm25)
+        for name in own_files:
+            with pq.ParquetFile(name, filesystem=system) as file:
+                for block in file.iter_batches(_QUERIES_PER_BLOCK, use_threads=False):
+                    yield _hits_above_floor(shard, block, k)
+
+
+def _hits_above_floor(shard: Shard, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    floors = block["floor"].fill_null(0.0).to_numpy()
+    numbers, scores = zip(*shard.search(block["terms"], block["weights"], floors, k))
+    askers = np.repeat(np.arange(len(block)), list(map(len, numbers)))
+    hits = (
+        block.select(["query_id", "floor", "floor_id"])
+        .take(askers)
+        .append_column("doc_id", shard.doc_ids.take(np.concatenate(numbers)))
+        .append_column("score", pa.array(np.concatenate(scores)))
+    )
+    has_smaller_id = pc.less(hits["doc_id"], hits["floor_id"]).fill_null(hits["doc_id"].is_valid())
+    wins_tie = pc.and_(pc.equal(hits["score"], hits["floor"]), has_smaller_id)
+    wins = pc.or_(pc.greater(hits["score"], hits["floor"]), wins_tie).fill_null(True)
+    return hits.filter(wins).select(["query_id", "doc_id", "score"])

@@ -82,49 +82,50 @@ class Shard:
         self._block_maxima = np.ascontiguousarray(by_block.max(axis=1).T)
 
     def search(
-        self, terms: pa.ListArray, weights: pa.ListArray, k: int
+        self, terms: pa.ListArray, weights: pa.ListArray, floors: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the numbers and scores of its best k documents; ties go by doc_id.
 
-        A query is a list of distinct terms with their positive corpus-wide weights.
+        A query is a list of distinct terms with their positive corpus-wide weights. Its floor is a
+        score that k documents elsewhere have reached, or 0; lower ones may be left out.
         """
         found = pc.index_in(terms.flatten(), self._terms).fill_null(-1).to_numpy()
         weight = np.zeros(len(self._terms))
         weight[found[found >= 0]] = weights.flatten().to_numpy()[found >= 0]
         gains = as_binaries(self._impacts * np.repeat(weight, self._sizes), self._offsets)
-        for query in np.split(found, np.cumsum(terms.value_lengths().to_numpy())[:-1]):
+        queries = np.split(found, np.cumsum(terms.value_lengths().to_numpy())[:-1])
+        for query, floor in zip(queries, floors):
             query = query[query >= 0]
             is_long = self._column[query] >= 0
             short, long = pa.array(query[~is_long]), query[is_long]
             numbers = _end_to_end(self._lists.take(short), np.int32)
             added = _end_to_end(gains.take(short), np.float64)
             partial = np.bincount(numbers, added, minlength=len(self._long))
-            yield self._best(partial, self._column[long], weight[long], k)
+            yield self._best(partial, self._column[long], weight[long], floor, k)
 
     def _best(
-        self, partial: np.ndarray, columns: np.ndarray, weights: np.ndarray, k: int
+        self, partial: np.ndarray, columns: np.ndarray, weights: np.ndarray, floor: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Score the highest bounds first, in growing turns; each turn raises the threshold."""
         bounds = partial + np.repeat(weights @ self._block_maxima[columns], BLOCK_DOCUMENTS)
         long_weights = np.zeros(self._long.shape[1])
         long_weights[columns] = weights
-        turn = min(k * _FIRST_CANDIDATES_PER_HIT, len(bounds))
-        chosen = np.argpartition(bounds, -turn)[-turn:]
-        best, scores = chosen[:0], bounds[:0]
-        while len(chosen):
+        best, scores, turn = np.zeros(0, np.intp), np.zeros(0), k * _FIRST_CANDIDATES_PER_HIT
+        while True:
+            threshold = max(floor, scores[-1]) if len(best) == k else floor
+            # Whatever could round to a tie passes too, as it may win by its id.
+            chosen = np.flatnonzero(bounds > max(0.0, threshold - 10**-SCORE_DECIMALS))
+            if not len(chosen):
+                return best, scores
+            if len(chosen) > turn:
+                chosen = chosen[np.argpartition(bounds[chosen], -turn)[-turn:]]
+            bounds[chosen] = 0
             self.evaluated += len(chosen)
             full = partial[chosen] + self._long[chosen] @ long_weights
             best = np.concatenate([best, chosen[full > 0]])
             scores = np.concatenate([scores, full[full > 0].round(SCORE_DECIMALS)])
             leading = np.lexsort((self._id_rank[best], -scores))[:k]
             best, scores, turn = best[leading], scores[leading], turn * 8
-            # Whatever could round to a tie passes too, as it may win by its id.
-            threshold = max(0.0, scores[-1] - 10**-SCORE_DECIMALS) if len(best) == k else 0.0
-            bounds[chosen] = 0
-            chosen = np.flatnonzero(bounds > threshold)
-            if len(chosen) > turn:
-                chosen = chosen[np.argpartition(bounds[chosen], -turn)[-turn:]]
-        return best, scores
 
 
 def _end_to_end(lists: pa.LargeBinaryArray, kind: type) -> np.ndarray:

@@ -70,8 +70,8 @@ def map_batches(
 
 
 def one_task_each(rows: DataFrame) -> DataFrame:
-    """Spread a stored list of files by their `name`; each is a task's worth of work."""
-    return rows.repartitionByRange(max(1, rows.count()), "name")
+    """Spread the rows of a stored list of files, each of which is a task's worth of work."""
+    return rows.repartitionByRange(max(1, rows.count()), *rows.columns)
 
 
 def each_row(batches: Batches) -> Iterator[dict]:

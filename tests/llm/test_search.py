@@ -66,6 +66,6 @@ def test_bounds_spare_most_matching_documents_from_being_scored():
     asked = [sorted(set(each)) for each in terms[:20]]
     weights = [[math.log(2_001 / (frequencies[term] + 0.5)) for term in each] for each in asked]
     shard = Shard(documents, postings, mean_length=55, bm25=Bm25())
-    results = list(shard.search(pa.array(asked), pa.array(weights), k=5))
+    results = list(shard.search(pa.array(asked), pa.array(weights), [0] * len(asked), k=5))
     assert [shard.doc_ids[best[0]].as_py() for best, _ in results] == list(range(20))
     assert shard.evaluated < 0.1 * len(asked) * len(terms)
