@@ -61,10 +61,10 @@ def fit_classifier(
     """
     ship_library(documents.sparkSession)
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        rows = [text_features(text.as_py()).astype(np.float32) for text in texts]
-        return pa.array(rows, pa.list_(pa.float32()))
+        rows = [text_features(text.as_py()).astype(np.float32).tobytes() for text in texts]
+        return pa.array(rows, pa.binary())
 
     chosen = (
         labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -73,20 +73,19 @@ def fit_classifier(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = (
+    examples = sorted(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "label", features(or_empty("text").cast("binary")).alias("features"))
         .groupBy("doc_id", "label")
         .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
+        .collect()
     )
-    good = examples["label"].to_numpy()
+    good = np.array([example.label for example in examples])
     base_rate = float((good.sum() + 1) / (len(good) + 2))
     if not 0 < good.sum() < len(good):
         return QualityClassifier((0.0,) * len(text_features(b"")), 0.0, base_rate)
-    values = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(good), -1)
+    values = np.stack([np.frombuffer(example.features, np.float32) for example in examples])
     weights, bias = _logistic_regression(values, good, penalty)
     return QualityClassifier(tuple(weights.tolist()), bias - log_odds(base_rate), base_rate)
 
@@ -120,7 +119,9 @@ def _logistic_regression(
     """The weights and bias of the penalised fit, by Newton's method on standardised features."""
     centre = values.mean(axis=0, dtype=np.float64)
     deviation = np.maximum(values.std(axis=0, dtype=np.float64), _LEAST_DEVIATION)
-    inputs = np.column_stack([(values - centre) / deviation, np.ones(len(values))])
+    inputs = np.column_stack([values, np.ones(len(values))])
+    inputs[:, :-1] -= centre
+    inputs[:, :-1] /= deviation
     penalties = np.append(np.full(len(centre), penalty), 1e-6)
     fitted = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
