@@ -2,18 +2,23 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm import queries
 from tallymill.session import build_session
 
 
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The corpus queries by name."""
+    functions = inspect.getmembers(queries, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == queries.__name__}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, and write or show its rows."""
-    functions = inspect.getmembers(queries, inspect.isfunction)
-    named = {name: query for name, query in functions if query.__module__ == queries.__name__}
+    named = find_queries()
     parser = argparse.ArgumentParser(prog="tallymill.llm", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
     for name, query in named.items():

@@ -1,11 +1,14 @@
 """Corpus folders for the tests: realistic, odd and empty."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
+from tallymill.llm.__main__ import find_queries
 from tallymill.llm.corpus import CORPUS_TABLES
 from tests.llm.support import arrow_table, odd_documents, prose
 
@@ -60,3 +63,15 @@ def corpus(request: pytest.FixtureRequest) -> tuple[SparkSession, str]:
 def documents(corpus: tuple[SparkSession, str]) -> list[dict]:
     """The rows of that corpus's documents."""
     return pq.read_table(f"{corpus[1]}/documents.parquet").to_pylist()
+
+
+@pytest.fixture(scope="session")
+def answer(corpus: tuple[SparkSession, str]) -> Callable[[Callable], list[Row]]:
+    """Gives a query's rows on that corpus. All queries run together, as their jobs are small."""
+
+    def run(query: Callable) -> list[Row]:
+        return query(*corpus).collect()
+
+    with ThreadPoolExecutor(5) as pool:
+        started = {query: pool.submit(run, query) for query in find_queries().values()}
+    return lambda query: started[query].result()

@@ -100,11 +100,11 @@ def test_long_conversations_go_on_in_parts_whatever_their_turns(split_spark):
         assert parts[conv_id] == {part: said[10 * part : 10 * part + 10] for part in range(3)}
 
 
-def test_plain_conversations_survive_the_round_trip(corpus):
+def test_plain_conversations_survive_the_round_trip(corpus, answer):
     expected = defaultdict(list)
     for row in pq.read_table(f"{corpus[1]}/conversations.parquet").sort_by("turn").to_pylist():
         expected[row["conv_id"]].append({"content": row["text"], "role": row["role"]})
-    found = queries.chat_transcripts(*corpus).collect()
+    found = answer(queries.chat_transcripts)
     assert {row.conv_id: json.loads(row.transcript)["messages"] for row in found} == expected
 
 

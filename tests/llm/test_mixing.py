@@ -35,12 +35,12 @@ def weights_of(spark, **weights):
     return literal_rows(spark, rows, "source string, weight double")
 
 
-def test_every_source_gives_its_reshared_target(corpus, documents):
+def test_every_source_gives_its_reshared_target(answer, documents):
     sizes = Counter()
     for row in documents:
         sizes[row["source"]] += len(words_of(row["text"]))
     targets = reshared_targets(sizes)
-    usage = queries.source_mix(*corpus).collect()
+    usage = answer(queries.source_mix)
     expected = [
         (row["doc_id"], len(words_of(row["text"])), sizes[source], float(targets[source]))
         for row in documents

@@ -63,14 +63,14 @@ def test_placing_a_length_at_once_equals_placing_piece_by_piece(lengths, capacit
     assert list(zip(*best_fit(lengths, capacity))) == one_at_a_time(lengths, capacity)
 
 
-def test_packed_pieces_hold_every_token_in_few_sequences(corpus, documents):
+def test_packed_pieces_hold_every_token_in_few_sequences(answer, documents):
     expected = []
     texts = [row["text"] for row in documents]
     for row, ids in zip(documents, plain_ids(recipe.PACKING_TOKENIZER, texts)):
         cuts = [0, *range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)]
         for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
             expected.append((row["doc_id"], piece, start, stop - start, checksum(ids[start:stop])))
-    pieces = queries.packed_pieces(*corpus).collect()
+    pieces = answer(queries.packed_pieces)
     assert_same_rows([piece[:5] for piece in pieces], expected)
     sizes = list(map(sum, gapless_lengths(pieces)))
     assert max(sizes, default=0) <= 1024

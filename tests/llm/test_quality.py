@@ -18,11 +18,10 @@ from tests.llm.support import arrow_table, frame, junk, prose, sql_rows
 from tests.support import assert_same_rows, plan_of
 
 
-def test_rule_measures_match_their_sql(corpus):
+def test_rule_measures_match_their_sql(corpus, answer):
     columns, expected = sql_rows(corpus[1], sql.RULE_MEASURES)
-    verdicts = queries.rule_verdicts(*corpus)
-    assert verdicts.columns[: len(columns) + 1] == [*columns, "kept"]
-    rows = verdicts.collect()
+    rows = answer(queries.rule_verdicts)
+    assert all(list(row.asDict())[: len(columns) + 1] == [*columns, "kept"] for row in rows)
     assert_same_rows([row[: len(columns)] for row in rows], expected)
     assert all(row.kept == (not row.base_failed and not row.host_blocked) for row in rows)
 
@@ -103,8 +102,8 @@ def test_the_classifier_is_accurate_on_held_out_documents(spark):
     assert kept[1] > 0.995 and kept[0] < 0.03
 
 
-def test_every_row_gets_one_classifier_verdict(corpus, documents):
-    verdicts = queries.classified_documents(*corpus).collect()
+def test_every_row_gets_one_classifier_verdict(answer, documents):
+    verdicts = answer(queries.classified_documents)
     assert_same_rows([row[:1] for row in verdicts], [(row["doc_id"],) for row in documents])
     assert all(0 <= row.quality <= 1 and row.kept == (row.quality >= 0.5) for row in verdicts)
 

@@ -38,10 +38,10 @@ def score_everything(rows, asked, k, bm25=Bm25()):
         yield from ((query_id, rank, *hit) for rank, hit in enumerate(hits[:k], 1))
 
 
-def test_similar_documents_equal_brute_force(corpus, documents):
+def test_similar_documents_equal_brute_force(answer, documents):
     rows = [(row["doc_id"], row["text"]) for row in documents]
     asked = [row for row in rows if row[0] is not None and row[0] % 20 == 0]
-    found = queries.similar_documents(*corpus).collect()
+    found = answer(queries.similar_documents)
     assert_same_rows(found, score_everything(rows, asked, k=10))
 
 

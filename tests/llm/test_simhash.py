@@ -39,7 +39,7 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-def test_groups_equal_those_of_all_pairs(corpus, documents):
+def test_groups_equal_those_of_all_pairs(answer, documents):
     values = [plain_fingerprint(row["text"]) for row in documents]
     roots, ids = plain_groups(values, 2), defaultdict(set)
     for row, value in zip(documents, values):
@@ -48,7 +48,7 @@ def test_groups_equal_those_of_all_pairs(corpus, documents):
         (row["doc_id"], f"{value:016x}", min(ids[roots[value]], default=None))
         for row, value in zip(documents, values)
     ]
-    assert_same_rows(queries.near_duplicate_groups(*corpus).collect(), expected)
+    assert_same_rows(answer(queries.near_duplicate_groups), expected)
 
 
 def test_short_texts_null_ids_and_extra_columns(spark):

@@ -60,8 +60,8 @@ def test_a_tokenizer_that_looks_across_cuts_gets_whole_texts():
     assert encoded(encoding, [text]) == [expected]
 
 
-def test_stored_tokens_are_complete_and_in_id_order(corpus, documents):
-    stored = sorted(queries.stored_tokens(*corpus).collect(), key=lambda row: row.start)
+def test_stored_tokens_are_complete_and_in_id_order(answer, documents):
+    stored = sorted(answer(queries.stored_tokens), key=lambda row: row.start)
     all_ids = plain_ids(queries.FILE_TOKENIZER, [row["text"] for row in documents])
     expected = [(row["doc_id"], len(ids), checksum(ids)) for row, ids in zip(documents, all_ids)]
     assert_same_rows([(row.doc_id, row.n_tokens, row.ids_crc32) for row in stored], expected)

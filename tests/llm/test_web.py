@@ -21,11 +21,10 @@ from tests.support import assert_same_rows, tuples
     [(queries.archived_pages, sql.ARCHIVED_PAGES), (queries.url_verdicts, sql.URL_VERDICTS)],
     ids=["archive", "urls"],
 )
-def test_page_queries_match_their_sql(corpus, query, statement):
+def test_page_queries_match_their_sql(corpus, answer, query, statement):
     columns, expected = sql_rows(corpus[1], statement)
-    rows = query(*corpus)
-    assert rows.columns == columns
-    assert_same_rows(rows.collect(), expected)
+    assert all(list(row.asDict()) == columns for row in answer(query))
+    assert_same_rows(answer(query), expected)
 
 
 def test_an_archive_is_plain_warc_and_serves_selected_pages(spark, tmp_path):
