@@ -36,7 +36,7 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 _SHARDS = "name string, documents long, length long"
 _TERMS = "term string, frequency long"
 _HITS = "query_id long, doc_id long, score double"
-_QUERIES_PER_BLOCK = 1_000
+_QUERIES_PER_BLOCK = 2_000
 _WAVE_GROWTH = 3
 
 
@@ -105,13 +105,16 @@ def search(queries: DataFrame, folder: str, k: int = 10, bm25: Bm25 = Bm25()) ->
 
 
 def _waves(shards: DataFrame) -> Iterator[DataFrame]:
-    """The shuffled shards as tasks. In a small wave, several tasks `share` a shard's queries."""
-    shuffled = order_rows(shards.select("name"), [F.xxhash64("name")])
+    """The shards as tasks. In a small wave, several tasks `share` a shard's queries.
+
+    The largest shards go first, since they set the highest floors.
+    """
+    ordered = order_rows(shards, [F.desc("length"), "name"])
     cores, done = shards.sparkSession.sparkContext.defaultParallelism, 0
-    while done < shuffled.count:
-        end = min(shuffled.count, max(1, done) * _WAVE_GROWTH)
+    while done < ordered.count:
+        end = min(ordered.count, max(1, done) * _WAVE_GROWTH)
         shares = math.ceil(cores / (end - done))
-        wave = shuffled.rows.filter(F.col(POSITION).between(done + 1, end)).select(
+        wave = ordered.rows.filter(F.col(POSITION).between(done + 1, end)).select(
             "name",
             F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
             F.lit(shares).alias("shares"),
@@ -166,18 +169,25 @@ def _write_shards(folder: str, shard_terms: int, batches: Batches) -> Batches:
 
 
 def _shard_rows(batches: Batches, shard_terms: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into shards. A document counts as one term more, to bound empty ones too."""
-    held, size = [], 0
+    """Regroup rows into shards. A document counts as one term more, to bound empty ones too.
+
+    Every shard costs each query a visit, so a rest of less than half a shard joins the last one.
+    """
+    held, held_sizes = [], []
     for batch in batches:
         sizes = batch["terms"].value_lengths().to_numpy() + 1
         for rows in workers.stretches(sizes, shard_terms // 8):
             held.append(batch[rows])
-            size += sizes[rows].sum()
-            if size >= shard_terms:
-                shard, held, size = pa.concat_batches(held), [], 0
+            held_sizes.append(sizes[rows].sum())
+            if sum(held_sizes) >= 1.5 * shard_terms:
+                first = next(workers.stretches(np.array(held_sizes), shard_terms))
+                shard = pa.concat_batches(held[first])
+                del held[first], held_sizes[first]
                 yield shard
     if held:
-        yield pa.concat_batches(held)
+        shard = pa.concat_batches(held)
+        held.clear()
+        yield shard
 
 
 def _read_part(folder: str, part: str, shard: dict, columns: list[str] | None = None) -> pa.Table:

@@ -79,7 +79,9 @@ class Shard:
             entries = slice(self._offsets[term], self._offsets[term + 1])
             self._long[numbers[entries], column] = self._impacts[entries]
         by_block = self._long.reshape(blocks, BLOCK_DOCUMENTS, len(long_terms))
-        self._block_maxima = np.ascontiguousarray(by_block.max(axis=1).T)
+        # Bounds are added up in single precision, with a margin for every rounding on the way.
+        margin = 1 + (len(long_terms) + 3) * float(np.finfo(np.float32).eps)
+        self._block_maxima = np.ascontiguousarray(by_block.max(axis=1).T * margin, np.float32)
 
     def search(
         self, terms: pa.ListArray, weights: pa.ListArray, floors: np.ndarray, k: int
@@ -107,7 +109,8 @@ class Shard:
         self, partial: np.ndarray, columns: np.ndarray, weights: np.ndarray, floor: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Score the highest bounds first, in growing turns; each turn raises the threshold."""
-        bounds = partial + np.repeat(weights @ self._block_maxima[columns], BLOCK_DOCUMENTS)
+        by_block = weights.astype(np.float32) @ self._block_maxima[columns]
+        bounds = partial + np.repeat(by_block, BLOCK_DOCUMENTS)
         long_weights = np.zeros(self._long.shape[1])
         long_weights[columns] = weights
         best, scores, turn = np.zeros(0, np.intp), np.zeros(0), k * _FIRST_CANDIDATES_PER_HIT
