@@ -9,13 +9,16 @@ rows with null or repeated ids are each treated on their own merits.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import or_zero
 from tallymill.llm import recipe
 from tallymill.llm.corpus import CORPUS_TABLES
 from tallymill.llm.packing import pack_pieces
 from tallymill.operators.skew import lookup
 from tallymill.plans.scratch import materialize
+from tallymill.plans.sizes import fits_broadcast
 
 _COLUMNS = list(CORPUS_TABLES["documents"])
+_BITMAP_WORDS = 2**20
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -74,4 +77,21 @@ def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = verdicts.filter(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
     rejected = materialize(rejected.withColumn("rejected", F.lit(True)), "rejected")
     rows = docs.select(*_COLUMNS, _row_key().alias("key"))
-    return lookup(rows, rejected, ["key"]).filter(F.col("rejected").isNull()).select(*_COLUMNS)
+    clear, doubtful = (rows.limit(0), rows) if fits_broadcast(rejected) else _sift(rows, rejected)
+    cleared = lookup(doubtful, rejected, ["key"]).filter(F.col("rejected").isNull())
+    return clear.select(*_COLUMNS).union(cleared.select(*_COLUMNS))
+
+
+def _sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is certainly not listed, which need no shuffle, and the doubtful rest.
+
+    The listed keys are hashed into a bitmap of bounded size. The fuller it is, the more rows are
+    doubtful: from some hundred million keys on, nearly all.
+    """
+    hashed = F.xxhash64("key")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), hashed.bitwiseAND(63)
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    is_clear = or_zero("bits").bitwiseAND(flag) == 0
+    return marked.filter(is_clear), marked.filter(~is_clear)
