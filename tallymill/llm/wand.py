@@ -16,12 +16,17 @@ import pyarrow.compute as pc
 
 from tallymill.llm.workers import as_binaries
 
-BLOCK_DOCUMENTS = 8
+# Whole texts as queries add up many maxima, so only small blocks keep the bounds tight.
+BLOCK_DOCUMENTS = 2
 SCORE_DECIMALS = 6
 
 # A list is long if at least one in this many of the shard's documents is on it.
-_LONG_LIST_SPACING = 6
+_LONG_LIST_SPACING = 20
+# Bounds on the memory for long lists. Any further list is added up in full, like a short one.
+_MOST_LONG_LISTS = 1_024
+_MOST_UNPACKED_IMPACTS = 2**24
 _FIRST_CANDIDATES_PER_HIT = 4
+_QUERIES_AT_A_TIME = 256
 
 
 @dataclass(frozen=True)
@@ -62,22 +67,23 @@ class Shard:
         self._id_rank = np.argsort(pc.sort_indices(self.doc_ids).to_numpy())
         self._terms = postings["term"].combine_chunks()
         self._sizes = postings["frequency"].to_numpy()
-        self._offsets = np.append(0, np.cumsum(self._sizes))
-        numbers = pc.list_flatten(postings["documents"]).to_numpy()
+        offsets = np.append(0, np.cumsum(self._sizes))
+        numbers = pc.list_flatten(postings["documents"]).to_numpy().astype(np.intp)
         counts = pc.list_flatten(postings["counts"]).to_numpy()
         damping = bm25.k1 * (1 - bm25.b + bm25.b * documents["length"].to_numpy() / mean_length)
-        self._impacts = counts * (bm25.k1 + 1) / (counts + damping[numbers])
-        self._lists = as_binaries(numbers, self._offsets)
+        impacts = counts * (bm25.k1 + 1) / (counts + damping[numbers])
+        self._lists = as_binaries(numbers, offsets).to_numpy(zero_copy_only=False)
+        self._impacts = as_binaries(impacts, offsets).to_numpy(zero_copy_only=False)
 
         blocks = -(-len(documents) // BLOCK_DOCUMENTS)
-        long_terms = np.flatnonzero(self._sizes * _LONG_LIST_SPACING >= blocks * BLOCK_DOCUMENTS)
+        long_terms = _long_lists(self._sizes, len(documents))
         self._column = np.full(len(self._sizes), -1)
         self._column[long_terms] = np.arange(len(long_terms))
         # Long lists are unpacked by document number, which makes skipping to one a single step.
         self._long = np.zeros((blocks * BLOCK_DOCUMENTS, len(long_terms)))
         for column, term in enumerate(long_terms):
-            entries = slice(self._offsets[term], self._offsets[term + 1])
-            self._long[numbers[entries], column] = self._impacts[entries]
+            entries = slice(offsets[term], offsets[term + 1])
+            self._long[numbers[entries], column] = impacts[entries]
         by_block = self._long.reshape(blocks, BLOCK_DOCUMENTS, len(long_terms))
         # Bounds are added up in single precision, with a margin for every rounding on the way.
         margin = 1 + (len(long_terms) + 3) * float(np.finfo(np.float32).eps)
@@ -92,27 +98,35 @@ class Shard:
         score that k documents elsewhere have reached, or 0; lower ones may be left out.
         """
         found = pc.index_in(terms.flatten(), self._terms).fill_null(-1).to_numpy()
-        weight = np.zeros(len(self._terms))
-        weight[found[found >= 0]] = weights.flatten().to_numpy()[found >= 0]
-        gains = as_binaries(self._impacts * np.repeat(weight, self._sizes), self._offsets)
-        queries = np.split(found, np.cumsum(terms.value_lengths().to_numpy())[:-1])
-        for query, floor in zip(queries, floors):
-            query = query[query >= 0]
-            is_long = self._column[query] >= 0
-            short, long = pa.array(query[~is_long]), query[is_long]
-            numbers = _end_to_end(self._lists.take(short), np.int32)
-            added = _end_to_end(gains.take(short), np.float64)
-            partial = np.bincount(numbers, added, minlength=len(self._long))
-            yield self._best(partial, self._column[long], weight[long], floor, k)
+        askers = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
+        known = found >= 0
+        found, askers, weight = found[known], askers[known], weights.flatten().to_numpy()[known]
+        is_long = self._column[found] >= 0
+        long_weights = np.zeros((len(terms), self._long.shape[1]))
+        long_weights[askers[is_long], self._column[found[is_long]]] = weight[is_long]
+        cuts = np.searchsorted(askers[~is_long], np.arange(1, len(terms)))
+        partials = map(self._sum, np.split(found[~is_long], cuts), np.split(weight[~is_long], cuts))
+        for query in zip(partials, self._block_bounds(long_weights), long_weights, floors):
+            yield self._best(*query, k)
+
+    def _sum(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What each document gains from the terms' lists."""
+        numbers = np.frombuffer(b"".join(self._lists[terms].tolist()), np.intp)
+        gains = np.repeat(weights, self._sizes[terms])
+        gains *= np.frombuffer(b"".join(self._impacts[terms].tolist()), np.float64)
+        return np.bincount(numbers, gains, minlength=len(self._long))
+
+    def _block_bounds(self, long_weights: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, the most that a document of each block can gain from the long lists."""
+        for start in range(0, len(long_weights), _QUERIES_AT_A_TIME):
+            weights = long_weights[start : start + _QUERIES_AT_A_TIME]
+            yield from weights.astype(np.float32) @ self._block_maxima
 
     def _best(
-        self, partial: np.ndarray, columns: np.ndarray, weights: np.ndarray, floor: float, k: int
+        self, partial: np.ndarray, by_block: np.ndarray, weights: np.ndarray, floor: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Score the highest bounds first, in growing turns; each turn raises the threshold."""
-        by_block = weights.astype(np.float32) @ self._block_maxima[columns]
         bounds = partial + np.repeat(by_block, BLOCK_DOCUMENTS)
-        long_weights = np.zeros(self._long.shape[1])
-        long_weights[columns] = weights
         best, scores, turn = np.zeros(0, np.intp), np.zeros(0), k * _FIRST_CANDIDATES_PER_HIT
         while True:
             threshold = max(floor, scores[-1]) if len(best) == k else floor
@@ -124,14 +138,15 @@ class Shard:
                 chosen = chosen[np.argpartition(bounds[chosen], -turn)[-turn:]]
             bounds[chosen] = 0
             self.evaluated += len(chosen)
-            full = partial[chosen] + self._long[chosen] @ long_weights
+            full = partial[chosen] + self._long[chosen] @ weights
             best = np.concatenate([best, chosen[full > 0]])
             scores = np.concatenate([scores, full[full > 0].round(SCORE_DECIMALS)])
             leading = np.lexsort((self._id_rank[best], -scores))[:k]
             best, scores, turn = best[leading], scores[leading], turn * 8
 
 
-def _end_to_end(lists: pa.LargeBinaryArray, kind: type) -> np.ndarray:
-    _, offsets, content = lists.buffers()
-    size = np.frombuffer(offsets, np.int64)[len(lists)]
-    return np.frombuffer(content, np.uint8, size).view(kind)
+def _long_lists(sizes: np.ndarray, documents: int) -> np.ndarray:
+    """The terms whose lists are worth skipping in, longest first, as far as there is room."""
+    long = np.flatnonzero(sizes * _LONG_LIST_SPACING >= documents)
+    room = min(_MOST_LONG_LISTS, _MOST_UNPACKED_IMPACTS // max(1, documents))
+    return long[np.argsort(-sizes[long], kind="stable")[:room]]

@@ -69,3 +69,19 @@ def test_bounds_spare_most_matching_documents_from_being_scored():
     results = list(shard.search(pa.array(asked), pa.array(weights), [0] * len(asked), k=5))
     assert [shard.doc_ids[best[0]].as_py() for best, _ in results] == list(range(20))
     assert shard.evaluated < 0.1 * len(asked) * len(terms)
+
+
+def test_lists_beyond_the_room_for_long_ones_count_in_full():
+    terms = [[f"t{at}" for at in range(0, 6_000, step)] for step in (1, 2, 3, 5, 7)]
+    documents, postings = invert(pa.array(range(len(terms))), pa.array(terms))
+    frequencies = Counter(term for each in terms for term in each)
+    weights = [[math.log(6 / (frequencies[term] + 0.5)) for term in each] for each in terms]
+    shard = Shard(documents, postings, mean_length=frequencies.total() / 5, bm25=Bm25())
+    results = shard.search(pa.array(terms), pa.array(weights), [0] * len(terms), k=3)
+    found = [
+        (query_id, rank, shard.doc_ids[number].as_py(), float(score))
+        for query_id, hits in enumerate(results)
+        for rank, (number, score) in enumerate(zip(*hits), 1)
+    ]
+    rows = list(enumerate(map(" ".join, terms)))
+    assert_same_rows(found, score_everything(rows, rows, k=3))
