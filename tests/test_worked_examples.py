@@ -36,6 +36,11 @@ def listing(**cells):
     return json.dumps(cells)
 
 
+def call(call_id, service, hour, endpoint, seconds, body):
+    made = (call_id, service, datetime(2025, 1, 1, hour), endpoint, "Peru", seconds)
+    return (*made, 200 if body else 500, bool(body), json.dumps(body))
+
+
 AIRPORT_CORNERS = (-73.79, 40.66, -73.85, 40.76)
 LISTINGS = [
     listing(name="Sofa", category="b", actual_price="99.995", sale_price="79.996", rating="4.45"),
@@ -90,6 +95,29 @@ INPUT = {
         *[trip("07 08:00:00", "07 08:20:00", 5, 20, None, 30, 5, *AIRPORT_CORNERS)] * 99,
         trip("07 08:00:00", "07 08:01:00", 2, 0, 3, -10, None),
     ),
+    "campaign_customers": rows_of(
+        "person_id year_birth education income mnt_wines",
+        (1, 1999, "PhD", 75_000, 2_000),
+        (2, 1969, "PhD", 80_000, 1_000),
+        (3, 1968, "PhD", 85_000, 1_001),
+        (4, 1994, "phd", 40_000, 300),
+        (5, None, None, None, None),
+    ),
+    "media_titles": rows_of(
+        "show_id title release_year content_type",
+        ("s1", "Dune", 1990, "Movie"),
+        ("s1", "dune", 1991, "Movie"),
+        ("s2", None, 2020, None),
+        (None, None, 2020, None),
+        ("s3", "Dune", None, "Movie"),
+    ),
+    "api_calls": rows_of(
+        "call_id api_name called_at endpoint subject response_time status_code success body",
+        call(1, "economy", 11, "gdp", 1, [{}, [{"date": "2020", "value": 5}, {"date": "20"}]]),
+        call(2, "case_stats", 12, "current", 2, {"cases": 80, "deaths": 4}),
+        call(3, "case_stats", 12, "current", 4, {"cases": 50}),
+        call(4, "case_stats", 9, "current", 9, None),
+    ),
 }
 
 # For each query: the types of its columns, with `money` for decimal(38,2), and all its rows.
@@ -261,6 +289,69 @@ ANSWERS = {
         ("sale_price", 2, 2, 200 / 12),
         ("rating_count", 1, 1, 100 / 12),
     ),
+    "campaign_education_income": (
+        "string bigint double double double double double double double double",
+        ("PhD", 3, 80e3, 5e3, 75e3, 77.5e3, 80e3, 82.5e3, 85e3, 136 / 3),
+        ("phd", 1, 40e3, None, 40e3, 40e3, 40e3, 40e3, 40e3, 30.0),
+    ),
+    "campaign_income_pivot": (
+        "string double double double double",
+        ("PhD", 85e3, 80e3, 75e3, None),
+        ("phd", None, None, None, 40e3),
+    ),
+    "campaign_population_shares": (
+        "string string bigint double double double",
+        ("all", "all", 5, 100.0, 280e3, 56e3),
+        ("education", "PhD", 3, 60.0, 240e3, 80e3),
+        ("education", "phd", 1, 20.0, 40e3, 40e3),
+        ("segment", "Premium", 1, 20.0, 85e3, 85e3),
+        ("segment", "High-Income", 1, 20.0, 80e3, 80e3),
+        ("segment", "Middle-Income", 1, 20.0, 75e3, 75e3),
+        ("segment", "Budget", 2, 40.0, 40e3, 20e3),
+    ),
+    "campaign_rolling_income": (
+        "bigint double double",
+        (4, 40e3, 40e3),
+        (1, 75e3, 57.5e3),
+        (2, 80e3, 65e3),
+        (3, 85e3, 70e3),
+        (5, None, 70e3),
+    ),
+    "campaign_audience_filters": (
+        "string bigint double int double",
+        ("working_affluent", 1, 75e3, 25, 77.5),
+        ("working_affluent", 2, 80e3, 55, 85.5),
+        ("advanced_degrees", 1, 75e3, 25, 77.5),
+        ("advanced_degrees", 2, 80e3, 55, 85.5),
+        ("advanced_degrees", 3, 85e3, 56, 90.6),
+    ),
+    "titles_duplicate_content": (
+        "string string int string bigint bigint",
+        ("s1", "Dune", 1990, "Movie", 2, 1),
+        ("s1", "dune", 1991, "Movie", 2, 1),
+        ("s2", None, 2020, None, 1, 2),
+        (None, None, 2020, None, 1, 2),
+    ),
+    "titles_year_histogram": (
+        "int double double bigint double",
+        (1, 1990.0, 1991.0, 1, 25.0),
+        (2, 1991.0, 1992.0, 1, 25.0),
+        *[(at, 1989.0 + at, 1990.0 + at, 0, 0.0) for at in range(3, 30)],
+        (30, 2019.0, 2020.0, 2, 50.0),
+    ),
+    "api_health_check": (
+        "string bigint bigint double double timestamp_ntz string string string string",
+        ("economy", 0, 0, 0.0, 0.0, None, "unknown", "D", "D", "DEGRADED"),
+        ("case_stats", 2, 0, 1.0, 3.0, datetime(2025, 1, 1, 12), "healthy", "C", "A", "DEGRADED"),
+    ),
+    "api_gdp_series": (
+        "string int double timestamp_ntz",
+        ("Peru", 2020, 5.0, datetime(2025, 1, 1, 11)),
+    ),
+    "country_case_rates": (
+        "string bigint bigint bigint double double bigint boolean",
+        ("Peru", 50, 4, None, 8.0, None, 80, True),
+    ),
 }
 
 
