@@ -22,6 +22,7 @@ _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, strin
 _IN_CLASS = np.array([[chr(byte) in members for byte in range(256)] for members in _CLASSES], float)
 _LONGEST_WORD = 16
 _NEWTON_STEPS = 50
+_EXAMPLES_AT_A_TIME = 1_000
 # Keeps a feature that hardly varies in the sample from being blown up in unseen texts.
 _LEAST_DEVIATION = 0.02
 
@@ -118,16 +119,19 @@ def _logistic_regression(
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of the penalised fit, by Newton's method on standardised features."""
     centre = values.mean(axis=0, dtype=np.float64)
-    deviation = np.maximum(values.std(axis=0, dtype=np.float64), _LEAST_DEVIATION)
-    inputs = np.column_stack([values, np.ones(len(values))])
-    inputs[:, :-1] -= centre
-    inputs[:, :-1] /= deviation
+    parts = -(-len(values) // _EXAMPLES_AT_A_TIME)
+    chunks = list(zip(np.array_split(values, parts), np.array_split(labels, parts)))
+    variance = sum(np.square(rows - centre).sum(axis=0) for rows, _ in chunks) / len(values)
+    deviation = np.maximum(np.sqrt(variance), _LEAST_DEVIATION)
     penalties = np.append(np.full(len(centre), penalty), 1e-6)
-    fitted = np.zeros(inputs.shape[1])
+    fitted = np.zeros(len(penalties))
     for _ in range(_NEWTON_STEPS):
-        predicted = (1 + np.tanh(inputs @ fitted / 2)) / 2
-        slope = inputs.T @ (predicted - labels) + penalties * fitted
-        curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + np.diag(penalties)
+        slope, curvature = penalties * fitted, np.diag(penalties)
+        for rows, wanted in chunks:
+            inputs = np.column_stack([(rows - centre) / deviation, np.ones(len(rows))])
+            predicted = (1 + np.tanh(inputs @ fitted / 2)) / 2
+            slope += inputs.T @ (predicted - wanted)
+            curvature += (inputs.T * (predicted * (1 - predicted))) @ inputs
         step = np.linalg.solve(curvature, slope)
         fitted -= step
         if np.abs(step).max() < 1e-6:
