@@ -22,7 +22,7 @@ from tallymill.functions.columns import ColumnOrName
 from tallymill.functions.numbers import or_zero
 from tallymill.llm import workers
 from tallymill.llm.corpus import or_empty
-from tallymill.llm.wand import Bm25, Shard, invert
+from tallymill.llm.wand import Bm25, Shard, invert, merge
 from tallymill.llm.workers import Batches
 from tallymill.operators.ordering import POSITION, order_rows
 from tallymill.operators.skew import lookup
@@ -36,7 +36,13 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 _SHARDS = "name string, documents long, length long"
 _TERMS = "term string, frequency long"
 _HITS = "query_id long, doc_id long, score double"
-_QUERIES_PER_BLOCK = 2_000
+_PLACES = "block string, position long, query_id long"
+_QUERIES_PER_BLOCK = 10_000
+_TERMS_PER_BLOCK = 1_200_000
+# A task searches several shards as one, which spares each query as many visits.
+_SHARDS_PER_TASK = 4
+_TERMS_PER_TASK = 14_000_000
+_LISTS_AT_A_TIME = 1_024
 _WAVE_GROWTH = 3
 
 
@@ -83,7 +89,8 @@ def search(queries: DataFrame, folder: str, k: int = 10, bm25: Bm25 = Bm25()) ->
 
     Shards are searched in waves of growing size, by tasks that stream the stored queries in
     blocks. A query's k-th best hit so far is the floor for the next wave, which prunes harder and
-    returns only what beats it. So the hits to merge grow with the logarithm of the shards.
+    returns only what beats it. So the hits to merge grow with the logarithm of the shards. The
+    queries are stored once, and only their floors are shuffled between waves.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -93,36 +100,58 @@ def search(queries: DataFrame, folder: str, k: int = 10, bm25: Bm25 = Bm25()) ->
     corpus_size, total_length = shards.agg(or_zero(F.sum("documents")), F.sum("length")).first()
     index = _Index(folder, total_length / corpus_size if total_length else 1.0, bm25)
     asked = _weighted(queries, spark.read.schema(_TERMS).parquet(f"{folder}/terms"), corpus_size)
+    query_folder = files.qualified(spark, scratch_folder(spark, "queries"))
+    places = _store_queries(asked, query_folder)
 
     best = _top(literal_rows(spark, [], _HITS), k)
     for wave in _waves(shards):
-        query_folder = files.qualified(spark, scratch_folder(spark, "queries"))
-        _with_floors(asked, best, k).write.parquet(query_folder)
-        asked = spark.read.schema(asked.schema).parquet(query_folder)
-        hits = workers.map_batches(wave, partial(_search_shards, index, query_folder, k), _HITS)
+        floor_folder = files.qualified(spark, scratch_folder(spark, "floors"))
+        _floors(places, best, k).write.parquet(floor_folder)
+        task = partial(_search_shards, index, query_folder, floor_folder, k)
+        hits = workers.map_batches(wave, task, _HITS)
         best = materialize(_top(hits.unionByName(best.drop("rank")), k), "hits")
     return best
 
 
 def _waves(shards: DataFrame) -> Iterator[DataFrame]:
-    """The shards as tasks. In a small wave, several tasks `share` a shard's queries.
+    """Groups of shards as tasks. In a small wave, several tasks `share` a group's queries.
 
-    The largest shards go first, since they set the highest floors.
+    The shards are dealt out in order of size, which makes the groups about equal.
     """
     ordered = order_rows(shards, [F.desc("length"), "name"])
+    groups = _group_count(ordered.rows, ordered.count)
     cores, done = shards.sparkSession.sparkContext.defaultParallelism, 0
-    while done < ordered.count:
-        end = min(ordered.count, max(1, done) * _WAVE_GROWTH)
-        shares = math.ceil(cores / (end - done))
-        wave = ordered.rows.filter(F.col(POSITION).between(done + 1, end)).select(
-            "name",
-            F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
-            F.lit(shares).alias("shares"),
+    while done < groups:
+        end = min(groups, max(1, done) * _WAVE_GROWTH)
+        shares = max(1, cores // (end - done))
+        wave = (
+            ordered.rows.groupBy(_group(groups))
+            .agg(F.sort_array(F.collect_list("name")).alias("names"))
+            .filter(F.col("group").between(done, end - 1))
+            .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+            .withColumn("shares", F.lit(shares))
         )
-        yield workers.one_task_each(wave)
+        task = (F.col("group") - done) * shares + F.col("share")
+        yield wave.repartitionById((end - done) * shares, task.cast("int"))
         done = end
 
 
+def _group(groups: int) -> Column:
+    return ((F.col(POSITION) - 1) % groups).alias("group")
+
+
+def _group_count(shards: DataFrame, count: int) -> int:
+    """Few groups, but so many that each fits into a task's memory or is a single shard."""
+    terms = F.sum(F.col("length") + F.col("documents")).alias("terms")
+    groups = math.ceil(count / _SHARDS_PER_TASK)
+    while groups < count:
+        largest = shards.groupBy(_group(groups)).agg(terms).agg(F.max("terms")).first()[0]
+        if largest <= _TERMS_PER_TASK:
+            break
+        groups = math.ceil(count / (math.ceil(count / groups) - 1))
+    return groups
+
+
 def _top(hits: DataFrame, k: int) -> DataFrame:
     """Spark cuts a query's hits to k per task before it shuffles them."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
@@ -130,10 +159,15 @@ def _top(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank, "doc_id", "score").filter(F.col("rank") <= k)
 
 
-def _with_floors(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """Add the score and id of each query's k-th hit as `floor` and `floor_id`, if it has one."""
+def _floors(places: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Each block's `askers` in order, with the score and id of their k-th hit, if they have one."""
     last = best.filter(F.col("rank") == k).drop("rank").toDF("asker", "floor_id", "floor")
-    return asked.join(last, F.col("query_id").eqNullSafe(F.col("asker")), "left").drop("asker")
+    asker = F.struct("position", "query_id", "floor", "floor_id")
+    return (
+        places.join(last, F.col("query_id").eqNullSafe(F.col("asker")), "left")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(asker)).alias("askers"))
+    )
 
 
 def _weighted(queries: DataFrame, known_terms: DataFrame, corpus_size: int) -> DataFrame:
@@ -157,13 +191,48 @@ def _weighted(queries: DataFrame, known_terms: DataFrame, corpus_size: int) -> D
     )
 
 
+def _store_queries(asked: DataFrame, folder: str) -> DataFrame:
+    """Write the queries in blocks, and give each `query_id` its `block` and `position` there."""
+    asked = materialize(asked, "asked")
+    total_terms = asked.agg(or_zero(F.sum(F.size("weights")))).first()[0]
+    spread = asked.repartition(total_terms // _TERMS_PER_BLOCK + 1, "query_id")
+    places = workers.map_batches(spread, partial(_write_queries, folder), _PLACES)
+    return materialize(places, "places")
+
+
+def _write_queries(folder: str, batches: Batches) -> Batches:
+    """A block lists each of its terms once, so that a shard has to look it up only once."""
+    for rows in _shard_rows(batches, _TERMS_PER_BLOCK):
+        for start in range(0, len(rows), _QUERIES_PER_BLOCK):
+            block = rows.slice(start, _QUERIES_PER_BLOCK)
+            coded = block["terms"].flatten().dictionary_encode()
+            weights = np.zeros(len(coded.dictionary))
+            weights[coded.indices.to_numpy()] = block["weights"].flatten().to_numpy()
+            name = _write_parts(
+                folder,
+                queries=pa.table({"terms": _in_lists_like(block["terms"], coded.indices)}),
+                terms=pa.table({"term": coded.dictionary, "weight": weights}),
+            )
+            places = {"block": pa.repeat(name, len(block)), "position": np.arange(len(block))}
+            yield pa.record_batch({**places, "query_id": block["query_id"]})
+
+
+def _read_queries(folder: str, block: str, rows: slice) -> tuple[pa.ListArray, pa.ListArray]:
+    """The terms and the weights of some queries of a block."""
+    asked = _read_part(folder, "queries", block)["terms"].combine_chunks()[rows]
+    terms, weights = (each.combine_chunks() for each in _read_part(folder, "terms", block).columns)
+    coded = pa.DictionaryArray.from_arrays(asked.flatten(), terms)
+    return _in_lists_like(asked, coded), _in_lists_like(asked, weights.take(coded.indices))
+
+
+def _in_lists_like(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), values)
+
+
 def _write_shards(folder: str, shard_terms: int, batches: Batches) -> Batches:
     for rows in _shard_rows(batches, shard_terms):
-        name = workers.new_file_name()
         documents, postings = invert(rows["doc_id"], rows["terms"])
-        for part, content in (("documents", documents), ("postings", postings)):
-            with workers.create_file(f"{folder}/{part}/{name}.parquet") as file:
-                pq.write_table(content, file, compression="zstd")
+        name = _write_parts(folder, documents=documents, postings=postings)
         length = int(documents["length"].to_numpy().sum())
         yield pa.RecordBatch.from_pylist([{"name": name, "documents": len(rows), "length": length}])
 
@@ -190,33 +259,79 @@ def _shard_rows(batches: Batches, shard_terms: int) -> Iterator[pa.RecordBatch]:
         yield shard
 
 
-def _read_part(folder: str, part: str, shard: dict, columns: list[str] | None = None) -> pa.Table:
-    with workers.open_file(f"{folder}/{part}/{shard['name']}.parquet") as file:
+def _write_parts(folder: str, **parts: pa.Table) -> str:
+    """Write each table into the folder of its part, all under one new name, which is returned."""
+    name = workers.new_file_name()
+    for part, content in parts.items():
+        with workers.create_file(f"{folder}/{part}/{name}.parquet") as file:
+            pq.write_table(content, file, compression="zstd")
+    return name
+
+
+def _read_part(folder: str, part: str, name: str, columns: list[str] | None = None) -> pa.Table:
+    with workers.open_file(f"{folder}/{part}/{name}.parquet") as file:
         return pq.ParquetFile(file).read(columns, use_threads=False)
 
 
 def _read_frequencies(folder: str, batches: Batches) -> Batches:
     for shard in workers.each_row(batches):
-        yield from _read_part(folder, "postings", shard, ["term", "frequency"]).to_batches()
+        yield from _read_part(folder, "postings", shard["name"], ["term", "frequency"]).to_batches()
 
 
-def _search_shards(index: _Index, query_folder: str, k: int, batches: Batches) -> Batches:
-    system, path = workers.locate(query_folder)
-    query_files = sorted(ds.dataset(path, filesystem=system).files)
-    for task in workers.each_row(batches):
-        if not (own_files := query_files[task["share"] :: task["shares"]]):
-            continue
-        parts = (_read_part(index.folder, part, task) for part in ("documents", "postings"))
-        shard = Shard(*parts, index.mean_length, index.bm25)
-        for name in own_files:
-            with pq.ParquetFile(name, filesystem=system) as file:
-                for block in file.iter_batches(_QUERIES_PER_BLOCK, use_threads=False):
-                    yield _hits_above_floor(shard, block, k)
+def _read_floors(folder: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The name of each block of queries, and a row for each of its askers."""
+    system, path = workers.locate(folder)
+    for name in ds.dataset(path, filesystem=system).files:
+        with pq.ParquetFile(name, filesystem=system) as file:
+            for row in file.iter_batches(1, use_threads=False):
+                askers = pa.RecordBatch.from_struct_array(row["askers"].flatten())
+                yield row["block"][0].as_py(), askers
+
+
+def _read_postings(folder: str, name: str) -> Batches:
+    with workers.open_file(f"{folder}/postings/{name}.parquet") as file:
+        yield from pq.ParquetFile(file).iter_batches(_LISTS_AT_A_TIME, use_threads=False)
 
 
-def _hits_above_floor(shard: Shard, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def _load(index: _Index, names: list[str]) -> Shard:
+    folder = index.folder
+    _release_memory()
+    merged = merge(
+        (_read_part(folder, "documents", name), _read_postings(folder, name)) for name in names
+    )
+    _release_memory()
+    return Shard(*merged, index.mean_length, index.bm25)
+
+
+def _release_memory() -> None:
+    """Arrow and NumPy each keep the memory that they have freed, which the other cannot use."""
+    # Only the pool that is the default at the time releases anything.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
+        pool.release_unused()
+
+
+def _search_shards(
+    index: _Index, query_folder: str, floor_folder: str, k: int, batches: Batches
+) -> Batches:
+    for task in workers.each_row(batches):
+        shard = None
+        for block, askers in _read_floors(floor_folder):
+            own = slice(*(len(askers) * (task["share"] + end) // task["shares"] for end in (0, 1)))
+            if own.start < own.stop:
+                shard = shard or _load(index, task["names"])
+                _release_memory()
+                terms, weights = _read_queries(query_folder, block, own)
+                yield _hits_above_floor(shard, askers[own], terms, weights, k)
+        del shard
+        _release_memory()
+
+
+def _hits_above_floor(
+    shard: Shard, block: pa.RecordBatch, terms: pa.ListArray, weights: pa.ListArray, k: int
+) -> pa.RecordBatch:
     floors = block["floor"].fill_null(0.0).to_numpy()
-    numbers, scores = zip(*shard.search(block["terms"], block["weights"], floors, k))
+    numbers, scores = zip(*shard.search(terms, weights, floors, k))
     askers = np.repeat(np.arange(len(block)), list(map(len, numbers)))
     hits = (
         block.select(["query_id", "floor", "floor_id"])

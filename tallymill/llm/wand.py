@@ -5,28 +5,52 @@ far. Block-max WAND (Ding and Suel, 2011) tightens the bound with each term's ma
 documents. Here the test is made on arrays instead of with a cursor per list. Short posting lists,
 which have nothing to skip, are added up outright. The long lists, which hold most of a query's
 postings, count by their block maxima, and are probed only for the documents that pass the test.
+
+Which lists are long depends on a text's language and subject. So the documents lie in sections of
+like vocabulary, each with its own long lists, and a query that can gain little from a section
+bounds it as a whole instead of block by block. The layout decides the work, never the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallymill.llm.workers import as_binaries
+from tallymill.llm.workers import Batches, as_binaries, stretches
 
-# Whole texts as queries add up many maxima, so only small blocks keep the bounds tight.
-BLOCK_DOCUMENTS = 2
 SCORE_DECIMALS = 6
 
-# A list is long if at least one in this many of the shard's documents is on it.
-_LONG_LIST_SPACING = 20
+# Whole texts as queries add up many maxima, so only small blocks keep the bounds tight. A block
+# has the largest of these sizes that keeps it within a multiple of the mean document length.
+_BLOCK_SIZES = (16, 8, 4, 3, 2, 1)
+_BLOCK_LENGTH = 1.25
+
+_SECTIONS = 8
+_LEAST_SECTION_DOCUMENTS = 128
+_SECTION_TERMS = 256
+_SECTION_SAMPLE = 2_048
+_SECTION_PASSES = 8
+# A section is bounded as a whole if its long lists can give at most this share of the floor.
+_COARSE_SHARE = 0.7
+# Adding up one posting takes about as long as adding up this many block maxima.
+_POSTING_COST = 120
+
 # Bounds on the memory for long lists. Any further list is added up in full, like a short one.
-_MOST_LONG_LISTS = 1_024
-_MOST_UNPACKED_IMPACTS = 2**24
-_FIRST_CANDIDATES_PER_HIT = 4
+_MOST_LONG_LISTS = 8_192
+_MOST_LONG_LISTS_PER_SECTION = 1_024
+_MOST_BLOCK_MAXIMA = 2**24
+
+_BOUNDS_AT_A_TIME = 2**22
+_POSTINGS_AT_A_TIME = 2**18
+_TERMS_AT_A_TIME = 2**19
 _QUERIES_AT_A_TIME = 256
+_FIRST_CANDIDATES_PER_HIT = 4
+_CANDIDATES_AT_A_TIME = 256
+_ROUNDING = 1 + float(np.finfo(np.float32).eps)
+_NO_HITS = np.zeros(0, np.intp), np.zeros(0)
 
 
 @dataclass(frozen=True)
@@ -58,95 +82,364 @@ def invert(doc_ids: pa.Array, terms: pa.ListArray) -> tuple[pa.Table, pa.Table]:
     return pa.table({"doc_id": doc_ids, "length": lengths}).take(by_length), pa.table(postings)
 
 
+def merge(parts: Iterable[tuple[pa.Table, Batches]]) -> tuple[pa.Table, pa.Table]:
+    """The documents and postings of one or more shards, as those of a single one."""
+    documents, terms, lists, total = [], [], [], 0
+    for members, batches in parts:
+        for postings in batches:
+            numbers, counts = _flat(postings["documents"]) + total, _flat(postings["counts"])
+            lists.append((postings["frequency"].to_numpy(), _narrow(numbers), _narrow(counts)))
+            terms.append(postings["term"].cast(pa.string()))
+        documents.append(members)
+        total += len(members)
+    # The hash table is large, and NumPy can reuse its memory only if it is the system's.
+    all_terms = pa.chunked_array(terms, pa.string()).combine_chunks()
+    coded = pc.dictionary_encode(all_terms, memory_pool=pa.system_memory_pool())
+    codes = np.split(coded.indices.to_numpy(), np.cumsum(list(map(len, terms))))
+    sizes = np.zeros(len(coded.dictionary), np.int64)
+    places = []
+    for own, (own_sizes, _, _) in zip(codes, lists):
+        places.append(sizes[own] - np.cumsum(own_sizes) + own_sizes)
+        sizes[own] += own_sizes
+    offsets = np.append(0, np.cumsum(sizes))
+    numbers = np.empty(offsets[-1], np.min_scalar_type(total))
+    counts = np.empty(offsets[-1], np.result_type(np.uint8, *{own.dtype for _, _, own in lists}))
+    for own, place, (own_sizes, own_numbers, own_counts) in zip(codes, places, lists):
+        entries = np.repeat(offsets[own] + place, own_sizes)
+        entries += np.arange(len(entries))
+        numbers[entries], counts[entries] = own_numbers, own_counts
+    postings = {
+        "term": coded.dictionary,
+        "frequency": sizes,
+        "documents": pa.LargeListArray.from_arrays(offsets, numbers),
+        "counts": pa.LargeListArray.from_arrays(offsets, counts),
+    }
+    return pa.concat_tables(documents), pa.table(postings)
+
+
+class _Lists:
+    """Lists of records. Each is one string of bytes, which is the fastest way to gather many."""
+
+    def __init__(self, count: int, record: np.dtype):
+        self.sizes = np.zeros(count, np.int32)
+        self._record = record
+        self._bytes = np.full(count, b"", object)
+
+    def put(self, lists: np.ndarray | slice, sizes: np.ndarray, *fields: np.ndarray) -> None:
+        records = np.rec.fromarrays(fields, self._record)
+        binaries = as_binaries(records, np.append(0, np.cumsum(sizes)))
+        self.sizes[lists], self._bytes[lists] = sizes, binaries.to_numpy(zero_copy_only=False)
+
+    def take(self, lists: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join(self._bytes.take(lists).tolist()), self._record)
+
+
+class _Section(NamedTuple):
+    """A range of documents, its long lists, and for each of its blocks their maxima.
+
+    `runs` has a size and a number of blocks of that size, for one stretch of documents after the
+    other. In a run of n blocks, every n-th document is in the same block.
+    """
+
+    documents: slice
+    lists: np.ndarray
+    runs: list[tuple[int, int]]
+    maxima: np.ndarray
+
+
 class Shard:
-    """A shard in memory, scored with the corpus's mean length. `evaluated` counts full scorings."""
+    """A shard in memory, scored with the corpus's mean length.
+
+    `evaluated` counts full scorings, and `added` the postings that were added up outright.
+    """
 
     def __init__(self, documents: pa.Table, postings: pa.Table, mean_length: float, bm25: Bm25):
-        self.doc_ids = documents["doc_id"].combine_chunks()
-        self.evaluated = 0
-        self._id_rank = np.argsort(pc.sort_indices(self.doc_ids).to_numpy())
+        self.evaluated = self.added = 0
         self._terms = postings["term"].combine_chunks()
-        self._sizes = postings["frequency"].to_numpy()
-        offsets = np.append(0, np.cumsum(self._sizes))
-        numbers = pc.list_flatten(postings["documents"]).to_numpy().astype(np.intp)
-        counts = pc.list_flatten(postings["counts"]).to_numpy()
-        damping = bm25.k1 * (1 - bm25.b + bm25.b * documents["length"].to_numpy() / mean_length)
-        impacts = counts * (bm25.k1 + 1) / (counts + damping[numbers])
-        self._lists = as_binaries(numbers, offsets).to_numpy(zero_copy_only=False)
-        self._impacts = as_binaries(impacts, offsets).to_numpy(zero_copy_only=False)
-
-        blocks = -(-len(documents) // BLOCK_DOCUMENTS)
-        long_terms = _long_lists(self._sizes, len(documents))
-        self._column = np.full(len(self._sizes), -1)
-        self._column[long_terms] = np.arange(len(long_terms))
-        # Long lists are unpacked by document number, which makes skipping to one a single step.
-        self._long = np.zeros((blocks * BLOCK_DOCUMENTS, len(long_terms)))
-        for column, term in enumerate(long_terms):
-            entries = slice(offsets[term], offsets[term + 1])
-            self._long[numbers[entries], column] = impacts[entries]
-        by_block = self._long.reshape(blocks, BLOCK_DOCUMENTS, len(long_terms))
-        # Bounds are added up in single precision, with a margin for every rounding on the way.
-        margin = 1 + (len(long_terms) + 3) * float(np.finfo(np.float32).eps)
-        self._block_maxima = np.ascontiguousarray(by_block.max(axis=1).T * margin, np.float32)
+        sizes = postings["frequency"].to_numpy()
+        offsets = np.append(0, np.cumsum(sizes))
+        numbers, counts = _flat(postings["documents"]), _flat(postings["counts"])
+        frequent = np.argsort(-sizes, kind="stable")[:_MOST_LONG_LISTS]
+        lengths = documents["length"].to_numpy()
+        order, long, self._sections = _lay_out(
+            [numbers[offsets[term] : offsets[term + 1]] for term in frequent], lengths / mean_length
+        )
+        numbers, lengths = _narrow(np.argsort(order))[numbers], lengths[order]
+        self.doc_ids = documents["doc_id"].combine_chunks().take(order)
+        self._id_rank = np.argsort(pc.sort_indices(self.doc_ids).to_numpy())
+        self._k1, self._damping = bm25.k1, bm25.k1 * (1 - bm25.b + bm25.b * lengths / mean_length)
+        self._weights, self._is_asked = np.zeros(len(sizes)), np.zeros(len(sizes), bool)
+        self._long_terms, self._long_list = frequent[long], np.full(len(sizes), -1, np.int16)
+        self._long_list[self._long_terms] = np.arange(len(long))
+
+        # All postings are also kept by document, which makes skipping to one a single step.
+        entry = np.dtype([("term", np.int32), ("count", counts.dtype)])
+        self._by_document = _Lists(len(documents), entry)
+        is_short = np.ones(len(numbers), bool)
+        for some in stretches(lengths, _TERMS_AT_A_TIME):
+            own = np.flatnonzero((numbers >= some.start) & (numbers < some.stop))
+            by_number = np.argsort(numbers[own], kind="stable")
+            own, terms = own[by_number], offsets[1:].searchsorted(own, side="right")[by_number]
+            is_short[own] = self._hold(some, numbers[own].astype(np.intp), terms, counts[own])
+        self._section_maxima = np.zeros((len(long), len(self._sections)), np.float32)
+        for maxima, section in zip(self._section_maxima.T, self._sections):
+            maxima[section.lists] = section.maxima.max(axis=0, initial=0)
+
+        posting = [("gain", np.float32), ("number", numbers.dtype), ("count", counts.dtype)]
+        self._short = _Lists(len(sizes), np.dtype(posting, align=True))
+        for some in stretches(sizes, _POSTINGS_AT_A_TIME):
+            ends = offsets[some.start : some.stop + 1]
+            own = ends[0] + np.flatnonzero(is_short[ends[0] : ends[-1]])
+            left = np.diff(np.searchsorted(own, ends))
+            self._short.put(some, left, np.zeros(len(own)), numbers[own], counts[own])
 
     def search(
         self, terms: pa.ListArray, weights: pa.ListArray, floors: np.ndarray, k: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, the numbers and scores of its best k documents; ties go by doc_id.
 
-        A query is a list of distinct terms with their positive corpus-wide weights. Its floor is a
-        score that k documents elsewhere have reached, or 0; lower ones may be left out.
+        A query is a list of distinct terms, plain or dictionary-encoded, with their positive
+        corpus-wide weights, which are the same in all queries. Its floor is a score that k
+        documents elsewhere have reached, or 0; lower ones may be left out.
         """
-        found = pc.index_in(terms.flatten(), self._terms).fill_null(-1).to_numpy()
-        askers = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
-        known = found >= 0
-        found, askers, weight = found[known], askers[known], weights.flatten().to_numpy()[known]
-        is_long = self._column[found] >= 0
-        long_weights = np.zeros((len(terms), self._long.shape[1]))
-        long_weights[askers[is_long], self._column[found[is_long]]] = weight[is_long]
-        cuts = np.searchsorted(askers[~is_long], np.arange(1, len(terms)))
-        partials = map(self._sum, np.split(found[~is_long], cuts), np.split(weight[~is_long], cuts))
-        for query in zip(partials, self._block_bounds(long_weights), long_weights, floors):
-            yield self._best(*query, k)
-
-    def _sum(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What each document gains from the terms' lists."""
-        numbers = np.frombuffer(b"".join(self._lists[terms].tolist()), np.intp)
-        gains = np.repeat(weights, self._sizes[terms])
-        gains *= np.frombuffer(b"".join(self._impacts[terms].tolist()), np.float64)
-        return np.bincount(numbers, gains, minlength=len(self._long))
-
-    def _block_bounds(self, long_weights: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query, the most that a document of each block can gain from the long lists."""
-        for start in range(0, len(long_weights), _QUERIES_AT_A_TIME):
-            weights = long_weights[start : start + _QUERIES_AT_A_TIME]
-            yield from weights.astype(np.float32) @ self._block_maxima
+        asked, floors = self._look_up(terms, weights), np.asarray(floors, np.float64)
+        long = [lists[lists >= 0] for lists in map(self._long_list.take, asked)]
+        coarse = np.zeros((len(asked), len(self._sections)), np.float32)
+        for start in range(0, len(asked), _QUERIES_AT_A_TIME):
+            some = slice(start, start + _QUERIES_AT_A_TIME)
+            coarse[some] = self._long_weights(long[some]) @ self._section_maxima
+        is_close = coarse > _COARSE_SHARE * floors[:, None]
+
+        # Queries that come close to the same sections go together, and read their maxima once.
+        order = np.lexsort(is_close.T[np.argsort(is_close.sum(axis=0))])
+        step = min(_QUERIES_AT_A_TIME, _BOUNDS_AT_A_TIME // (len(self.doc_ids) + 1) + 1)
+        bounds, hits = np.empty((step, len(self.doc_ids)), np.float32), [_NO_HITS] * len(asked)
+        for start in range(0, len(asked), step):
+            some = order[start : start + step]
+            long_weights = self._long_weights([long[at] for at in some])
+            self._bound_long_lists(long_weights, coarse[some], is_close[some], bounds[: len(some)])
+            highest = [self._add_short_lists(asked[at], row) for at, row in zip(some, bounds)]
+            for at, row, most, floor in zip(some, bounds, highest, floors[some].tolist()):
+                if most > _least_bound(floor, len(asked[at])):
+                    hits[at] = self._best(asked[at], row, floor, k)
+        return hits
+
+    def _impacts(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return counts * (self._k1 + 1.0) / (counts + self._damping.take(numbers))
+
+    def _hold(
+        self, documents: slice, numbers: np.ndarray, terms: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """Keep the ordered postings of some documents, and say which are on short lists."""
+        ends = np.searchsorted(numbers, np.arange(documents.start, documents.stop + 1))
+        self._by_document.put(documents, np.diff(ends), terms, counts)
+        is_short = np.ones(len(numbers), bool)
+        for members, lists, runs, maxima in self._sections:
+            first, last = np.searchsorted(numbers, [members.start, members.stop])
+            # The last place is that of the terms whose lists are short in every section.
+            column_of = np.full(len(self._long_terms) + 1, -1)
+            column_of[lists] = np.arange(len(lists))
+            columns = column_of.take(self._long_list.take(terms[first:last]))
+            long = np.flatnonzero(columns >= 0)
+            columns, long = columns[long], long + first
+            cells = _blocks(runs)[numbers[long] - members.start] * len(lists) + columns
+            impacts = self._impacts(numbers[long], counts[long]).astype(np.float32)
+            np.maximum.at(maxima.reshape(-1), cells, impacts)
+            is_short[long] = False
+        return is_short
+
+    def _look_up(self, terms: pa.ListArray, weights: pa.ListArray) -> list[np.ndarray]:
+        """The numbers of each query's terms, as far as the shard has them. Takes their weights."""
+        coded = terms.flatten().dictionary_encode()
+        asked, weight = coded.indices.to_numpy(), np.zeros(len(coded.dictionary))
+        weight[asked] = weights.flatten().to_numpy()
+        codes = pc.index_in(self._terms, coded.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(codes >= 0)
+        self._weigh(known, weight[codes[known]])
+        by_code = np.full(len(weight), -1, np.int32)
+        by_code[codes[known]] = known
+        ends = np.cumsum(terms.value_lengths().to_numpy())
+        return [found[found >= 0] for found in np.split(by_code[asked], ends)[:-1]]
+
+    def _weigh(self, terms: np.ndarray, weights: np.ndarray) -> None:
+        """Work out the gains on the terms' short lists, once for all queries."""
+        new = terms[self._weights[terms] != weights]
+        self._weights[terms] = weights
+        sizes = self._short.sizes[new]
+        for some in stretches(sizes, _POSTINGS_AT_A_TIME):
+            postings = self._short.take(new[some])
+            numbers, counts = postings["number"], postings["count"]
+            gains = self._weights[new[some]].repeat(sizes[some]) * self._impacts(numbers, counts)
+            self._short.put(new[some], sizes[some], gains, numbers, counts)
+
+    def _long_weights(self, long: list[np.ndarray]) -> np.ndarray:
+        """For each query, the weights of its long lists, and 0 for all others."""
+        askers, lists = np.repeat(np.arange(len(long)), list(map(len, long))), np.concatenate(long)
+        weights = np.zeros((len(long), len(self._long_terms)), np.float32)
+        weights[askers, lists] = self._weights[self._long_terms].take(lists)
+        return weights
+
+    def _bound_long_lists(
+        self, weights: np.ndarray, coarse: np.ndarray, is_close: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        """Fill in, for each query, the most that each document can gain from the long lists."""
+        for section, most, close in zip(self._sections, coarse.T, is_close.T):
+            bounds[~close, section.documents] = most[~close, None]
+            by_block = weights[close].take(section.lists, axis=1) @ section.maxima.T
+            at = section.documents.start
+            for size, blocks in section.runs:
+                run = bounds[:, at : at + size * blocks].reshape(len(bounds), size, blocks)
+                run[close] = by_block[:, None, :blocks]
+                by_block, at = by_block[:, blocks:], at + size * blocks
+
+    def _add_short_lists(self, terms: np.ndarray, bounds: np.ndarray) -> float:
+        """Add what each document gains from the terms' short lists. Returns the highest bound."""
+        postings = self._short.take(terms)
+        np.add.at(bounds, postings["number"], postings["gain"])
+        self.added += len(postings)
+        return float(bounds.max(initial=0))
 
     def _best(
-        self, partial: np.ndarray, by_block: np.ndarray, weights: np.ndarray, floor: float, k: int
+        self, terms: np.ndarray, bounds: np.ndarray, floor: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Score the highest bounds first, in growing turns; each turn raises the threshold."""
-        bounds = partial + np.repeat(by_block, BLOCK_DOCUMENTS)
-        best, scores, turn = np.zeros(0, np.intp), np.zeros(0), k * _FIRST_CANDIDATES_PER_HIT
-        while True:
-            threshold = max(floor, scores[-1]) if len(best) == k else floor
-            # Whatever could round to a tie passes too, as it may win by its id.
-            chosen = np.flatnonzero(bounds > max(0.0, threshold - 10**-SCORE_DECIMALS))
-            if not len(chosen):
-                return best, scores
-            if len(chosen) > turn:
-                chosen = chosen[np.argpartition(bounds[chosen], -turn)[-turn:]]
-            bounds[chosen] = 0
-            self.evaluated += len(chosen)
-            full = partial[chosen] + self._long[chosen] @ weights
-            best = np.concatenate([best, chosen[full > 0]])
-            scores = np.concatenate([scores, full[full > 0].round(SCORE_DECIMALS)])
+        """Score the highest bounds first, in turns; each turn raises the threshold."""
+        waiting = _where(bounds > np.float32(_least_bound(floor, len(terms))))
+        (best, scores), turn = _NO_HITS, k * _FIRST_CANDIDATES_PER_HIT
+        while len(waiting):
+            if len(waiting) > turn:
+                waiting = waiting[np.argpartition(bounds[waiting], -turn)]
+            waiting, chosen, turn = waiting[:-turn], waiting[-turn:], _CANDIDATES_AT_A_TIME
+            full = self._scores(chosen, terms)
+            passes = full > _below_ties(floor)
+            best = np.concatenate([best, chosen[passes]])
+            scores = np.concatenate([scores, full[passes].round(SCORE_DECIMALS)])
             leading = np.lexsort((self._id_rank[best], -scores))[:k]
-            best, scores, turn = best[leading], scores[leading], turn * 8
+            best, scores = best[leading], scores[leading]
+            if len(best) == k:
+                floor = max(floor, scores[-1])
+                waiting = waiting[bounds[waiting] > _least_bound(floor, len(terms))]
+        return best, scores
+
+    def _scores(self, chosen: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """The full scores of the chosen documents."""
+        self.evaluated += len(chosen)
+        entries = self._by_document.take(chosen)
+        self._is_asked.put(terms, True)
+        (shared,) = self._is_asked.take(entries["term"]).nonzero()
+        self._is_asked.put(terms, False)
+        owners = self._by_document.sizes[chosen].cumsum().searchsorted(shared, side="right")
+        weights = self._weights.take(entries["term"][shared])
+        gains = weights * self._impacts(chosen[owners], entries["count"][shared])
+        return np.bincount(owners, gains, minlength=len(chosen))
+
+
+def _least_bound(score: float, terms: int) -> float:
+    """Bounds are added up in single precision, so they get a margin for every rounding."""
+    return _below_ties(score) / _ROUNDING ** (terms + 8)
+
+
+def _below_ties(score: float) -> float:
+    """What a candidate must exceed. Whatever could round to a tie does, as it may win by its id."""
+    return max(0.0, score - 10**-SCORE_DECIMALS)
+
+
+def _where(flags: np.ndarray) -> np.ndarray:
+    """`np.flatnonzero` for flags of which few are set: it skips the others eight at a time."""
+    packed = np.packbits(flags)
+    (groups,) = (packed != 0).nonzero()
+    (bits,) = np.unpackbits(packed[groups]).view(bool).nonzero()
+    return groups[bits >> 3] * 8 + (bits & 7)
+
+
+def _flat(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
 
+def _lay_out(
+    lists: list[np.ndarray], lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[_Section]]:
+    """A new order of the documents, the lists that are long somewhere, and blank sections.
 
-def _long_lists(sizes: np.ndarray, documents: int) -> np.ndarray:
-    """The terms whose lists are worth skipping in, longest first, as far as there is room."""
-    long = np.flatnonzero(sizes * _LONG_LIST_SPACING >= documents)
-    room = min(_MOST_LONG_LISTS, _MOST_UNPACKED_IMPACTS // max(1, documents))
-    return long[np.argsort(-sizes[long], kind="stable")[:room]]
+    `lists` are the longest posting lists, longest first, and `lengths` are relative to the mean.
+    """
+    section_of = _by_vocabulary(lists, len(lengths))
+    order = np.lexsort((lengths, section_of))
+    ends = np.cumsum(np.bincount(section_of, minlength=1)).tolist()
+    members = list(map(slice, [0, *ends], ends))
+    runs = [_runs(lengths[order[own]]) for own in members]
+    blocks = [sum(count for _, count in own) for own in runs]
+    chosen = _long_lists(lists, section_of, blocks)
+    long = np.unique(np.concatenate(chosen))
+    maxima = [np.zeros((count, len(own)), np.float32) for count, own in zip(blocks, chosen)]
+    return order, long, list(map(_Section, members, map(long.searchsorted, chosen), runs, maxima))
+
+
+def _runs(lengths: np.ndarray) -> list[tuple[int, int]]:
+    """How many blocks of each size the documents of these ascending relative lengths form."""
+    runs = []
+    for size in _BLOCK_SIZES:
+        fitting = np.count_nonzero(lengths * size <= _BLOCK_LENGTH) if size > 1 else len(lengths)
+        runs.append((size, fitting // size))
+        lengths = lengths[fitting - fitting % size :]
+    return runs
+
+
+def _blocks(runs: list[tuple[int, int]]) -> np.ndarray:
+    """The block of each document of the runs."""
+    ends = np.cumsum([count for _, count in runs])
+    return np.concatenate(
+        [np.tile(np.arange(end - count, end), size) for (size, count), end in zip(runs, ends)]
+    )
+
+
+def _by_vocabulary(lists: list[np.ndarray], documents: int) -> np.ndarray:
+    """Each document's section, by spherical k-means on which of the longest lists it is on.
+
+    The centres are fitted on evenly spaced documents, and then every document joins the nearest.
+    """
+    sections = min(_SECTIONS, documents // _LEAST_SECTION_DOCUMENTS)
+    if sections < 2:
+        return np.zeros(documents, np.intp)
+    lists = lists[: min(_SECTION_TERMS, _MOST_BLOCK_MAXIMA // documents)]
+    is_on = np.zeros((len(lists), documents), np.float32)
+    for row, numbers in zip(is_on, lists):
+        row[numbers] = 1
+    sample = _of_unit_length(is_on[:, :: -(-documents // _SECTION_SAMPLE)].T)
+    chance, distances, centres = np.random.default_rng(0), np.ones(len(sample)), []
+    for _ in range(sections):
+        centres.append(sample[np.argmax(distances / chance.exponential(size=len(sample)))])
+        distances = np.minimum(distances, 1 - sample @ centres[-1])
+    for _ in range(_SECTION_PASSES):
+        nearest = np.argmax(centres @ sample.T, axis=0)
+        centres = _of_unit_length((nearest == np.arange(sections)[:, None]) @ sample)
+    return np.argmax(centres @ is_on, axis=0)
+
+
+def _of_unit_length(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+def _long_lists(
+    lists: list[np.ndarray], section_of: np.ndarray, blocks: list[int]
+) -> list[np.ndarray]:
+    """For each section, the lists most worth skipping in, as far as there is room.
+
+    A long list costs each query that comes close to the section a step per block, and a short one
+    costs only the queries with its term. Queries are taken to be like the documents, so about as
+    many come close as have one of the section's commonest terms.
+    """
+    sizes = np.zeros((len(blocks), len(lists)))
+    for by_section, numbers in zip(sizes.T, lists):
+        by_section[:] = np.bincount(section_of.take(numbers), minlength=len(blocks))
+    room = min(_MOST_LONG_LISTS_PER_SECTION, _MOST_BLOCK_MAXIMA // max(1, sum(blocks)))
+    askers, chosen = sizes.sum(axis=0), []
+    for own_sizes, own_blocks in zip(sizes, blocks):
+        visitors = np.median(askers[np.argsort(-own_sizes)[:16]]) if lists else 0
+        costs = askers * own_sizes * _POSTING_COST
+        worthwhile = np.count_nonzero(costs > visitors * own_blocks)
+        chosen.append(np.argsort(-costs, kind="stable")[: min(room, worthwhile)])
+    return chosen

@@ -1,14 +1,16 @@
 """Sharded block-max WAND returns what scoring every document returns."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
 import regex
 
-from tallymill.llm import queries
-from tallymill.llm.search import TERM, build_index, search
+from tallymill.llm import queries, wand
+from tallymill.llm.search import TERM, _waves, build_index, search
 from tallymill.llm.wand import Bm25, Shard, invert
 from tests.llm.support import frame, prose
 from tests.support import assert_same_rows
@@ -38,6 +40,26 @@ def score_everything(rows, asked, k, bm25=Bm25()):
         yield from ((query_id, rank, *hit) for rank, hit in enumerate(hits[:k], 1))
 
 
+def in_languages(documents, languages, words):
+    """Made-up texts of very unequal lengths. Each language has its own words, by Zipf's law."""
+    chance, odds = random.Random(1), list(accumulate(1 / rank for rank in range(1, words + 1)))
+    lengths = [int(chance.lognormvariate(4, 1)) for _ in range(documents)]
+    drawn = [chance.choices(range(words), cum_weights=odds, k=length) for length in lengths]
+    return [[f"l{at % languages}w{word}" for word in each] for at, each in enumerate(drawn)]
+
+
+def as_queries(terms, asking):
+    frequencies = Counter(term for each in terms for term in set(each))
+    asked = [sorted(set(each)) for each in asking]
+    weight = {term: math.log((len(terms) + 1) / (n + 0.5)) for term, n in frequencies.items()}
+    return pa.array(asked), pa.array([[weight[term] for term in each] for each in asked])
+
+
+def one_shard(terms):
+    mean_length = sum(map(len, terms)) / len(terms)
+    return Shard(*invert(pa.array(range(len(terms))), pa.array(terms)), mean_length, Bm25())
+
+
 def test_similar_documents_equal_brute_force(answer, documents):
     rows = [(row["doc_id"], row["text"]) for row in documents]
     asked = [row for row in rows if row[0] is not None and row[0] % 20 == 0]
@@ -85,3 +107,62 @@ def test_lists_beyond_the_room_for_long_ones_count_in_full():
     ]
     rows = list(enumerate(map(" ".join, terms)))
     assert_same_rows(found, score_everything(rows, rows, k=3))
+
+
+def test_whole_text_queries_score_few_documents_beyond_their_hits():
+    terms = in_languages(3_000, languages=1, words=2_000)
+    shard, asked = one_shard(terms), as_queries(terms, [t for t in terms if len(t) > 100][:40])
+    floors = [scores[-1] for _, scores in shard.search(*asked, [0] * 40, k=10)]
+    shard.evaluated = 0
+    assert [scores[9] for _, scores in shard.search(*asked, floors, k=10)] == floors
+    assert shard.evaluated < 2 * 10 * 40
+
+
+def test_common_words_of_small_languages_are_bounded_instead_of_added_up():
+    terms = in_languages(3_000, languages=6, words=500)
+    frequencies = Counter(term for each in terms for term in set(each))
+    shard = one_shard(terms)
+    assert len(list(shard.search(*as_queries(terms, terms[:40]), [0] * 40, k=10))) == 40
+    assert shard.added < 0.1 * sum(frequencies[term] for each in terms[:40] for term in set(each))
+
+
+@pytest.mark.parametrize("bm25", [Bm25(), Bm25(k1=0.0), Bm25(k1=2.0, b=1.0)])
+def test_merged_shards_of_several_languages_equal_brute_force(bm25):
+    terms = in_languages(900, languages=3, words=400)
+    terms += [*[terms[1]] * 400, terms[2] + terms[3], ["l0w0"] * 70_000, [], []]
+    ids, lists = pa.array(range(len(terms), 0, -1)), pa.array(terms)
+    parts = [invert(ids[at : at + 434], lists[at : at + 434]) for at in range(0, len(ids), 434)]
+    merged = wand.merge((documents, postings.to_batches(100)) for documents, postings in parts)
+    shard = Shard(*merged, sum(map(len, terms)) / len(terms), bm25)
+    asking = [*terms[:30], *terms[-4:]]
+    rows = list(zip(ids.to_pylist(), map(" ".join, terms)))
+    expected = list(score_everything(rows, enumerate(map(" ".join, asking)), 5, bm25))
+    last = {query_id: score for query_id, rank, _, score in expected if rank == 5}
+    for floors in ([0] * len(asking), [last.get(at, 0) for at in range(len(asking))]):
+        found = [
+            (query_id, rank, shard.doc_ids[number].as_py(), float(score))
+            for query_id, hits in enumerate(shard.search(*as_queries(terms, asking), floors, k=5))
+            for rank, (number, score) in enumerate(zip(*hits), 1)
+        ]
+        assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize(("length", "visits"), [(1_000, 6), (6_000_000, 11), (50_000_000, 22)])
+def test_a_query_visits_each_shard_once_and_small_ones_together(spark, length, visits):
+    names = [f"shard-{at:02d}" for at in range(22)]
+    shards = pa.table({"name": names, "documents": [10] * 22, "length": [length] * 22})
+    tasks = [task for wave in _waves(spark.createDataFrame(shards)) for task in wave.collect()]
+    groups = [task["names"] for task in tasks if task["share"] == 0]
+    assert sorted(name for group in groups for name in group) == names
+    assert len(groups) == visits
+
+
+def test_floors_reach_their_queries_in_every_block(split_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.llm.search._TERMS_PER_BLOCK", 300)
+    rows = list(enumerate(map(" ".join, in_languages(200, languages=2, words=300))))
+    asked = [*rows[:40], (None, rows[50][1])]
+    folder = str(tmp_path / "index")
+    build_index(frame(split_spark, "documents", rows), folder, shard_terms=1_000)
+    assert split_spark.read.parquet(f"{folder}/shards").count() > 12
+    asking = frame(split_spark, "documents", asked).withColumnRenamed("doc_id", "query_id")
+    assert_same_rows(search(asking, folder, k=3).collect(), score_everything(rows, asked, k=3))
